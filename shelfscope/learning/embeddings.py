@@ -1,0 +1,98 @@
+"""Texts as vectors of meaning, by latent semantic analysis.
+
+Words that occur in the same texts get similar directions, so two texts can be
+close without sharing a word. The directions span the leading singular vectors
+of the TF-IDF matrix and are found by subspace iteration, one pass over the
+texts per step (Halko, Martinsson and Tropp, "Finding structure with
+randomness", 2011).
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+
+from shelfscope.learning.matrices import sum_matrices, to_lists
+
+# Together these bound the model, which is broadcast, at 16 MiB plus its words.
+MAX_WORDS = 2**16
+DIMENSIONS = 64
+
+_STEPS = 3
+
+
+@dataclass(frozen=True)
+class WordSpace:
+    """A vocabulary with each word's inverse document frequency and direction."""
+
+    words: pa.Array
+    rarity: np.ndarray
+    directions: np.ndarray
+
+    def _weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts' TF-IDF rows, of length 1, as parallel arrays of text, word and weight."""
+        word = pc.index_in(texts.flatten(), self.words).fill_null(-1).to_numpy()
+        text, word = pc.list_parent_indices(texts).to_numpy()[word >= 0], word[word >= 0]
+        weight = self.rarity[word]
+        return text, word, weight / np.sqrt(np.bincount(text, weight**2))[text]
+
+    def project(self, texts: pa.Array) -> np.ndarray:
+        """Each text's position in the space."""
+        text, word, weight = self._weights(texts)
+        return _sparse_product(text, word, weight, self.directions, len(texts))
+
+    def pull(self, texts: pa.Array) -> np.ndarray:
+        """For each word, the weighted sum of the positions of the texts that hold it."""
+        text, word, weight = self._weights(texts)
+        positions = _sparse_product(text, word, weight, self.directions, len(texts))
+        return _sparse_product(word, text, weight, positions, len(self.words))
+
+
+def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray, rows: int) -> np.ndarray:
+    return np.column_stack([np.bincount(row, value * factor[column], rows) for factor in dense.T.copy()])
+
+
+def fit_word_space(texts: DataFrame, dimensions: int = DIMENSIONS) -> WordSpace | None:
+    """Learn a space from ``words``, an array of each text's distinct words; None if no two texts share one."""
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
+    vocabulary = counts.orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
+    if not vocabulary.num_rows:
+        return None
+    shape = (vocabulary.num_rows, min(dimensions, vocabulary.num_rows))
+    space = WordSpace(
+        words=vocabulary["word"].combine_chunks(),
+        rarity=np.log((texts.count() + 1) / vocabulary["count"].to_numpy()),
+        directions=np.random.default_rng(0).standard_normal(shape, dtype=np.float32),
+    )
+    for _ in range(_STEPS):
+        space = replace(space, directions=np.linalg.qr(_total_pull(texts, space)).Q.astype(np.float32))
+    return space
+
+
+def _total_pull(texts: DataFrame, space: WordSpace) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast(space)
+    pull = sum_matrices(texts.select("words"), lambda batch: shared.value.pull(batch["words"]), space.directions.shape)
+    shared.unpersist()
+    return pull
+
+
+def embed(texts: DataFrame, space: WordSpace) -> DataFrame:
+    """Replace ``words`` by a ``vector`` of length 1. A text without a known word has no vector and no row."""
+    shared = texts.sparkSession.sparkContext.broadcast(space)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions = shared.value.project(batch["words"])
+            lengths = np.linalg.norm(positions, axis=1)
+            placed = lengths > 0
+            vectors = (positions[placed] / lengths[placed, None]).astype(np.float32)
+            rest = batch.drop_columns("words").filter(placed)
+            yield rest.append_column("vector", to_lists(vectors.ravel(), *vectors.shape))
+
+    vector = StructField("vector", ArrayType(FloatType()))
+    return texts.mapInArrow(place, StructType([*texts.drop("words").schema, vector]))

@@ -1,0 +1,42 @@
+"""Small matrices summed over a large table."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sum_matrices(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``term`` over all batches of ``df``.
+
+    Each core adds up its own batches and a shuffle adds the cores' results cell
+    by cell, so just one matrix is collected.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = np.zeros(shape)
+        for batch in batches:
+            subtotal += term(batch)
+        cells = np.flatnonzero(subtotal)
+        yield pa.record_batch({"cell": cells, "value": subtotal.flat[cells]})
+
+    subtotals = df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        add_up, "cell bigint, value double"
+    )
+    sums = subtotals.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    matrix = np.zeros(shape)
+    matrix.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
+    return matrix
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with one row each."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def to_lists(values: pa.Array | np.ndarray, rows: int, width: int) -> pa.ListArray:
+    """Flat values as a column of ``rows`` arrays of ``width`` elements."""
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, values)
