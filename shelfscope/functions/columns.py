@@ -1,4 +1,7 @@
-"""Column lookup that is safe for headers taken from user files."""
+"""Helpers for building column expressions."""
+
+from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +9,22 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 
+def reusable(build: Callable) -> Callable:
+    """Remember the expressions that ``build`` makes from plain names.
+
+    Every node of an expression costs several calls into the JVM, which adds up
+    for wide projections that each job, and each batch of a stream, builds again.
+    """
+    remembered = lru_cache(maxsize=256)(build)
+
+    @wraps(build)
+    def build_or_recall(*arguments):
+        is_plain = all(isinstance(argument, str | float | tuple) for argument in arguments)
+        return (remembered if is_plain else build)(*arguments)
+
+    return build_or_recall
+
+
 def column(value: ColumnOrName) -> Column:
     """The column with exactly this name; dots and backticks in it are ordinary characters."""
     if isinstance(value, Column):

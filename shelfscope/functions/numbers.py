@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import ColumnOrName, column
+from shelfscope.functions.columns import ColumnOrName, column, reusable
 from shelfscope.functions.text import strip
 
 # Decimal text only: a bare cast would also accept '1d', '0x1p3', 'NaN' and 'inf'.
@@ -20,6 +20,7 @@ def finite(value: Column) -> Column:
     return F.nanvl(value + (value - value), F.lit(None))
 
 
+@reusable
 def number(text: ColumnOrName) -> Column:
     """The finite double that the text spells, else null ('3%', '1,200' and 'inf' give null)."""
     text = column(text).cast("string")
@@ -41,17 +42,20 @@ def bare_installs(text: ColumnOrName) -> Column:
     return F.translate(column(text), ",+", "")
 
 
+@reusable
 def installs_digits(text: ColumnOrName) -> Column:
     """Lenient installs: the first run of digits, else null ('1.5M' gives 1)."""
     digits = F.regexp_extract(bare_installs(text), "[0-9]+", 0)
     return digits.try_cast("bigint")
 
 
+@reusable
 def installs_strict(text: ColumnOrName) -> Column:
     """Strict installs: the whole text as a truncated number, else 0 ('1.5M' gives 0)."""
     return or_zero(truncate(number(bare_installs(text))))
 
 
+@reusable
 def expand_count(text: ColumnOrName) -> Column:
     """A count that may be abbreviated with K or M, else 0 ('1.5M' gives 1500000).
 
@@ -62,11 +66,13 @@ def expand_count(text: ColumnOrName) -> Column:
     return or_zero(truncate(number(F.regexp_replace(text, r"[MK]\z", "")) * unit))
 
 
+@reusable
 def dollars(text: ColumnOrName) -> Column:
     """The number left without dollar signs, else null ('$1,000' gives null)."""
     return number(F.replace(column(text), F.lit("$")))
 
 
+@reusable
 def size_mb(text: ColumnOrName) -> Column:
     """A download size written as '31M' or '640k', in megabytes; null for anything else."""
     text = column(text)

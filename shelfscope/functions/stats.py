@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfscope.functions.columns import ColumnOrName, column
+from shelfscope.functions.columns import ColumnOrName, column, reusable
 from shelfscope.functions.numbers import or_zero
 
 # Confidence rises linearly from BASE at z = 0 to BASE + SPAN at |z| = Z_CAP.
@@ -39,6 +39,7 @@ def moments_struct(count: Column, mean: Column, variance: Column, low: Column, h
     )
 
 
+@reusable
 def moments(value: ColumnOrName) -> Column:
     """Aggregate: count, mean, population deviation and range of the non-null values."""
     value = column(value).cast("double")
@@ -51,12 +52,14 @@ def z_confidence(z: ColumnOrName) -> Column:
     return F.rint((CONFIDENCE_BASE + strength * CONFIDENCE_SPAN) * 100) / 100
 
 
-def score(group: Column, baseline: Column, noise: float = 0.0) -> Column:
-    """A struct ``(value, z, confidence)`` for one group's moments against a baseline's.
+@reusable
+def score(metric: str, noise: float) -> Column:
+    """A struct ``(value, z, confidence)`` for a metric's group ``moments`` against its ``baseline``.
 
     A baseline of fewer than two values scores nothing. A baseline without
     spread gives z = 0, as does a z smaller than ``noise``.
     """
+    group, baseline = F.col("moments")[metric], F.col("baseline")[metric]
     value = F.when(baseline["n"] > 1, group["mean"])
     z = (value - baseline["mean"]) / F.when(baseline["std"] > 0, baseline["std"]).otherwise(1.0)
     if noise:

@@ -7,7 +7,7 @@ texts per step (Halko, Martinsson and Tropp, "Finding structure with
 randomness", 2011).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -75,19 +75,23 @@ def fit_word_space(texts: DataFrame, dimensions: int = DIMENSIONS) -> WordSpace
 
 
 def _total_pull(texts: DataFrame, space: WordSpace) -> np.ndarray:
-    shared = texts.sparkSession.sparkContext.broadcast(space)
-    pull = sum_matrices(texts.select("words"), lambda batch: shared.value.pull(batch["words"]), space.directions.shape)
-    shared.unpersist()
-    return pull
+    shared = _share(texts, space)
+    return sum_matrices(texts.select("words"), lambda batch: shared().pull(batch["words"]), space.directions.shape)
+
+
+def _share(texts: DataFrame, space: WordSpace) -> Callable[[], WordSpace]:
+    """Broadcast the space's arrays; its class cannot go along, as executors need not have this package."""
+    arrays = texts.sparkSession.sparkContext.broadcast(vars(space))
+    return lambda: WordSpace(**arrays.value)
 
 
 def embed(texts: DataFrame, space: WordSpace) -> DataFrame:
     """Replace ``words`` by a ``vector`` of length 1. A text without a known word has no vector and no row."""
-    shared = texts.sparkSession.sparkContext.broadcast(space)
+    shared = _share(texts, space)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions = shared.value.project(batch["words"])
+            positions = shared().project(batch["words"])
             lengths = np.linalg.norm(positions, axis=1)
             placed = lengths > 0
             vectors = (positions[placed] / lengths[placed, None]).astype(np.float32)

@@ -91,11 +91,10 @@ def _standardised(points: DataFrame, shift: list[float], scale: list[float]) ->
 
 
 def _squared_distances(centres: Points) -> Column:
-    def squared_distance(centre: list[float]) -> Column:
-        gaps = [F.col(name) - coordinate for name, coordinate in zip(FEATURES, centre)]
-        return sum(gap * gap for gap in gaps)
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(FEATURES, centre))
 
-    return F.array(*map(squared_distance, centres))
+    return F.expr(f"array({', '.join(map(squared_distance, centres))})")
 
 
 def _nearest(centres: Points) -> Column:

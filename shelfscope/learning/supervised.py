@@ -10,7 +10,6 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +34,10 @@ MAX_TAGS = 400
 MAX_CLASSES = 500
 WORD_BUCKETS = 2**14
 
+_LOG_PREFIX = "_log_"
 _MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
-# The largest argument for which sinh stays finite, rounded down.
-_SINH_LIMIT = 700.0
+# The largest argument for which exp stays finite, rounded down.
+_EXP_LIMIT = 700.0
 
 
 def with_split(examples: DataFrame, target: str) -> DataFrame:
@@ -59,18 +59,18 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
+def _signed(function: Callable[[Column], Column], value: Column) -> Column:
+    return F.signum(value) * function(F.abs(value))
+
+
 def _with_inputs(rows: DataFrame, amounts: Mapping[str, Column], labels: Sequence[str]) -> DataFrame:
-    """Add the inputs of a linear model: ``logs`` of the amounts, and ``tags`` for labels, gaps and zeros."""
-    rows = rows.withColumn("logs", F.struct(*[F.asinh(value).alias(name) for name, value in amounts.items()]))
+    """Add the inputs of a linear model: logarithms of the amounts, and ``tags`` for labels, gaps and zeros."""
+    rows = rows.withColumn("logs", F.struct(*[F.log1p(F.abs(value)).alias(name) for name, value in amounts.items()]))
     logs = {name: F.col("logs")[name] for name in amounts}
-    states = [F.when(log.isNull(), f"{name} missing").when(log <= 0, f"{name} none") for name, log in logs.items()]
+    states = [F.when(log.isNull(), f"{name} missing").when(log == 0, f"{name} zero") for name, log in logs.items()]
     values = [F.concat_ws("=", F.lit(name), name) for name in labels]
-    return rows.withColumns(
-        {
-            "logs": array_to_vector(F.array(*[F.abs(or_zero(log)) for log in logs.values()])),
-            "tags": F.array_compact(F.array(*states, *values)),
-        }
-    )
+    inputs = {_LOG_PREFIX + name: or_zero(log) for name, log in logs.items()}
+    return rows.withColumns(inputs | {"tags": F.array_compact(F.array(*states, *values))}).drop("logs")
 
 
 def _fit_linear(examples: DataFrame, inputs: Callable[[DataFrame], DataFrame], label: Column) -> PipelineModel:
@@ -79,9 +79,10 @@ def _fit_linear(examples: DataFrame, inputs: Callable[[DataFrame], DataFrame], l
     if train.isEmpty():
         train = train.agg(*[F.first(name).alias(name) for name in train.columns])
     train = inputs(train).withColumn("label", or_zero(label))
+    logs = [name for name in train.columns if name.startswith(_LOG_PREFIX)]
     stages = [
         CountVectorizerModel.from_vocabulary(_most_frequent(train, F.explode("tags"), MAX_TAGS), "tags", "tag_flags"),
-        VectorAssembler(inputCols=["logs", "tag_flags"], outputCol="features"),
+        VectorAssembler(inputCols=[*logs, "tag_flags"], outputCol="features"),
         LinearRegression(regParam=1e-3, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(train)
@@ -115,13 +116,13 @@ def _revenue_inputs(campaigns: DataFrame) -> DataFrame:
 
 
 def fit_revenue_model(examples: DataFrame) -> PipelineModel:
-    """Learn the numeric ``revenue_usd`` from spend, funnel counts, channel and category, on a log-like scale."""
-    return _fit_linear(examples, _revenue_inputs, F.asinh("revenue_usd"))
+    """Learn the numeric ``revenue_usd`` from spend, funnel counts, channel and category, on a log scale."""
+    return _fit_linear(examples, _revenue_inputs, _signed(F.log1p, F.col("revenue_usd")))
 
 
 def predict_revenue(model: PipelineModel, campaigns: DataFrame) -> DataFrame:
     """Add a finite ``predicted_revenue_usd`` to conformed campaign rows."""
-    predicted = F.sinh(_clamp(F.col("prediction"), -_SINH_LIMIT, _SINH_LIMIT))
+    predicted = _signed(F.expm1, _clamp(F.col("prediction"), -_EXP_LIMIT, _EXP_LIMIT))
     scored = model.transform(_revenue_inputs(campaigns))
     return scored.select(*campaigns.columns, predicted.alias("predicted_revenue_usd"))
 

@@ -12,6 +12,7 @@ from shelfscope.fields import (
     UNKNOWN_CATEGORY,
     ZERO_FILLED_COUNTS,
 )
+from shelfscope.functions.columns import reusable
 from shelfscope.functions.numbers import or_zero, percent_to_fraction
 from shelfscope.operators.conform import (
     coerce_numeric,
@@ -57,19 +58,22 @@ def with_metrics(campaigns: DataFrame, parse_percent: bool = False) -> DataFrame
     if parse_percent:
         campaigns = campaigns.withColumn("conversion_rate", percent_to_fraction("conversion_rate"))
     typed = coerce_numeric(campaigns, CAMPAIGN_MEASURES).fillna(0.0, list(ZERO_FILLED_COUNTS))
+    return typed.withColumns(_derived_metrics())
+
+
+@reusable
+def _derived_metrics() -> dict[str, Column]:
     conversions = F.when(F.col("first_purchase") > 0, F.col("first_purchase")).otherwise(F.col("installs"))
-    return typed.withColumns(
-        {
-            "ctr": F.try_divide("clicks", "impressions"),
-            "cvr_click_to_install": F.try_divide("installs", "clicks"),
-            "conversions_for_cac": conversions,
-            "cac_usd": F.try_divide("spend_usd", conversions),
-            "roas": F.try_divide("revenue_usd", "spend_usd"),
-            "ltv_per_install": F.try_divide("revenue_usd", "installs"),
-            "repeat_rate": F.try_divide("repeat_purchase", "first_purchase"),
-            "opportunity_score": opportunity_score(),
-        }
-    )
+    return {
+        "ctr": F.try_divide("clicks", "impressions"),
+        "cvr_click_to_install": F.try_divide("installs", "clicks"),
+        "conversions_for_cac": conversions,
+        "cac_usd": F.try_divide("spend_usd", conversions),
+        "roas": F.try_divide("revenue_usd", "spend_usd"),
+        "ltv_per_install": F.try_divide("revenue_usd", "installs"),
+        "repeat_rate": F.try_divide("repeat_purchase", "first_purchase"),
+        "opportunity_score": opportunity_score(),
+    }
 
 
 def latest_reports(campaigns: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ Todor, "In-database connected component analysis", 2020).
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.storage.scratch import materialize
@@ -42,7 +42,7 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -52,7 +52,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    return df.join(renamed, name, "left").withColumn(name, F.coalesce("_label", name)).drop("_label")
+    return df.join(renamed, name, "left").withColumn(name, F.coalesce("_label", name)).select(*df.columns)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import rows_of
@@ -14,6 +15,17 @@ from shelfscope.storage.scratch import checkpoint, materialize
 # Three deviations, with a margin so that rounding cannot flag a value that lies at exactly three.
 OUTLIER_Z = 3.000001
 
+_BASELINES = pa.schema(
+    {
+        "metric": pa.string(),
+        "value_count": pa.int64(),
+        "kept_count": pa.int64(),
+        "rounds": pa.int32(),
+        "mean_value": pa.float64(),
+        "std_value": pa.float64(),
+    }
+)
+
 
 def group_outliers(rows: DataFrame, key: str, metrics: Sequence[str], limit: float = OUTLIER_Z) -> DataFrame:
     """One row per input row and metric whose value lies over ``limit`` deviations from its group's mean."""
@@ -53,6 +65,11 @@ class _Clipping:
         self.passes += 1
         return True
 
+    def inside(self, metric: str) -> Column:
+        """The metric's value if it is still kept, else null."""
+        value = F.col(metric)
+        return F.when(value.between(self.low, self.high), value).alias(metric)
+
 
 def clipped_baseline(
     rows: DataFrame, metrics: Sequence[str], limit: float = OUTLIER_Z, max_passes: int = 10
@@ -69,23 +86,13 @@ def clipped_baseline(
     for _ in range(max_passes):
         if not any([state.narrow(limit) for state in states.values()]):
             break
-        inside = [
-            F.when(F.col(metric).between(state.low, state.high), F.col(metric)).alias(metric)
-            for metric, state in states.items()
-        ]
+        inside = [state.inside(metric) for metric, state in states.items()]
         kept = values.select(*inside).agg(measure).first().moments
         for metric, state in states.items():
             state.kept = kept[metric]
-    return rows.sparkSession.range(1, numPartitions=1).select(
-        rows_of(
-            {
-                "metric": F.lit(metric),
-                "value_count": F.lit(state.value_count).cast("bigint"),
-                "kept_count": F.lit(state.kept.n).cast("bigint"),
-                "rounds": F.lit(state.passes),
-                "mean_value": F.lit(state.kept.mean).cast("double"),
-                "std_value": F.lit(state.kept.std).cast("double"),
-            }
-            for metric, state in states.items()
-        )
-    )
+    baselines = [
+        (metric, state.value_count, state.kept.n, state.passes, state.kept.mean, state.kept.std)
+        for metric, state in states.items()
+    ]
+    table = pa.Table.from_pylist([dict(zip(_BASELINES.names, row)) for row in baselines], _BASELINES)
+    return rows.sparkSession.createDataFrame(table)

@@ -64,16 +64,11 @@ def scores_within(rows: DataFrame, scope: str, key: str, metrics: Sequence[str])
 
 def score_rows(scored: DataFrame) -> DataFrame:
     """Scored groups in long form: a row per metric with ``value_count``, ``metric_value``, ``z`` and ``confidence``."""
-    per_metric = rows_of(
-        {
-            "metric": F.lit(metric),
-            "value_count": F.col("moments")[metric]["n"],
-            "metric_value": F.col("scores")[metric]["value"],
-            "z": F.col("scores")[metric]["z"],
-            "confidence": F.col("scores")[metric]["confidence"],
-        }
+    records = [
+        F.struct(F.lit(metric).alias("metric"), F.col(f"moments.{metric}.n"), F.col(f"scores.{metric}.*"))
         for metric in metrics_of(scored)
-    )
+    ]
+    per_metric = F.inline(F.array(*records)).alias("metric", "value_count", "metric_value", "z", "confidence")
     return scored.select("*", per_metric).drop("moments", "scores")
 
 
@@ -83,7 +78,5 @@ def metrics_of(stats: DataFrame) -> list[str]:
 
 
 def _scored(stats: DataFrame, noise: float) -> DataFrame:
-    scores = [
-        score(F.col("moments")[metric], F.col("baseline")[metric], noise).alias(metric) for metric in metrics_of(stats)
-    ]
+    scores = [score(metric, noise).alias(metric) for metric in metrics_of(stats)]
     return stats.where(~F.col("is_overall")).withColumn("scores", F.struct(*scores)).drop("baseline", "is_overall")

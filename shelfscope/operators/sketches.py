@@ -90,12 +90,11 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
         .groupBy("merger")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, on which the merge would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-    ).where(F.col("total_rows") > 0)
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    return (
-        merged.select(F.inline(candidates).alias(name, "estimated_rows"), "total_rows")
-        .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
+    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    estimates = merged.select(F.inline(candidates).alias(name, "estimated_rows"), "total_rows")
+    return estimates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -61,13 +61,15 @@ def catalog_insights_generate(
     catalog_path: str | None = None,
     model: ModelLoader = description_echo,
     template: str = APP_PROMPT,
+    tasks: int | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Generate insights for the whole catalogue; a failure costs only its own app.
 
-    Appends to ``records`` as JSON, saving progress whenever each core has done
-    ``rows_per_task`` apps, and returns all that are stored. Run again with the
-    same ``output_dir``, it generates only for apps without a record.
+    Appends to ``records`` as JSON and returns all that are stored. Progress is
+    saved whenever ``tasks`` tasks, by default one per core, have each done
+    ``rows_per_task`` apps. Run again with the same ``output_dir``, it generates
+    only for apps without a record.
     """
     path = join(output_folder(spark, output_dir), "records")
     records = AppendTable(spark, path, _GENERATED_RECORD, "json")
@@ -76,7 +78,8 @@ def catalog_insights_generate(
         records,
         ["store", "app"],
         lambda apps: insights.generate_app_insights(apps, model, template),
-        rows_per_task=rows_per_task,
+        tasks,
+        rows_per_task,
     )
     return records.read().select(
         "store",

@@ -11,7 +11,7 @@ from shelfscope.operators import listings, sketches
 from shelfscope.operators.scoring import group_stats, score_rows, with_scores
 from shelfscope.operators.validation import with_listing_problems
 from shelfscope.sources.listing_exports import parse_listing_exports
-from shelfscope.sources.tables import read_table
+from shelfscope.sources.tables import read_published, read_table
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import (
@@ -115,11 +115,11 @@ def approx_distinct_apps(
     """Estimate how many different apps each Play category lists per month and to date.
 
     Publishes ``sketches``. To add new listings without rereading old ones, run
-    the job on the new ones with the published folder as ``earlier_sketches``.
+    the job on the new ones with that path as ``earlier_sketches``.
     """
     monthly = sketches.monthly_app_sketches(read_table(spark, data_dir, "play_listings"))
     if earlier_sketches:
-        monthly = sketches.merge_app_sketches(monthly.unionByName(spark.read.parquet(earlier_sketches)))
+        monthly = sketches.merge_app_sketches(monthly.unionByName(read_published(spark, earlier_sketches, "sketches")))
     return sketches.distinct_app_estimates(table_sink(monthly, join(output_folder(spark, output_dir), "sketches")))
 
 

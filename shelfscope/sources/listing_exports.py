@@ -24,7 +24,7 @@ def parse_listing_exports(files: DataFrame) -> DataFrame:
     """One row per record with ``record_no`` and the listing columns as text.
 
     ``problem`` is null for usable records. It names the fault of a record that
-    is longer than its header, and of an unreadable file, which gives one row.
+    is longer than its header, and of a file without readable records, which gives one row.
     """
     text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
@@ -50,7 +50,11 @@ def parse_listing_exports(files: DataFrame) -> DataFrame:
 
 def _header_and_body(records: Column) -> Column:
     last = F.try_element_at(records, F.lit(-1))
-    problem = F.when(last.isNull(), "no readable content").when(last.rlike(_ENDS_INSIDE_QUOTES), "unclosed quote")
+    problem = (
+        F.when(last.isNull(), "no readable content")
+        .when(last.rlike(_ENDS_INSIDE_QUOTES), "unclosed quote")
+        .when(F.size(records) == 1, "no records below the header")
+    )
     return F.struct(
         problem.alias("problem"),
         F.transform(_cells(F.get(records, 0)), lambda header: F.lower(header)).alias("header"),

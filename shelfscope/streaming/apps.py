@@ -10,7 +10,7 @@ from shelfscope.sources.tables import SCHEMAS
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.sinks import output_folder
 from shelfscope.storage.tables import AppendTable, KeyedTable
-from shelfscope.streaming.runtime import each_batch, keep_aggregate, table_stream
+from shelfscope.streaming.runtime import each_batch, keep_aggregate, read_stream
 
 _MATCHES = "request_id bigint, app_id bigint, fetch_id bigint, wait_micros bigint"
 
@@ -21,7 +21,7 @@ def stream_first_listings(spark: SparkSession, data_dir: str, output_dir: str |
     The stored table is the only memory of names, so the stream itself holds no state.
     """
     output = output_folder(spark, output_dir)
-    listings = clean_light(table_stream(spark, data_dir, "play_listings", output)).select(
+    listings = clean_light(read_stream(spark, data_dir, "play_listings", output)).select(
         "app", "row_id", "category", "rating", "installs", "price"
     )
     apps = KeyedTable(spark, join(output, "apps"), listings.schema, first_listings)
@@ -32,7 +32,7 @@ def stream_first_listings(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_store_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each App Store id's latest good answer in ``listings``; other calls go to ``failed_calls``."""
     output = output_folder(spark, output_dir)
-    calls = store.with_listing(table_stream(spark, data_dir, "store_responses", output), store.answered_body())
+    calls = store.with_listing(read_stream(spark, data_dir, "store_responses", output), store.answered_body())
     schema = calls.select("app_id", "fetch_id", "fetched_at", *LISTING_COLUMNS).schema
     listings = KeyedTable(spark, join(output, "listings"), schema, store.latest_calls)
     failed = KeyedTable(
@@ -55,7 +55,7 @@ def stream_store_latest(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the lookup service's good, empty, throttled and failed calls in ``hours``, each call once."""
     output = output_folder(spark, output_dir)
-    outcomes = store.call_outcomes(table_stream(spark, data_dir, "store_responses", output))
+    outcomes = store.call_outcomes(read_stream(spark, data_dir, "store_responses", output))
     return keep_aggregate(store.hourly_health(outcomes), ["fetch_date", "fetch_hour"], output, "hours")
 
 
@@ -68,8 +68,8 @@ def stream_request_answers(spark: SparkSession, data_dir: str, output_dir: str |
     stored one.
     """
     output = output_folder(spark, output_dir)
-    requests = table_stream(spark, data_dir, "store_requests", output)
-    events = waits.lookup_events(requests, table_stream(spark, data_dir, "store_responses", output))
+    requests = read_stream(spark, data_dir, "store_requests", output)
+    events = waits.lookup_events(requests, read_stream(spark, data_dir, "store_responses", output))
     history = AppendTable(spark, join(output, "events"), events.schema)
     matches = KeyedTable(spark, join(output, "matches"), _MATCHES, waits.best_matches)
 

@@ -15,7 +15,7 @@ from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint, materialize
 from shelfscope.storage.sinks import output_folder
 from shelfscope.storage.tables import AppendTable, KeyedTable, ReplacedTable
-from shelfscope.streaming.runtime import catch_up, each_batch, keep_aggregate, table_stream
+from shelfscope.streaming.runtime import catch_up, each_batch, keep_aggregate, read_stream
 
 _RANKING = (
     "seo_category string, category_rank bigint, row_count bigint, opportunity_score double, z double, confidence double"
@@ -28,7 +28,7 @@ _LEDGER = "file_id bigint, file_name string, load_status string, row_count bigin
 
 
 def _metrics_stream(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
-    return with_metrics(table_stream(spark, data_dir, "campaigns", output))
+    return with_metrics(read_stream(spark, data_dir, "campaigns", output))
 
 
 def stream_campaign_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each uploaded workbook into ``campaigns`` exactly once, and return the ``ledger`` of loads."""
     output = output_folder(spark, output_dir)
-    chunks = workbook_scan(table_stream(spark, data_dir, "campaign_workbooks", output))
+    chunks = workbook_scan(read_stream(spark, data_dir, "campaign_workbooks", output))
     campaigns = AppendTable(spark, join(output, "campaigns"), with_metrics(workbook_rows(chunks)).schema)
     ledger = AppendTable(spark, join(output, "ledger"), _LEDGER)
 

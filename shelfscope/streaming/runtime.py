@@ -21,7 +21,7 @@ BACKLOG_BATCHES = 3
 _REPLAY_FILE_BYTES = 256 * 2**10
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
     A folder of Parquet files is followed in place. Any other form, such as a
