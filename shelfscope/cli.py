@@ -7,6 +7,8 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from shelfscope.registry import Job, jobs
 from shelfscope.session import start_session
 from shelfscope.storage.filesystem import join
@@ -44,7 +46,7 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=10, metavar="N", help="how many result rows to print")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
+            if parameter.kind is parameter.KEYWORD_ONLY and DataFrame not in typing.get_args(parameter.annotation):
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=argparse.SUPPRESS, **_option(parameter.annotation))
     return parser

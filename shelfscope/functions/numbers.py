@@ -1,5 +1,7 @@
 """Numbers read from decorated text. No expression here raises, whatever the ANSI setting."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from shelfscope.functions.text import strip
 
 # Decimal text only: a bare cast would also accept '1d', '0x1p3', 'NaN' and 'inf'.
 DECIMAL_TEXT = r"\A\s*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\s*+\z"
+# The usual cell: quicker to recognise, and too short to overflow.
+_PLAIN_DIGITS = r"\A[0-9.]{1,300}+\z"
 
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
@@ -15,16 +19,15 @@ HIGHEST_RATING = 5.0
 
 def finite(value: Column) -> Column:
     """A double with NaN and the infinities turned into null."""
-    # The difference is NaN for an infinity. Unlike a CASE, this form lets
-    # Spark evaluate ``value`` only once.
-    return F.nanvl(value + (value - value), F.lit(None))
+    return F.when(F.abs(value) < math.inf, value)
 
 
 @reusable
 def number(text: ColumnOrName) -> Column:
     """The finite double that the text spells, else null ('3%', '1,200' and 'inf' give null)."""
     text = column(text).cast("string")
-    return finite(F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_PLAIN_DIGITS) | (text.rlike(DECIMAL_TEXT) & (F.abs(value) < math.inf)), value)
 
 
 def or_zero(value: Column) -> Column:
@@ -34,12 +37,13 @@ def or_zero(value: Column) -> Column:
 
 def truncate(value: Column) -> Column:
     """A double cut toward zero as a bigint; null if it does not fit."""
-    return F.when(value < 2.0**63, value).try_cast("bigint")
+    # The cast turns 2**63 into the largest bigint, which no other double gives.
+    return F.nullif(value.try_cast("bigint"), F.lit(2**63 - 1))
 
 
 def bare_installs(text: ColumnOrName) -> Column:
     """An install band without its commas and plus signs."""
-    return F.translate(column(text), ",+", "")
+    return F.replace(F.replace(column(text), F.lit(",")), F.lit("+"))
 
 
 @reusable

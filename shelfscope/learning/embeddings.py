@@ -23,6 +23,8 @@ from shelfscope.learning.matrices import sum_matrices, to_lists
 MAX_WORDS = 2**16
 DIMENSIONS = 64
 
+# Rarer words occur with too few others to reveal a meaning.
+_RAREST_WORD_SHARE = 1e-4
 _STEPS = 3
 
 
@@ -59,14 +61,16 @@ def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, dens
 
 def fit_word_space(texts: DataFrame, dimensions: int = DIMENSIONS) -> WordSpace | None:
     """Learn a space from ``words``, an array of each text's distinct words; None if no two texts share one."""
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") > 1)
-    vocabulary = counts.orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
+    text_count = texts.count()
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    common = counts.where(F.col("count") >= max(2, _RAREST_WORD_SHARE * text_count))
+    vocabulary = common.orderBy(F.desc("count"), "word").limit(MAX_WORDS).toArrow()
     if not vocabulary.num_rows:
         return None
     shape = (vocabulary.num_rows, min(dimensions, vocabulary.num_rows))
     space = WordSpace(
         words=vocabulary["word"].combine_chunks(),
-        rarity=np.log((texts.count() + 1) / vocabulary["count"].to_numpy()),
+        rarity=np.log((text_count + 1) / vocabulary["count"].to_numpy()),
         directions=np.random.default_rng(0).standard_normal(shape, dtype=np.float32),
     )
     for _ in range(_STEPS):

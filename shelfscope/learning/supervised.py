@@ -1,11 +1,11 @@
 """Models that fill in missing ratings, revenues and categories.
 
-Each ``fit_*`` learns from the rows whose ``data_split`` is 'train' and returns
-an MLlib model that can be saved. Each ``predict_*`` applies such a model to any
-raw rows, including ones with missing features or unseen labels.
+``RATING``, ``REVENUE`` and ``CATEGORY`` each describe one learning task. To
+score new rows with a saved model, call ``task.predict(model, task.with_inputs(rows))``;
+missing features and unseen labels are fine.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -16,15 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import FUNNEL_STAGES
 from shelfscope.functions.arrays import array_literal
-from shelfscope.functions.numbers import (
-    HIGHEST_RATING,
-    LOWEST_RATING,
-    bare_installs,
-    dollars,
-    number,
-    or_zero,
-    size_mb,
-)
+from shelfscope.functions.numbers import HIGHEST_RATING, LOWEST_RATING, bare_installs, dollars, number, or_zero, size_mb
 from shelfscope.functions.text import words
 
 TEST_EVERY = 5
@@ -34,22 +26,17 @@ MAX_TAGS = 400
 MAX_CLASSES = 500
 WORD_BUCKETS = 2**14
 
-_LOG_PREFIX = "_log_"
-_MIDDLE_RATING = (LOWEST_RATING + HIGHEST_RATING) / 2
-# The largest argument for which exp stays finite, rounded down.
-_EXP_LIMIT = 700.0
-
-
-def with_split(examples: DataFrame, target: str) -> DataFrame:
-    """Add ``data_split``: 'unlabelled' without a target, 'test' for every fifth ``row_id``, else 'train'."""
-    split = F.when(F.col(target).isNull(), "unlabelled").when(F.col("row_id") % TEST_EVERY == 0, "test")
-    return examples.withColumn("data_split", split.otherwise("train"))
+_INPUT = "input_"
 
 
 def _in_split(examples: DataFrame, name: str) -> DataFrame:
     return examples.where(F.col("data_split") == name)
 
 
+def _input_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(_INPUT)]
+
+
 def _most_frequent(rows: DataFrame, value: Column, limit: int) -> list[str]:
     counts = rows.select(value.alias("value")).groupBy("value").count()
     return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
@@ -59,134 +46,183 @@ def _clamp(value: Column, low: float, high: float) -> Column:
     return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
-def _signed(function: Callable[[Column], Column], value: Column) -> Column:
-    return F.signum(value) * function(F.abs(value))
+class Task(ABC):
+    """How the column ``target`` is learned, predicted and judged by ``measure``."""
+
+    target: str
+    measure: str
 
+    @abstractmethod
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add the model's input columns to raw rows."""
 
-def _with_inputs(rows: DataFrame, amounts: Mapping[str, Column], labels: Sequence[str]) -> DataFrame:
-    """Add the inputs of a linear model: logarithms of the amounts, and ``tags`` for labels, gaps and zeros."""
-    rows = rows.withColumn("logs", F.struct(*[F.log1p(F.abs(value)).alias(name) for name, value in amounts.items()]))
-    logs = {name: F.col("logs")[name] for name in amounts}
-    states = [F.when(log.isNull(), f"{name} missing").when(log == 0, f"{name} zero") for name, log in logs.items()]
-    values = [F.concat_ws("=", F.lit(name), name) for name in labels]
-    inputs = {_LOG_PREFIX + name: or_zero(log) for name, log in logs.items()}
-    return rows.withColumns(inputs | {"tags": F.array_compact(F.array(*states, *values))}).drop("logs")
+    @abstractmethod
+    def fit(self, examples: DataFrame) -> PipelineModel | None:
+        """Learn from the train rows alone."""
 
+    @abstractmethod
+    def _prediction(self) -> Column:
+        """The target as predicted, from the model's output columns."""
 
-def _fit_linear(examples: DataFrame, inputs: Callable[[DataFrame], DataFrame], label: Column) -> PipelineModel:
-    """Ridge regression in one pass. Without train rows it learns from one blank row and predicts 0."""
-    train = _in_split(examples, "train")
-    if train.isEmpty():
-        train = train.agg(*[F.first(name).alias(name) for name in train.columns])
-    train = inputs(train).withColumn("label", or_zero(label))
-    logs = [name for name in train.columns if name.startswith(_LOG_PREFIX)]
-    stages = [
-        CountVectorizerModel.from_vocabulary(_most_frequent(train, F.explode("tags"), MAX_TAGS), "tags", "tag_flags"),
-        VectorAssembler(inputCols=[*logs, "tag_flags"], outputCol="features"),
-        LinearRegression(regParam=1e-3, solver="normal"),
-    ]
-    return Pipeline(stages=stages).fit(train)
+    @abstractmethod
+    def _baseline(self) -> Column:
+        """Aggregate: the best constant guess."""
 
+    @abstractmethod
+    def _quality(self, guess: Column) -> Column:
+        """Aggregate: the ``measure`` of a guess."""
 
-def _rating_inputs(listings: DataFrame) -> DataFrame:
-    amounts = {
-        "reviews": number("reviews"),
-        "installs": number(bare_installs("installs")),
-        "size": size_mb("app_size"),
-        "price": dollars("price"),
-    }
-    return _with_inputs(listings, amounts, ["category"])
+    def examples(self, rows: DataFrame, key: str) -> DataFrame:
+        """Inputs, target and ``data_split``: 'unlabelled' without a target, 'test' for every fifth id, else 'train'."""
+        split = (
+            F.when(F.col(self.target).isNull(), "unlabelled")
+            .when(F.col("row_id") % TEST_EVERY == 0, "test")
+            .otherwise("train")
+        )
+        prepared = self.with_inputs(rows)
+        return prepared.select(key, "row_id", split.alias("data_split"), self.target, *_input_columns(prepared))
+
+    def predict(self, model: PipelineModel | None, prepared: DataFrame) -> DataFrame:
+        """Replace the input columns by ``predicted_<target>``, which is null only without a model."""
+        kept, name = prepared.drop(*_input_columns(prepared)), f"predicted_{self.target}"
+        if model is None:
+            return kept.withColumn(name, F.lit(None).cast(kept.schema[self.target].dataType))
+        return model.transform(prepared).select(*kept.columns, self._prediction().alias(name))
+
+    def evaluate(self, scored: DataFrame) -> DataFrame:
+        """One row with the measure of the model on the test rows, beside that of the train rows' baseline."""
+        baseline = _in_split(scored, "train").agg(self._baseline()).scalar()
+        test = _in_split(scored, "test").withColumn("baseline", baseline)
+        return test.agg(
+            F.lit(self.measure).alias("measure"),
+            F.count("*").alias("test_rows"),
+            self._quality(F.col(f"predicted_{self.target}")).alias("model"),
+            self._quality(F.col("baseline")).alias("baseline"),
+        )
 
 
-def fit_rating_model(examples: DataFrame) -> PipelineModel:
-    """Learn the numeric ``rating`` from category, reviews, installs, size and price."""
-    return _fit_linear(examples, _rating_inputs, F.col("rating") - _MIDDLE_RATING)
+class _Regression(Task):
+    """Ridge regression in one pass, on logarithms of amounts and on tags for labels, gaps and zeros."""
 
+    labels: tuple[str, ...]
 
-def predict_rating(model: PipelineModel, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_rating``, from 1 to 5, to raw listings."""
-    predicted = _clamp(F.col("prediction") + _MIDDLE_RATING, LOWEST_RATING, HIGHEST_RATING)
-    return model.transform(_rating_inputs(listings)).select(*listings.columns, predicted.alias("predicted_rating"))
+    @abstractmethod
+    def _amounts(self) -> dict[str, Column]:
+        """The numeric features."""
 
+    @abstractmethod
+    def _label(self) -> Column:
+        """The target on the model's scale; the inverse of ``_prediction``."""
 
-def _revenue_inputs(campaigns: DataFrame) -> DataFrame:
-    amounts = {name: number(name) for name in ("spend_usd", *FUNNEL_STAGES)}
-    amounts["purchases"] = amounts["first_purchase"] / 2 + amounts["repeat_purchase"] / 2
-    return _with_inputs(campaigns, amounts, ["channel", "seo_category"])
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        logs = {_INPUT + name: F.log1p(F.abs(value)) for name, value in self._amounts().items()}
+        states = [
+            F.when(F.col(name).isNull(), f"{name} missing").when(F.col(name) == 0, f"{name} zero").otherwise("")
+            for name in logs
+        ]
+        tags = F.array_remove(F.array(*states, *[F.concat_ws("=", F.lit(name), name) for name in self.labels]), "")
+        filled = {name: or_zero(F.col(name)) for name in logs}
+        return rows.withColumns(logs).withColumns(filled | {_INPUT + "tags": tags})
 
+    def fit(self, examples: DataFrame) -> PipelineModel:
+        *logs, tags = _input_columns(examples)
+        train = _in_split(examples, "train").withColumn("label", self._label())
+        vocabulary = _most_frequent(train, F.explode(tags), MAX_TAGS)
+        if not vocabulary:
+            # Without train rows, one blank row gives a model that always predicts 0.
+            vocabulary = [""]
+            train = train.sparkSession.range(1).withColumns(
+                dict.fromkeys([*logs, "label"], F.lit(0.0)) | {tags: F.lit(vocabulary)}
+            )
+        stages = [
+            CountVectorizerModel.from_vocabulary(vocabulary, tags, "tag_flags"),
+            VectorAssembler(inputCols=[*logs, "tag_flags"], outputCol="features"),
+            LinearRegression(regParam=1e-3, solver="normal"),
+        ]
+        return Pipeline(stages=stages).fit(train)
 
-def fit_revenue_model(examples: DataFrame) -> PipelineModel:
-    """Learn the numeric ``revenue_usd`` from spend, funnel counts, channel and category, on a log scale."""
-    return _fit_linear(examples, _revenue_inputs, _signed(F.log1p, F.col("revenue_usd")))
 
+class _Rating(_Regression):
+    target, measure, labels = "rating", "rmse", ("category",)
 
-def predict_revenue(model: PipelineModel, campaigns: DataFrame) -> DataFrame:
-    """Add a finite ``predicted_revenue_usd`` to conformed campaign rows."""
-    predicted = _signed(F.expm1, _clamp(F.col("prediction"), -_EXP_LIMIT, _EXP_LIMIT))
-    scored = model.transform(_revenue_inputs(campaigns))
-    return scored.select(*campaigns.columns, predicted.alias("predicted_revenue_usd"))
+    _MIDDLE = (LOWEST_RATING + HIGHEST_RATING) / 2
 
+    def _amounts(self) -> dict[str, Column]:
+        return {
+            "reviews": number("reviews"),
+            "installs": number(bare_installs("installs")),
+            "size": size_mb("app_size"),
+            "price": dollars("price"),
+        }
 
-def _with_words(listings: DataFrame) -> DataFrame:
-    return listings.withColumn("words", words("app", "description"))
+    def _label(self) -> Column:
+        return F.col(self.target) - self._MIDDLE
 
+    def _prediction(self) -> Column:
+        return _clamp(F.col("prediction") + self._MIDDLE, LOWEST_RATING, HIGHEST_RATING)
 
-def fit_category_model(examples: DataFrame) -> PipelineModel | None:
-    """Learn ``category`` from the words of name and description by naive Bayes; None without train rows."""
-    train = _in_split(examples, "train")
-    classes = _most_frequent(train, F.col("category"), MAX_CLASSES)
-    if not classes:
-        return None
-    label = F.array_position(array_literal(classes, "string"), F.col("category")) - 1
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-        NaiveBayes(smoothing=0.01),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=classes),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(train).withColumn("label", label).where(F.col("label") >= 0))
+    def _baseline(self) -> Column:
+        return F.avg(self.target)
 
+    def _quality(self, guess: Column) -> Column:
+        return F.sqrt(F.avg((guess - F.col(self.target)) ** 2))
 
-def predict_category(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
-    """Add ``predicted_category`` to listings; it is null only without a model."""
-    if model is None:
-        return listings.withColumn("predicted_category", F.lit(None).cast("string"))
-    return model.transform(_with_words(listings)).select(*listings.columns, "predicted_category")
 
+class _Revenue(_Regression):
+    target, measure, labels = "revenue_usd", "mae", ("channel", "seo_category")
 
-def _beside_baseline(
-    scored: DataFrame, target: str, constant: Column, measure: str, quality: Callable[[Column], Column]
-) -> DataFrame:
-    baseline = _in_split(scored, "train").agg(constant).scalar()
-    return (
-        _in_split(scored, "test")
-        .withColumn("baseline", baseline)
-        .agg(
-            F.lit(measure).alias("measure"),
-            F.count("*").alias("test_rows"),
-            quality(F.col(f"predicted_{target}")).alias("model"),
-            quality(F.col("baseline")).alias("baseline"),
-        )
-    )
+    # The largest argument for which exp stays finite, rounded down.
+    _EXP_LIMIT = 700.0
+
+    def _amounts(self) -> dict[str, Column]:
+        amounts = {name: number(name) for name in ("spend_usd", *FUNNEL_STAGES)}
+        # Halves cannot overflow when they are added.
+        return amounts | {"purchases": amounts["first_purchase"] / 2 + amounts["repeat_purchase"] / 2}
+
+    def _label(self) -> Column:
+        return F.signum(self.target) * F.log1p(F.abs(self.target))
+
+    def _prediction(self) -> Column:
+        return F.signum("prediction") * F.expm1(_clamp(F.abs("prediction"), 0.0, self._EXP_LIMIT))
+
+    def _baseline(self) -> Column:
+        return F.percentile_approx(self.target, 0.5)
+
+    def _quality(self, guess: Column) -> Column:
+        return F.avg(F.abs(guess - F.col(self.target)))
+
+
+class _Category(Task):
+    """Naive Bayes on the hashed words of name and description."""
+
+    target, measure = "category", "accuracy"
+
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_INPUT + "words", words("app", "description"))
 
+    def fit(self, examples: DataFrame) -> PipelineModel | None:
+        train = _in_split(examples, "train")
+        classes = _most_frequent(train, F.col(self.target), MAX_CLASSES)
+        if not classes:
+            return None
+        label = F.array_position(array_literal(classes, "string"), F.col(self.target)) - 1
+        stages = [
+            HashingTF(inputCol=_INPUT + "words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
+            NaiveBayes(smoothing=0.01),
+            IndexToString(inputCol="prediction", outputCol="class_name", labels=classes),
+        ]
+        return Pipeline(stages=stages).fit(train.withColumn("label", label).where(F.col("label") >= 0))
 
-def evaluate_ratings(scored: DataFrame) -> DataFrame:
-    """One row: the root mean squared test error of the model and of the train mean."""
-    return _beside_baseline(
-        scored, "rating", F.avg("rating"), "rmse", lambda guess: F.sqrt(F.avg((guess - F.col("rating")) ** 2))
-    )
+    def _prediction(self) -> Column:
+        return F.col("class_name")
 
+    def _baseline(self) -> Column:
+        return F.mode(self.target, deterministic=True)
 
-def evaluate_revenues(scored: DataFrame) -> DataFrame:
-    """One row: the mean absolute test error of the model and of the train median."""
-    median = F.percentile_approx("revenue_usd", 0.5)
-    return _beside_baseline(
-        scored, "revenue_usd", median, "mae", lambda guess: F.avg(F.abs(guess - F.col("revenue_usd")))
-    )
+    def _quality(self, guess: Column) -> Column:
+        return F.avg((guess == F.col(self.target)).cast("double"))
 
 
-def evaluate_categories(scored: DataFrame) -> DataFrame:
-    """One row: the test accuracy of the model and of the commonest train category."""
-    commonest = F.mode("category", deterministic=True)
-    return _beside_baseline(
-        scored, "category", commonest, "accuracy", lambda guess: F.avg((guess == F.col("category")).cast("double"))
-    )
+RATING = _Rating()
+REVENUE = _Revenue()
+CATEGORY = _Category()

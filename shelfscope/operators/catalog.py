@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import APP_STORE, PLAY
 from shelfscope.functions.numbers import or_zero, star_rating, truncate
+from shelfscope.functions.stats import total
 from shelfscope.functions.text import match_key
 from shelfscope.operators.conform import union_by_name, zero_fill
 from shelfscope.operators.listings import clean_light
 from shelfscope.operators.ranking import first_per_key, top_k, top_per_group, with_row_number
 from shelfscope.operators.store import HTTP_OK, with_listing
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import checkpoint, materialize
 
 CATALOG_COLUMNS = ("store", "app", "source_id", "category", "rating", "reviews", "installs", "price", "description")
 
@@ -100,16 +101,48 @@ def compare_stores(listings: DataFrame) -> DataFrame:
     )
 
 
-def map_categories(listings: DataFrame) -> DataFrame:
-    """For each App Store category, the Play category that its apps of the same name most often carry."""
-    pairs = listings.groupBy("app").agg(
-        _first_in(APP_STORE, F.col("category")).alias("store_category"),
-        _first_in(PLAY, F.col("category")).alias("play_category"),
+def _category_pairs(listings: DataFrame) -> DataFrame:
+    """How many names have each combination of categories. A side is null where the store lacks the name."""
+    names = listings.groupBy("app").agg(
+        _first_in(APP_STORE, F.struct("category")).alias("other"), _first_in(PLAY, F.struct("category")).alias("play")
     )
-    votes = pairs.dropna().groupBy("store_category", "play_category").count()
-    mapped = votes.groupBy("store_category").agg(
+    return names.groupBy("other", "play").count()
+
+
+def _majorities(pairs: DataFrame) -> DataFrame:
+    votes = pairs.select("other.category", "play.category", "count").toDF("store_category", "play_category", "count")
+    mapped = votes.dropna().groupBy("store_category").agg(
         F.min_by("play_category", F.struct(-F.col("count"), "play_category")).alias("play_category"),
         F.sum("count").alias("shared_apps"),
         F.max("count").alias("agreeing_apps"),
     )
     return mapped.withColumn("agreement", F.col("agreeing_apps") / F.col("shared_apps"))
+
+
+def map_categories(listings: DataFrame) -> DataFrame:
+    """For each App Store category, the Play category that its apps of the same name most often carry."""
+    return _majorities(_category_pairs(listings))
+
+
+def combined_category_counts(listings: DataFrame) -> DataFrame:
+    """Apps per category over both stores, each name once.
+
+    A name counts under its Play category, else under its App Store category as
+    mapped to Play's, else under that category as it is; null if it has none.
+    """
+    pairs = checkpoint(_category_pairs(listings))
+    play, other = F.col("play"), F.col("other")
+
+    def apps(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
+    return (
+        pairs.join(materialize(_majorities(pairs)), other.category == F.col("store_category"), "left")
+        .groupBy(F.coalesce(play.category, "play_category", other.category).alias("category"))
+        .agg(
+            F.sum("count").alias("app_count"),
+            apps(other.isNull()).alias("play_only"),
+            apps(play.isNull()).alias("appstore_only"),
+            apps(play.isNotNull() & other.isNotNull()).alias("in_both"),
+        )
+    )

@@ -3,6 +3,7 @@
 Inputs named ``metrics`` are campaign rows that went through ``with_metrics``.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import SCORED_METRICS
 from shelfscope.functions.stats import total
+from shelfscope.functions.text import match_key
 from shelfscope.operators.ranking import top_k, top_per_group, with_row_number
 from shelfscope.operators.scoring import group_stats, metrics_of
 from shelfscope.operators.sequences import ordered_groups
-from shelfscope.storage.scratch import checkpoint
+from shelfscope.storage.scratch import checkpoint, materialize
 
 CATEGORY_TOTALS = (
     "monthly_search_volume",
@@ -55,7 +57,7 @@ def category_stats(
 
 def rank_categories(stats: DataFrame) -> DataFrame:
     """Add ``category_rank`` by summed opportunity; the overall row comes last. The result is checkpointed."""
-    return with_row_number(stats, ["is_overall", *_by_opportunity()], "category_rank")
+    return with_row_number(checkpoint(stats), ["is_overall", *_by_opportunity()], "category_rank")
 
 
 def top_categories(categories: DataFrame, k: int) -> DataFrame:
@@ -69,12 +71,14 @@ def insight_documents(scored: DataFrame) -> DataFrame:
     return scored.select("seo_category", "category_rank", totals, F.col("scores").alias("confidence"))
 
 
-def summary_document(stats: DataFrame) -> DataFrame:
-    """One nested record with each metric's overall mean and deviation, null without values."""
-    overall = stats.where("is_overall").agg(F.first("moments").alias("moments"))
-    return overall.select(
-        *[F.struct(f"moments.{metric}.mean", f"moments.{metric}.std").alias(metric) for metric in metrics_of(stats)]
-    )
+def summary_document(stats: DataFrame) -> str:
+    """JSON text with each metric's overall mean and deviation, null without values."""
+    overall = stats.where("is_overall").select("moments.*").first()
+    summary = {
+        metric: {figure: overall and overall[metric][figure] for figure in ("mean", "std")}
+        for metric in metrics_of(stats)
+    }
+    return json.dumps(summary, indent=2)
 
 
 def search_volume_ranking(metrics: DataFrame) -> DataFrame:
@@ -82,8 +86,8 @@ def search_volume_ranking(metrics: DataFrame) -> DataFrame:
     volumes = metrics.groupBy("seo_category").agg(
         F.count("*").alias("row_count"), total("monthly_search_volume").alias("total_volume")
     )
-    ranked = with_row_number(volumes, [F.desc("total_volume"), F.asc_nulls_last("seo_category")], "volume_rank")
-    return ranked.select("volume_rank", *volumes.columns)
+    order = [F.desc("total_volume"), F.asc_nulls_last("seo_category")]
+    return with_row_number(checkpoint(volumes), order, "volume_rank").select("volume_rank", *volumes.columns)
 
 
 def largest_category(campaigns: DataFrame) -> str | None:
@@ -93,6 +97,19 @@ def largest_category(campaigns: DataFrame) -> str | None:
     return largest and largest.seo_category
 
 
+def label_variants(metrics: DataFrame) -> DataFrame:
+    """The spellings of a category that differ from its commonest one only in case or outer white space."""
+    labels = checkpoint(
+        category_totals(metrics).select("seo_category", "row_count", "opportunity_score")
+    ).withColumn("key", match_key("seo_category"))
+    families = labels.groupBy("key").agg(
+        F.min_by("seo_category", F.struct(-F.col("row_count"), "seo_category")).alias("usual_spelling"),
+        F.sum("opportunity_score").alias("combined_opportunity"),
+    )
+    spellings = labels.join(materialize(families), "key").drop("key")
+    return spellings.where(F.col("seo_category") != F.col("usual_spelling"))
+
+
 def top_contributors(metrics: DataFrame, k: int) -> DataFrame:
     """The ``k`` campaigns with the most opportunity in each category, and their share of its total."""
     keys = ["seo_category", "campaign_id"]

@@ -84,3 +84,14 @@ def newest_blocks(blocks: DataFrame) -> DataFrame:
         F.max(F.struct("file_id", "block_no", "body")).alias("block"), F.count("*").alias("version_count")
     )
     return newest.select("category", "block.body", "block.file_id", "block.block_no", "version_count")
+
+
+def copy_queue(categories: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The categories whose newest ad copy is missing or breaks a limit, with the opportunity at stake."""
+    checked = check_limits(labeled_fields(newest_blocks(blocks))).withColumnRenamed("category", "seo_category")
+    reason = F.when(F.col("passes").isNull(), "missing").when(~F.col("passes"), "off_limits")
+    return (
+        categories.join(checked, "seo_category", "left")
+        .select("seo_category", reason.alias("reason"), "opportunity_score", "file_id", "block_no")
+        .dropna(subset="reason")
+    )

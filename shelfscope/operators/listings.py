@@ -1,5 +1,7 @@
 """Play listings: the two cleaners, and what can be learned from repeated scrapes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def _typed_strictly(listings: DataFrame) -> DataFrame:
     return typed.withColumn("app_type", price_tier("price")).withColumnRenamed("app_size", "size_mb")
 
 
-def first_listings(listings: DataFrame) -> DataFrame:
-    """The listing with the lowest ``row_id`` of each non-null app name."""
-    return first_per_key(listings.dropna(subset="app"), ["app"], ["row_id"])
+def first_listings(listings: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """The first listing of each non-null app name."""
+    return first_per_key(listings.dropna(subset="app"), ["app"], order)
 
 
 def market_profile(listings: DataFrame, leaders: int = 10) -> DataFrame:
@@ -129,7 +131,7 @@ def name_conflicts(listings: DataFrame) -> DataFrame:
 
 def price_periods(listings: DataFrame) -> DataFrame:
     """Each app's runs of scrapes at one price, with the time at which each run starts and ends."""
-    sightings = listings.select("app", "scraped_at", "row_id", dollars("price").alias("price")).dropna()
+    sightings = checkpoint(listings.select("app", "scraped_at", "row_id", dollars("price").alias("price"))).dropna()
     price_changed = ~F.col("price").eqNullSafe(F.col("price_before"))
     numbered = (
         ordered_groups(sightings, ["app"], ["scraped_at", "row_id"])

@@ -52,6 +52,9 @@ def with_row_number(df: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     The rows are sorted into ranges and checkpointed, which pins the ranges. A
     row's number is its place in its range plus the sizes of the ranges before;
     only those sizes, one per partition, are collected.
+
+    Checkpoint sums of doubles before ordering by them. Recomputed after a lost
+    executor, a sum may differ in its last bit and fall into another range.
     """
     ranges = checkpoint(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, _POSITION_BITS).cast("int")

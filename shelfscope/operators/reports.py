@@ -86,13 +86,13 @@ def catalog_entries(catalog: DataFrame, k: int) -> DataFrame:
     return union_by_name(overall, largest).select("report_section", "line_no", "category", "app_count", "report_line")
 
 
-def catalog_document(entries: DataFrame) -> DataFrame:
-    """The Markdown ``text`` of ``catalog_entries``."""
+def catalog_document(entries: DataFrame) -> str:
+    """The Markdown text of ``catalog_entries``."""
     line = F.col("report_line")
     rows = _section("categories", ["line_no"], line)
     categories = F.when(rows == "", "").otherwise(fill(CATEGORY_TABLE, rows=rows))
     text = fill(CATALOG_REPORT, total=_section("total", ["line_no"], line), categories=categories)
-    return entries.agg(text.alias("text"))
+    return entries.agg(text).first()[0]
 
 
 def top_rated(records: DataFrame, k: int) -> DataFrame:
@@ -171,8 +171,8 @@ def campaign_entries(campaigns: DataFrame, top: DataFrame, creatives: DataFrame)
     ).select("report_section", "entry_no", "seo_category", "row_count", *listed[1:], "confidence", "report_text")
 
 
-def campaign_document(entries: DataFrame) -> DataFrame:
-    """The Markdown ``text`` of ``campaign_entries``."""
+def campaign_document(entries: DataFrame) -> str:
+    """The Markdown text of ``campaign_entries``."""
     separators = {"summary": "\n", "opportunities": "\n", "recommendations": "\n\n", "creatives": "\n\n"}
     sections = {name: _section(name, ["entry_no"], F.col("report_text"), gap) for name, gap in separators.items()}
-    return entries.agg(fill(CAMPAIGN_REPORT, **sections).alias("text"))
+    return entries.agg(fill(CAMPAIGN_REPORT, **sections)).first()[0]

@@ -10,6 +10,7 @@ from shelfscope.functions.stats import total
 from shelfscope.operators.campaigns import latest_reports
 from shelfscope.operators.ranking import with_row_number
 from shelfscope.operators.sequences import ordered_groups
+from shelfscope.storage.scratch import checkpoint
 
 
 def changed_reports(metrics: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def totals_before_and_after(metrics: DataFrame) -> DataFrame:
     def per_view(name: str, value: Column) -> list[Column]:
         return [total(F.when(F.col("view") == view, value)).alias(f"{view}_{name}") for view in ("all", "current")]
 
-    totals = (
+    totals = checkpoint(
         views.dropna(subset="seo_category")
         .groupBy("seo_category")
         .agg(

@@ -27,12 +27,13 @@ class OrderedGroups:
     """Rows prepared for sequence operations; made by ``ordered_groups``."""
 
     _rows: DataFrame
-    _keys: tuple[str, ...]
+    _keys: Sequence[str]
+    _order: Sequence[Column]
     _cut_groups: DataFrame | None
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop("_order", "_piece")
+        return self._rows.drop("_piece")
 
     def with_running_totals(self, **values: Column) -> "OrderedGroups":
         """Add, for each non-null value, its sum over the group up to and including the row."""
@@ -50,7 +51,7 @@ class OrderedGroups:
             values,
             along=lambda value: F.last(value, ignorenulls=True),
             last_row=-1,
-            per_piece=lambda value: F.max_by(value, F.when(value.isNotNull(), F.col("_order"))),
+            per_piece=lambda value: F.max_by(value, F.when(value.isNotNull(), _sort_key(self._order))),
             resume=lambda carried, local: F.coalesce(local, carried),
         )
 
@@ -62,9 +63,8 @@ class OrderedGroups:
         per_piece: Callable[[Column], Column],
         resume: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
-        frame = (
-            Window.partitionBy(*self._keys, "_piece").orderBy("_order").rowsBetween(Window.unboundedPreceding, last_row)
-        )
+        in_order = Window.partitionBy(*self._keys, "_piece").orderBy(*self._order)
+        frame = in_order.rowsBetween(Window.unboundedPreceding, last_row)
         rows = self._rows.withColumns({name: along(value).over(frame) for name, value in values.items()})
         if self._cut_groups is None:
             return replace(self, _rows=rows)
@@ -89,25 +89,30 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], min_piece_rows: int | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], min_piece_rows: int = MIN_PIECE_ROWS
 ) -> OrderedGroups:
     """Prepare ``df`` for sequence operations within ``keys``, or over all rows if there are none.
 
     ``order`` is ascending with nulls first. ``df`` is read several times, so
     checkpoint it first if it is costly to compute.
     """
-    sort_key = F.struct(*[column(value).alias(f"_{index}") for index, value in enumerate(order)])
-    rows = df.withColumns({"_order": sort_key, "_piece": F.lit(0)})
-    cuts, cut_count = _cut_points(rows, keys, min_piece_rows or MIN_PIECE_ROWS)
+    order = [column(value) for value in order]
+    position = [*keys, _sort_key(order)]
+    cuts, cut_count = _cut_points(df.select(*position), keys, min_piece_rows)
+    rows = df.withColumn("_piece", F.lit(0))
     if not cut_count:
-        return OrderedGroups(rows, tuple(keys), None)
+        return OrderedGroups(rows, keys, order, None)
 
     # Binary search, one bit of the piece number at a time.
     for bit in reversed(range(cut_count.bit_length())):
         further = F.col("_piece") + 2**bit
-        passed = F.get(cuts.scalar(), further - 1) <= F.struct(*keys, "_order")
+        passed = F.get(cuts.scalar(), further - 1) <= F.struct(*position)
         rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-    return OrderedGroups(rows, tuple(keys), cuts.select(F.explode("cuts").alias("_group")))
+    return OrderedGroups(rows, keys, order, cuts.select(F.explode("cuts").alias("_group")))
+
+
+def _sort_key(order: Sequence[Column]) -> Column:
+    return F.struct(*[value.alias(f"_{index}") for index, value in enumerate(order)]).alias("_order")
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], min_piece_rows: int) -> tuple[DataFrame | None, int]:
@@ -119,7 +124,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], min_piece_rows: int) -> tu
     piece_rows = max(min_piece_rows, row_count // most_pieces)
     step = min(_SAMPLES_PER_PIECE, piece_rows)
     # The sample holds about step * most_pieces rows, however large the table is.
-    sample = rows.select(*keys, "_order").sample(step / piece_rows, seed=0)
+    sample = rows.sample(step / piece_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
     starts = sample.withColumn("_place", place).where(F.col("_place") % step == 0)
     cuts = checkpoint(starts.agg(F.sort_array(F.collect_list(F.struct(*keys, "_order"))).alias("cuts")))

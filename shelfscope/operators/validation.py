@@ -10,46 +10,39 @@ from shelfscope.functions.numbers import bare_installs, dollars, number, price_t
 def with_campaign_problems(campaigns: DataFrame) -> DataFrame:
     """Add ``problems``: an array of ``(column_name, problem, raw_value)``, empty for a sound row."""
 
-    def check(name: str) -> Column:
-        cell = F.col(name)
-        problem = F.when(cell.isNull(), F.lit("missing" if name in REQUIRED_CAMPAIGN_COLUMNS else None))
-        if name in CAMPAIGN_MEASURES:
-            value = F.col("_numbers")[name]
-            problem = problem.when(value.isNull(), "not_a_number").when(value < 0, "negative")
-        return F.struct(
-            F.lit(name).alias("column_name"), problem.alias("problem"), cell.cast("string").alias("raw_value")
-        )
-
-    checks = F.array(*map(check, ("seo_category", *CAMPAIGN_MEASURES)))
-    return (
-        campaigns.withColumn("_numbers", F.struct(*[number(name).alias(name) for name in CAMPAIGN_MEASURES]))
-        .withColumn("problems", F.filter(checks, lambda result: result.problem.isNotNull()))
-        .drop("_numbers")
-    )
+    def problem(name: str) -> Column:
+        missing = F.when(F.col(name).isNull(), F.lit("missing" if name in REQUIRED_CAMPAIGN_COLUMNS else None))
+        if name not in CAMPAIGN_MEASURES:
+            return missing
+        return missing.when(F.col(f"_{name}").isNull(), "not_a_number").when(F.col(f"_{name}") < 0, "negative")
+
+    def finding(name: str) -> Column:
+        raw_value = F.col(name).cast("string").alias("raw_value")
+        return F.struct(F.lit(name).alias("column_name"), problem(name).alias("problem"), raw_value)
+
+    numbers = {f"_{name}": number(name) for name in CAMPAIGN_MEASURES}
+    findings = F.array(*map(finding, ("seo_category", *CAMPAIGN_MEASURES)))
+    problems = F.filter(findings, lambda found: found.problem.isNotNull())
+    return campaigns.withColumns(numbers).withColumn("problems", problems).drop(*numbers)
 
 
 def with_listing_problems(listings: DataFrame) -> DataFrame:
     """Add ``problems``: an array of the names of the checks that the listing fails."""
-    numbers = F.struct(
-        number("rating").alias("rating"),
-        number("reviews").alias("reviews"),
-        number(bare_installs("installs")).alias("installs"),
-        dollars("price").alias("price"),
-    )
-    rating, price = F.col("_numbers.rating"), F.col("_numbers.price")
 
-    def no_amount(name: str) -> Column:
-        return F.col(name).isNotNull() & (F.coalesce(F.col("_numbers")[name], F.lit(-1)) < 0)
+    def no_amount(name: str, value: Column) -> Column:
+        return F.col(name).isNotNull() & (F.coalesce(value, F.lit(-1)) < 0)
 
+    numbers = {"_rating": number("rating"), "_price": dollars("price")}
+    price = F.col("_price")
     checks = {
         "no_app": F.col("app").isNull(),
         "no_category": F.col("category").isNull(),
         "shifted": number("category").isNotNull(),
-        "bad_rating": (F.col("rating") != "NaN") & star_rating(rating).isNull(),
-        "bad_reviews": no_amount("reviews"),
-        "bad_installs": no_amount("installs"),
-        "bad_price": no_amount("price"),
+        "bad_rating": (F.col("rating") != "NaN") & star_rating("_rating").isNull(),
+        "bad_reviews": no_amount("reviews", number("reviews")),
+        "bad_installs": no_amount("installs", number(bare_installs("installs"))),
+        "bad_price": no_amount("price", price),
         "wrong_type": (price >= 0) & (F.col("app_type") != price_tier(price)),
     }
-    problems = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
-    return listings.withColumn("_numbers", numbers).withColumn("problems", problems).drop("_numbers")
+    problems = F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in checks.items()]), "")
+    return listings.withColumns(numbers).withColumn("problems", problems).drop(*numbers)

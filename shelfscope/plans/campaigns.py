@@ -24,7 +24,7 @@ def campaign_metrics(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Publishes ``cleaned`` as CSV, with any unknown input columns passed through.
     """
-    metrics = with_metrics(read_table(spark, data_dir, "campaigns", spread=True))
+    metrics = read_metrics(spark, data_dir)
     csv_sink(metrics, join(output_folder(spark, output_dir), "cleaned"))
     return metrics.select("row_id", *CAMPAIGN_SPELLINGS, *DERIVED_METRICS)
 
@@ -43,7 +43,7 @@ def campaign_validation(spark: SparkSession, data_dir: str, output_dir: str | No
     Publishes ``rows``, split into accepted and quarantined, and ``problem_counts``.
     """
     output = output_folder(spark, output_dir)
-    checked = with_campaign_problems(read_table(spark, data_dir, "campaigns", spread=True))
+    checked = with_campaign_problems(read_table(spark, data_dir, "campaigns"))
     problems = quarantine_sink(checked, join(output, "rows")).select("row_id", F.inline("problems"))
     summary_sink(problems.groupBy("column_name", "problem").count(), join(output, "problem_counts"))
     return problems

@@ -40,7 +40,7 @@ def catalog_report(
     """
     entries = reports.catalog_entries(read_catalog(spark, data_dir, catalog_path), k)
     path = join(output_folder(spark, output_dir), "report")
-    document_sink(reports.catalog_document(entries), path, "catalog_report.md")
+    document_sink(spark, reports.catalog_document(entries), path, "catalog_report.md")
     return entries
 
 
@@ -72,6 +72,11 @@ def cross_store_category_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.map_categories(read_listings(spark, data_dir))
 
 
+def cross_store_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the apps of both stores per category, with App Store categories translated to Play's."""
+    return catalog.combined_category_counts(read_listings(spark, data_dir))
+
+
 def cross_store_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the Play names one character away from App Store names without a counterpart."""
     return near_matches(read_listings(spark, data_dir))

@@ -27,7 +27,7 @@ def publish_insights(metrics: DataFrame, output: str, extra_totals: Sequence[Col
     ranked = categories.rank_categories(categories.category_stats(metrics, SCORED_METRICS, extra_totals))
     scored = with_scores(ranked)
     json_sink(categories.insight_documents(scored), join(output, "categories"))
-    json_sink(categories.summary_document(ranked), join(output, "summary"))
+    document_sink(metrics.sparkSession, categories.summary_document(ranked), join(output, "summary"), "summary.json")
     return score_rows(scored)
 
 
@@ -49,7 +49,8 @@ def publish_report(campaigns: DataFrame, insights: DataFrame, creatives: DataFra
     """Publish the executive ``report`` as Markdown and return its entries."""
     top = categories.top_categories(opportunity_rows(insights), LISTED_CATEGORIES)
     entries = checkpoint(reports.campaign_entries(campaigns, top, creatives))
-    document_sink(reports.campaign_document(entries), join(output, "report"), "campaign_report.md")
+    text = reports.campaign_document(entries)
+    document_sink(entries.sparkSession, text, join(output, "report"), "campaign_report.md")
     return entries
 
 
@@ -137,6 +138,11 @@ def category_campaign_lookup(spark: SparkSession, data_dir: str, *, category: st
     return metrics.where(F.col("seo_category") == category).select("row_id", *CAMPAIGN_LABELS, *SCORED_METRICS)
 
 
+def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stray spellings that split a search category and take opportunity from its rank."""
+    return categories.label_variants(read_metrics(spark, data_dir))
+
+
 def top_campaigns_per_category(spark: SparkSession, data_dir: str, *, k: int = 3) -> DataFrame:
     """Name the campaigns that contribute most to each category's opportunity."""
     return categories.top_contributors(read_metrics(spark, data_dir), k)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.operators import creatives
+from shelfscope.operators.categories import category_totals
+from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
 from shelfscope.sources.text_blocks import files_without_blocks, text_block_scan
 from shelfscope.storage.filesystem import join
@@ -47,3 +49,9 @@ def creative_blocks_merge(spark: SparkSession, data_dir: str, output_dir: str |
     newest = checkpoint(creatives.newest_blocks(text_block_scan(_read_files(spark, data_dir))))
     text_block_sink(newest, "category", "body", join(output_folder(spark, output_dir), "creatives"))
     return newest
+
+
+def creative_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the search categories that need new ad copy, so that only they go to the model again."""
+    totals = category_totals(read_metrics(spark, data_dir))
+    return creatives.copy_queue(totals, text_block_scan(_read_files(spark, data_dir)))

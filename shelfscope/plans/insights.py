@@ -101,6 +101,11 @@ def reply_echo_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.remove_echo(read_table(spark, data_dir, "model_replies"))
 
 
+def reply_insight_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild each app's insights from the log of model replies, without calling the model again."""
+    return insights.recover_insights(read_table(spark, data_dir, "model_replies"))
+
+
 def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed_json_scan(read_table(spark, data_dir, "insight_files", missing_ok=True, spread=True))
 
@@ -133,7 +138,7 @@ def top_apps_report(
     Publishes ``reports`` as Markdown. Many whole reports share a file, unless
     ``separate_files`` asks for a folder per ``file_id``.
     """
-    entries = checkpoint(reports.top_apps_entries(reports.top_rated(_read_records(spark, data_dir), k)))
+    entries = reports.top_apps_entries(checkpoint(reports.top_rated(_read_records(spark, data_dir), k)))
     path = join(output_folder(spark, output_dir), "reports")
     text_sink(reports.top_apps_documents(entries), "text", path, ["file_id"] if separate_files else [])
     return entries.select("file_id", "report_section", "app_rank", "line_no", "app", "report_line")

@@ -63,12 +63,22 @@ def listing_csv_load(
     Publishes ``problems``: unreadable files and over-long records, with the reason.
     """
     files = read_table(spark, data_dir, "listing_files", missing_ok=missing_ok, spread=True)
-    records = without_problems(
-        parse_listing_exports(files), join(output_folder(spark, output_dir), "problems"), "CSV files or records"
-    )
+    path = join(output_folder(spark, output_dir), "problems")
+    records = without_problems(parse_listing_exports(files), path, "CSV files or records", ["record_no", "raw_record"])
     return records.select("file_id", "record_no", *LISTING_SPELLINGS)
 
 
+def listing_export_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the Play catalogue straight from CSV exports: each name's first record, lightly cleaned.
+
+    Publishes ``catalog`` as a table, and the ``problems`` of ``listing_csv_load``.
+    """
+    output = output_folder(spark, output_dir)
+    records = listing_csv_load(spark, data_dir, output)
+    firsts = listings.first_listings(records, ["file_id", "record_no"])
+    return table_sink(listings.clean_light(firsts), join(output, "catalog"))
+
+
 def listing_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the Play listings that cleaning would drop, silently zero or rank wrongly.
 

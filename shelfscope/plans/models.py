@@ -4,7 +4,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.fields import CAMPAIGN_LABELS, FUNNEL_MEASURES
 from shelfscope.functions.numbers import number, star_rating
 from shelfscope.learning import supervised
 from shelfscope.learning.segments import SegmentModel, fit_segments, segment_points
@@ -14,7 +13,7 @@ from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint
-from shelfscope.storage.sinks import document_sink, output_folder, publish, published, summary_sink, text_document
+from shelfscope.storage.sinks import document_sink, output_folder, publish, published, summary_sink
 
 
 def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
@@ -27,12 +26,16 @@ def load_segments(spark: SparkSession, output_dir: str) -> SegmentModel:
     return SegmentModel.from_json(spark.read.text(published(spark, join(output_dir, "model"))).first().value)
 
 
-def _publish(model: PipelineModel | None, evaluation: DataFrame, output_dir: str | None) -> None:
-    spark = evaluation.sparkSession
+def _train_and_score(task: supervised.Task, rows: DataFrame, key: str, output_dir: str | None) -> DataFrame:
+    spark = rows.sparkSession
     output = output_folder(spark, output_dir)
+    examples = checkpoint(task.examples(rows, key))
+    model = task.fit(examples)
     if model is not None:
         publish(spark, join(output, "model"), model.save)
-    summary_sink(evaluation, join(output, "evaluation"))
+    scored = checkpoint(task.predict(model, examples))
+    summary_sink(task.evaluate(scored), join(output, "evaluation"))
+    return scored
 
 
 def app_rating_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,12 +43,9 @@ def app_rating_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Also publishes ``evaluation``: the test error beside that of the train mean.
     """
-    apps = first_listings(read_table(spark, data_dir, "play_listings")).drop("description")
-    examples = checkpoint(supervised.with_split(apps.withColumn("rating", star_rating(number("rating"))), "rating"))
-    model = supervised.fit_rating_model(examples)
-    scored = supervised.predict_rating(model, examples)
-    _publish(model, supervised.evaluate_ratings(scored), output_dir)
-    return scored.select("app", "row_id", "data_split", "rating", "predicted_rating")
+    apps = first_listings(read_table(spark, data_dir, "play_listings"))
+    rated = apps.withColumn("rating", star_rating(number("rating")))
+    return _train_and_score(supervised.RATING, rated, "app", output_dir)
 
 
 def campaign_revenue_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,13 +53,9 @@ def campaign_revenue_model(spark: SparkSession, data_dir: str, output_dir: str |
 
     Also publishes ``evaluation``: the test error beside that of the train median.
     """
-    rows = read_table(spark, data_dir, "campaigns").select("row_id", *CAMPAIGN_LABELS, *FUNNEL_MEASURES)
-    last = first_per_key(rows.dropna(subset="campaign_id"), ["campaign_id"], [F.desc("row_id")])
-    examples = checkpoint(supervised.with_split(last.withColumn("revenue_usd", number("revenue_usd")), "revenue_usd"))
-    model = supervised.fit_revenue_model(examples)
-    scored = supervised.predict_revenue(model, examples)
-    _publish(model, supervised.evaluate_revenues(scored), output_dir)
-    return scored.select("campaign_id", "row_id", "data_split", "revenue_usd", "predicted_revenue_usd")
+    rows = read_table(spark, data_dir, "campaigns").dropna(subset="campaign_id")
+    last = first_per_key(rows, ["campaign_id"], [F.desc("row_id")]).withColumn("revenue_usd", number("revenue_usd"))
+    return _train_and_score(supervised.REVENUE, last, "campaign_id", output_dir)
 
 
 def app_category_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,14 +63,10 @@ def app_category_classifier(spark: SparkSession, data_dir: str, output_dir: str
 
     Also publishes ``evaluation``: the test accuracy beside that of the commonest category.
     """
+    apps = first_listings(read_table(spark, data_dir, "play_listings"))
     # A category that is a number is the mark of a row shifted by one cell.
-    category = F.when(number("category").isNull(), F.col("category")).alias("category")
-    apps = first_listings(read_table(spark, data_dir, "play_listings")).select("app", "row_id", category, "description")
-    examples = checkpoint(supervised.with_split(apps, "category"))
-    model = supervised.fit_category_model(examples)
-    scored = supervised.predict_category(model, examples)
-    _publish(model, supervised.evaluate_categories(scored), output_dir)
-    return scored.select("app", "row_id", "data_split", "category", "predicted_category")
+    labelled = apps.withColumn("category", F.when(number("category").isNull(), F.col("category")))
+    return _train_and_score(supervised.CATEGORY, labelled, "app", output_dir)
 
 
 def campaign_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 5) -> DataFrame:
@@ -82,5 +74,5 @@ def campaign_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     points = segment_points(read_metrics(spark, data_dir))
     model = fit_segments(points, k)
     path = join(output_folder(spark, output_dir), "model")
-    document_sink(text_document(spark, model.to_json()), path, "segments.json")
+    document_sink(spark, model.to_json(), path, "segments.json")
     return model.assign(points)

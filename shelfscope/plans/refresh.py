@@ -1,6 +1,5 @@
 """The whole batch workload from one entry point, resumable after a stop."""
 
-import hashlib
 import logging
 from collections.abc import Callable
 
@@ -51,11 +50,6 @@ class _Run:
         return CommitFolder(self._spark, join(self._output, job.__name__, "result"))
 
 
-def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    states = [(path, *filesystem.usage(spark, path), filesystem.modified_millis(spark, path)) for path in paths]
-    return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
-
-
 def full_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -75,7 +69,7 @@ def full_refresh(
     """
     inputs = [locate(spark, data_dir, name) for name in INPUTS]
     output = output_folder(spark, output_dir)
-    run_id = run_id or _input_fingerprint(spark, inputs)
+    run_id = run_id or filesystem.fingerprint(spark, *inputs)
     run = _Run(spark, data_dir, output, run_id)
     catalog_path = join(output, unified_catalog.__name__, "catalog")
 

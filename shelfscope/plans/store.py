@@ -1,7 +1,6 @@
 """Jobs on the App Store: fetching and cleaning its records, and watching the lookup service."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfscope.fields import STORE_FIELDS
 from shelfscope.operators import store
@@ -18,13 +17,12 @@ from shelfscope.storage.sinks import csv_sink, output_folder, without_problems
 from shelfscope.storage.tables import AppendTable
 
 
-def _publish_listings(records: DataFrame, keys: list[str], output: str) -> DataFrame:
-    """Map each JSON ``record`` to a listing and publish ``cleaned`` as CSV with all extra fields."""
-    listings = checkpoint(
-        store.with_listing(records, "record").withColumn("extras", extra_fields("record", STORE_FIELDS))
-    )
-    csv_sink(spread_extras(listings.select(*keys, *LISTING_COLUMNS, "extras"), "extras"), join(output, "cleaned"))
-    return listings
+def _as_listings(records: DataFrame) -> DataFrame:
+    return store.with_listing(records, "record").withColumn("extras", extra_fields("record", STORE_FIELDS))
+
+
+def _publish_cleaned(listings: DataFrame, columns: list[str], output: str) -> None:
+    csv_sink(spread_extras(listings.select(*columns, "extras"), "extras"), join(output, "cleaned"))
 
 
 def store_ingest(
@@ -53,9 +51,10 @@ def store_ingest(
     else:
         process_pending(ids, archive, ["app_id"], lambda wave: api_enrich(wave, fetch, country), parallel_calls)
     answers = archive.read().join(ids, "app_id", "left_semi")
-    keys = ["app_id", "http_status"]
-    records = answers.select(*keys, store.answered_body().alias("record"))
-    return _publish_listings(records, keys, output).select(*keys, *LISTING_COLUMNS)
+    columns = ["app_id", "http_status", *LISTING_COLUMNS]
+    listings = checkpoint(_as_listings(answers.withColumn("record", store.answered_body())).select(*columns, "extras"))
+    _publish_cleaned(listings, columns, output)
+    return listings.select(*columns)
 
 
 def store_dump_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,9 +64,10 @@ def store_dump_clean(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = output_folder(spark, output_dir)
     parsed = json_records_scan(read_table(spark, data_dir, "store_dumps", spread=True))
-    keys = ["file_id", "record_no"]
-    listings = _publish_listings(without_problems(parsed, join(output, "problems"), "JSON files"), keys, output)
-    return listings.select(*keys, *LISTING_COLUMNS, store.developer_name("record").alias("developer_name"))
+    listings = without_problems(_as_listings(parsed), join(output, "problems"), "JSON files")
+    columns = ["file_id", "record_no", *LISTING_COLUMNS]
+    _publish_cleaned(listings, columns, output)
+    return listings.select(*columns, store.developer_name("record").alias("developer_name"))
 
 
 def store_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -18,8 +17,5 @@ DEFAULTS = {
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` override those of ``spark-submit``, which override ``DEFAULTS``."""
-    conf = SparkConf().setAppName(name)
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).config(map=dict(settings or {})).getOrCreate()
+    """Start a session with ``DEFAULTS``, overridden by ``settings``."""
+    return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()

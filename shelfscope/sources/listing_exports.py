@@ -35,7 +35,8 @@ def parse_listing_exports(files: DataFrame) -> DataFrame:
     located = split.withColumns(
         {"at": F.struct(*[index.alias(name) for name, index in positions.items()]), "width": F.size("header")}
     )
-    rows = located.select("*", F.posexplode_outer("body").alias("index", "record")).withColumn("cells", _cells("record"))
+    rows = located.select("*", F.posexplode_outer("body").alias("index", "record"))
+    rows = rows.withColumn("cells", _cells("record"))
 
     too_long = F.size("cells") > F.col("width")
     return rows.select(

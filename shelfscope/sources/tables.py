@@ -98,7 +98,7 @@ def read_table(
     if spread:
         size, cores = filesystem.usage(spark, path).bytes, spark.sparkContext.defaultParallelism
         if _LEAST_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
-            table = table.repartition(min(cores, math.ceil(size / _LEAST_TASK_BYTES)), arrival_column(name))
+            table = table.repartition(min(cores, math.ceil(size / _LEAST_TASK_BYTES)), table.columns[0])
     return table
 
 
@@ -110,11 +110,6 @@ def read_published(spark: SparkSession, path: str, what: str) -> DataFrame:
         raise MissingInputError(f"The {what} at {path} is missing or unreadable") from error
 
 
-def arrival_column(name: str) -> str:
-    """The column that gives a table's order of arrival."""
-    return SCHEMAS[name].split()[0]
-
-
 def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "campaigns":
         # Campaign headers vary and unknown columns are kept, so the stored ones are read.
@@ -140,7 +135,9 @@ def _with_arrival(table: DataFrame, time: str) -> DataFrame:
     return table.withColumns({"row_id": F.col("row_id").cast("bigint"), time: F.col(time).try_cast("timestamp_ntz")})
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = True
+) -> DataFrame:
     """CSV files with a common header, as written by ``csv_sink``; all text unless ``schema`` says otherwise.
 
     Allowing quoted line breaks makes each file one task. Turn ``multiline`` off

@@ -9,8 +9,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfscope.fields import CAMPAIGN_MEASURES, CAMPAIGN_SPELLINGS, REQUIRED_CAMPAIGN_COLUMNS, UNKNOWN_CATEGORY
 from shelfscope.functions.arrays import first_position, once, rows_of
-from shelfscope.functions.numbers import number
 from shelfscope.functions.text import null_if_marker, strip
+from shelfscope.operators.conform import coerce_numeric
 from shelfscope.sources.xlsx import UNREADABLE, read_sheet
 
 PREFERRED_SHEET = "Sheet1"
@@ -76,20 +76,17 @@ def workbook_files(chunks: DataFrame) -> DataFrame:
 def workbook_rows(chunks: DataFrame) -> DataFrame:
     """One typed row per sheet row, with ``file_id``, ``sheet_row`` and the 14 canonical columns."""
 
-    def value(name: str) -> Column:
+    def text(name: str) -> Column:
         position = F.col("at")[name]
         cell = F.get("cells", position)
-        if name in CAMPAIGN_MEASURES:
-            return number(cell)
         if name == "seo_category":
             return F.when(position.isNull(), UNKNOWN_CATEGORY).otherwise(null_if_marker(cell))
-        return null_if_marker(cell)
+        return cell if name in CAMPAIGN_MEASURES else null_if_marker(cell)
 
-    return chunks.select("file_id", "first_row", "at", F.posexplode("rows").alias("index", "cells")).select(
-        "file_id",
-        (F.col("first_row") + F.col("index")).alias("sheet_row"),
-        *[value(name).alias(name) for name in CAMPAIGN_SPELLINGS],
-    )
+    rows = chunks.select("file_id", "first_row", "at", F.posexplode("rows").alias("index", "cells"))
+    sheet_row = (F.col("first_row") + F.col("index")).alias("sheet_row")
+    texts = rows.select("file_id", sheet_row, *[text(name).alias(name) for name in CAMPAIGN_SPELLINGS])
+    return coerce_numeric(texts, CAMPAIGN_MEASURES)
 
 
 def header_audit(chunks: DataFrame) -> DataFrame:

@@ -49,10 +49,6 @@ class CommitFolder:
             for marker in markers
         )
 
-    def find(self, label: str) -> Commit | None:
-        """The finished write with this label, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
-
     def current(self) -> Commit:
         """The newest finished write."""
         commits = self.commits()
@@ -75,5 +71,5 @@ class CommitFolder:
         name = "-".join(filter(None, [f"{number:06d}", uuid.uuid4().hex[:8], label]))
         folder = filesystem.join(self.path, name)
         write(folder)
-        filesystem.create_empty(self.spark, f"{folder}.committed")
+        filesystem.create_file(self.spark, f"{folder}.committed")
         return Commit(number, folder, label)

@@ -1,7 +1,9 @@
 """Path operations on whatever Hadoop file system holds the path (local, HDFS, object stores)."""
 
+import hashlib
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ class Usage(NamedTuple):
     bytes: int
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -55,20 +57,29 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when the size or the date of one of the paths does."""
+    states = [(*usage(spark, path), modified_millis(spark, path)) for path in paths]
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+
+
 def set_modified_millis(spark: SparkSession, path: str, millis: int) -> None:
     """Set the time at which a file counts as changed."""
     system, location = _locate(spark, path)
     system.setTimes(location, millis, -1)
 
 
-def create_empty(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if the path is taken."""
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small UTF-8 file; fails if the path is taken."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name on the same file system."""
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}")
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    system, location = _locate(spark, own_folder)
+    system.deleteOnExit(location)

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 
@@ -16,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfscope-")
     if context.getCheckpointDir() is None:
@@ -36,7 +35,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
-    """Write ``df`` as a Parquet table and read it back.
+    """Write ``df`` as a Parquet table in a new folder, which lasts until the application ends, and read it back.
 
     Unlike a checkpoint, the table has a measured size. In a join Spark
     broadcasts it if that size is under the session's threshold. Otherwise both
@@ -46,4 +45,5 @@ def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
     df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)

@@ -70,16 +70,11 @@ def text_block_sink(df: DataFrame, category: str, body: str, path: str) -> str:
     return text_sink(df, block, path)
 
 
-def document_sink(document: DataFrame, path: str, file_name: str) -> str:
-    """Publish the ``text`` of a one-row table, such as a top-k report, as one UTF-8 file of this name."""
-    spark = document.sparkSession
-
-    def write(folder: str) -> None:
-        document.select("text").coalesce(1).write.text(folder)
-        (part,) = [name for name in filesystem.names_in(spark, folder) if name.startswith("part-")]
-        filesystem.rename(spark, filesystem.join(folder, part), filesystem.join(folder, file_name))
-
-    return publish(spark, path, write)
+def document_sink(spark: SparkSession, text: str, path: str, file_name: str) -> str:
+    """Publish a short text, such as a top-k report, as one UTF-8 file of this name."""
+    return publish(
+        spark, path, lambda folder: filesystem.create_file(spark, filesystem.join(folder, file_name), text + "\n")
+    )
 
 
 def keyed_json_sink(top: DataFrame, key: str, rank: str, path: str, file_name: str) -> str:
@@ -90,7 +85,7 @@ def keyed_json_sink(top: DataFrame, key: str, rank: str, path: str, file_name: s
         lambda left, right: (left[rank] - right[rank]).cast("int"),
     )
     text = F.to_json(F.map_from_entries(ranked["entry"]), KEEP_NULLS | {"pretty": "true"})
-    return document_sink(top.agg(text.alias("text")), path, file_name)
+    return document_sink(top.sparkSession, top.agg(text).first()[0], path, file_name)
 
 
 def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
@@ -107,10 +102,11 @@ def set_aside(rejects: DataFrame, path: str, what: str) -> None:
         log.warning("%d %s; see %s", row_count(), what, folder)
 
 
-def without_problems(parsed: DataFrame, path: str, what: str) -> DataFrame:
-    """Compute a parser's rows once, set aside those with a ``problem`` and return the others."""
+def without_problems(parsed: DataFrame, path: str, what: str, details: Sequence[str] = ()) -> DataFrame:
+    """Compute a file parser's rows once, set aside those with a ``problem`` and return the others."""
     parsed = scratch.checkpoint(parsed)
-    set_aside(parsed.where(F.col("problem").isNotNull()), path, f"{what} could not be used")
+    problems = parsed.dropna(subset="problem").select("file_id", "file_name", "problem", *details)
+    set_aside(problems, path, f"{what} could not be used")
     return parsed.where(F.col("problem").isNull()).drop("problem")
 
 
@@ -129,9 +125,4 @@ def summary_sink(figures: DataFrame, path: str) -> str:
     """Log a handful of figures about a run and publish them as ``summary.json``."""
     text = json.dumps([row.asDict() for row in sorted(figures.collect())], ensure_ascii=False)
     log.info("%s: %s", path, text)
-    return document_sink(text_document(figures.sparkSession, text), path, "summary.json")
-
-
-def text_document(spark: SparkSession, text: str) -> DataFrame:
-    """A short text as a one-row table for ``document_sink``."""
-    return spark.range(1, numPartitions=1).select(F.lit(text).alias("text"))
+    return document_sink(figures.sparkSession, text, path, "summary.json")

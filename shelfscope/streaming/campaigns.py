@@ -60,9 +60,7 @@ def stream_category_scores(spark: SparkSession, data_dir: str, output_dir: str |
     stats = group_stats(_metrics_stream(spark, data_dir, output), "seo_category", ["opportunity_score"], totals)
 
     def publish(current: DataFrame, batch: str) -> None:
-        # Sorting reads its input twice, and a stateful batch may be read only once.
-        ranked = categories.rank_categories(checkpoint(current))
-        ranking.replace(score_rows(with_scores(ranked)), batch)
+        ranking.replace(score_rows(with_scores(categories.rank_categories(current))), batch)
 
     each_batch(stats, output, publish, mode="complete")
     return ranking.read()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.tables import SCHEMAS, arrival_column, locate, read_table
+from shelfscope.sources.tables import SCHEMAS, locate, read_table
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
@@ -18,30 +19,37 @@ from shelfscope.storage.tables import KeyedTable
 # A backlog is worked off in about this many batches, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
 
-_REPLAY_FILE_BYTES = 256 * 2**10
+# By default Spark would skip a late file that is dated a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
     A folder of Parquet files is followed in place. Any other form, such as a
-    single file, is replayed from a copy that is cut up in order of arrival.
+    single file, cannot grow; it is replayed from a copy cut into several files.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
-    folder = locate(spark, data_dir, name)
-    if not (folder.endswith(".parquet") and filesystem.is_folder(spark, folder)):
-        size = filesystem.usage(spark, folder).bytes
+    path = locate(spark, data_dir, name)
+    if not (path.endswith(".parquet") and filesystem.is_folder(spark, path)):
         rows = read_table(spark, data_dir, name).select(*[F.col(field.name).cast(field.dataType) for field in schema])
-        replay = CommitFolder(spark, join(output, "replay", name))
-        folder = replay.commit(lambda target: _cut_up(rows, arrival_column(name), size, target), "all").path
-    files_per_batch = max(1, filesystem.usage(spark, folder).files // BACKLOG_BATCHES)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        path = _replay_copy(rows, path, join(output, "replay", name))
+    files_per_batch = max(1, filesystem.usage(spark, path).files // BACKLOG_BATCHES)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.parquet(path)
 
 
-def _cut_up(rows: DataFrame, arrival: str, size: int, folder: str) -> None:
-    spark = rows.sparkSession
-    per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(size / BACKLOG_BATCHES / _REPLAY_FILE_BYTES))
-    rows.repartitionByRange(BACKLOG_BATCHES * max(per_batch, 1), arrival).write.parquet(folder)
+def _replay_copy(rows: DataFrame, source: str, path: str) -> str:
+    copies, version = CommitFolder(rows.sparkSession, path), filesystem.fingerprint(rows.sparkSession, source)
+    if any(copy.label != version for copy in copies.commits()):
+        raise ValueError(f"{source} has changed since it was replayed; keep a growing input as a Parquet folder")
+    return copies.commit(partial(_cut_up, rows), version).path
+
+
+def _cut_up(rows: DataFrame, folder: str) -> None:
+    spark, arrival = rows.sparkSession, rows.columns[0]
+    rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+    rows.sortWithinPartitions(arrival).write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     # A file stream goes by modification time, and the files were written all at once.
     start = filesystem.modified_millis(spark, folder)
     for place, file_name in enumerate(filesystem.names_in(spark, folder)):

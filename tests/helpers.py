@@ -163,7 +163,10 @@ def workbook(sheets, shared=()):
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def links(targets):
-        items = [f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{to}"/>' for i, (kind, to) in enumerate(targets)]
+        items = [
+            f'<Relationship Id="r{i}" Type="{kinds}/{kind}" Target="{target}"/>'
+            for i, (kind, target) in enumerate(targets)
+        ]
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
@@ -184,12 +187,14 @@ def workbook(sheets, shared=()):
 
     names = "".join(f'<sheet name="{name}" sheetId="{i + 1}" r:id="r{i}"/>' for i, name in enumerate(sheets))
     parts = [("worksheet", f"/xl/tabs/{i}.xml") for i in range(len(sheets))] + [("sharedStrings", "strings.xml")]
+    book = f'<workbook xmlns="{main}" xmlns:r="{kinds}"><sheets>{names}</sheets></workbook>'
+    strings = "".join(f"<si>{item}</si>" for item in shared)
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links([("officeDocument", "xl/workbook.xml")]))
-        archive.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{kinds}"><sheets>{names}</sheets></workbook>')
+        archive.writestr("xl/workbook.xml", book)
         archive.writestr("xl/_rels/workbook.xml.rels", links(parts))
-        archive.writestr("xl/strings.xml", f'<sst xmlns="{main}">{"".join(f"<si>{item}</si>" for item in shared)}</sst>')
+        archive.writestr("xl/strings.xml", f'<sst xmlns="{main}">{strings}</sst>')
         for i, rows in enumerate(sheets.values()):
             archive.writestr(f"xl/tabs/{i}.xml", sheet(rows))
     return content.getvalue()

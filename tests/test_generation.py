@@ -98,7 +98,8 @@ def test_prompts_differ_only_in_their_facts(spark, awkward_dir):
 
 
 def test_only_the_top_categories_reach_the_model(spark, tiny_dir, output, calls):
-    rows = top_category_creatives(spark, tiny_dir, output, model=recording_model(calls)).orderBy("category_rank").collect()
+    creatives = top_category_creatives(spark, tiny_dir, output, model=recording_model(calls))
+    rows = creatives.orderBy("category_rank").collect()
     assert sorted(calls.read_text().splitlines()) == sorted(row.seo_category for row in rows)
     assert len(rows) == 3 and all(row.seo_category in row.prompt for row in rows)
     blocks = [f"=== Category: {row.seo_category} ===\n{row.raw_output.strip()}\n\n" for row in rows]

@@ -24,9 +24,9 @@ from shelfscope.sources.tables import read_table
 from tests.helpers import assert_same_rows, dicts, published_text, table_rows, tuples, write_table
 
 MODELS = {
-    "rating": (app_rating_model, "play_listings", supervised.predict_rating),
-    "revenue_usd": (campaign_revenue_model, "campaigns", supervised.predict_revenue),
-    "category": (app_category_classifier, "play_listings", supervised.predict_category),
+    "rating": (app_rating_model, "play_listings", supervised.RATING),
+    "revenue_usd": (campaign_revenue_model, "campaigns", supervised.REVENUE),
+    "category": (app_category_classifier, "play_listings", supervised.CATEGORY),
 }
 GOOD_ENOUGH = {
     "rmse": lambda model, baseline: model <= 0.85 * baseline,
@@ -37,13 +37,14 @@ GOOD_ENOUGH = {
 
 @pytest.mark.parametrize("target", MODELS)
 def test_models_beat_their_baseline_and_can_be_reloaded(spark, sample_dir, output, target):
-    job, table, predict = MODELS[target]
+    job, table, task = MODELS[target]
     predictions = job(spark, sample_dir, output).select("row_id", f"predicted_{target}")
     (evaluation,) = json.loads(published_text(spark, output, "evaluation"))
     assert evaluation["test_rows"] > 400
     assert GOOD_ENOUGH[evaluation["measure"]](evaluation["model"], evaluation["baseline"]), evaluation
-    again = predict(load_model(spark, output), read_table(spark, sample_dir, table))
-    assert_same_rows(again.join(predictions, "row_id", "semi").select(predictions.columns).collect(), predictions.collect())
+    again = task.predict(load_model(spark, output), task.with_inputs(read_table(spark, sample_dir, table)))
+    same_rows = again.join(predictions, "row_id", "semi").select(predictions.columns)
+    assert_same_rows(same_rows.collect(), predictions.collect())
 
 
 @pytest.mark.parametrize("target", MODELS)
@@ -61,14 +62,17 @@ def test_models_with_one_train_row_or_none(spark, tmp_path):
     listings = [{"app": "Tea Timer", "rating": "4", "category": "3.6"}, {"app": "b", "reviews": "1e308", "rating": "9"}]
     write_table(tmp_path, "play_listings", listings)
     data_dir = write_table(tmp_path, "campaigns", [{"campaign_id": "a", "revenue_usd": "5"}, {"campaign_id": "a"}])
-    assert tuples(app_rating_model(spark, data_dir), "data_split", "predicted_rating") == [("train", 4), ("unlabelled", 4)]
-    assert tuples(app_category_classifier(spark, data_dir), "data_split", "predicted_category") == [("unlabelled", None)] * 2
+    ratings = app_rating_model(spark, data_dir)
+    assert tuples(ratings, "data_split", "predicted_rating") == [("train", 4), ("unlabelled", 4)]
+    categories = app_category_classifier(spark, data_dir)
+    assert tuples(categories, "data_split", "predicted_category") == [("unlabelled", None)] * 2
     assert tuples(campaign_revenue_model(spark, data_dir)) == [("a", 2, "unlabelled", None, 0)]
 
 
 def check_segments(spark, data_dir, result):
     """Verify the distances, and return the segments' count, their share of settled rows and of the variance."""
-    rows = [row for row in dicts(read_metrics(spark, data_dir)) if all(row[f] is not None and row[f] >= 0 for f in FEATURES)]
+    complete = dicts(read_metrics(spark, data_dir).dropna(subset=FEATURES))
+    rows = [row for row in complete if all(row[name] >= 0 for name in FEATURES)]
     assigned = {row.row_id: row for row in result.collect()}
     assert assigned.keys() == {row["row_id"] for row in rows}
     points = np.log1p([[row[name] for name in FEATURES] for row in rows])
@@ -94,7 +98,7 @@ def test_segments_of_the_sample(spark, sample_dir, output, tmp_path):
 
 @pytest.mark.parametrize("rare_points", [0, 2, 4])
 def test_rare_points_get_segments_of_their_own(spark, tmp_path, rare_points):
-    usual = {"impressions": "9", "clicks": "3", "installs": "1", "first_purchase": "1", "spend_usd": "1", "revenue_usd": "1"}
+    usual = dict.fromkeys(["impressions", "clicks", "installs", "first_purchase", "spend_usd", "revenue_usd"], "1")
     rows = [usual] * 30_000 + [usual | {"revenue_usd": str(2 + n)} for n in range(rare_points)]
     data_dir = write_table(tmp_path, "campaigns", rows)
     assert check_segments(spark, data_dir, campaign_segments(spark, data_dir))[:2] == (rare_points + 1, 1)
@@ -136,7 +140,8 @@ def test_competitors_mostly_share_a_category_that_the_search_never_saw(spark, sa
 def test_competitors_among_many_copies_of_one_text(spark, tmp_path):
     draw = random.Random(13)
     listings = [{"app": f"clone{n}", "description": "Brew green tea."} for n in range(3000)]
-    listings += [{"app": f"runner{n}", "description": " ".join(draw.sample(["run", "pace", "lap", "mile"], 2))} for n in range(30)]
+    running = ["run", "pace", "lap", "mile"]
+    listings += [{"app": f"runner{n}", "description": " ".join(draw.sample(running, 2))} for n in range(30)]
     write_table(tmp_path, "play_listings", [*listings, {"app": "Loner"}, {"app": ""}])
     rows = app_competitor_search(spark, write_table(tmp_path, "store_responses", []), k=3).collect()
     assert len(rows) == 3 * len(listings)

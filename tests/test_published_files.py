@@ -64,7 +64,8 @@ def test_category_insights_as_nested_json(spark, awkward_dir, output):
     assert len(documents) * len(SCORED_METRICS) == len(rows)
     for row in rows:
         document = documents[row.seo_category]
-        assert document["confidence"][row.metric] == {"value": row.metric_value, "z": row.z, "confidence": row.confidence}
+        score = {"value": row.metric_value, "z": row.z, "confidence": row.confidence}
+        assert document["confidence"][row.metric] == score
         assert all(value == row[name] for name, value in document["metrics"].items())
     assert documents["no figures"]["metrics"]["avg_position"] is None
 

@@ -42,7 +42,7 @@ STREAM_INPUTS = {
 
 def stop_after_commit(number):
     """Stop a job right after this many of its writes became visible, before it can record its progress."""
-    return stop_at_call(filesystem, "create_empty", number, after=True)
+    return stop_at_call(filesystem, "create_file", number, after=True)
 
 
 def deliver(source_dir, target, tables, part):
@@ -78,6 +78,13 @@ def test_a_withdrawn_figure_leaves_no_trace_however_large_it_was(spark, tmp_path
     assert tuple(totals) == ("Tea", 2, pytest.approx(1e-30, rel=1e-12, abs=0), 0, 0)
 
 
+def test_a_replayed_file_may_not_change(spark, tmp_path, output):
+    job = jobs()["stream_first_listings"]
+    job(spark, write_table(tmp_path, "play_listings", [{"app": "a"}]), output)
+    with pytest.raises(ValueError, match="has changed"):
+        job(spark, write_table(tmp_path, "play_listings", [{"app": "a"}, {"app": "b"}]), output)
+
+
 def test_each_workbook_is_loaded_once(spark, awkward_dir, output):
     with stop_after_commit(4):
         stream_workbook_ingest(spark, awkward_dir, output)
@@ -114,7 +121,7 @@ def test_merges_ignore_order_overlap_and_replays(spark, awkward_dir, output, nam
 
 @pytest.mark.parametrize("name", MERGES)
 def test_a_stopped_merge_leaves_the_previous_table_readable(spark, awkward_dir, output, name):
-    with stop_at_call(filesystem, "create_empty", 4):
+    with stop_at_call(filesystem, "create_file", 4):
         jobs()[name](spark, awkward_dir, output)
     stored, table = MERGES[name]
     row_ids = [row.row_id for row in stored(spark, output).read().collect()]

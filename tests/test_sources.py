@@ -2,6 +2,7 @@
 
 import csv
 import io
+import math
 import os
 import random
 
@@ -16,7 +17,7 @@ from shelfscope.plans.campaigns import campaign_metrics
 from shelfscope.plans.channels import funnel_summary
 from shelfscope.plans.creatives import creative_fields_labeled
 from shelfscope.plans.insights import insight_records_load
-from shelfscope.plans.listings import listing_csv_load, play_clean_strict, play_ingest_light
+from shelfscope.plans.listings import listing_csv_load, listing_export_catalog, play_clean_strict, play_ingest_light
 from shelfscope.sources.tables import MissingInputError, read_table
 from tests.helpers import assert_same_rows, published_csv, published_table, table_rows, tuples, write_files
 
@@ -53,6 +54,16 @@ def test_listing_exports_of_random_text(spark, tmp_path):
     assert_same_rows(listing_csv_load(spark, data_dir).collect(), expected)
 
 
+def test_the_catalogue_of_exports_holds_each_first_record(spark, sample_dir):
+    firsts = {}
+    for file_id, record_no, app, *_ in sorted(load_with_csv_module(table_rows(sample_dir, "listing_files"))):
+        firsts.setdefault(app, (file_id, record_no, app))
+    firsts.pop(None, None)
+    catalog = listing_export_catalog(spark, sample_dir)
+    assert tuples(catalog, "file_id", "record_no", "app") == list(firsts.values())
+    assert {("rating", "double"), ("installs", "bigint"), ("price", "double")} < set(catalog.dtypes)
+
+
 def test_a_very_long_quoted_cell_is_read_whole(spark, tmp_path):
     data_dir = write_files(tmp_path, "listing_files", 'App\n"' + 'x"",\r\n' * 200_000 + '"\nlone\rreturn')
     assert tuples(listing_csv_load(spark, data_dir), "app") == [("lone\rreturn",), ('x",\r\n' * 200_000,)]
@@ -84,7 +95,8 @@ def test_listings_from_csv_are_numbered_in_file_and_line_order(spark, tmp_path):
     folder.mkdir()
     header = "Title,Category,Rating,Size,Installs,Price,Last.Updated\n"
     (folder / "a.csv").write_text(header + '"B, ""two""\nlines",GAME,4.1,512k,"1,000+",$1.50,x\n')
-    (folder / "b.csv").write_text(header + "A,N/A,NaN,3M,5+,0,x\n" + '"B, ""two""\nlines",GAME,4.10,512k,"1,000+",$1.50,x\n')
+    repeat = '"B, ""two""\nlines",GAME,4.10,512k,"1,000+",$1.50,x\n'
+    (folder / "b.csv").write_text(header + "A,N/A,NaN,3M,5+,0,x\n" + repeat)
     name = 'B, "two"\nlines'
     light = play_ingest_light(spark, str(tmp_path))
     assert sorted(tuples(light, "row_id", "app", "category", "rating", "installs")) == [
@@ -96,7 +108,7 @@ def test_listings_from_csv_are_numbered_in_file_and_line_order(spark, tmp_path):
 
 
 def test_campaign_headers_are_resolved_and_unknown_columns_pass_through(spark, tmp_path, output, caplog):
-    cells = {"Row_ID": [7], " COST_USD ": ["9"], "Spend": [4], "Revenue": [float("nan")], "imps": ["10"], "a.b": ["kept"]}
+    cells = {"Row_ID": [7], " COST_USD ": ["9"], "Spend": [4], "Revenue": [math.nan], "imps": ["10"], "a.b": ["kept"]}
     pq.write_table(pa.table(cells), tmp_path / "campaigns.parquet")
     row = campaign_metrics(spark, str(tmp_path), output).first()
     assert (row.row_id, row.spend_usd, row.revenue_usd, row.ctr) == (7, 4.0, None, 0.0)
@@ -119,7 +131,9 @@ def test_campaigns_from_csv(spark, tmp_path):
 def test_a_folder_of_files_is_numbered_from_oldest_to_newest(spark, tmp_path, output):
     folder = tmp_path / "creative_files"
     folder.mkdir()
-    contents = {"z.txt": "=== Category: Thé ===\nmeta: old".encode(), "bad.txt": b"\xff\xfe", "a.txt": b"", "b.txt": b"x"}
+    # The second file is deliberately not UTF-8.
+    block = "=== Category: Thé ===\nmeta: old"
+    contents = {"z.txt": block.encode(), "bad.txt": b"\xff\xfe", "a.txt": b"", "b.txt": b"x"}
     for age, (name, content) in enumerate(contents.items()):
         (folder / name).write_bytes(content)
         os.utime(folder / name, (1000 + age, 1000 + age))

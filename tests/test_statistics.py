@@ -94,7 +94,10 @@ def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark, direct_channel
     draw = random.Random(10)
     ring = [(f"channel {n}", f"category {(n + step) % 6}") for n in range(6) for step in [0] * 200 + [1]]
     pairs = [*ring, ("lone channel", "lone category"), ("lone channel", "another")]
-    rows = [{"channel": a, "seo_category": b, "spend_usd": 1.0, "revenue_usd": draw.lognormvariate(0, 2)} for a, b in pairs]
+    rows = [
+        {"channel": channel, "seo_category": category, "spend_usd": 1.0, "revenue_usd": draw.lognormvariate(0, 2)}
+        for channel, category in pairs
+    ]
     assert_least_squares(fit_effects(spark.createDataFrame(rows), direct_channels), rows)
 
 
@@ -136,7 +139,7 @@ def test_distinct_app_estimates(spark, request, data_set):
     estimates = {row[:2]: row[2:] for row in approx_distinct_apps(spark, data_dir).collect()}
     assert estimates.keys() == names.keys()
     for (category, month), (row_count, in_month, to_date) in estimates.items():
-        so_far = {name for (other, start), seen in names.items() if other == category and start <= month for name in seen}
+        so_far = set().union(*[seen for (other, start), seen in names.items() if other == category and start <= month])
         assert row_count == len(names[category, month])
         assert (in_month, to_date) == pytest.approx((len(set(names[category, month])), len(so_far)), rel=0.04)
 

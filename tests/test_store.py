@@ -57,7 +57,8 @@ def test_dump_files_are_exported_with_dotted_extras(spark, tmp_path, output):
 
 def test_extras_that_get_no_column_are_kept_as_json(spark):
     records = [(1, '{"a": 1, "A": 2, "ID": 3, "rare": 4}'), (2, '{"a": 5, "A": 6, "ID": 7}'), (3, "{}")]
-    df = spark.createDataFrame(records, "id int, record string").select("id", extra_fields("record", []).alias("extras"))
+    df = spark.createDataFrame(records, "id int, record string")
+    df = df.select("id", extra_fields("record", []).alias("extras"))
     rows = dicts(spread_extras(df, "extras", max_columns=3).orderBy("id"))
     assert [(row["A"], json.loads(row["other_fields"] or "{}")) for row in rows] == [
         ("2", {"a": "1", "ID": "3", "rare": "4"}),
