@@ -19,6 +19,7 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+# What is removed from both ends of a bullet, and how many bullets a reply may give.
 BULLET_MARKS = "-* "
 MAX_BULLETS = 9
 

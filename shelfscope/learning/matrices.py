@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.operators.partitions import in_few_tasks
+
 
 def sum_matrices(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum of ``term`` over all batches of ``df``.
 
-    Each core adds up its own batches and a shuffle adds the cores' results cell
+    Each task adds up its own batches and a shuffle adds the tasks' results cell
     by cell, so just one matrix is collected.
     """
 
@@ -23,9 +25,7 @@ def sum_matrices(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], sh
         cells = np.flatnonzero(subtotal)
         yield pa.record_batch({"cell": cells, "value": subtotal.flat[cells]})
 
-    subtotals = df.coalesce(df.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        add_up, "cell bigint, value double"
-    )
+    subtotals = in_few_tasks(df).mapInArrow(add_up, "cell bigint, value double")
     sums = subtotals.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     matrix = np.zeros(shape)
     matrix.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()

@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,10 @@ TEST_EVERY = 5
 # These bound the size of a model, whatever the size of the data.
 MAX_TAGS = 400
 MAX_CLASSES = 500
-WORD_BUCKETS = 2**14
+MAX_WORDS = 20_000
 
+# Rarer words, such as brand names, would only add noise.
+_RAREST_WORD_SHARE = 2e-4
 _INPUT = "input_"
 
 
@@ -37,9 +39,9 @@ def _input_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_INPUT)]
 
 
-def _most_frequent(rows: DataFrame, value: Column, limit: int) -> list[str]:
-    counts = rows.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+def _most_frequent(rows: DataFrame, value: Column, limit: int, at_least: float = 1) -> dict[str, int]:
+    counts = rows.select(value.alias("value")).groupBy("value").count().where(F.col("count") >= at_least)
+    return dict(counts.orderBy(F.desc("count"), "value").take(limit))
 
 
 def _clamp(value: Column, low: float, high: float) -> Column:
@@ -65,8 +67,8 @@ class Task(ABC):
         """The target as predicted, from the model's output columns."""
 
     @abstractmethod
-    def _baseline(self) -> Column:
-        """Aggregate: the best constant guess."""
+    def _baseline(self, train: DataFrame) -> DataFrame:
+        """The best constant guess, as a table of one cell."""
 
     @abstractmethod
     def _quality(self, guess: Column) -> Column:
@@ -91,7 +93,7 @@ class Task(ABC):
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """One row with the measure of the model on the test rows, beside that of the train rows' baseline."""
-        baseline = _in_split(scored, "train").agg(self._baseline()).scalar()
+        baseline = self._baseline(_in_split(scored, "train")).scalar()
         test = _in_split(scored, "test").withColumn("baseline", baseline)
         return test.agg(
             F.lit(self.measure).alias("measure"),
@@ -127,7 +129,7 @@ class _Regression(Task):
     def fit(self, examples: DataFrame) -> PipelineModel:
         *logs, tags = _input_columns(examples)
         train = _in_split(examples, "train").withColumn("label", self._label())
-        vocabulary = _most_frequent(train, F.explode(tags), MAX_TAGS)
+        vocabulary = list(_most_frequent(train, F.explode(tags), MAX_TAGS))
         if not vocabulary:
             # Without train rows, one blank row gives a model that always predicts 0.
             vocabulary = [""]
@@ -161,8 +163,8 @@ class _Rating(_Regression):
     def _prediction(self) -> Column:
         return _clamp(F.col("prediction") + self._MIDDLE, LOWEST_RATING, HIGHEST_RATING)
 
-    def _baseline(self) -> Column:
-        return F.avg(self.target)
+    def _baseline(self, train: DataFrame) -> DataFrame:
+        return train.agg(F.avg(self.target))
 
     def _quality(self, guess: Column) -> Column:
         return F.sqrt(F.avg((guess - F.col(self.target)) ** 2))
@@ -185,30 +187,32 @@ class _Revenue(_Regression):
     def _prediction(self) -> Column:
         return F.signum("prediction") * F.expm1(_clamp(F.abs("prediction"), 0.0, self._EXP_LIMIT))
 
-    def _baseline(self) -> Column:
-        return F.percentile_approx(self.target, 0.5)
+    def _baseline(self, train: DataFrame) -> DataFrame:
+        return train.agg(F.percentile_approx(self.target, 0.5))
 
     def _quality(self, guess: Column) -> Column:
         return F.avg(F.abs(guess - F.col(self.target)))
 
 
 class _Category(Task):
-    """Naive Bayes on the hashed words of name and description."""
+    """Naive Bayes on the distinct words of name and description."""
 
     target, measure = "category", "accuracy"
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_INPUT + "words", words("app", "description"))
+        return rows.withColumn(_INPUT + "words", F.array_distinct(words("app", "description")))
 
     def fit(self, examples: DataFrame) -> PipelineModel | None:
         train = _in_split(examples, "train")
-        classes = _most_frequent(train, F.col(self.target), MAX_CLASSES)
-        if not classes:
+        sizes = _most_frequent(train, F.col(self.target), MAX_CLASSES)
+        if not sizes:
             return None
+        classes, rarest = list(sizes), _RAREST_WORD_SHARE * sum(sizes.values())
+        vocabulary = list(_most_frequent(train, F.explode(_INPUT + "words"), MAX_WORDS, max(2, rarest))) or [""]
         label = F.array_position(array_literal(classes, "string"), F.col(self.target)) - 1
         stages = [
-            HashingTF(inputCol=_INPUT + "words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True),
-            NaiveBayes(smoothing=0.01),
+            CountVectorizerModel.from_vocabulary(vocabulary, _INPUT + "words", "features"),
+            NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="class_name", labels=classes),
         ]
         return Pipeline(stages=stages).fit(train.withColumn("label", label).where(F.col("label") >= 0))
@@ -216,8 +220,8 @@ class _Category(Task):
     def _prediction(self) -> Column:
         return F.col("class_name")
 
-    def _baseline(self) -> Column:
-        return F.mode(self.target, deterministic=True)
+    def _baseline(self, train: DataFrame) -> DataFrame:
+        return train.groupBy(self.target).count().orderBy(F.desc("count"), self.target).select(self.target).limit(1)
 
     def _quality(self, guess: Column) -> Column:
         return F.avg((guess == F.col(self.target)).cast("double"))

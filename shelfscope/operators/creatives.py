@@ -10,8 +10,8 @@ from shelfscope.functions.text import strip, unquote, word_count
 from shelfscope.operators.generation import generate
 from shelfscope.text_models import ModelLoader
 
+# The labels of ad copy (pdp is the product page), and the limits that the prompt sets.
 CREATIVE_FIELDS = ("headlines", "meta", "pdp")
-
 HEADLINES = 3
 MAX_HEADLINE_WORDS = 12
 MAX_META_CHARS = 160

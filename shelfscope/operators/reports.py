@@ -18,6 +18,7 @@ from shelfscope.storage.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+# The Markdown layouts of the three reports.
 CATALOG_REPORT = "# Executive Report\n\n{total}{categories}"
 CATEGORY_TABLE = """
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import ColumnOrName, column
 from shelfscope.functions.numbers import or_zero
+from shelfscope.operators.partitions import task_count
 from shelfscope.storage.scratch import checkpoint, materialize
 
 MIN_PIECE_ROWS = 20_000
-_PIECES_PER_PARTITION = 4
+_PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 25
 
 
@@ -73,7 +74,7 @@ class OrderedGroups:
         if self._keys:
             same_group = [F.col(key).eqNullSafe(F.col("_group")[key]) for key in self._keys]
             cut_rows = cut_rows.join(F.broadcast(self._cut_groups), same_group, "left_semi")
-        # One row per piece, and the number of pieces is set by the session's partition count.
+        # One row per piece, and the number of pieces is set by the cluster's size, not the data's.
         pieces = cut_rows.groupBy(*self._keys, "_piece").agg(
             *[per_piece(value).alias(name) for name, value in values.items()]
         )
@@ -120,7 +121,7 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], min_piece_rows: int) -> tu
     row_count = rows.count()
     if row_count <= min_piece_rows:
         return None, 0
-    most_pieces = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
     piece_rows = max(min_piece_rows, row_count // most_pieces)
     step = min(_SAMPLES_PER_PIECE, piece_rows)
     # The sample holds about step * most_pieces rows, however large the table is.

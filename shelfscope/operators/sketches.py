@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import rows_of
+from shelfscope.operators.partitions import in_few_tasks
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -14,15 +15,14 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 5_000
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
-_MERGE_FAN_IN = 512
-
 
 def monthly_app_sketches(listings: DataFrame) -> DataFrame:
     """Per category and month, the exact row count and a mergeable sketch of the app names."""
     # Names are hashed first because the sketch would skip the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("app"), HLL_PRECISION)
     return (
-        listings.dropna(subset=["app", "category", "scraped_at"])
+        in_few_tasks(listings)
+        .dropna(subset=["app", "category", "scraped_at"])
         .groupBy("category", F.trunc("scraped_at", "month").alias("month_start"))
         .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
@@ -57,7 +57,7 @@ def group_percentiles(
         F.struct(F.count(metric).alias("n"), F.percentile_approx(metric, fractions, QUANTILE_ACCURACY).alias("cuts"))
         for metric in metrics
     ]
-    groups = rows.dropna(subset=key).groupBy(key).agg(F.array(*summaries).alias("summaries"))
+    groups = in_few_tasks(rows).dropna(subset=key).groupBy(key).agg(F.array(*summaries).alias("summaries"))
     per_metric = rows_of(
         {"metric": F.lit(metric), "summary": F.col("summaries")[index]} for index, metric in enumerate(metrics)
     )
@@ -82,19 +82,7 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     """
     # The sketch errs by at most 3.5 / slots of the rows and fills three quarters of its slots.
     tracked = math.ceil(0.75 * 3.5 / (share / 4))
-    sketch = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked))
-    # Sketches are merged in two steps so that no task receives one from every partition.
-    partial = (
-        rows.dropna(subset=name)
-        .select(name, (F.spark_partition_id() / _MERGE_FAN_IN).cast("int").alias("merger"))
-        .groupBy("merger")
-        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
-    )
-    # Grouping by a constant gives no row for empty input, on which the merge would fail.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.sum("rows").alias("total_rows"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-    )
-    candidates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
-    estimates = merged.select(F.inline(candidates).alias(name, "estimated_rows"), "total_rows")
+    commonest = F.call_function("approx_top_k", F.col(name), F.lit(math.ceil(2 / share)), F.lit(tracked))
+    summary = in_few_tasks(rows).dropna(subset=name).agg(commonest.alias("commonest"), F.count("*").alias("total_rows"))
+    estimates = summary.select(F.inline("commonest").alias(name, "estimated_rows"), "total_rows")
     return estimates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -143,7 +143,7 @@ def read_csv(
     Allowing quoted line breaks makes each file one task. Turn ``multiline`` off
     for very large single files that have none.
     """
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=multiline)
+    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=multiline, enforceSchema=False)
 
 
 def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -16,8 +16,9 @@ from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.tables import KeyedTable
 
-# A backlog is worked off in about this many batches, so that a stop does not lose all progress.
+# A backlog is worked off in several batches of bounded size, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 5_000
 
 # By default Spark would skip a late file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -34,7 +35,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
     if not (path.endswith(".parquet") and filesystem.is_folder(spark, path)):
         rows = read_table(spark, data_dir, name).select(*[F.col(field.name).cast(field.dataType) for field in schema])
         path = _replay_copy(rows, path, join(output, "replay", name))
-    files_per_batch = max(1, filesystem.usage(spark, path).files // BACKLOG_BATCHES)
+    files_per_batch = min(max(1, filesystem.usage(spark, path).files // BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     return reader.parquet(path)
 

@@ -107,6 +107,15 @@ def test_listings_from_csv_are_numbered_in_file_and_line_order(spark, tmp_path):
     assert tuples(play_clean_strict(spark, str(tmp_path)), "row_id", "size_mb", "app_type") == [(1, 0.5, "Paid")]
 
 
+def test_csv_files_of_one_table_must_share_their_header(spark, tmp_path):
+    folder = tmp_path / "play_listings.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("App,Price\nA,1\n")
+    (folder / "b.csv").write_text("Price,App\n2,B\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        play_ingest_light(spark, str(tmp_path))
+
+
 def test_campaign_headers_are_resolved_and_unknown_columns_pass_through(spark, tmp_path, output, caplog):
     cells = {"Row_ID": [7], " COST_USD ": ["9"], "Spend": [4], "Revenue": [math.nan], "imps": ["10"], "a.b": ["kept"]}
     pq.write_table(pa.table(cells), tmp_path / "campaigns.parquet")
