@@ -18,6 +18,19 @@ def first_position(headers: Column, spellings: Sequence[str]) -> Column:
     return (F.get(F.array_remove(found, 0), 0) - 1).cast("int")
 
 
+def count_up_to(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of a sorted array are at most ``value``, by binary search."""
+    steps = array_literal([2**bit for bit in reversed(range(size.bit_length()))], "int")
+
+    def search(given: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            return F.when(F.get(given.elements, count + step - 1) <= given.value, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return once(F.struct(ascending.alias("elements"), value.alias("value")), search)
+
+
 def last_value_per_key(entries: Column) -> Column:
     """Key-value entries in which a repeated key keeps its last value at its first place."""
 

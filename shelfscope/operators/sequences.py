@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.functions.arrays import count_up_to
 from shelfscope.functions.columns import ColumnOrName, column
 from shelfscope.functions.numbers import or_zero
 from shelfscope.operators.partitions import task_count
@@ -20,7 +21,9 @@ from shelfscope.storage.scratch import checkpoint, materialize
 
 MIN_PIECE_ROWS = 20_000
 _PIECES_PER_TASK = 4
+_MOST_PIECES = 20_000
 _SAMPLES_PER_PIECE = 25
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class OrderedGroups:
         return self._rows.drop("_piece")
 
     def with_running_totals(self, **values: Column) -> "OrderedGroups":
-        """Add, for each non-null value, its sum over the group up to and including the row."""
+        """Add each value's sum over the group up to and including the row. The values must not be null."""
         return self._scan(
             values,
             along=F.sum,
@@ -74,7 +77,7 @@ class OrderedGroups:
         if self._keys:
             same_group = [F.col(key).eqNullSafe(F.col("_group")[key]) for key in self._keys]
             cut_rows = cut_rows.join(F.broadcast(self._cut_groups), same_group, "left_semi")
-        # One row per piece, and the number of pieces is set by the cluster's size, not the data's.
+        # One row per piece, and their number does not grow with the data.
         pieces = cut_rows.groupBy(*self._keys, "_piece").agg(
             *[per_piece(value).alias(name) for name, value in values.items()]
         )
@@ -100,36 +103,31 @@ def ordered_groups(
     order = [column(value) for value in order]
     position = [*keys, _sort_key(order)]
     cuts, cut_count = _cut_points(df.select(*position), keys, min_piece_rows)
-    rows = df.withColumn("_piece", F.lit(0))
     if not cut_count:
-        return OrderedGroups(rows, keys, order, None)
-
-    # Binary search, one bit of the piece number at a time.
-    for bit in reversed(range(cut_count.bit_length())):
-        further = F.col("_piece") + 2**bit
-        passed = F.get(cuts.scalar(), further - 1) <= F.struct(*position)
-        rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-    return OrderedGroups(rows, keys, order, cuts.select(F.explode("cuts").alias("_group")))
+        return OrderedGroups(df.withColumn("_piece", F.lit(0)), keys, order, None)
+    rows = df.withColumn("_piece", count_up_to(cuts, cut_count, F.struct(*position)))
+    return OrderedGroups(rows, keys, order, df.sparkSession.range(1).select(F.explode(cuts).alias("_group")))
 
 
 def _sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*[value.alias(f"_{index}") for index, value in enumerate(order)]).alias("_order")
 
 
-def _cut_points(rows: DataFrame, keys: Sequence[str], min_piece_rows: int) -> tuple[DataFrame | None, int]:
-    """A one-row table with the sorted ``cuts`` at which pieces begin, and their number."""
+def _cut_points(rows: DataFrame, keys: Sequence[str], min_piece_rows: int) -> tuple[Column | None, int]:
+    """A constant, sorted array of the positions at which pieces begin, and their number."""
     row_count = rows.count()
     if row_count <= min_piece_rows:
         return None, 0
-    most_pieces = _PIECES_PER_TASK * task_count(rows.sparkSession)
+    most_pieces = min(_PIECES_PER_TASK * task_count(rows.sparkSession), _MOST_PIECES)
     piece_rows = max(min_piece_rows, row_count // most_pieces)
     step = min(_SAMPLES_PER_PIECE, piece_rows)
     # The sample holds about step * most_pieces rows, however large the table is.
     sample = rows.sample(step / piece_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_order"))
     starts = sample.withColumn("_place", place).where(F.col("_place") % step == 0)
-    cuts = checkpoint(starts.agg(F.sort_array(F.collect_list(F.struct(*keys, "_order"))).alias("cuts")))
-    return cuts, cuts.select(F.size("cuts")).first()[0]
+    found = starts.agg(F.collect_list(F.struct(*keys, "_order")).alias("cuts"))
+    text, count = found.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
+    return F.sort_array(F.from_json(F.lit(text), found.schema["cuts"].dataType, _EXACT_TIMES)), count
 
 
 def exact_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:

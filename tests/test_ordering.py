@@ -61,6 +61,15 @@ def test_a_hot_group_is_shared_between_tasks(spark):
     assert max(count for _, count in per_task) < 40_000
 
 
+def test_as_many_pieces_as_a_large_cluster_needs(spark, monkeypatch):
+    monkeypatch.setattr("shelfscope.operators.sequences.task_count", lambda spark: 20_000)
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 2)
+    walked = ordered_groups(rows, ["key"], ["id"], 2).with_preceding(before=F.col("id"))
+    summed = walked.with_running_totals(steps=F.coalesce(F.col("id") - F.col("before"), F.col("key"))).rows()
+    assert summed.where("steps = id").count() == 100_000
+    assert "from_json" not in summed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_exact_median(spark):
     pick = random.Random(4).choice
     rows = [(key, pick([None, 0.5, 1.0, 1.0, 7.0, -3.0, 1e308])) for key in range(40) for _ in range(key)]
