@@ -35,6 +35,11 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A value that is not null, brought into the range from ``low`` to ``high``."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def truncate(value: Column) -> Column:
     """A double cut toward zero as a bigint; null if it does not fit."""
     # The cast turns 2**63 into the largest bigint, which no other double gives.

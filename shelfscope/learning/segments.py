@@ -6,6 +6,7 @@ chosen by a hash of their id, and each pass over all rows is a plain aggregate.
 """
 
 import json
+import sys
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -57,7 +58,8 @@ class SegmentModel:
 def segment_points(metrics: DataFrame) -> DataFrame:
     """The rows whose four features are all present and not negative, on a log scale. The result is checkpointed."""
     features = checkpoint(metrics.select("row_id", *FEATURES)).dropna().where(F.least(*FEATURES) >= 0)
-    return features.withColumns({name: F.log1p(name) for name in FEATURES})
+    # A ratio that overflowed counts as the largest double.
+    return features.withColumns({name: F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in FEATURES})
 
 
 def fit_segments(points: DataFrame, k: int) -> SegmentModel:

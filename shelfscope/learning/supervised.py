@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import FUNNEL_STAGES
 from shelfscope.functions.arrays import array_literal
-from shelfscope.functions.numbers import HIGHEST_RATING, LOWEST_RATING, bare_installs, dollars, number, or_zero, size_mb
+from shelfscope.functions.numbers import (
+    HIGHEST_RATING,
+    LOWEST_RATING,
+    bare_installs,
+    clamp,
+    dollars,
+    number,
+    or_zero,
+    size_mb,
+)
 from shelfscope.functions.text import words
 
 TEST_EVERY = 5
@@ -44,10 +53,6 @@ def _most_frequent(rows: DataFrame, value: Column, limit: int, at_least: float =
     return dict(counts.orderBy(F.desc("count"), "value").take(limit))
 
 
-def _clamp(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
-
-
 class Task(ABC):
     """How the column ``target`` is learned, predicted and judged by ``measure``."""
 
@@ -161,7 +166,7 @@ class _Rating(_Regression):
         return F.col(self.target) - self._MIDDLE
 
     def _prediction(self) -> Column:
-        return _clamp(F.col("prediction") + self._MIDDLE, LOWEST_RATING, HIGHEST_RATING)
+        return clamp(F.col("prediction") + self._MIDDLE, LOWEST_RATING, HIGHEST_RATING)
 
     def _baseline(self, train: DataFrame) -> DataFrame:
         return train.agg(F.avg(self.target))
@@ -185,7 +190,7 @@ class _Revenue(_Regression):
         return F.signum(self.target) * F.log1p(F.abs(self.target))
 
     def _prediction(self) -> Column:
-        return F.signum("prediction") * F.expm1(_clamp(F.abs("prediction"), 0.0, self._EXP_LIMIT))
+        return F.signum("prediction") * F.expm1(clamp(F.abs("prediction"), 0.0, self._EXP_LIMIT))
 
     def _baseline(self, train: DataFrame) -> DataFrame:
         return train.agg(F.percentile_approx(self.target, 0.5))

@@ -11,19 +11,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.numbers import clamp
 from shelfscope.functions.stats import total
 
 # A unit is a power of 1000, so an amount has at most three digits before the point.
 _UNIT = 1000.0
 _AMOUNT = "decimal(38, 18)"
+# The range of doubles in such powers. An infinite value is posted as one infinite unit.
+_LEAST_MAGNITUDE = -102
+_INFINITE_MAGNITUDE = 103
 
 
 def postings(rows: DataFrame, key: str, measures: Sequence[str], sign: int) -> DataFrame:
     """Entries that add (``sign`` 1) or withdraw (-1) the rows' measures under their key."""
     doubles = rows.select(key, *[F.col(measure).cast("double") for measure in measures])
     values = doubles.unpivot(key, list(measures), "measure", "value").where(F.col("value") != 0)
-    magnitude = F.floor(F.log(_UNIT, F.abs("value")))
-    amount = (sign * F.col("value") / F.pow(_UNIT, magnitude)).try_cast(_AMOUNT)
+    magnitude = F.floor(clamp(F.log(_UNIT, F.abs("value")), _LEAST_MAGNITUDE, _INFINITE_MAGNITUDE))
+    amount = (sign * F.nanvl(F.col("value") / F.pow(_UNIT, magnitude), F.signum("value"))).cast(_AMOUNT)
     return values.select(key, "measure", magnitude.alias("magnitude"), amount.alias("amount"))
 
 

@@ -1,5 +1,8 @@
-"""How many tasks a step should have."""
+"""How work is shared between tasks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,3 +18,17 @@ def in_few_tasks(df: DataFrame) -> DataFrame:
     work of merging those then depends on the cluster's size, not on the input's.
     """
     return df.coalesce(task_count(df.sparkSession))
+
+
+def thin_out_copies(df: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie in the same Arrow batch, without a shuffle. Accepts streams.
+
+    On a stream ``dropDuplicates`` reduces nothing before its shuffle, so a row
+    that is delivered over and over would flood one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct, df.schema)

@@ -85,5 +85,9 @@ def cross_store_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_competitor_search(
     spark: SparkSession, data_dir: str, *, catalog_path: str | None = None, k: int = 5
 ) -> DataFrame:
-    """Find each app's closest competitors in both stores by the meaning of name and description."""
+    """Find each app's closest competitors in both stores by the meaning of name and description.
+
+    Gives up to ``k`` rows per store and app, by ``competitor_rank``, each with
+    the competitor's store, name and category and the ``similarity`` of the texts.
+    """
     return find_competitors(read_catalog(spark, data_dir, catalog_path), k)

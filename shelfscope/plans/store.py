@@ -72,12 +72,12 @@ def store_dump_clean(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def store_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten App Store records of unknown shape into one row per dotted field."""
-    return store.payload_leaves(read_table(spark, data_dir, "store_responses", spread=True))
+    return store.payload_leaves(read_table(spark, data_dir, "store_responses"))
 
 
 def store_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track which fields and types the lookup service returns each month."""
-    return store.schema_drift(read_table(spark, data_dir, "store_responses", spread=True))
+    return store.schema_drift(read_table(spark, data_dir, "store_responses"))
 
 
 def store_refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:

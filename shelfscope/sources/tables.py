@@ -160,7 +160,8 @@ def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
 def folder_scan(spark: SparkSession, folder: str, as_text: bool) -> DataFrame:
     """The files of a folder as ``(file_id, file_name, content)``, numbered from oldest to newest.
 
-    As text, a file that is not valid UTF-8 has null content, which every parser reports.
+    Spark skips files of no bytes. As text, a file that is not valid UTF-8 has
+    null content, which the parsers report.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     numbers = with_row_number(files.select("path", "modificationTime"), ["modificationTime", "path"], "file_id")

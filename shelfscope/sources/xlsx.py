@@ -5,6 +5,7 @@ import posixpath
 import string
 import zipfile
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -12,6 +13,8 @@ from xml.etree import ElementTree
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_SMALL_SHEET_BYTES = 2**20
+
 # What damaged archives and malformed parts raise.
 UNREADABLE = (
     zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError,
@@ -36,8 +39,7 @@ def read_sheet(content: bytes, preferred: str) -> Sheet:
         shared = []
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in ElementTree.fromstring(archive.read(parts["sharedStrings"]))]
-        with archive.open(parts[link]) as part:
-            return Sheet(sheet.attrib["name"], _rows(part, shared))
+        return Sheet(sheet.attrib["name"], _rows(_row_elements(archive, parts[link]), shared))
 
 
 def _linked_parts(archive: zipfile.ZipFile, owner: str) -> dict[str, str]:
@@ -69,23 +71,30 @@ def _stored_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
     return None
 
 
-def _column_number(cell_name: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in cell_name.rstrip(string.digits):
+    for letter in letters:
         number = number * 26 + string.ascii_uppercase.index(letter) + 1
     return number
 
 
-def _rows(part: io.BufferedIOBase, shared: list[str]) -> list[list[str | None]]:
+def _row_elements(archive: zipfile.ZipFile, part: str) -> Iterator[ElementTree.Element]:
+    """A small sheet is quicker to parse at once; a large one is streamed to save memory."""
+    with archive.open(part) as source:
+        if archive.getinfo(part).file_size <= _SMALL_SHEET_BYTES:
+            yield from ElementTree.parse(source).iterfind("{*}sheetData/*")
+        else:
+            yield from (element for _, element in ElementTree.iterparse(source) if element.tag.endswith("}row"))
+
+
+def _rows(elements: Iterator[ElementTree.Element], shared: list[str]) -> list[list[str | None]]:
     rows: dict[int, list[str | None]] = {}
     row_no = 0
-    for _, element in ElementTree.iterparse(part):
-        if not element.tag.endswith("}row"):
-            continue
+    for element in elements:
         row_no = int(element.get("r", row_no + 1))
         cells, column_no = {}, 0
         for cell in element:
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
+            column_no = _column_number(cell.get("r", "").rstrip(string.digits)) or column_no + 1
             if text := _stored_text(cell, shared):
                 cells[column_no] = None if cell.get("t") == "e" else text
         element.clear()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators import store, waits
 from shelfscope.operators.listings import clean_light, first_listings
+from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.store import LISTING_COLUMNS
 from shelfscope.sources.tables import SCHEMAS
 from shelfscope.storage.filesystem import join
@@ -56,7 +57,7 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, output_dir: str | No
     """Count the lookup service's good, empty, throttled and failed calls in ``hours``, each call once."""
     output = output_folder(spark, output_dir)
     outcomes = store.call_outcomes(read_stream(spark, data_dir, "store_responses", output))
-    return keep_aggregate(store.hourly_health(outcomes), ["fetch_date", "fetch_hour"], output, "hours")
+    return keep_aggregate(store.hourly_health(thin_out_copies(outcomes)), ["fetch_date", "fetch_hour"], output, "hours")
 
 
 def stream_request_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

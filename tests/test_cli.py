@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfscope.cli import main
@@ -20,8 +22,9 @@ def test_a_missing_input_ends_with_a_message(spark, tmp_path, output):
         main(["seo_export", str(tmp_path), output])
 
 
-def test_the_help_lists_every_job(capsys):
+def test_the_help_and_the_readme_list_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     shown = capsys.readouterr().out
-    assert all(name in shown for name in jobs())
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in jobs() if name not in shown or f"`{name}`" not in readme] == []

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from shelfscope.learning import supervised
+from shelfscope.learning.competitors import find_competitors
 from shelfscope.learning.neighbours import Search, nearest_neighbours
 from shelfscope.learning.segments import FEATURES, segment_points
 from shelfscope.plans.campaigns import read_metrics
@@ -104,6 +105,12 @@ def test_rare_points_get_segments_of_their_own(spark, tmp_path, rare_points):
     assert check_segments(spark, data_dir, campaign_segments(spark, data_dir))[:2] == (rare_points + 1, 1)
 
 
+def test_a_ratio_that_overflows_still_gets_a_segment(spark, tmp_path):
+    usual = dict.fromkeys(["impressions", "clicks", "installs", "first_purchase", "spend_usd", "revenue_usd"], "1")
+    data_dir = write_table(tmp_path, "campaigns", [usual, usual | {"revenue_usd": "1e308", "spend_usd": "0.01"}])
+    assert tuples(campaign_segments(spark, data_dir), "segment", "centre_distance") == [(0, 0), (1, 0)]
+
+
 @pytest.mark.parametrize(
     ("search", "least_recall"),
     [
@@ -137,6 +144,12 @@ def test_competitors_mostly_share_a_category_that_the_search_never_saw(spark, sa
     assert len({(row.store, row.competitor_store) for row in rows}) == 4
 
 
+def test_competitors_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
+    catalog, search = read_catalog(spark, sample_dir), Search(cell_size=100, direct_points=500)
+    first, second = [find_competitors(catalog.repartition(parts), 3, search).collect() for parts in (2, 5)]
+    assert_same_rows(first, second)
+
+
 def test_competitors_among_many_copies_of_one_text(spark, tmp_path):
     draw = random.Random(13)
     listings = [{"app": f"clone{n}", "description": "Brew green tea."} for n in range(3000)]

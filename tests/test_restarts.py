@@ -1,5 +1,6 @@
 """Streams, merges and the full refresh give the same rows after a stop, a replay or late input."""
 
+import math
 import random
 from collections import Counter
 from pathlib import Path
@@ -72,7 +73,9 @@ def test_a_withdrawn_figure_leaves_no_trace_however_large_it_was(spark, tmp_path
         return {"row_id": row_id, "campaign_id": campaign, "seo_category": category, "spend_usd": spend}
 
     mistaken = [report(1, "a", "Tea", "1e30"), report(2, "b", "Tea", "1e-30"), report(3, "c", "Gone", "0.1")]
-    stream_restated_totals(spark, write_table(tmp_path, "campaigns", mistaken, 0), output)
+    mistaken[0] |= {"monthly_search_volume": "1e308", "conversion_rate": "9"}
+    overflowed = stream_restated_totals(spark, write_table(tmp_path, "campaigns", mistaken, 0), output)
+    assert tuples(overflowed, "seo_category", "opportunity_score") == [("Gone", 0), ("Tea", math.inf)]
     corrected = [report(4, "a", "Tea", None), report(5, "c", None, "0.1")]
     (totals,) = stream_restated_totals(spark, write_table(tmp_path, "campaigns", corrected, 1), output).collect()
     assert tuple(totals) == ("Tea", 2, pytest.approx(1e-30, rel=1e-12, abs=0), 0, 0)

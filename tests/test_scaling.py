@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.operators.outliers import group_outliers
+from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.ranking import first_per_key, top_per_group
 from shelfscope.plans.catalog import read_catalog
 from shelfscope.registry import jobs
@@ -39,6 +40,12 @@ def test_first_rows_of_a_hot_key_are_chosen_before_the_shuffle(spark, skewed):
         assert shuffled_rows(top_per_group(skewed, ["key"], ["value"], 10, "place")) == 8 * 51 * 10
 
 
+def test_copies_are_thinned_out_within_each_task(skewed):
+    thinned = thin_out_copies(skewed.select("key"))
+    assert thinned.distinct().count() == 51
+    assert thinned.where("key = 0").count() < 100
+
+
 def test_group_statistics_too_large_to_broadcast_are_joined_with_the_hot_key_split(spark, skewed):
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "100",

@@ -98,9 +98,9 @@ def test_header_audit(spark, uploads):
 
 
 def test_a_long_sheet_is_read_whole(spark, tmp_path):
-    sheet = [["clicks"], *[[n] for n in range(2, 4503)]]
+    sheet = [["clicks"], *[[n] for n in range(2, 30_003)]]
     data_dir = write_files(tmp_path, "campaign_workbooks", workbook({"A": sheet}))
-    assert tuples(workbook_rows_conformed(spark, data_dir), "sheet_row", "clicks") == [(n, n) for n in range(2, 4503)]
+    assert tuples(workbook_rows_conformed(spark, data_dir), "sheet_row", "clicks") == [(n, n) for n in range(2, 30_003)]
     assert workbook_header_audit(spark, data_dir).count() == 14
 
 
