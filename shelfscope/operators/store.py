@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfscope.fields import STORE_FIELDS
 from shelfscope.functions.arrays import fields_of
 from shelfscope.functions.columns import ColumnOrName
-from shelfscope.functions.json_text import parse_document
+from shelfscope.functions.json_text import as_written, parse_document
 from shelfscope.functions.numbers import or_zero, price_tier
 from shelfscope.operators.conform import zero_fill
 from shelfscope.operators.flatten import json_leaves
@@ -32,7 +32,8 @@ def with_listing(df: DataFrame, record: ColumnOrName) -> DataFrame:
     Text that is no JSON object counts as an empty record: a nameless free app.
     """
     parsed = df.select("*", fields_of(parse_document(record, _RECORD))).withColumnRenamed("name", "app")
-    return zero_fill(parsed, ["rating", "reviews", "price"]).withColumn("app_type", price_tier("price"))
+    typed = zero_fill(parsed, ["rating", "reviews", "price"])
+    return typed.withColumns({"installs": as_written("installs", record), "app_type": price_tier("price")})
 
 
 def developer_name(record: ColumnOrName) -> Column:

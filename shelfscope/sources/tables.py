@@ -57,7 +57,9 @@ SCHEMAS = {
 
 # A Parquet row group cannot be split between tasks and is usually of this size.
 _ROW_GROUP_BYTES = 128 * 2**20
-_LEAST_TASK_BYTES = 64 * 2**10
+# Spark cuts no smaller splits than this, although far less is worth a task of costly parsing.
+_LEAST_SPLIT_BYTES = 4 * 2**20
+_LEAST_TASK_BYTES = 48 * 2**10
 
 
 class MissingInputError(FileNotFoundError):
@@ -84,8 +86,8 @@ def read_table(
     """One input table with at least the columns of its declared schema.
 
     ``missing_ok`` gives an empty table instead of an error. ``spread`` is for
-    costly parsing: it repartitions a table that is too small to occupy every
-    core by itself, and does nothing to a large one.
+    costly parsing: it repartitions a table whose scan would leave most cores
+    idle, and does nothing to a large one.
     """
     try:
         path = locate(spark, data_dir, name)
@@ -95,11 +97,18 @@ def read_table(
         log.warning("%s; treating it as empty", error)
         return empty_table(spark, StructType.fromDDL(SCHEMAS[name]))
     table = _scan(spark, path, name)
-    if spread:
-        size, cores = filesystem.usage(spark, path).bytes, spark.sparkContext.defaultParallelism
-        if _LEAST_TASK_BYTES < size < cores * _ROW_GROUP_BYTES:
-            table = table.repartition(min(cores, math.ceil(size / _LEAST_TASK_BYTES)), table.columns[0])
-    return table
+    return _spread(table, path, SCHEMAS[name].split()[0]) if spread else table
+
+
+def _spread(table: DataFrame, path: str, row_id: str) -> DataFrame:
+    spark = table.sparkSession
+    files, size = filesystem.usage(spark, path)
+    if path.endswith(".parquet") and not filesystem.is_folder(spark, path):
+        scan_tasks = min(filesystem.parquet_row_groups(spark, path), math.ceil(size / _LEAST_SPLIT_BYTES))
+    else:
+        scan_tasks = max(files, size // _ROW_GROUP_BYTES)
+    useful_tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return table.repartition(useful_tasks, row_id) if useful_tasks > 2 * scan_tasks else table
 
 
 def read_published(spark: SparkSession, path: str, what: str) -> DataFrame:
@@ -118,9 +127,8 @@ def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     if name == "play_listings":
-        return _with_arrival(_conform_listings(csv_scan(spark, path)), "scraped_at").to(
-            StructType.fromDDL(SCHEMAS[name])
-        )
+        listings = _with_arrival(_conform_listings(csv_scan(spark, path)), "scraped_at")
+        return listings.to(StructType.fromDDL(SCHEMAS[name]))
     return folder_scan(spark, path, as_text=name != "campaign_workbooks")
 
 

@@ -51,6 +51,12 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def parquet_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in one Parquet file, from its footer."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1]).getBlocks().size()
+
+
 def modified_millis(spark: SparkSession, path: str) -> int:
     """When the path was last changed."""
     system, location = _locate(spark, path)

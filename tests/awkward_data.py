@@ -36,7 +36,7 @@ def write_awkward_tables(folder, seed=0):
             "category": pick([*LABELS[:5], 3.5, True]),
             "rating": pick([4.1, "4.1", 5, 12, None, "unrated"]),
             "reviews": pick([10, 3.7, "2.5M", "99999999999999999999"]),
-            "installs": pick([500, "500", "10,000+", None]),
+            "installs": pick([500, "500", "10,000+", None, 1e7, "2.0E7"]),
             "price": pick([0.0, 2.99, "2.99", "$2.99", -1]),
             "description": pick(TEXTS),
             "developer": pick([{"name": "Dev", "site": {"ok": True, "none": {}}}, "Dev", '{"name": "text"}', {}, None]),

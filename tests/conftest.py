@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tests run thousands of tiny queries, for which quick compilation beats good compilation.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.shuffle.partitions": "8",

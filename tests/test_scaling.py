@@ -10,7 +10,8 @@ from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.ranking import first_per_key, top_per_group
 from shelfscope.plans.catalog import read_catalog
 from shelfscope.registry import jobs
-from tests.helpers import executed_plan, settings
+from shelfscope.sources.tables import read_table
+from tests.helpers import executed_plan, settings, table_rows, write_table
 
 JOBS = jobs()
 
@@ -79,6 +80,17 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, tiny_dir, n
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, sample_dir, tmp_path, monkeypatch):
+    def shuffles(data_dir):
+        return "Exchange" in executed_plan(read_table(spark, data_dir, "campaigns", spread=True))
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    rows = table_rows(sample_dir, "campaigns")
+    for part in range(4):
+        write_table(tmp_path, "campaigns", rows[part::4], part)
+    assert shuffles(sample_dir) and not shuffles(str(tmp_path))
+
+
 def test_a_lookup_pushes_its_filter_down_and_reads_only_what_it_needs(spark, tiny_dir):
     rows = JOBS["category_campaign_lookup"](spark, tiny_dir, category="Tea").select("roas")
     plan = executed_plan(rows)

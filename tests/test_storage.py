@@ -72,7 +72,10 @@ def test_scratch_tables_go_to_the_configured_shared_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in file for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_local_mode_may_do_without_a_shared_folder():
+    chosen = []
+    local = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=local))] == chosen
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
