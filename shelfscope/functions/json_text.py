@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import once
 from shelfscope.functions.columns import ColumnOrName, column
-from shelfscope.functions.display import plain_decimal
+from shelfscope.functions.display import fill, plain_decimal
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -27,7 +27,8 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 def as_written(field: ColumnOrName, document: ColumnOrName) -> Column:
     """A field's text without the exponent that Spark gives a large JSON decimal: 10000000.0, not 1.0E7."""
     field = column(field)
-    rewritten = field.rlike(r"\A-?\d\.\d+E-?\d+\z") & ~column(document).contains(field)
+    is_string = column(document).contains(fill('"{field}"', field=field))
+    rewritten = field.rlike(r"\A-?\d\.\d+E-?\d+\z") & ~is_string
     return F.when(rewritten, plain_decimal(field.try_cast("double"))).otherwise(field)
 
 

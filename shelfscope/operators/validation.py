@@ -16,13 +16,15 @@ def with_campaign_problems(campaigns: DataFrame) -> DataFrame:
             return missing
         return missing.when(F.col(f"_{name}").isNull(), "not_a_number").when(F.col(f"_{name}") < 0, "negative")
 
-    def finding(name: str) -> Column:
+    def finding(name: str, kind: Column) -> Column:
         raw_value = F.col(name).cast("string").alias("raw_value")
-        return F.struct(F.lit(name).alias("column_name"), problem(name).alias("problem"), raw_value)
+        return F.struct(F.lit(name).alias("column_name"), kind.alias("problem"), raw_value)
 
     numbers = {f"_{name}": number(name) for name in CAMPAIGN_MEASURES}
-    findings = F.array(*map(finding, ("seo_category", *CAMPAIGN_MEASURES)))
-    problems = F.filter(findings, lambda found: found.problem.isNotNull())
+    found = {name: problem(name) for name in ("seo_category", *CAMPAIGN_MEASURES)}
+    findings = F.filter(F.array(*map(finding, found, found.values())), lambda cell: cell.problem.isNotNull())
+    # Most rows are sound and can skip building the array.
+    problems = F.when(F.coalesce(*found.values()).isNull(), F.array()).otherwise(findings)
     return campaigns.withColumns(numbers).withColumn("problems", problems).drop(*numbers)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from shelfscope.storage.commits import Commit, CommitFolder
 from shelfscope.storage.sinks import KEEP_NULLS
 
+COMPACT_AFTER = 16
+
 _SNAPSHOT = ".snapshot"
 
 
@@ -81,11 +83,11 @@ class KeyedTable(_BatchTable):
         path: str,
         schema: StructType | str,
         reduce: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
+        compact_after: int | None = None,
     ):
         super().__init__(spark, path, schema)
         self._reduce = reduce
-        self._compact_after = compact_after
+        self._compact_after = compact_after or COMPACT_AFTER
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones. A batch name that was merged before is ignored."""

@@ -41,6 +41,19 @@ STREAM_INPUTS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr("shelfscope.storage.tables.COMPACT_AFTER", 2)
+
+
+def forget_last_batch(output):
+    """Leave a stream's progress as if it had stopped just before recording its last batch."""
+    commits = Path(output, "progress", "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink()
+
+
 def stop_after_commit(number):
     """Stop a job right after this many of its writes became visible, before it can record its progress."""
     return stop_at_call(filesystem, "create_file", number, after=True)
@@ -61,7 +74,10 @@ def test_streams_resume_after_a_stop_and_take_in_late_files(spark, awkward_dir,
     data_dir = deliver(awkward_dir, tmp_path, tables, 0)
     assert_same_rows(job(spark, data_dir, output).collect(), run_sql(statement(name), data_dir)[1])
     deliver(awkward_dir, tmp_path, tables, 1)
-    if name != "stream_campaign_metrics":
+    if name == "stream_campaign_metrics":
+        job(spark, data_dir, output)
+        forget_last_batch(output)
+    else:
         with stop_after_commit(1):
             job(spark, data_dir, output)
     deliver(awkward_dir, tmp_path, tables, 2)
