@@ -6,30 +6,24 @@ one long chain needs only logarithmically many passes (Bögeholz, Brand and
 Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.storage.scratch import materialize
 
-# Once no more links than this remain, one task finishes them.
-LAST_LINKS = 100_000
-
 
-def connected_components(links: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the bigint links ``(a, b)``.
 
     A component is named after one of its nodes. Links from a node to itself are ignored.
     """
     links = materialize(_distinct_links(links))
     merges = []
-    while links.count() > last_links:
+    while not links.isEmpty():
         merge = materialize(_lowest_neighbours(links, seed=len(merges)))
         links = materialize(_distinct_links(_relabel(_relabel(links, "a", merge), "b", merge)))
         merges.append(merge)
-    components = materialize(links.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
+    components = merges.pop() if merges else links.toDF("node", "component")
     # Going backwards, each join is only as large as that pass's graph.
     for merge in reversed(merges):
         components = materialize(_relabel(merge, "component", components))
@@ -53,21 +47,3 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _relabel(df: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(name), F.col("component").alias("_label"))
     return df.join(renamed, name, "left").withColumn(name, F.coalesce("_label", name)).select(*df.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    nodes = list(parents)
-    yield pa.record_batch(
-        {"node": pa.array(nodes, pa.int64()), "component": pa.array(map(root, nodes), pa.int64())}
-    )

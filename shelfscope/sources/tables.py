@@ -97,10 +97,11 @@ def read_table(
         log.warning("%s; treating it as empty", error)
         return empty_table(spark, StructType.fromDDL(SCHEMAS[name]))
     table = _scan(spark, path, name)
-    return _spread(table, path, SCHEMAS[name].split()[0]) if spread else table
+    return spread_scan(table, path, SCHEMAS[name].split()[0]) if spread else table
 
 
-def _spread(table: DataFrame, path: str, row_id: str) -> DataFrame:
+def spread_scan(table: DataFrame, path: str, row_id: str) -> DataFrame:
+    """Repartition the table read from ``path`` if its scan would leave most cores idle."""
     spark = table.sparkSession
     files, size = filesystem.usage(spark, path)
     if path.endswith(".parquet") and not filesystem.is_folder(spark, path):

@@ -34,16 +34,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
+def materialize(df: DataFrame, rows_per_file: int = 0, rows_per_page: int = 20_000) -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder, which lasts until the application ends, and read it back.
 
     Unlike a checkpoint, the table has a measured size. In a join Spark
     broadcasts it if that size is under the session's threshold. Otherwise both
     sides are shuffled, which is the shape in which adaptive execution can split
-    a hot key.
+    a hot key. Short pages let a selective filter skip more of a table with long rows.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "scratch")
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    layout = {"maxRecordsPerFile": rows_per_file, "parquet.page.row.count.limit": rows_per_page}
+    df.write.options(**layout).parquet(folder)
     filesystem.remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)

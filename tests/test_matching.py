@@ -4,8 +4,6 @@ import json
 import random
 from collections import Counter
 
-import pytest
-
 from shelfscope.operators.components import connected_components
 from shelfscope.plans.catalog import cross_store_fuzzy_match
 from tests.helpers import tuples, write_table
@@ -37,14 +35,13 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark, tmp_path):
     assert tuples(cross_store_fuzzy_match(spark, str(tmp_path))) == sorted((*pair, counts[pair[0]]) for pair in pairs)
 
 
-@pytest.mark.parametrize("last_links", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_ring(spark, last_links):
+def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(9).sample(range(-500, 500), 400)
     chain, hub, ring, pair = nodes[:150], nodes[150:380], nodes[380:398], nodes[398:]
     links = [*zip(chain, chain[1:]), *[(hub[0], node) for node in hub], *zip(ring, ring[1:] + ring[:1])]
     links += [tuple(pair), tuple(pair[::-1]), (999, 999)]
     found = {}
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long"), last_links).collect():
+    for node, component in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, [chain, hub, ring, pair]))
     assert all(component in members for component, members in found.items())
