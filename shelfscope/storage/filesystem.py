@@ -1,10 +1,10 @@
 """Path operations on whatever Hadoop file system holds the path (local, HDFS, object stores)."""
 
-import hashlib
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Usage(NamedTuple):
@@ -47,7 +47,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # All paths come over in one text, since every call into the JVM is slow.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listed = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listed.split("\0") if path)
 
 
 def usage(spark: SparkSession, path: str) -> Usage:
@@ -69,10 +72,15 @@ def modified_millis(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def files_at(spark: SparkSession, *paths: str) -> DataFrame:
+    """``(path, modificationTime, length, content)`` of the non-empty files at or below the paths."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short text that changes when the size or the date of one of the paths does."""
-    states = [(*usage(spark, path), modified_millis(spark, path)) for path in paths]
-    return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+    """A short text that changes with the name, the size or the date of any file at or below the paths."""
+    state = files_at(spark, *paths).agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+    return f"{(state or 0) % 2**64:016x}"
 
 
 def set_modified_millis(spark: SparkSession, path: str, millis: int) -> None:
@@ -95,3 +103,10 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     system, location = _locate(spark, own_folder)
     system.deleteOnExit(location)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this application has made, now instead of when it ends."""
+    system, location = _locate(spark, own_folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)

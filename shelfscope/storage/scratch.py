@@ -42,9 +42,30 @@ def materialize(df: DataFrame, rows_per_file: int = 0, rows_per_page: int = 20_0
     sides are shuffled, which is the shape in which adaptive execution can split
     a hot key. Short pages let a selective filter skip more of a table with long rows.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
     layout = {"maxRecordsPerFile": rows_per_file, "parquet.page.row.count.limit": rows_per_page}
-    df.write.options(**layout).parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _stored(df, new_folder(df.sparkSession, "scratch"), layout)
+
+
+class Workspace:
+    """The scratch tables of an iteration, which would pile up if they all lasted until the application ends."""
+
+    def __init__(self):
+        self._tables: list[tuple[SparkSession, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = new_folder(df.sparkSession, "scratch")
+        self._tables.append((df.sparkSession, folder))
+        return _stored(df, folder, {})
+
+    def free_all_but_last(self) -> None:
+        """Remove the tables stored before the last one. Nothing may read them afterwards."""
+        for spark, folder in self._tables[:-1]:
+            filesystem.remove(spark, folder)
+        del self._tables[:-1]
+
+
+def _stored(df: DataFrame, new_path: str, layout: dict[str, int]) -> DataFrame:
+    df.write.options(**layout).parquet(new_path)
+    filesystem.remove_at_exit(df.sparkSession, new_path)
+    return df.sparkSession.read.schema(df.schema).parquet(new_path)

@@ -105,7 +105,8 @@ def set_aside(rejects: DataFrame, path: str, what: str) -> None:
 def without_problems(parsed: DataFrame, path: str, what: str, details: Sequence[str] = ()) -> DataFrame:
     """Compute a file parser's rows once, set aside those with a ``problem`` and return the others."""
     parsed = scratch.checkpoint(parsed)
-    problems = parsed.dropna(subset="problem").select("file_id", "file_name", "problem", *details)
+    file = [name for name in ("file_id", "file_name") if name in parsed.columns]
+    problems = parsed.dropna(subset="problem").select(*file, "problem", *details)
     set_aside(problems, path, f"{what} could not be used")
     return parsed.where(F.col("problem").isNull()).drop("problem")
 

@@ -1,17 +1,22 @@
 """Tables that grow batch by batch and take each named batch exactly once."""
 
+import operator
+import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.storage.commits import Commit, CommitFolder
 from shelfscope.storage.sinks import KEEP_NULLS
 
-COMPACT_AFTER = 16
+COMPACT_AFTER = 8
 
-_SNAPSHOT = ".snapshot"
+# The end of the label of a part that also holds all batches before it, or those from a given number on.
+_FOLDED = re.compile(r"\.snapshot(?P<first>\d*)\Z")
+_LOOKUP_RANGES = 32
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -72,9 +77,11 @@ class KeyedTable(_BatchTable):
     ``reduce`` turns any rows of the table's schema into one row per key, and
     must give the same answer when applied in stages. A merge then only has to
     write its own reduced batch, at a cost that does not depend on the size of
-    the table. Readers reduce the last snapshot and the batches since; when
-    there are ``compact_after`` such parts, the next merge folds them into a new
-    snapshot.
+    the table, and readers reduce the parts. Whenever ``compact_after`` parts
+    stand for equally many batches, they are folded into one. So after n batches
+    there are about log n parts, and a row has been rewritten about log n times.
+
+    Parts are sorted by the column ``sorted_by``, so that a filter on it skips most of each file.
     """
 
     def __init__(
@@ -84,32 +91,63 @@ class KeyedTable(_BatchTable):
         schema: StructType | str,
         reduce: Callable[[DataFrame], DataFrame],
         compact_after: int | None = None,
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self._reduce = reduce
-        self._compact_after = compact_after or COMPACT_AFTER
+        self._compact_after = max(2, compact_after or COMPACT_AFTER)
+        self._sorted_by = sorted_by
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Insert new keys and update known ones. A batch name that was merged before is ignored."""
-        if batch in self.batches():
+        commits = self._folder.commits()
+        if batch in _batch_names(commits):
             return
-        rows, parts = self._conformed(rows), self._parts()
-        if len(parts) >= self._compact_after:
-            rows, batch = rows.unionByName(self._load(parts)), batch + _SNAPSHOT
-        self._write(self._reduce(rows), batch)
+        number, span = len(commits) + 1, 1
+        while number % (span * self._compact_after) == 0:
+            span *= self._compact_after
+        rows, folded = self._conformed(rows), [part for part in _parts(commits) if part.number > number - span]
+        if folded:
+            rows, batch = rows.unionByName(self._load(folded)), f"{batch}.snapshot{_first_batch(folded[0])}"
+        rows = self._reduce(rows)
+        if self._sorted_by:
+            rows = rows.orderBy(self._sorted_by) if folded else rows.sortWithinPartitions(self._sorted_by)
+        self._write(rows, batch)
 
     def batches(self) -> set[str]:
         """The names of the merged batches."""
-        return {commit.label.removesuffix(_SNAPSHOT) for commit in self._folder.commits()}
+        return _batch_names(self._folder.commits())
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or only of the given keys."""
-        rows = self._load(self._parts())
+        """The current row of every key, or only of the keys in a stored table."""
+        rows = self._load(_parts(self._folder.commits()))
         if keys is not None:
+            if self._sorted_by in keys.columns:
+                rows = rows.where(_near_any(keys, self._sorted_by))
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._reduce(rows).select(*self._schema.names)
 
-    def _parts(self) -> list[Commit]:
-        commits = self._folder.commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.label.endswith(_SNAPSHOT)]
-        return commits[max(snapshots, default=0) :]
+
+def _batch_names(commits: Sequence[Commit]) -> set[str]:
+    return {_FOLDED.sub("", commit.label) for commit in commits}
+
+
+def _first_batch(part: Commit) -> int:
+    folded = _FOLDED.search(part.label)
+    return int(folded["first"] or 1) if folded else part.number
+
+
+def _parts(commits: Sequence[Commit]) -> list[Commit]:
+    """The writes, oldest first, that no later one has folded in."""
+    parts: list[Commit] = []
+    for commit in reversed(commits):
+        if not parts or commit.number < _first_batch(parts[-1]):
+            parts.append(commit)
+    return parts[::-1]
+
+
+def _near_any(keys: DataFrame, name: str) -> Column:
+    """A few ranges that cover the values of a column. Unlike a join, they reach the scan."""
+    ranges = keys.repartitionByRange(_LOOKUP_RANGES, name).select(name, F.spark_partition_id().alias("range_no"))
+    bounds = ranges.groupBy("range_no").agg(F.min(name), F.max(name)).collect()
+    return reduce(operator.or_, [F.col(name).between(low, high) for _, low, high in bounds], F.lit(False))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,18 @@ def test_only_local_mode_may_do_without_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=cluster))
+
+
+def test_folding_leaves_older_and_larger_parts_alone(spark, output):
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), compact_after=2)
+    for batch in range(7):
+        table.merge(spark.range(batch, batch + 1), f"batch_{batch}")
+    written = [spark.read.parquet(commit.path).count() for commit in CommitFolder(spark, output).commits()]
+    assert written == [1, 2, 1, 4, 1, 2, 1] and tuples(table.read()) == [(key,) for key in range(7)]
+
+
+def test_a_workspace_frees_its_earlier_tables(spark):
+    workspace = scratch.Workspace()
+    files = [urlparse(workspace.store(spark.range(3)).inputFiles()[0]).path for _ in range(3)]
+    workspace.free_all_but_last()
+    assert [Path(file).exists() for file in files] == [False, False, True]
