@@ -1,28 +1,22 @@
-"""Return on spend as a channel effect times a category effect, by exact least squares on its logarithm.
+"""Return on spend as a channel effect times a category effect, by least squares on its logarithm.
 
 Rows are first reduced to their (channel, category) pairs. Given the channel
 effects, each category's effect is a weighted mean, so only a linear system over
-the channels is left to solve.
+the channels is left. It is solved by conjugate gradients, preconditioned by
+channel size, with every vector kept as a table.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.arrays import array_literal
-from shelfscope.learning.matrices import sum_matrices
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import Workspace, materialize
 
-# Up to this many channels the system is solved directly; beyond it, iteratively on the cluster.
-DIRECT_CHANNELS = 500
+_TOLERANCE = 1e-9
+# In exact arithmetic one step per channel would do; rounding may ask for some more.
+_STEPS_PER_CHANNEL = 10
 
-_TOLERANCE = 1e-10
-_MAX_STEPS = 2_000
 
-
-def fit_effects(metrics: DataFrame, direct_channels: int = DIRECT_CHANNELS) -> DataFrame:
+def fit_effects(metrics: DataFrame) -> DataFrame:
     """Per pair with positive spend and revenue: its observed return, the expected one, and their ratio."""
     # The logarithm is null unless its argument is positive.
     log_return = F.log("revenue_usd") - F.log("spend_usd")
@@ -32,12 +26,9 @@ def fit_effects(metrics: DataFrame, direct_channels: int = DIRECT_CHANNELS) -> D
         .agg(F.count(log_return).alias("row_count"), F.avg(log_return).alias("observed"))
         .where(F.col("row_count") > 0)
     )
-    channels = sorted(row.channel for row in pairs.select("channel").distinct().take(direct_channels + 1))
-    if len(channels) <= direct_channels:
-        residuals = _residuals_direct(pairs, channels)
-    else:
-        residuals = _residuals_iterative(pairs)
-    return residuals.select(
+    workspace = Workspace()
+    effects = _channel_effects(pairs, workspace)
+    return _centred(pairs.join(effects, "channel"), F.col("observed") - F.col("effect"), workspace).select(
         "channel",
         "seo_category",
         "row_count",
@@ -47,64 +38,33 @@ def fit_effects(metrics: DataFrame, direct_channels: int = DIRECT_CHANNELS) -> D
     )
 
 
-def _residuals_direct(pairs: DataFrame, channels: list[str]) -> DataFrame:
-    """Here a category has at most one pair for each of the few channels, so it may be handled as a whole."""
-    size = len(channels)
-
-    def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        cells = batch["cells"].flatten()
-        at = pc.list_parent_indices(batch["cells"]).to_numpy(), cells.field("slot").to_numpy()
-        counts, observed = np.zeros((2, len(batch), size))
-        counts[at], observed[at] = cells.field("row_count"), cells.field("observed")
-        shares = counts / counts.sum(axis=1, keepdims=True)
-        deviations = observed - (shares * observed).sum(axis=1, keepdims=True)
-        overlap = counts.T @ shares
-        np.fill_diagonal(overlap, 0)
-        return np.column_stack([np.diag(overlap.sum(axis=1)) - overlap, (counts * deviations).sum(axis=0)])
-
-    slot = F.array_position(array_literal(channels, "string"), F.col("channel")) - 1
-    pairs = pairs.withColumn("slot", slot.cast("int"))
-    cells = pairs.groupBy("seo_category").agg(F.collect_list(F.struct("slot", "row_count", "observed")).alias("cells"))
-    system = sum_matrices(cells.select("cells"), normal_equations, (size, size + 1))
-    # The system is singular, as effects are fixed only up to a constant; any solution gives the same sums.
-    effects = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-14)[0]
-
-    rest = F.col("observed") - F.get(array_literal(effects.tolist(), "double"), F.col("slot"))
-    category = Window.partitionBy("seo_category")
-    category_effect = F.sum(F.col("row_count") * rest).over(category) / F.sum("row_count").over(category)
-    return pairs.withColumn("deviation", rest - category_effect)
-
-
-def _centred(pairs: DataFrame, value: Column) -> DataFrame:
+def _centred(pairs: DataFrame, value: Column, workspace: Workspace) -> DataFrame:
     """Add ``deviation``: the value less its category's weighted mean."""
     mean = F.sum(F.col("row_count") * value) / F.sum("row_count")
-    means = materialize(pairs.groupBy("seo_category").agg(mean.alias("mean")))
+    means = workspace.store(pairs.groupBy("seo_category").agg(mean.alias("mean")))
     return pairs.join(means, "seo_category").withColumn("deviation", value - F.col("mean"))
 
 
-def _residuals_iterative(pairs: DataFrame) -> DataFrame:
-    """Conjugate gradients, preconditioned by channel size, with every vector kept as a table."""
+def _channel_effects(pairs: DataFrame, workspace: Workspace) -> DataFrame:
     effect, residual, direction, weight, push = map(F.col, ("effect", "residual", "direction", "weight", "push"))
     weighted_deviation = F.sum(F.col("row_count") * F.col("deviation"))
+    squared_residual = F.sum(residual * residual / weight)
 
-    def summed(table: DataFrame, value: Column) -> float:
-        return table.agg(F.sum(value)).first()[0]
-
-    state = materialize(
-        _centred(pairs, F.col("observed"))
+    state = workspace.store(
+        _centred(pairs, F.col("observed"), workspace)
         .groupBy("channel")
         .agg(F.sum("row_count").alias("weight"), weighted_deviation.alias("residual"))
         .withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     )
-    error = summed(state, residual * residual / weight)
-    target = _TOLERANCE**2 * summed(state, weight)
-    for _ in range(_MAX_STEPS):
-        if error <= target:
-            return _centred(pairs.join(state, "channel"), F.col("observed") - effect)
-        pushes = _centred(pairs.join(state, "channel"), direction).groupBy("channel")
-        state = materialize(state.join(pushes.agg(weighted_deviation.alias("push")), "channel"))
-        step = error / summed(state, direction * push)
+    error, rows, channels = state.agg(squared_residual, F.sum(weight), F.count("*")).fillna(0).first()
+    for _ in range(_STEPS_PER_CHANNEL * channels + 1):
+        if error <= _TOLERANCE**2 * rows:
+            return state.select("channel", "effect")
+        pushes = _centred(pairs.join(state, "channel"), direction, workspace).groupBy("channel")
+        state = workspace.store(state.join(pushes.agg(weighted_deviation.alias("push")), "channel"))
+        workspace.free_all_but_last()
+        step = error / state.agg(F.sum(direction * push)).first()[0]
         state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * push})
-        previous_error, error = error, summed(state, residual * residual / weight)
+        previous_error, error = error, state.agg(squared_residual).first()[0]
         state = state.withColumn("direction", residual / weight + error / previous_error * direction).drop("push")
-    raise RuntimeError(f"The channel effects did not settle within {_MAX_STEPS} steps")
+    raise RuntimeError("The channel effects did not settle")

@@ -1,15 +1,14 @@
 """Campaign segments by k-means.
 
 MLlib's k-means draws its first centres partition by partition, so its result
-changes with the layout of the input. Here the first centres come from rows
-chosen by a hash of their id, and each pass over all rows is a plain aggregate.
+changes with the layout of the input. Here every row takes part in each draw
+through a hash of its id. The draws and the passes are plain aggregates.
 """
 
 import json
 import sys
 from dataclasses import asdict, dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,10 +17,8 @@ from shelfscope.storage.scratch import checkpoint
 
 FEATURES = ("ctr", "cvr_click_to_install", "roas", "repeat_rate")
 
-_SEED_ROWS = 4_000
-_SEED_ATTEMPTS = 5
-_SEED_PASSES = 30
-_MAX_PASSES = 100
+_CANDIDATES = 8
+_MAX_PASSES = 500
 # Fitting ends when no more than this share of the rows would change segment.
 _SETTLED = 0.005
 # Squared distances below this are rounding noise.
@@ -72,7 +69,7 @@ def fit_segments(points: DataFrame, k: int) -> SegmentModel:
         return SegmentModel(shift, scale, origin, origin)
 
     scaled = _standardised(points, shift, scale)
-    centres = _first_centres(scaled, row_count, k)
+    centres = _first_centres(scaled, k)
     segments = _measure(scaled, centres, centres)
     for _ in range(_MAX_PASSES):
         proposed = [list(segment.mean) for segment in segments]
@@ -84,6 +81,8 @@ def fit_segments(points: DataFrame, k: int) -> SegmentModel:
         if not incomplete and sum(segment.moved for segment in following) <= _SETTLED * row_count:
             break
         centres, segments = proposed, following
+    else:
+        raise RuntimeError(f"The segments did not settle within {_MAX_PASSES} passes")
     means = {segment.segment: list(segment.mean) for segment in segments}
     return SegmentModel(shift, scale, centres, [means.get(index, centre) for index, centre in enumerate(centres)])
 
@@ -122,23 +121,24 @@ def _measure(scaled: DataFrame, centres: Points, previous: Points) -> list[Row]:
     return sorted(segments.collect())
 
 
-def _first_centres(scaled: DataFrame, row_count: int, k: int) -> Points:
-    """The best of several k-means++ runs on a sample of fixed size."""
-    draw = F.xxhash64("row_id") / 2.0**64 + 0.5
-    rows = scaled.where(draw <= _SEED_ROWS / row_count).select(*FEATURES).collect()
-    sample, random = np.array(sorted(rows)), np.random.default_rng(0)
+def _first_centres(scaled: DataFrame, k: int) -> Points:
+    """Greedy k-means++: draw rows by their squared distance to the centres so far, and add the most helpful.
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+    Each row waits an exponential time, shortened by its weight; the first to finish is drawn.
+    """
+    centres: Points = []
+    while len(centres) < k:
+        gap = F.array_min(_squared_distances(centres)) if centres else F.lit(None).cast("double")
+        rows, weight = scaled.withColumn("gap", gap), F.coalesce("gap", F.lit(1.0))
+        waits = [_exponential(seed=len(centres) * _CANDIDATES + draw) / weight for draw in range(_CANDIDATES)]
+        drawn = rows.where(weight > _SAME_POINT).agg(*[F.min_by(F.array(*FEATURES), wait) for wait in waits]).first()
+        if drawn[0] is None:
+            break
+        costs = rows.agg(*[F.sum(F.least("gap", _squared_distances([point])[0])) for point in drawn]).first()
+        # Sums differ in their last digits with the order of the rows, which must not decide a tie.
+        centres.append(next(point for point, cost in zip(drawn, costs) if cost <= min(costs) * (1 + 1e-9)))
+    return centres
 
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < k and (weights := gaps(centres).min(axis=1)).max() > _SAME_POINT:
-            centres = np.vstack([centres, random.choice(sample, 1, p=weights / weights.sum())])
-        for _ in range(_SEED_PASSES):
-            nearest = gaps(centres).argmin(axis=1)
-            centres = np.array([sample[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
-        return centres
 
-    attempts = [attempt() for _ in range(_SEED_ATTEMPTS)]
-    return min(attempts, key=lambda centres: gaps(centres).min(axis=1).sum()).tolist()
+def _exponential(seed: int) -> Column:
+    return -F.log((F.pmod(F.xxhash64(F.lit(seed), "row_id"), 2**52) + 0.5) / 2**52)

@@ -2,14 +2,13 @@
 
 ``RATING``, ``REVENUE`` and ``CATEGORY`` each describe one learning task. To
 score new rows with a saved model, call ``task.predict(model, task.with_inputs(rows))``;
-missing features and unseen labels are fine.
+missing features and unseen labels are fine. A model is a few Spark tables, so
+it has room for every class, label and word of the train rows.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +26,14 @@ from shelfscope.functions.numbers import (
     size_mb,
 )
 from shelfscope.functions.text import words
+from shelfscope.operators.joins import salted_join
+from shelfscope.operators.ranking import first_per_key
+from shelfscope.storage.scratch import materialize
 
-TEST_EVERY = 5
+Model = dict[str, DataFrame]
 
-# These bound the size of a model, whatever the size of the data.
-MAX_TAGS = 400
-MAX_CLASSES = 500
-MAX_WORDS = 20_000
+TEST_EVERY = 5
 
-# Rarer words, such as brand names, would only add noise.
-_RAREST_WORD_SHARE = 2e-4
 _INPUT = "input_"
 
 
@@ -48,11 +45,6 @@ def _input_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_INPUT)]
 
 
-def _most_frequent(rows: DataFrame, value: Column, limit: int, at_least: float = 1) -> dict[str, int]:
-    counts = rows.select(value.alias("value")).groupBy("value").count().where(F.col("count") >= at_least)
-    return dict(counts.orderBy(F.desc("count"), "value").take(limit))
-
-
 class Task(ABC):
     """How the column ``target`` is learned, predicted and judged by ``measure``."""
 
@@ -64,12 +56,12 @@ class Task(ABC):
         """Add the model's input columns to raw rows."""
 
     @abstractmethod
-    def fit(self, examples: DataFrame) -> PipelineModel | None:
+    def fit(self, examples: DataFrame) -> Model:
         """Learn from the train rows alone."""
 
     @abstractmethod
-    def _prediction(self) -> Column:
-        """The target as predicted, from the model's output columns."""
+    def _with_prediction(self, model: Model, prepared: DataFrame) -> DataFrame:
+        """Add the target as predicted, as ``prediction``."""
 
     @abstractmethod
     def _baseline(self, train: DataFrame) -> DataFrame:
@@ -89,12 +81,11 @@ class Task(ABC):
         prepared = self.with_inputs(rows)
         return prepared.select(key, "row_id", split.alias("data_split"), self.target, *_input_columns(prepared))
 
-    def predict(self, model: PipelineModel | None, prepared: DataFrame) -> DataFrame:
-        """Replace the input columns by ``predicted_<target>``, which is null only without a model."""
-        kept, name = prepared.drop(*_input_columns(prepared)), f"predicted_{self.target}"
-        if model is None:
-            return kept.withColumn(name, F.lit(None).cast(kept.schema[self.target].dataType))
-        return model.transform(prepared).select(*kept.columns, self._prediction().alias(name))
+    def predict(self, model: Model, prepared: DataFrame) -> DataFrame:
+        """Replace the input columns of rows with a distinct ``row_id`` by ``predicted_<target>``."""
+        kept = prepared.drop(*_input_columns(prepared)).columns
+        predicted = F.col("prediction").alias(f"predicted_{self.target}")
+        return self._with_prediction(model, prepared).select(*kept, predicted)
 
     def evaluate(self, scored: DataFrame) -> DataFrame:
         """One row with the measure of the model on the test rows, beside that of the train rows' baseline."""
@@ -109,44 +100,72 @@ class Task(ABC):
 
 
 class _Regression(Task):
-    """Ridge regression in one pass, on logarithms of amounts and on tags for labels, gaps and zeros."""
+    """Ridge regression in one pass on the logarithms of amounts, with flags for gaps and zeros, plus label effects.
+
+    A label's effect is the mean of what is left unexplained in its rows, shrunk toward 0.
+    """
 
     labels: tuple[str, ...]
 
+    # A label's effect is estimated as if it had this many more rows without any effect.
+    _SHRINKAGE_ROWS = 10
+
     @abstractmethod
     def _amounts(self) -> dict[str, Column]:
         """The numeric features."""
 
     @abstractmethod
     def _label(self) -> Column:
-        """The target on the model's scale; the inverse of ``_prediction``."""
+        """The target on the model's scale."""
+
+    @abstractmethod
+    def _prediction(self) -> Column:
+        """The inverse of ``_label``, applied to ``prediction``."""
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         logs = {_INPUT + name: F.log1p(F.abs(value)) for name, value in self._amounts().items()}
-        states = [
-            F.when(F.col(name).isNull(), f"{name} missing").when(F.col(name) == 0, f"{name} zero").otherwise("")
-            for name in logs
+        numbers = [
+            or_zero(value.cast("double")) for log in map(F.col, logs) for value in (log, log.isNull(), log == 0)
         ]
-        tags = F.array_remove(F.array(*states, *[F.concat_ws("=", F.lit(name), name) for name in self.labels]), "")
-        filled = {name: or_zero(F.col(name)) for name in logs}
-        return rows.withColumns(logs).withColumns(filled | {_INPUT + "tags": tags})
-
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        *logs, tags = _input_columns(examples)
-        train = _in_split(examples, "train").withColumn("label", self._label())
-        vocabulary = list(_most_frequent(train, F.explode(tags), MAX_TAGS))
-        if not vocabulary:
-            # Without train rows, one blank row gives a model that always predicts 0.
-            vocabulary = [""]
-            train = train.sparkSession.range(1).withColumns(
-                dict.fromkeys([*logs, "label"], F.lit(0.0)) | {tags: F.lit(vocabulary)}
-            )
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, tags, "tag_flags"),
-            VectorAssembler(inputCols=[*logs, "tag_flags"], outputCol="features"),
-            LinearRegression(regParam=1e-3, solver="normal"),
-        ]
-        return Pipeline(stages=stages).fit(train)
+        inputs = {f"{_INPUT}number_{place}": value for place, value in enumerate(numbers)}
+        inputs |= {_INPUT + name: F.xxhash64(name) for name in self.labels}
+        return rows.withColumns(logs).withColumns(inputs).drop(*logs)
+
+    def fit(self, examples: DataFrame) -> Model:
+        train, numbers = _in_split(examples, "train").withColumn("label", self._label()), self._numbers(examples)
+        slopes, intercept = [0.0] * len(numbers), 0.0
+        if not train.isEmpty():
+            features = VectorAssembler(inputCols=numbers, outputCol="features").transform(train)
+            ridge = LinearRegression(regParam=1e-3, solver="normal").fit(features)
+            slopes, intercept = ridge.coefficients.toArray().tolist(), ridge.intercept
+        line = {"slopes": array_literal(slopes, "double"), "intercept": F.lit(intercept)}
+        model = {"line": train.sparkSession.range(0, 1, numPartitions=1).withColumns(line).drop("id")}
+
+        train = self._with_line(model, train)
+        effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + self._SHRINKAGE_ROWS)
+        for name in self.labels:
+            effects = train.groupBy(_INPUT + name).agg(effect.alias("effect"), F.count("*").alias("train_rows"))
+            model[name] = materialize(effects)
+            train = self._with_effect(model, train, name)
+        return model
+
+    def _with_prediction(self, model: Model, prepared: DataFrame) -> DataFrame:
+        rows = self._with_line(model, prepared)
+        for name in self.labels:
+            rows = self._with_effect(model, rows, name)
+        return rows.withColumn("prediction", self._prediction())
+
+    def _numbers(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name.startswith(_INPUT + "number_")]
+
+    def _with_line(self, model: Model, rows: DataFrame) -> DataFrame:
+        slopes, intercept = model["line"].first()
+        terms = [f"{slope!r}D * {name}" for slope, name in zip(slopes, self._numbers(rows), strict=True)]
+        return rows.withColumn("prediction", F.expr(" + ".join(terms)) + intercept)
+
+    def _with_effect(self, model: Model, rows: DataFrame, name: str) -> DataFrame:
+        joined = salted_join(rows, model[name], _INPUT + name, matches="train_rows", spread_by="row_id", how="left")
+        return joined.withColumn("prediction", F.col("prediction") + or_zero(F.col("effect"))).select(rows.columns)
 
 
 class _Rating(_Regression):
@@ -200,30 +219,54 @@ class _Revenue(_Regression):
 
 
 class _Category(Task):
-    """Naive Bayes on the distinct words of name and description."""
+    """Naive Bayes on the distinct words of name and description.
+
+    Each class is smoothed toward the frequencies of words over all classes. A
+    class then owes nothing to a word that it never had but a discount for its
+    own size, so only the pairs of word and class that occur need to be stored.
+    A text without a known word gets the commonest class; null without train rows.
+    """
 
     target, measure = "category", "accuracy"
 
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_INPUT + "words", F.array_distinct(words("app", "description")))
-
-    def fit(self, examples: DataFrame) -> PipelineModel | None:
-        train = _in_split(examples, "train")
-        sizes = _most_frequent(train, F.col(self.target), MAX_CLASSES)
-        if not sizes:
-            return None
-        classes, rarest = list(sizes), _RAREST_WORD_SHARE * sum(sizes.values())
-        vocabulary = list(_most_frequent(train, F.explode(_INPUT + "words"), MAX_WORDS, max(2, rarest))) or [""]
-        label = F.array_position(array_literal(classes, "string"), F.col(self.target)) - 1
-        stages = [
-            CountVectorizerModel.from_vocabulary(vocabulary, _INPUT + "words", "features"),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="class_name", labels=classes),
-        ]
-        return Pipeline(stages=stages).fit(train.withColumn("label", label).where(F.col("label") >= 0))
+    # Every class counts as having this many more words, drawn from all texts.
+    _SMOOTHING_WORDS = 1_000
 
-    def _prediction(self) -> Column:
-        return F.col("class_name")
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        hashed = F.transform(words("app", "description"), lambda word: F.xxhash64(word))
+        return rows.withColumn(_INPUT + "words", F.array_distinct(hashed))
+
+    def fit(self, examples: DataFrame) -> Model:
+        train = _in_split(examples, "train").withColumn("class_id", F.xxhash64(self.target))
+        sizes = F.count("*").alias("train_rows"), F.sum(F.size(_INPUT + "words")).alias("word_count")
+        classes = materialize(train.groupBy("class_id", F.col(self.target).alias("class_name")).agg(*sizes))
+        counts = train.select("class_id", F.explode(_INPUT + "words").alias("word")).groupBy("word", "class_id").count()
+        # A word has at most one entry for each class.
+        entries = F.collect_list(F.struct("class_id", "count")).alias("entries")
+        vocabulary = counts.groupBy("word").agg(F.sum("count").alias("uses"), entries)
+        all_uses = classes.agg(F.sum("word_count")).first()[0] or 1
+
+        def with_evidence(entry: Column) -> Column:
+            expected = self._SMOOTHING_WORDS / all_uses * F.col("uses")
+            return F.struct(entry.class_id.alias("class_id"), F.log1p(entry["count"] / expected).alias("evidence"))
+
+        vocabulary = vocabulary.withColumn("entries", F.transform("entries", with_evidence))
+        return {"classes": classes, "words": materialize(vocabulary)}
+
+    def _with_prediction(self, model: Model, prepared: DataFrame) -> DataFrame:
+        uses = prepared.select("row_id", F.explode(_INPUT + "words").alias("word"))
+        known = salted_join(uses, model["words"], "word", matches="uses", spread_by="row_id")
+        lengths = known.groupBy("row_id").agg(F.count("*").alias("known_words"))
+        support = known.select("row_id", F.inline("entries")).groupBy("row_id", "class_id")
+        support = support.agg(F.sum("evidence").alias("evidence")).join(model["classes"], "class_id")
+
+        discount = F.col("known_words") * F.log(F.col("word_count") + self._SMOOTHING_WORDS)
+        # Rounding keeps the order of a sum from deciding a tie.
+        cost = F.rint((discount - F.col("evidence") - F.log("train_rows")) * 1e6)
+        best = first_per_key(support.join(lengths, "row_id"), ["row_id"], [cost, "class_name"])
+        commonest = model["classes"].agg(F.min_by("class_name", F.struct(-F.col("train_rows"), "class_name"))).scalar()
+        chosen = prepared.join(best.select("row_id", "class_name"), "row_id", "left")
+        return chosen.withColumn("prediction", F.coalesce("class_name", commonest))
 
     def _baseline(self, train: DataFrame) -> DataFrame:
         return train.groupBy(self.target).count().orderBy(F.desc("count"), self.target).select(self.target).limit(1)

@@ -1,6 +1,5 @@
 """Jobs that fit a model, publish it as ``model`` and score every row with it."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +10,20 @@ from shelfscope.operators.listings import first_listings
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
-from shelfscope.storage.filesystem import join
+from shelfscope.storage.filesystem import join, names_in
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import document_sink, output_folder, publish, published, summary_sink
 
 
-def load_model(spark: SparkSession, output_dir: str) -> PipelineModel:
+def load_model(spark: SparkSession, output_dir: str) -> supervised.Model:
     """The rating, revenue or category model that a job published in ``output_dir``."""
-    return PipelineModel.load(published(spark, join(output_dir, "model")))
+    folder = published(spark, join(output_dir, "model"))
+    return {name: spark.read.parquet(join(folder, name)) for name in names_in(spark, folder)}
+
+
+def _save_model(model: supervised.Model, folder: str) -> None:
+    for name, table in model.items():
+        table.write.parquet(join(folder, name))
 
 
 def load_segments(spark: SparkSession, output_dir: str) -> SegmentModel:
@@ -31,8 +36,7 @@ def _train_and_score(task: supervised.Task, rows: DataFrame, key: str, output_di
     output = output_folder(spark, output_dir)
     examples = checkpoint(task.examples(rows, key))
     model = task.fit(examples)
-    if model is not None:
-        publish(spark, join(output, "model"), model.save)
+    publish(spark, join(output, "model"), lambda folder: _save_model(model, folder))
     scored = checkpoint(task.predict(model, examples))
     summary_sink(task.evaluate(scored), join(output, "evaluation"))
     return scored

@@ -9,7 +9,7 @@ import pytest
 
 from shelfscope.learning import supervised
 from shelfscope.learning.competitors import find_competitors
-from shelfscope.learning.neighbours import Search, nearest_neighbours
+from shelfscope.learning.neighbours import VECTOR, Search, nearest_neighbours
 from shelfscope.learning.segments import FEATURES, segment_points
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.plans.catalog import app_competitor_search, read_catalog
@@ -22,6 +22,7 @@ from shelfscope.plans.models import (
     load_segments,
 )
 from shelfscope.sources.tables import read_table
+from shelfscope.storage.scratch import materialize
 from tests.helpers import assert_same_rows, dicts, published_text, table_rows, tuples, write_table
 
 MODELS = {
@@ -114,17 +115,18 @@ def test_a_ratio_that_overflows_still_gets_a_segment(spark, tmp_path):
 @pytest.mark.parametrize(
     ("search", "least_recall"),
     [
-        (Search(), 1.0),
-        (Search(probes=8, cell_size=30, direct_points=200), 0.95),
-        (Search(probes=8, cell_size=30, direct_points=200, tile_rows=60), 0.95),
-        (Search(probes=10, cell_size=6, direct_points=100), 0.9),
+        (Search(cell_size=1500), 1.0),
+        (Search(probes=8, cell_size=30), 0.95),
+        (Search(probes=8, cell_size=30, tile_rows=60), 0.95),
+        (Search(probes=10, cell_size=6), 0.9),
     ],
 )
 def test_neighbour_search_against_brute_force(spark, search, least_recall):
     draw = np.random.default_rng(12)
     vectors = draw.normal(size=(30, 16))[draw.integers(30, size=1500)] + 0.4 * draw.normal(size=(1500, 16))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).astype(float)
-    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<float>").checkpoint()
+    rows = [(number, (list(range(16)), weights, 0)) for number, weights in enumerate(vectors.tolist())]
+    table = materialize(spark.createDataFrame(rows, f"id bigint, vector {VECTOR}"))
     found = {row.id: [other.id for other in row.found] for row in nearest_neighbours(table, 5, search).collect()}
     exact = np.argsort(-vectors @ vectors.T, axis=1)[:, :5]
     assert all(len(set(found[own])) == 5 and found[own][0] == own for own in range(1500))
@@ -137,6 +139,8 @@ def test_competitors_mostly_share_a_category_that_the_search_never_saw(spark, sa
 
     rows = app_competitor_search(spark, sample_dir).collect()
     assert len({row[:2] + (row.competitor_rank,) for row in rows}) == len(rows)
+    assert {row[:2] for row in rows} == set(tuples(read_catalog(spark, sample_dir), "store", "app"))
+    rows = [row for row in rows if row.competitor_rank]
     assert len(rows) >= 0.99 * 5 * read_catalog(spark, sample_dir).count()
     assert all(row.app.strip().lower() != row.competitor_app.strip().lower() for row in rows if row.app.isascii())
     labelled = [row for row in rows if row.category and row.competitor_category]
@@ -145,7 +149,7 @@ def test_competitors_mostly_share_a_category_that_the_search_never_saw(spark, sa
 
 
 def test_competitors_do_not_depend_on_the_layout_of_the_input(spark, sample_dir):
-    catalog, search = read_catalog(spark, sample_dir), Search(cell_size=100, direct_points=500)
+    catalog, search = read_catalog(spark, sample_dir), Search(cell_size=100)
     first, second = [find_competitors(catalog.repartition(parts), 3, search).collect() for parts in (2, 5)]
     assert_same_rows(first, second)
 
@@ -157,6 +161,32 @@ def test_competitors_among_many_copies_of_one_text(spark, tmp_path):
     listings += [{"app": f"runner{n}", "description": " ".join(draw.sample(running, 2))} for n in range(30)]
     write_table(tmp_path, "play_listings", [*listings, {"app": "Loner"}, {"app": ""}])
     rows = app_competitor_search(spark, write_table(tmp_path, "store_responses", []), k=3).collect()
+    assert sorted(row.app for row in rows if row.competitor_rank is None) == ["", "Loner"]
+    rows = [row for row in rows if row.competitor_rank]
     assert len(rows) == 3 * len(listings)
     assert all(row.app[:5] == row.competitor_app[:5] and row.app != row.competitor_app for row in rows)
     assert all(math.isclose(row.similarity, 1, abs_tol=1e-5) for row in rows if row.app.startswith("clone"))
+
+
+def test_the_apps_of_a_tiny_niche_find_each_other_in_a_large_catalogue(spark, tmp_path):
+    draw, common = random.Random(15), [f"word{n}" for n in range(300)]
+    listings = [{"app": f"app{n}", "description": " ".join(draw.sample(common, 5))} for n in range(40_000)]
+    niche = {f"keeper{n}": f"apiary varroa {common[n]}" for n in range(3)}
+    write_table(tmp_path, "play_listings", listings + [{"app": app, "description": niche[app]} for app in niche])
+    found = app_competitor_search(spark, write_table(tmp_path, "store_responses", []), k=2)
+    pairs = tuples(found.where(found.app.isin(*niche)), "app", "competitor_app")
+    assert pairs == [(app, other) for app in niche for other in niche if app != other]
+
+
+def test_every_one_of_many_classes_is_predicted(spark, tmp_path):
+    listings = [{"app": f"app{n}", "category": f"class {n % 601}", "description": f"word{n % 601}"} for n in range(3005)]
+    predictions = app_category_classifier(spark, write_table(tmp_path, "play_listings", listings)).collect()
+    assert all(row.predicted_category == row.category for row in predictions)
+
+
+def test_the_rarest_of_many_labels_moves_the_prediction(spark, tmp_path):
+    usual = [{"seo_category": f"category {n % 501}", "revenue_usd": "10"} for n in range(10_020)]
+    rare = [{"seo_category": "rare", "revenue_usd": "1000"}] * 10
+    rows = [row | {"campaign_id": str(n), "spend_usd": "5"} for n, row in enumerate(usual + rare)]
+    predictions = campaign_revenue_model(spark, write_table(tmp_path, "campaigns", rows)).collect()
+    assert all((row.predicted_revenue_usd > 50) == (row.revenue_usd == 1000) for row in predictions)
