@@ -9,8 +9,9 @@ from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.store import LISTING_COLUMNS
 from shelfscope.sources.tables import SCHEMAS
 from shelfscope.storage.filesystem import join
+from shelfscope.storage.scratch import materialize
 from shelfscope.storage.sinks import output_folder
-from shelfscope.storage.tables import AppendTable, KeyedTable
+from shelfscope.storage.tables import KeyedTable
 from shelfscope.streaming.runtime import each_batch, keep_aggregate, read_stream
 
 _MATCHES = "request_id bigint, app_id bigint, fetch_id bigint, wait_micros bigint"
@@ -71,11 +72,12 @@ def stream_request_answers(spark: SparkSession, data_dir: str, output_dir: str |
     output = output_folder(spark, output_dir)
     requests = read_stream(spark, data_dir, "store_requests", output)
     events = waits.lookup_events(requests, read_stream(spark, data_dir, "store_responses", output))
-    history = AppendTable(spark, join(output, "events"), events.schema)
+    history = KeyedTable(spark, join(output, "events"), events.schema, lambda rows: rows.distinct(), sorted_by="micros")
     matches = KeyedTable(spark, join(output, "matches"), _MATCHES, waits.best_matches)
 
     def match(arrived: DataFrame, batch: str) -> None:
-        fresh = history.append(arrived.distinct(), batch)
+        fresh = materialize(arrived.distinct())
+        history.merge(fresh, batch)
         matches.merge(waits.match_requests(waits.events_near(history.read(), fresh)), batch)
 
     each_batch(events, output, match)

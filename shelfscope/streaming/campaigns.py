@@ -15,7 +15,7 @@ from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint, materialize
 from shelfscope.storage.sinks import output_folder
 from shelfscope.storage.tables import AppendTable, KeyedTable, ReplacedTable
-from shelfscope.streaming.runtime import catch_up, each_batch, keep_aggregate, read_stream
+from shelfscope.streaming.runtime import catch_up, each_batch, files_without_bytes, keep_aggregate, read_stream
 
 _RANKING = (
     "seo_category string, category_rank bigint, row_count bigint, opportunity_score double, z double, confidence double"
@@ -88,7 +88,7 @@ def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str |
     def postings(rows: DataFrame, sign: int) -> DataFrame:
         return balances.postings(rows.dropna(subset=key), key, measures, sign)
 
-    campaigns = KeyedTable(spark, join(output, "campaigns"), reports.schema, latest_reports)
+    campaigns = KeyedTable(spark, join(output, "campaigns"), reports.schema, latest_reports, sorted_by="campaign_id")
     ledger = KeyedTable(
         spark, join(output, "ledger"), postings(reports, 1).schema, lambda entries: balances.settle(entries, key)
     )
@@ -108,7 +108,10 @@ def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load each uploaded workbook into ``campaigns`` exactly once, and return the ``ledger`` of loads."""
+    """Load each uploaded workbook into ``campaigns`` exactly once, and return the ``ledger`` of loads.
+
+    In a folder of the files themselves, a file's id is a hash of its path.
+    """
     output = output_folder(spark, output_dir)
     chunks = workbook_scan(read_stream(spark, data_dir, "campaign_workbooks", output))
     campaigns = AppendTable(spark, join(output, "campaigns"), with_metrics(workbook_rows(chunks)).schema)
@@ -128,4 +131,9 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         ledger.append(entries.withColumns(outcome), batch)
 
     each_batch(chunks, output, load)
+    skipped = files_without_bytes(spark, data_dir, "campaign_workbooks")
+    if skipped is not None:
+        unrecorded = materialize(skipped.join(ledger.read(), "file_id", "left_anti"))
+        if not unrecorded.isEmpty():
+            load(workbook_scan(unrecorded), f"empty_files_{len(ledger.batches())}")
     return ledger.read()

@@ -4,13 +4,14 @@ import math
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.tables import SCHEMAS, locate, read_table
+from shelfscope.sources.tables import SCHEMAS, as_campaigns, empty_files, locate, read_table
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
@@ -22,22 +23,58 @@ MAX_FILES_PER_BATCH = 5_000
 
 # By default Spark would skip a late file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
-    A folder of Parquet files is followed in place. Any other form, such as a
-    single file, cannot grow; it is replayed from a copy cut into several files.
+    A folder, of Parquet files or of uploaded files, is followed in place. Any
+    other form, such as a single file, cannot grow; it is replayed from a copy
+    cut into several files.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
+    declared = [F.col(field.name).cast(field.dataType) for field in schema]
     path = locate(spark, data_dir, name)
+    if _holds_uploads(path):
+        files = _reader(spark, path).schema(_FILES).load(path, "binaryFile", recursiveFileLookup=True)
+        return _as_uploads(files).select(*declared)
     if not (path.endswith(".parquet") and filesystem.is_folder(spark, path)):
-        rows = read_table(spark, data_dir, name).select(*[F.col(field.name).cast(field.dataType) for field in schema])
-        path = _replay_copy(rows, path, join(output, "replay", name))
-    files_per_batch = min(max(1, filesystem.usage(spark, path).files // BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return reader.parquet(path)
+        path = _replay_copy(read_table(spark, data_dir, name).select(*declared), path, join(output, "replay", name))
+    elif name == "campaigns":
+        stored = _reader(spark, path).schema(_stored_schema(spark, path) or schema).parquet(path)
+        return as_campaigns(stored).select(*declared)
+    return _reader(spark, path).schema(schema).parquet(path)
+
+
+def files_without_bytes(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The empty files of a folder of uploads, which its stream never delivers. None for other forms of input."""
+    path = locate(spark, data_dir, name)
+    return _as_uploads(empty_files(spark, path).withColumn("content", F.lit(b""))) if _holds_uploads(path) else None
+
+
+def _holds_uploads(path: str) -> bool:
+    return not path.endswith((".parquet", ".csv"))
+
+
+def _as_uploads(files: DataFrame) -> DataFrame:
+    file_id, file_name = F.shiftrightunsigned(F.xxhash64("path"), 1), F.substring_index("path", "/", -1)
+    return files.select(file_id.alias("file_id"), file_name.alias("file_name"), "content")
+
+
+def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
+    files_per_batch = min(max(1, filesystem.usage(spark, folder).files // BACKLOG_BATCHES), MAX_FILES_PER_BATCH)
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+
+
+def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The columns of a folder of Parquet files; None while it has no file."""
+    try:
+        return spark.read.parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def _replay_copy(rows: DataFrame, source: str, path: str) -> str:
