@@ -11,15 +11,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def in_few_tasks(df: DataFrame) -> DataFrame:
-    """``df`` in at most ``task_count`` partitions, without a shuffle.
-
-    For aggregates with a large partial result per task, such as sketches: the
-    work of merging those then depends on the cluster's size, not on the input's.
-    """
-    return df.coalesce(task_count(df.sparkSession))
-
-
 def thin_out_copies(df: DataFrame) -> DataFrame:
     """Drop the copies of a row that lie in the same Arrow batch, without a shuffle. Accepts streams.
 

@@ -3,29 +3,37 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import rows_of
-from shelfscope.operators.partitions import in_few_tasks
+from shelfscope.functions.columns import ColumnOrName
 
 # 2**14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
-# The rank error of a percentile is at most the inverse of this.
-QUANTILE_ACCURACY = 5_000
+# With this size, the rank error of a KLL sketch is about 0.02%.
+KLL_SIZE = 16_384
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
+_LANES = 256
+
+
+def _by_lane(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """Group by the keys and one of a fixed number of lanes.
+
+    Every scan task yields a sketch per key. Merging them within lanes first
+    means that no single task has to merge them all, however wide the scan is.
+    """
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy(*keys, "lane")
+
 
 def monthly_app_sketches(listings: DataFrame) -> DataFrame:
     """Per category and month, the exact row count and a mergeable sketch of the app names."""
     # Names are hashed first because the sketch would skip the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("app"), HLL_PRECISION)
-    return (
-        in_few_tasks(listings)
-        .dropna(subset=["app", "category", "scraped_at"])
-        .groupBy("category", F.trunc("scraped_at", "month").alias("month_start"))
-        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
-    )
+    dated = listings.select("app", "category", F.trunc("scraped_at", "month").alias("month_start")).dropna()
+    lanes = _by_lane(dated, "category", "month_start")
+    return merge_app_sketches(lanes.agg(F.count("*").alias("row_count"), sketch.alias("sketch")))
 
 
 def merge_app_sketches(sketches: DataFrame) -> DataFrame:
@@ -52,25 +60,20 @@ def group_percentiles(
     rows: DataFrame, key: str, metrics: Sequence[str], percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """One row per non-null key, metric with values and percentile. Each estimate is one of the values."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = [
-        F.struct(F.count(metric).alias("n"), F.percentile_approx(metric, fractions, QUANTILE_ACCURACY).alias("cuts"))
-        for metric in metrics
-    ]
-    groups = in_few_tasks(rows).dropna(subset=key).groupBy(key).agg(F.array(*summaries).alias("summaries"))
-    per_metric = rows_of(
-        {"metric": F.lit(metric), "summary": F.col("summaries")[index]} for index, metric in enumerate(metrics)
-    )
+
+    def sketched(metric: str) -> Column:
+        return F.struct(F.count(metric).alias("n"), F.kll_sketch_agg_double(metric, KLL_SIZE).alias("sketch"))
+
+    lanes = _by_lane(rows.select(key, *metrics).dropna(subset=key), key)
+    lanes = lanes.agg(*[sketched(metric).alias(metric) for metric in metrics])
+    per_metric = lanes.select(key, rows_of({"metric": F.lit(metric), "summary": F.col(metric)} for metric in metrics))
+    merged = per_metric.where(F.col("summary.n") > 0).groupBy(key, "metric")
+    sketch = F.call_function("kll_merge_agg_double", F.col("summary.sketch"), F.lit(KLL_SIZE))
+    estimates = F.kll_sketch_get_quantile_double(sketch, F.lit([percentile / 100 for percentile in percentiles]))
     return (
-        groups.select(key, per_metric)
-        .select("*", F.posexplode("summary.cuts").alias("index", "estimate"))
-        .select(
-            key,
-            "metric",
-            F.get(F.lit(list(percentiles)), F.col("index")).alias("pct"),
-            F.col("summary.n").alias("value_count"),
-            "estimate",
-        )
+        merged.agg(F.sum("summary.n").alias("value_count"), estimates.alias("estimates"))
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate"))
+        .select(key, "metric", "pct", "value_count", "estimate")
     )
 
 
@@ -82,7 +85,11 @@ def frequent_values(rows: DataFrame, name: str, share: float) -> DataFrame:
     """
     # The sketch errs by at most 3.5 / slots of the rows and fills three quarters of its slots.
     tracked = math.ceil(0.75 * 3.5 / (share / 4))
-    commonest = F.call_function("approx_top_k", F.col(name), F.lit(math.ceil(2 / share)), F.lit(tracked))
-    summary = in_few_tasks(rows).dropna(subset=name).agg(commonest.alias("commonest"), F.count("*").alias("total_rows"))
-    estimates = summary.select(F.inline("commonest").alias(name, "estimated_rows"), "total_rows")
+    sketch = F.call_function("approx_top_k_accumulate", F.col(name), F.lit(tracked))
+    lanes = _by_lane(rows.select(name).dropna()).agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    # Grouping by a constant gives no row, rather than a sketch of nothing, for an empty table.
+    summary = lanes.groupBy(F.lit("all")).agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    estimates = summary.select(F.inline(commonest).alias(name, "estimated_rows"), "total_rows")
     return estimates.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

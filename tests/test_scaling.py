@@ -1,33 +1,42 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.operators.joins import salted_join
 from shelfscope.operators.outliers import group_outliers
 from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.ranking import first_per_key, top_per_group
 from shelfscope.plans.catalog import read_catalog
 from shelfscope.registry import jobs
 from shelfscope.sources.tables import read_table
+from shelfscope.storage.scratch import materialize
+from shelfscope.storage.tables import KeyedTable
 from tests.helpers import executed_plan, settings, table_rows, write_table
 
 JOBS = jobs()
+NO_HELP_FROM_SPARK = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def shuffled_rows(df):
-    """Run the query, planned without adaptive execution, and count the rows that it shuffled."""
+def summed_metric(df, node_name, metric):
+    """Run the query, planned without adaptive execution, and add up a metric of all nodes of one kind."""
     df.collect()
     nodes, count = [df._jdf.queryExecution().executedPlan()], 0
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            count += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().startswith(node_name):
+            count += node.metrics().apply(metric).value()
         nodes += [node.children().apply(index) for index in range(node.children().size())]
     return count
 
 
+def shuffled_rows(df):
+    return summed_metric(df, "Exchange", "shuffleRecordsWritten")
+
+
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have key 0; the others have 50 keys between them."""
@@ -110,3 +119,41 @@ def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, tiny_di
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         JOBS[name](spark, tiny_dir).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def largest_share(df):
+    """The share of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_a_salted_join_deals_out_a_hot_key_and_loses_no_row(spark, skewed):
+    rows = skewed.where("id < 20000")
+    counts = materialize(rows.where("key != 1").groupBy("key").count())
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(rows, counts, "key", matches="count", spread_by="id", how="left")
+        assert largest_share(joined) < 0.2
+        assert sorted(joined.collect()) == sorted(rows.join(counts, "key", "left").collect())
+
+
+@pytest.mark.parametrize("name", ["catalog_ranking", "app_identity_groups", "app_competitor_search"])
+def test_jobs_split_a_key_that_all_rows_share(spark, tmp_path, name):
+    write_table(tmp_path, "play_listings", [{"app": f"clone{n}", "description": "same"} for n in range(6000)])
+    calls = [{"app_id": n, "http_status": 200, "body": '{"name": "same"}'} for n in range(6000)]
+    with settings(spark, NO_HELP_FROM_SPARK | {"spark.sql.shuffle.partitions": "16"}):
+        assert largest_share(JOBS[name](spark, write_table(tmp_path, "store_responses", calls))) < 0.4
+
+
+def test_looking_up_a_few_keys_reads_little_of_a_stored_table(spark, output):
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), compact_after=2, sorted_by="id")
+    for batch in range(2):
+        table.merge(spark.range(batch, 1_000_000, 2), f"batch_{batch}")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(spark.range(5, 1_000_000, 900_000))
+        assert sorted(row.id for row in found.collect()) == [5, 900_005]
+        assert summed_metric(found, "Scan parquet", "numOutputRows") < 100_000
+
+
+@pytest.mark.parametrize("name", ["approx_metric_quantiles", "approx_frequent_app_names"])
+def test_sketches_scan_at_full_width(spark, tiny_dir, name):
+    assert "Coalesce " not in executed_plan(JOBS[name](spark, tiny_dir))
