@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.campaigns import latest_reports, with_metrics
 from shelfscope.operators.listings import as_sightings, merge_sightings
-from shelfscope.sources.tables import SCHEMAS, read_table
+from shelfscope.sources.tables import SCHEMAS, has_own_row_ids, read_table
+from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.sinks import output_folder
 from shelfscope.storage.tables import AppendTable, KeyedTable
 
 BATCHES = 3
 
+_ROWS_PER_DELIVERY = 10**12
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class StoredCampaigns:
     """Each campaign's latest report in ``campaigns``, and rows without an id in ``unidentified``."""
@@ -78,23 +82,37 @@ class StoredCatalog:
         return self._apps.read().withColumns({name: F.to_date(name) for name in ("first_seen", "last_seen")})
 
 
-def arrival_batches(rows: DataFrame, count: int) -> Iterator[tuple[DataFrame, str]]:
-    """All rows as ``count`` consecutive ranges of ``row_id``, each with a name."""
-    first, last, size = rows.agg(F.min("row_id"), F.max("row_id"), F.count("*")).first()
-    if not size:
+def _arrival_batches(
+    spark: SparkSession, data_dir: str, table: str, output: str, count: int
+) -> Iterator[tuple[DataFrame, str]]:
+    """A delivery of an input table as ``count`` consecutive ranges of ``row_id``, each named after the content.
+
+    CSV files without ids of their own are numbered from 1 in every delivery.
+    Their ids are moved past those of all earlier, different deliveries.
+    """
+    rows = read_table(spark, data_dir, table)
+    content = F.hex(F.bit_xor(F.xxhash64(F.to_json(F.struct("*"), _EXACT_TIMES))))
+    first, last, delivery = rows.agg(F.min("row_id"), F.max("row_id"), content).first()
+    if first is None:
         return
+    offset = 0
+    if not has_own_row_ids(spark, data_dir, table):
+        registered = CommitFolder(spark, join(output, "deliveries")).commit(lambda folder: None, delivery)
+        offset = (registered.number - 1) * _ROWS_PER_DELIVERY
     width = (last - first) // count + 1
     for low in range(first, last + 1, width):
         high = min(low + width - 1, last)
-        yield rows.where(F.col("row_id").between(low, high)), f"rows_{low}_to_{high}_of_{size}"
+        batch = rows.where(F.col("row_id").between(low, high))
+        yield batch.withColumn("row_id", F.col("row_id") + offset), f"rows_{low}_to_{high}_of_{delivery}"
 
 
 def campaign_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Maintain a stored table of each campaign's latest figures as restated and late rows arrive."""
-    table = StoredCampaigns(spark, output_folder(spark, output_dir))
-    for rows, name in arrival_batches(read_table(spark, data_dir, "campaigns"), batches):
+    output = output_folder(spark, output_dir)
+    table = StoredCampaigns(spark, output)
+    for rows, name in _arrival_batches(spark, data_dir, "campaigns", output, batches):
         table.merge(rows, name)
     return table.read()
 
@@ -103,7 +121,8 @@ def catalog_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep a stored Play catalogue current by merging each new scrape into it."""
-    table = StoredCatalog(spark, output_folder(spark, output_dir))
-    for rows, name in arrival_batches(read_table(spark, data_dir, "play_listings"), batches):
+    output = output_folder(spark, output_dir)
+    table = StoredCatalog(spark, output)
+    for rows, name in _arrival_batches(spark, data_dir, "play_listings", output, batches):
         table.merge(rows, name)
     return table.read()

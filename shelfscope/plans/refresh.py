@@ -11,7 +11,7 @@ from shelfscope.plans.catalog import catalog_report, unified_catalog
 from shelfscope.plans.categories import campaign_report, seo_category_insights, top_category_creatives
 from shelfscope.plans.insights import top_app_insights
 from shelfscope.plans.listings import play_clean_strict, play_ingest_light
-from shelfscope.plans.store import store_ingest
+from shelfscope.plans.store import archive_folder, store_ingest
 from shelfscope.sources.lookup import Fetch
 from shelfscope.sources.tables import locate
 from shelfscope.storage import filesystem
@@ -23,7 +23,9 @@ from shelfscope.text_models import ModelLoader, rule_based_advisor, template_cop
 
 log = logging.getLogger(__name__)
 
-INPUTS = ("play_listings", "store_requests", "store_responses", "campaigns")
+INPUTS = ("play_listings", "store_requests", "campaigns")
+
+_COUNTS = "output_name string, row_count bigint"
 
 
 class _Run:
@@ -31,7 +33,7 @@ class _Run:
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str, run_id: str):
         self._spark, self._data_dir, self._output, self._id = spark, data_dir, output, run_id
-        self.finished = AppendTable(spark, join(output, "runs", run_id), "output_name string, row_count bigint")
+        self.finished = AppendTable(spark, join(output, "runs", run_id), _COUNTS)
 
     def job(self, job: Callable[..., DataFrame], **settings) -> None:
         name = job.__name__
@@ -63,20 +65,23 @@ def full_refresh(
     """Run the ten main batch jobs, from raw inputs to reports, and return each one's row count.
 
     Each job publishes its files and its ``result`` rows in a folder of its own.
-    Jobs that finished under the same ``run_id`` are skipped. By default the id
-    follows from the inputs' sizes and dates, so a restart resumes and changed
-    inputs start afresh.
+    With ``fetch``, the catalogue holds the apps just fetched instead of the
+    logged ones. Jobs that finished under the same ``run_id`` are skipped. By
+    default a stopped run is resumed, and a new one starts once it has finished
+    or any input file has changed.
     """
-    inputs = [locate(spark, data_dir, name) for name in INPUTS]
+    names = INPUTS if fetch else (*INPUTS, "store_responses")
+    inputs = [locate(spark, data_dir, name) for name in names]
     output = output_folder(spark, output_dir)
-    run_id = run_id or filesystem.fingerprint(spark, *inputs)
+    completed = AppendTable(spark, join(output, "completed"), _COUNTS)
+    run_id = run_id or f"{len(completed.batches()) + 1:06d}-{filesystem.fingerprint(spark, *inputs)}"
     run = _Run(spark, data_dir, output, run_id)
     catalog_path = join(output, unified_catalog.__name__, "catalog")
 
     run.job(play_ingest_light)
     run.job(play_clean_strict)
     run.job(store_ingest, fetch=fetch, crawl=run_id)
-    run.job(unified_catalog)
+    run.job(unified_catalog, archive_path=fetch and archive_folder(join(output, store_ingest.__name__), crawl=run_id))
     run.job(catalog_report, catalog_path=catalog_path)
     run.job(campaign_metrics)
     run.job(seo_category_insights)
@@ -86,4 +91,4 @@ def full_refresh(
     run.job(top_app_insights, catalog_path=catalog_path, model=insight_model)
     run.job(top_category_creatives, insights=insights, model=creative_model)
     run.job(campaign_report, insights=insights, creatives=run.result(top_category_creatives))
-    return run.finished.read()
+    return completed.append(run.finished.read())

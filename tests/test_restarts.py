@@ -5,6 +5,8 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfscope.cli import main
@@ -26,6 +28,7 @@ from tests.helpers import (
     stop_at_call,
     table_rows,
     tuples,
+    workbook,
     write_table,
 )
 
@@ -176,5 +179,58 @@ def test_the_refresh_resumes_after_a_model_failure(spark, awkward_dir, output):
     assert len(counts) == 10
     assert counts == {name: len(run_sql(statement(figures.get(name, name)), awkward_dir)[1]) for name in counts}
     assert "draft: " in published_text(spark, output, "campaign_report", "report")
-    assert dict(tuples(full_refresh(spark, awkward_dir, output))) == counts
     assert all(len(CommitFolder(spark, f"{output}/{name}/result").commits()) == 1 for name in counts)
+    assert dict(tuples(full_refresh(spark, awkward_dir, output))) == counts
+    assert all(len(CommitFolder(spark, f"{output}/{name}/result").commits()) == 2 for name in counts)
+
+
+def test_the_refresh_ranks_what_it_fetched_and_notices_an_edit_of_the_same_size(spark, tmp_path, output):
+    def fetch(app_id, country):
+        return 200, f'{{"name": "fetched {app_id}"}}'
+
+    write_table(tmp_path, "play_listings", [{"app": "scraped"}])
+    data_dir, sheet = write_table(tmp_path, "store_requests", [{"app_id": 7}]), tmp_path / "campaigns.csv" / "a.csv"
+    sheet.parent.mkdir()
+    sheet.write_text("category,spend\nTea,1\n")
+    with pytest.raises(Exception, match="out of service"):
+        full_refresh(spark, data_dir, output, fetch=fetch, creative_model=failing_model())
+    sheet.write_text("category,spend\nTea,9\n")
+    full_refresh(spark, data_dir, output, fetch=fetch)
+    assert tuples(published_table(spark, output, "campaign_metrics", "result"), "spend_usd") == [(9,)]
+    assert tuples(published_table(spark, output, "unified_catalog", "result"), "app") == [("fetched 7",), ("scraped",)]
+
+
+@pytest.mark.parametrize("name", MERGES)
+def test_csv_deliveries_without_ids_all_land_and_replays_change_nothing(spark, tmp_path, output, name):
+    def merge(keys, category):
+        lines = ["campaign,category", *[f"{key},{category}" for key in keys]]
+        (tmp_path / f"{MERGES[name][1]}.csv").write_text("\n".join(lines))
+        return sorted(map(tuple, jobs()[name](spark, str(tmp_path), output, batches=1).collect()))
+
+    merge("ABC", "old")
+    both = merge("CDE", "new")
+    assert [(row[0], "new" in row) for row in both] == [(key, key in "CDE") for key in "ABCDE"]
+    assert merge("ABC", "old") == both
+
+
+def test_a_folder_of_workbooks_is_followed_as_files_are_added(spark, tmp_path, output):
+    def ledger():
+        return tuples(stream_workbook_ingest(spark, str(tmp_path), output), "file_name", "load_status", "file_id")
+
+    folder, content = tmp_path / "campaign_workbooks", workbook({"Sheet1": [["spend"], [5]]})
+    folder.mkdir()
+    (folder / "b.xlsx").write_bytes(content)
+    (folder / "no bytes.xlsx").touch()
+    first = ledger()
+    assert [entry[:2] for entry in first] == [("b.xlsx", "loaded"), ("no bytes.xlsx", "unreadable")]
+    (folder / "a.xlsx").write_bytes(content)
+    added, *earlier = ledger()
+    assert added[:2] == ("a.xlsx", "loaded") and earlier == first
+
+
+def test_a_stream_resolves_the_headers_of_a_parquet_folder(spark, tmp_path, output):
+    folder = tmp_path / "campaigns.parquet"
+    folder.mkdir()
+    assert jobs()["stream_campaign_metrics"](spark, str(tmp_path), output).isEmpty()
+    pq.write_table(pa.table({"row_id": [1], "Campaign": ["a"], "spend": [2], "revenue": ["6"]}), folder / "0.parquet")
+    assert tuples(jobs()["stream_campaign_metrics"](spark, str(tmp_path), output), "campaign_id", "roas") == [("a", 3)]
