@@ -15,9 +15,9 @@ from shelfscope.storage.filesystem import join
 from shelfscope.storage.sinks import table_sink
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, available: dict[str, Job] | None = None) -> None:
     """Run the named job, publish its rows as ``result`` in the output folder and show the first of them."""
-    available = jobs()
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     name, data_dir, output, settings, shown = map(options.pop, ("job", "input", "output", "conf", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -7,6 +7,8 @@ from shelfscope.functions.arrays import once
 from shelfscope.functions.columns import ColumnOrName, column
 from shelfscope.functions.display import fill, plain_decimal
 
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -15,12 +17,14 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
 
     ``from_json`` alone ignores whatever follows the first value, and converts
     between an object and an array of one object. Parsing the text as the first
-    of two array elements rules out both.
+    of two array elements rules out both, unless the text closes that array by
+    itself. The few texts that might are checked for it.
     """
-    wrapped = F.concat(F.lit("["), column(text), F.lit(",null]"))
+    text = column(text)
+    closes_early = text.rlike(r"null\s*+\]") & F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
     return once(
-        F.from_json(wrapped, f"array<{schema}>", _STANDARD_JSON),
-        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0)),
+        F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON),
+        lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull() & ~closes_early, F.get(pair, 0)),
     )
 
 
@@ -32,8 +36,8 @@ def as_written(field: ColumnOrName, document: ColumnOrName) -> Column:
     return F.when(rewritten, plain_decimal(field.try_cast("double"))).otherwise(field)
 
 
-def strings_in(value: Column) -> Column:
-    """The strings of a variant that is an array, in order; null if it is no array."""
-    elements = F.try_variant_get(value, "$", "array<variant>")
-    strings = F.filter(elements, lambda element: F.schema_of_variant(element) == "STRING")
-    return strings.cast("array<string>")
+def strings_in(array_text: Column) -> Column:
+    """The elements of a valid JSON array that are strings, in order."""
+    # Parsed as text, other values look like strings. So strings get a first letter that no other value has.
+    marked = F.from_json(F.regexp_replace(array_text, f'"({STRING_CONTENT})"', '"s$1"'), "array<string>")
+    return F.transform(F.filter(marked, lambda text: text.startswith("s")), lambda text: F.substr(text, F.lit(2)))

@@ -22,6 +22,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def nan_to_null(value: Column) -> Column:
+    """A double with NaN, which Spark holds to be greater than any number, turned into null."""
+    return F.nanvl(value, F.lit(None).cast("double"))
+
+
 @reusable
 def number(text: ColumnOrName) -> Column:
     """The finite double that the text spells, else null ('3%', '1,200' and 'inf' give null)."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.columns import ColumnOrName, column, reusable
-from shelfscope.functions.numbers import or_zero
+from shelfscope.functions.numbers import nan_to_null, or_zero
 
 # Confidence rises linearly from BASE at z = 0 to BASE + SPAN at |z| = Z_CAP.
 CONFIDENCE_BASE = 0.5
@@ -48,7 +48,7 @@ def moments(value: ColumnOrName) -> Column:
 
 def z_confidence(z: ColumnOrName) -> Column:
     """How strong a signal ``z`` is, from 0.5 to 0.99. A heuristic, not a probability."""
-    strength = F.least(or_zero(F.abs(column(z))), F.lit(Z_CAP)) / Z_CAP
+    strength = F.least(or_zero(F.abs(nan_to_null(column(z)))), F.lit(Z_CAP)) / Z_CAP
     return F.rint((CONFIDENCE_BASE + strength * CONFIDENCE_SPAN) * 100) / 100
 
 
@@ -56,12 +56,12 @@ def z_confidence(z: ColumnOrName) -> Column:
 def score(metric: str, noise: float) -> Column:
     """A struct ``(value, z, confidence)`` for a metric's group ``moments`` against its ``baseline``.
 
-    A baseline of fewer than two values scores nothing. A baseline without
-    spread gives z = 0, as does a z smaller than ``noise``.
+    A baseline of fewer than two values, or with an infinite one, scores nothing.
+    One without spread gives z = 0, as does a z smaller than ``noise``.
     """
     group, baseline = F.col("moments")[metric], F.col("baseline")[metric]
     value = F.when(baseline["n"] > 1, group["mean"])
-    z = (value - baseline["mean"]) / F.when(baseline["std"] > 0, baseline["std"]).otherwise(1.0)
+    z = nan_to_null((value - baseline["mean"]) / F.when(baseline["std"] > 0, baseline["std"]).otherwise(1.0))
     if noise:
         z = F.when(F.abs(z) < noise, 0.0).otherwise(z)
     return F.struct(value.alias("value"), z.alias("z"), z_confidence(z).alias("confidence"))

@@ -13,6 +13,7 @@ from shelfscope.functions.numbers import or_zero, star_rating, truncate
 from shelfscope.functions.stats import total
 from shelfscope.functions.text import match_key
 from shelfscope.operators.conform import union_by_name, zero_fill
+from shelfscope.operators.joins import salted_join
 from shelfscope.operators.listings import clean_light
 from shelfscope.operators.ranking import first_per_key, top_k, top_per_group, with_row_number
 from shelfscope.operators.store import HTTP_OK, with_listing
@@ -21,14 +22,17 @@ from shelfscope.storage.scratch import checkpoint, materialize
 CATALOG_COLUMNS = ("store", "app", "source_id", "category", "rating", "reviews", "installs", "price", "description")
 
 
-def union_stores(play_listings: DataFrame, store_responses: DataFrame) -> DataFrame:
-    """Every named listing of both stores, cleaned and aligned to ``CATALOG_COLUMNS``."""
+def union_stores(play_listings: DataFrame, store_answers: DataFrame, arrival: str = "fetch_id") -> DataFrame:
+    """Every named listing of both stores, cleaned and aligned to ``CATALOG_COLUMNS`` and the App Store's ``app_id``.
+
+    The column ``arrival`` of the lookup service's answers becomes their ``source_id``.
+    """
     play = clean_light(play_listings).withColumns({"store": F.lit(PLAY), "source_id": F.col("row_id")})
-    store = with_listing(store_responses.where(F.col("http_status") == HTTP_OK), "body").withColumns(
-        {"store": F.lit(APP_STORE), "source_id": F.col("fetch_id"), "reviews": or_zero(truncate(F.col("reviews")))}
+    store = with_listing(store_answers.where(F.col("http_status") == HTTP_OK), "body").withColumns(
+        {"store": F.lit(APP_STORE), "source_id": F.col(arrival), "reviews": or_zero(truncate(F.col("reviews")))}
     )
     both = union_by_name(zero_fill(play, ["installs"]), zero_fill(store, ["installs"]))
-    return both.dropna(subset="app").select(*CATALOG_COLUMNS)
+    return both.dropna(subset="app").select(*CATALOG_COLUMNS, "app_id")
 
 
 def build_catalog(listings: DataFrame) -> DataFrame:
@@ -51,15 +55,23 @@ def top_apps_by_category(catalog: DataFrame, k: int) -> DataFrame:
     return top_per_group(catalog.dropna(subset="category"), ["category", "store"], _chart_order(), k, "category_rank")
 
 
+def with_chart_rank(catalog: DataFrame) -> DataFrame:
+    """Add every row's ``app_rank`` in the order of ``top_apps``. ``catalog`` is read twice."""
+    return with_row_number(catalog, _chart_order(), "app_rank")
+
+
+def chart_place(rating: Column, installs: Column) -> Column:
+    """One value that sorts, ascending, in the order of ``top_apps``."""
+    return F.struct(-rating, -installs, F.col("store") != PLAY, "source_id")
+
+
 def rank_catalog(catalog: DataFrame) -> DataFrame:
     """Every row's ``app_rank`` in the chart, and the ``tied_rank`` that it shares with its equals."""
-    ranked = with_row_number(
-        catalog.select("store", "app", "source_id", "rating", "installs"), _chart_order(), "app_rank"
-    )
-    ties = materialize(ranked.groupBy("rating", "installs").agg(F.min("app_rank").alias("tied_rank")))
-    return ranked.join(ties, ["rating", "installs"]).select(
-        "store", "app", "rating", "installs", "app_rank", "tied_rank"
-    )
+    ranked = with_chart_rank(catalog.select("store", "app", "source_id", "rating", "installs"))
+    ranked = ranked.withColumn("figures", F.struct("rating", "installs"))
+    ties = materialize(ranked.groupBy("figures").agg(F.min("app_rank").alias("tied_rank"), F.count("*").alias("apps")))
+    tied = salted_join(ranked, ties, "figures", matches="apps", spread_by="app_rank")
+    return tied.select("store", "app", "rating", "installs", "app_rank", "tied_rank")
 
 
 def store_presence(listings: DataFrame, name: Column) -> DataFrame:

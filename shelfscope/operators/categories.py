@@ -4,6 +4,7 @@ Inputs named ``metrics`` are campaign rows that went through ``with_metrics``.
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,12 +73,14 @@ def insight_documents(scored: DataFrame) -> DataFrame:
 
 
 def summary_document(stats: DataFrame) -> str:
-    """JSON text with each metric's overall mean and deviation, null without values."""
+    """JSON text with each metric's overall mean and deviation; null without values or if they overflow."""
     overall = stats.where("is_overall").select("moments.*").first()
-    summary = {
-        metric: {figure: overall and overall[metric][figure] for figure in ("mean", "std")}
-        for metric in metrics_of(stats)
-    }
+
+    def figure(metric: str, name: str) -> float | None:
+        value = overall and overall[metric][name]
+        return value if value is not None and math.isfinite(value) else None
+
+    summary = {metric: {name: figure(metric, name) for name in ("mean", "std")} for metric in metrics_of(stats)}
     return json.dumps(summary, indent=2)
 
 

@@ -39,7 +39,7 @@ def labeled_fields(blocks: DataFrame) -> DataFrame:
         labelled = F.filter("lines", lambda line: F.lower(F.left(line, F.lit(len(label)))) == label)
         return _stripped_or_empty(F.substr(F.try_element_at(labelled, F.lit(-1)), F.lit(len(label) + 1)))
 
-    lines = F.transform(F.split("body", r"[\r\n]"), lambda line: strip(line))
+    lines = F.transform(F.split("body", "\n"), lambda line: strip(line))
     fields = {name: field(name) for name in CREATIVE_FIELDS}
     return blocks.withColumn("lines", lines).withColumns(fields).drop("body", "lines")
 

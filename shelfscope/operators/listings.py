@@ -45,8 +45,20 @@ def clean_strict(listings: DataFrame) -> DataFrame:
     return _typed_strictly(distinct_rows(keyed, "row_id"))
 
 
+def clean_exports(records: DataFrame) -> DataFrame:
+    """Like ``clean_strict``, for records that are known by ``file_id`` and ``record_no`` and have a map of ``extras``.
+
+    An extra that is null equals one that is absent.
+    """
+    filled = F.sort_array(F.map_entries(F.map_filter("extras", lambda _, cell: cell.isNotNull())))
+    comparable = {"rating": number("rating"), "extras": filled, "origin": F.struct("file_id", "record_no")}
+    keyed = records.dropna(subset=_KEYS).withColumns(comparable).drop("file_id", "record_no")
+    typed = _typed_strictly(distinct_rows(keyed, "origin")).withColumn("extras", F.map_from_entries("extras"))
+    return typed.select("origin.*", "*").drop("origin")
+
+
 def _typed_strictly(listings: DataFrame) -> DataFrame:
-    typed = listings.withColumns(
+    typed = listings.withColumnRenamed("size_mb", "size_mb_").withColumns(
         {
             "reviews": or_zero(truncate(number("reviews"))),
             "app_size": size_mb("app_size"),

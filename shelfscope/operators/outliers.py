@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import rows_of
+from shelfscope.functions.numbers import nan_to_null
 from shelfscope.operators.scoring import all_moments
 from shelfscope.storage.scratch import checkpoint, materialize
 
@@ -40,7 +41,7 @@ def group_outliers(rows: DataFrame, key: str, metrics: Sequence[str], limit: flo
         }
         for metric in metrics
     )
-    z = F.try_divide(F.col("metric_value") - F.col("category_mean"), F.col("category_std"))
+    z = nan_to_null(F.try_divide(F.col("metric_value") - F.col("category_mean"), F.col("category_std")))
     return rows.join(groups, key).select("*", values).drop("moments").withColumn("z", z).where(F.abs("z") > limit)
 
 

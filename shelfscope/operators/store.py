@@ -1,5 +1,7 @@
 """App Store records and the log of the service that returns them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from shelfscope.functions.columns import ColumnOrName
 from shelfscope.functions.json_text import as_written, parse_document
 from shelfscope.functions.numbers import or_zero, price_tier
 from shelfscope.operators.conform import zero_fill
-from shelfscope.operators.flatten import json_leaves
+from shelfscope.operators.flatten import fields_and_extras, json_leaves
+from shelfscope.operators.joins import salted_join
 from shelfscope.operators.ranking import first_per_key, latest_first
 from shelfscope.storage.scratch import checkpoint, materialize
 
@@ -31,14 +34,29 @@ def with_listing(df: DataFrame, record: ColumnOrName) -> DataFrame:
 
     Text that is no JSON object counts as an empty record: a nameless free app.
     """
-    parsed = df.select("*", fields_of(parse_document(record, _RECORD))).withColumnRenamed("name", "app")
-    typed = zero_fill(parsed, ["rating", "reviews", "price"])
-    return typed.withColumns({"installs": as_written("installs", record), "app_type": price_tier("price")})
+    parsed = df.select("*", fields_of(parse_document(record, _RECORD)))
+    return _typed(parsed).withColumn("installs", as_written("installs", record))
+
+
+def with_full_listing(df: DataFrame, record: str) -> DataFrame:
+    """Replace a store record by ``LISTING_COLUMNS``, ``developer_name`` and a map of ``extras``, parsing it once."""
+    fields = {name: [name] for name in STORE_FIELDS} | {"developer_name": ["developer", "name"]}
+    return _typed(df.withColumn(record, fields_and_extras(record, fields)).select("*", f"{record}.*").drop(record))
+
+
+def _typed(fields: DataFrame) -> DataFrame:
+    typed = zero_fill(fields.withColumnRenamed("name", "app"), ["rating", "reviews", "price"])
+    return typed.withColumn("app_type", price_tier("price"))
 
 
-def developer_name(record: ColumnOrName) -> Column:
-    """The name inside the record's ``developer``; null unless that is an object."""
-    return parse_document(record, "struct<developer: struct<name: string>>")["developer"]["name"]
+def newest_per_name(listings: DataFrame, origins: Sequence[str]) -> DataFrame:
+    """Each app's newest record, and how many it has of each ``origin``. ``origins`` runs from newest to oldest."""
+    age = F.array_position(F.lit(list(origins)), F.col("origin"))
+    newest = F.max_by(F.struct(*listings.drop("app").columns), F.struct(-age, "source_id", "record_no"))
+    counts = {f"{origin}_records": F.count_if(F.col("origin") == origin) for origin in origins}
+    names = listings.dropna(subset="app").groupBy("app")
+    names = names.agg(newest.alias("newest"), *[count.alias(name) for name, count in counts.items()])
+    return names.select("app", "newest.*", *counts)
 
 
 def call_outcomes(responses: DataFrame) -> DataFrame:
@@ -76,12 +94,12 @@ def refetch_queue(requests: DataFrame, responses: DataFrame) -> DataFrame:
     histories = calls.groupBy("app_id").agg(
         F.max_by(F.struct("http_status", "is_good"), moment).alias("last"),
         F.max(F.when(F.col("is_good"), moment)).alias("last_good"),
+        F.count_if(~F.col("is_good")).alias("bad_calls"),
     )
     asked = requests.dropna(subset="app_id").groupBy("app_id").agg(F.count("*").alias("request_count"))
     queue = materialize(asked.join(histories, "app_id", "left").where(~F.col("last.is_good").eqNullSafe(True)))
     failures = (
-        calls.where(~F.col("is_good"))
-        .join(queue, "app_id")
+        salted_join(calls.where(~F.col("is_good")), queue, "app_id", matches="bad_calls", spread_by="fetch_id")
         .where(F.col("last_good").isNull() | (moment > F.col("last_good")))
         .dropDuplicates(["fetch_id"])
         .groupBy("app_id")

@@ -5,14 +5,20 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.learning.competitors import find_competitors
 from shelfscope.operators import catalog, reports
 from shelfscope.operators.matching import near_matches
+from shelfscope.plans.store import read_answers
 from shelfscope.sources.tables import read_published, read_table
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.sinks import document_sink, output_folder, table_sink
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All named listings of both stores, repeats included."""
+def read_listings(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """All named listings of both stores, repeats included.
+
+    Those of the App Store come from the answers archived at ``archive_path``, or else from the log of responses.
+    """
     play_listings = read_table(spark, data_dir, "play_listings")
+    if archive_path:
+        return catalog.union_stores(play_listings, read_answers(spark, data_dir, archive_path), "request_id")
     return catalog.union_stores(play_listings, read_table(spark, data_dir, "store_responses"))
 
 
@@ -20,15 +26,19 @@ def read_catalog(spark: SparkSession, data_dir: str, catalog_path: str | None =
     """The catalogue that ``unified_catalog`` published at ``catalog_path``, or one built from the raw tables."""
     if catalog_path:
         return read_published(spark, catalog_path, "catalogue")
-    return catalog.build_catalog(read_listings(spark, data_dir))
+    return catalog.build_catalog(read_listings(spark, data_dir)).drop("app_id")
 
 
-def unified_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def unified_catalog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, archive_path: str | None = None
+) -> DataFrame:
     """Build one catalogue from the first listing of every name in each store.
 
     Publishes ``catalog`` as a table, which other jobs accept as ``catalog_path``.
+    Given the ``archive_path`` of a crawl, the App Store side is what that crawl fetched.
     """
-    return table_sink(read_catalog(spark, data_dir), join(output_folder(spark, output_dir), "catalog"))
+    rows = catalog.build_catalog(read_listings(spark, data_dir, archive_path)).drop("app_id")
+    return table_sink(rows, join(output_folder(spark, output_dir), "catalog"))
 
 
 def catalog_report(
@@ -89,5 +99,6 @@ def app_competitor_search(
 
     Gives up to ``k`` rows per store and app, by ``competitor_rank``, each with
     the competitor's store, name and category and the ``similarity`` of the texts.
+    An app without a competitor has one row in which these are null.
     """
     return find_competitors(read_catalog(spark, data_dir, catalog_path), k)

@@ -10,6 +10,7 @@ from shelfscope.operators import categories, reports
 from shelfscope.operators.campaigns import with_metrics
 from shelfscope.operators.categories import CATEGORY_TOTALS
 from shelfscope.operators.creatives import generate_creatives
+from shelfscope.operators.resampling import rank_stability
 from shelfscope.operators.scoring import score_rows, with_scores
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
@@ -151,3 +152,13 @@ def top_campaigns_per_category(spark: SparkSession, data_dir: str, *, k: int = 3
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each category's opportunity and rank from month to month."""
     return categories.monthly_trend(read_metrics(spark, data_dir))
+
+
+def category_rank_stability(spark: SparkSession, data_dir: str, *, resamples: int = 1_000) -> DataFrame:
+    """Measure how far the opportunity ranking can be trusted, by resampling the campaign rows.
+
+    Gives each category's likely range of ranks and its chance of being among the three recommended.
+    """
+    metrics = with_metrics(read_table(spark, data_dir, "campaigns", spread=True))
+    stability = rank_stability(metrics, "seo_category", "opportunity_score", resamples, PROMOTED_CATEGORIES)
+    return stability.withColumnRenamed("top_share", f"top{PROMOTED_CATEGORIES}_share")

@@ -17,7 +17,7 @@ def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labeled(files: DataFrame) -> DataFrame:
-    return creatives.labeled_fields(text_block_scan(files, keep_line_ends=True))
+    return creatives.labeled_fields(text_block_scan(files))
 
 
 def creative_fields_labeled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import insights, reports
-from shelfscope.operators.catalog import top_apps
+from shelfscope.operators.catalog import build_catalog, top_apps, with_chart_rank
 from shelfscope.operators.insights import APP_PROMPT
 from shelfscope.operators.resumable import ROWS_PER_TASK, process_pending
-from shelfscope.plans.catalog import read_catalog
-from shelfscope.sources.json_files import INSIGHT_FIELDS, keyed_json_scan
-from shelfscope.sources.tables import read_table
+from shelfscope.plans.catalog import read_catalog, read_listings
+from shelfscope.plans.store import DEFAULT_CRAWL, archive_folder, fill_archive
+from shelfscope.sources.json_files import INSIGHT_FIELDS, insight_lines_scan, keyed_json_scan
+from shelfscope.sources.lookup import DEFAULT_COUNTRY, Fetch
+from shelfscope.sources.tables import read_appended_lines, read_table
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint
-from shelfscope.storage.sinks import keyed_json_sink, output_folder, text_sink, without_problems
+from shelfscope.storage.sinks import keyed_json_sink, output_folder, table_sink, text_sink, without_problems
 from shelfscope.storage.tables import AppendTable
 from shelfscope.text_models import ModelLoader, description_echo, rule_based_advisor
 
 _FIGURES = ("category", "rating", "reviews", "installs", "price")
+_KEYED_RECORD = ("app", "app_rank", *_FIGURES, "insights", "confidence", "error")
 _GENERATED_RECORD = (
-    "store string, app string, insights array<string>, confidence double, error string, "
+    "store string, app string, source_id bigint, insights array<string>, confidence double, error string, "
     "category string, rating double, reviews string, installs double, price double"
 )
 
@@ -47,12 +50,47 @@ def top_app_insights(
     format that ``insight_records_load`` reads.
     """
     top = insights.one_per_name(top_apps(read_catalog(spark, data_dir, catalog_path), k))
-    generated = insights.generate_app_insights(top, model, template)
-    records = checkpoint(generated.select("app", "app_rank", *_FIGURES, "insights", "confidence", "error"))
-    keyed_json_sink(records, "app", "app_rank", join(output_folder(spark, output_dir), "insights"), "insights.json")
+    records = checkpoint(insights.generate_app_insights(top, model, template).select(*_KEYED_RECORD))
+    _publish_keyed(records, output_folder(spark, output_dir))
     return records.withColumn("insights", F.array_join("insights", "\n")).drop("error")
 
 
+def _publish_keyed(records: DataFrame, output: str) -> None:
+    keyed_json_sink(records, "app", "app_rank", join(output, "insights"), "insights.json")
+
+
+def fetched_app_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fetch: Fetch | None = None,
+    country: str = DEFAULT_COUNTRY,
+    crawl: str = DEFAULT_CRAWL,
+    model: ModelLoader = description_echo,
+    template: str = APP_PROMPT,
+    k: int = 10,
+) -> DataFrame:
+    """Fetch the requested apps, rank them alongside Play's, and have a text model write insights for the best.
+
+    Archives the answers under ``raw`` as ``store_ingest`` does. Publishes the
+    ranked ``catalog`` before the model is called, and then ``insights`` as ``top_app_insights`` does.
+    """
+    output = output_folder(spark, output_dir)
+    archive_path = archive_folder(output, country, crawl)
+    fill_archive(spark, archive_path, data_dir, fetch, country)
+    ranked = with_chart_rank(build_catalog(read_listings(spark, data_dir, archive_path)))
+    ranked = table_sink(ranked, join(output, "catalog"))
+
+    generated = insights.generate_app_insights(ranked.where(F.col("app_rank") <= k), model, template)
+    records = checkpoint(generated.select(*_KEYED_RECORD))
+    _publish_keyed(insights.one_per_name(records), output)
+    failed, bullets = F.col("error").isNotNull().alias("failed"), F.array_join("insights", "\n").alias("insights")
+    with_outcomes = ranked.join(F.broadcast(records.select("app_rank", failed, bullets)), "app_rank", "left")
+    listing = ("store", "app", "source_id", "app_id", "category", "rating", "installs", "price")
+    return with_outcomes.select(*listing, "app_rank", "failed", "insights")
+
+
 def catalog_insights_generate(
     spark: SparkSession,
     data_dir: str,
@@ -91,6 +129,36 @@ def catalog_insights_generate(
     )
 
 
+def catalog_insight_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    records_path: str | None = None,
+    model: ModelLoader = description_echo,
+    k: int = 10,
+) -> DataFrame:
+    """Serve the insights of the whole catalogue as ranked cards, each with the reason to refresh it, if any.
+
+    Reads the ``records`` that ``catalog_insights_generate`` wrote at
+    ``records_path``; without that path, it runs that job first. Publishes the
+    Markdown ``report`` of the best ``k``, and ``problems``: missing files and corrupt records.
+    """
+    output = output_folder(spark, output_dir)
+    if records_path is None:
+        catalog_insights_generate(spark, data_dir, output, model=model)
+        records_path = join(output, "records")
+    parsed = insight_lines_scan(read_appended_lines(spark, records_path))
+    generated = without_problems(parsed, join(output, "problems"), "insight records or files", ["raw_record"])
+    records = insights.as_one_collection(generated)
+
+    top = records.where(F.col("app_rank") <= k).withColumn("file_name", F.lit("whole catalogue"))
+    text_sink(reports.top_apps_documents(reports.top_apps_entries(top)), "text", join(output, "report"))
+    queue = insights.refresh_queue(read_table(spark, data_dir, "play_listings"), records).select("app", "reason")
+    rank, reason = F.col("app_rank").alias("dashboard_rank"), F.col("reason").alias("refresh_reason")
+    return records.join(queue, "app", "left").select("app", "store", rank, "category", *insights.card_texts(), reason)
+
+
 def reply_bullets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged model replies into at most nine clean bullets each."""
     return insights.extract_bullets(read_table(spark, data_dir, "model_replies"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shelfscope.fields import LISTING_SPELLINGS
 from shelfscope.functions.numbers import star_rating
 from shelfscope.operators import listings, sketches
+from shelfscope.operators.flatten import extra_names, spread_extras
 from shelfscope.operators.scoring import group_stats, score_rows, with_scores
+from shelfscope.operators.snapshots import monthly_snapshots
 from shelfscope.operators.validation import with_listing_problems
 from shelfscope.sources.listing_exports import parse_listing_exports
 from shelfscope.sources.tables import read_published, read_table
@@ -33,26 +35,30 @@ GENERIC_NAME_SHARE = 0.002
 def play_ingest_light(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make installs, price and rating of all Play listings numeric, keeping every row.
 
-    Publishes ``light`` as CSV.
+    Publishes ``light`` as CSV, with any further input columns passed through.
     """
-    cleaned = listings.clean_light(read_table(spark, data_dir, "play_listings")).drop("scraped_at")
+    cleaned = listings.clean_light(read_table(spark, data_dir, "play_listings", extra_columns=True)).drop("scraped_at")
     counted, row_count = counting(cleaned)
     csv_sink(counted, join(output_folder(spark, output_dir), "light"))
     log.info("Loaded %d Play listings", row_count())
-    return cleaned
+    return cleaned.select("row_id", *LISTING_SPELLINGS)
 
 
 def play_clean_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Remove repeated and keyless Play listings, type their measures and derive the price tier.
 
-    Publishes ``strict`` as CSV.
+    Publishes ``strict`` as CSV. Any further input columns are passed through to it, and tell rows apart.
     """
-    raw = read_table(spark, data_dir, "play_listings")
+    raw = read_table(spark, data_dir, "play_listings", extra_columns=True)
     cleaned = checkpoint(listings.clean_strict(raw))
     counted, row_count = counting(cleaned)
     csv_sink(counted, join(output_folder(spark, output_dir), "strict"))
     log.info("%d Play listings before cleaning, %d after", raw.count(), row_count())
-    return cleaned
+    return cleaned.select("row_id", *["size_mb" if name == "app_size" else name for name in LISTING_SPELLINGS])
+
+
+def _usable_records(parsed: DataFrame, output: str) -> DataFrame:
+    return without_problems(parsed, join(output, "problems"), "CSV files or records", ["record_no", "raw_record"])
 
 
 def listing_csv_load(
@@ -63,11 +69,30 @@ def listing_csv_load(
     Publishes ``problems``: unreadable files and over-long records, with the reason.
     """
     files = read_table(spark, data_dir, "listing_files", missing_ok=missing_ok, spread=True)
-    path = join(output_folder(spark, output_dir), "problems")
-    records = without_problems(parse_listing_exports(files), path, "CSV files or records", ["record_no", "raw_record"])
+    records = _usable_records(parse_listing_exports(files).drop("extras"), output_folder(spark, output_dir))
     return records.select("file_id", "record_no", *LISTING_SPELLINGS)
 
 
+def listing_export_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean listing CSV exports without losing columns, dropping only the records that repeat in all of them.
+
+    Publishes ``cleaned`` as CSV with a column for every extra header, the row
+    and column ``counts`` before and after, and the ``problems`` of ``listing_csv_load``.
+    """
+    output = output_folder(spark, output_dir)
+    typed = [name for name in LISTING_SPELLINGS if name not in ("audience", "description")]
+    parsed = parse_listing_exports(read_table(spark, data_dir, "listing_files", spread=True), typed)
+    records = _usable_records(parsed, output).select("file_id", "record_no", *typed, "extras")
+    headers, cleaned = extra_names(records, "extras"), checkpoint(listings.clean_exports(records))
+    csv_sink(spread_extras(cleaned, "extras", headers), join(output, "cleaned"))
+
+    rows = records.agg(F.count("*").alias("rows_before"), cleaned.agg(F.count("*")).scalar().alias("rows_after"))
+    widths = dict.fromkeys(["columns_before", "columns_after"], F.lit(len(typed) + len(headers)))
+    summary_sink(rows.withColumns(widths), join(output, "counts"))
+    lines = F.transform(F.map_entries("extras"), lambda extra: F.concat_ws("=", extra.key, extra.value))
+    return cleaned.withColumn("extras", F.array_join(lines, "\n"))
+
+
 def listing_export_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the Play catalogue straight from CSV exports: each name's first record, lightly cleaned.
 
@@ -107,6 +132,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.price_periods(read_table(spark, data_dir, "play_listings"))
 
 
+def catalog_monthly_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct the Play catalogue at each month's end, with new apps, chart moves and review growth."""
+    return monthly_snapshots(read_table(spark, data_dir, "play_listings"))
+
+
 def app_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each Play category as a market: size, quality, pricing and concentration."""
     return listings.market_profile(read_table(spark, data_dir, "play_listings"))

@@ -2,5 +2,5 @@ SELECT file_id, block_no, category,
        {{labelled_field: 'headlines:'}} AS headlines,
        {{labelled_field: 'meta:'}} AS meta,
        {{labelled_field: 'pdp:'}} AS pdp
-FROM (SELECT *, [{{strip: line}} FOR line IN string_split_regex(body, '\r\n|\r|\n')] AS lines
-      FROM {{text_blocks: content}})
+FROM (SELECT *, [{{strip: line}} FOR line IN string_split(body, chr(10))] AS lines
+      FROM {{text_blocks}})

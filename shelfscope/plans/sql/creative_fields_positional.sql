@@ -2,4 +2,4 @@ SELECT file_id, block_no, category,
        {{strip: split_part(body, ',', 1)}} AS headlines,
        {{strip: split_part(body, ',', 2)}} AS meta,
        {{strip: split_part(body, ',', 3)}} AS pdp
-FROM {{text_blocks: regexp_replace(content, '\r\n?', chr(10), 'g')}}
+FROM {{text_blocks}}

@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT file_id, string_split($1, '=== Category:')[2:] AS blocks FROM creative_files
+    SELECT file_id, string_split(regexp_replace(content, '\r\n?', chr(10), 'g'), '=== Category:')[2:] AS blocks
+    FROM creative_files
 ), blocks AS (
     SELECT file_id, generate_subscripts(blocks, 1)::INTEGER AS block_no, string_split(unnest(blocks), '===') AS parts
     FROM files

@@ -1,28 +1,70 @@
 """Jobs on the App Store: fetching and cleaning its records, and watching the lookup service."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfscope.fields import STORE_FIELDS
 from shelfscope.operators import store
-from shelfscope.operators.flatten import extra_fields, spread_extras
+from shelfscope.operators.flatten import spread_extras
 from shelfscope.operators.matching import identity_groups
 from shelfscope.operators.resumable import pending, process_pending
 from shelfscope.operators.store import LISTING_COLUMNS
 from shelfscope.sources.json_files import json_records_scan
 from shelfscope.sources.lookup import ANSWER_SCHEMA, DEFAULT_COUNTRY, Fetch, api_enrich, replay_answers
-from shelfscope.sources.tables import read_table
-from shelfscope.storage.filesystem import join
+from shelfscope.sources.tables import MissingInputError, read_table
+from shelfscope.storage.filesystem import exists, join
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import csv_sink, output_folder, without_problems
 from shelfscope.storage.tables import AppendTable
 
+DEFAULT_CRAWL = "default"
 
-def _as_listings(records: DataFrame) -> DataFrame:
-    return store.with_listing(records, "record").withColumn("extras", extra_fields("record", STORE_FIELDS))
 
-
-def _publish_cleaned(listings: DataFrame, columns: list[str], output: str) -> None:
+def _publish_cleaned(listings: DataFrame, columns: list[str], output: str) -> DataFrame:
     csv_sink(spread_extras(listings.select(*columns, "extras"), "extras"), join(output, "cleaned"))
+    return listings.select(*columns)
+
+
+def _archive(spark: SparkSession, path: str) -> AppendTable:
+    return AppendTable(spark, path, ANSWER_SCHEMA, "json")
+
+
+def archive_folder(output: str, country: str = DEFAULT_COUNTRY, crawl: str = DEFAULT_CRAWL) -> str:
+    """Where a job that publishes to ``output`` archives the raw answers of one crawl."""
+    return join(output, "raw", country, crawl)
+
+
+def fill_archive(
+    spark: SparkSession,
+    path: str,
+    data_dir: str,
+    fetch: Fetch | None = None,
+    country: str = DEFAULT_COUNTRY,
+    parallel_calls: int | None = None,
+) -> None:
+    """Archive an answer, from ``fetch`` or else from the logged responses, for each requested id that has none."""
+    ids = read_table(spark, data_dir, "store_requests").select("app_id").dropna().distinct()
+    archive = _archive(spark, path)
+    unanswered = pending(ids, archive, ["app_id"])
+    if fetch is not None:
+        process_pending(ids, archive, ["app_id"], lambda wave: api_enrich(wave, fetch, country), parallel_calls)
+    elif not archive.batches() or not unanswered.isEmpty():
+        archive.append(replay_answers(unanswered, read_table(spark, data_dir, "store_responses"), country))
+
+
+def read_answers(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
+    """The archived answer for each requested id, with its first ``request_id``."""
+    first_requests = read_table(spark, data_dir, "store_requests").groupBy("app_id")
+    first_requests = first_requests.agg(F.min("request_id").alias("request_id"))
+    return _archive(spark, archive_path).read().join(first_requests, "app_id")
+
+
+def _read_dumps(spark: SparkSession, data_dir: str, output: str, json_lines: bool) -> DataFrame:
+    parsed = json_records_scan(read_table(spark, data_dir, "store_dumps", spread=True), json_lines)
+    return without_problems(store.with_full_listing(parsed, "record"), join(output, "problems"), "JSON files")
+
+
+def _answered_listings(answers: DataFrame) -> DataFrame:
+    return store.with_full_listing(answers.withColumn("record", store.answered_body()), "record")
 
 
 def store_ingest(
@@ -32,7 +74,7 @@ def store_ingest(
     *,
     fetch: Fetch | None = None,
     country: str = DEFAULT_COUNTRY,
-    crawl: str = "default",
+    crawl: str = DEFAULT_CRAWL,
     parallel_calls: int | None = None,
 ) -> DataFrame:
     """Fetch the App Store record of every requested id and publish it in the Play listing schema.
@@ -43,31 +85,56 @@ def store_ingest(
     archived id is not fetched again; name a new crawl to fetch everything anew.
     """
     output = output_folder(spark, output_dir)
-    ids = read_table(spark, data_dir, "store_requests").select("app_id").dropna().distinct()
-    archive = AppendTable(spark, join(output, "raw", country, crawl), ANSWER_SCHEMA, "json")
-    if fetch is None:
-        responses = read_table(spark, data_dir, "store_responses")
-        archive.append(replay_answers(pending(ids, archive, ["app_id"]), responses, country))
-    else:
-        process_pending(ids, archive, ["app_id"], lambda wave: api_enrich(wave, fetch, country), parallel_calls)
-    answers = archive.read().join(ids, "app_id", "left_semi")
+    path = archive_folder(output, country, crawl)
+    fill_archive(spark, path, data_dir, fetch, country, parallel_calls)
     columns = ["app_id", "http_status", *LISTING_COLUMNS]
-    listings = checkpoint(_as_listings(answers.withColumn("record", store.answered_body())).select(*columns, "extras"))
-    _publish_cleaned(listings, columns, output)
-    return listings.select(*columns)
+    listings = _answered_listings(read_answers(spark, data_dir, path))
+    return _publish_cleaned(checkpoint(listings.select(*columns, "extras")), columns, output)
 
 
-def store_dump_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_dump_clean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, json_lines: bool = False
+) -> DataFrame:
     """Map archived JSON files of App Store records to the Play listing schema.
 
-    Publishes ``cleaned`` as CSV, and ``problems``: the files without a usable array.
+    Publishes ``cleaned`` as CSV, and ``problems``: the files without usable
+    records. ``json_lines`` also accepts files with one record per line.
+    """
+    output = output_folder(spark, output_dir)
+    listings = _read_dumps(spark, data_dir, output, json_lines)
+    return _publish_cleaned(listings, ["file_id", "record_no", *LISTING_COLUMNS, "developer_name"], output)
+
+
+def store_archive_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    archive_path: str | None = None,
+    json_lines: bool = False,
+) -> DataFrame:
+    """Rebuild the App Store listings from raw archives alone, keeping each name's newest record.
+
+    Reads the dumps, and the answers that ``store_ingest`` archived at
+    ``archive_path``, which count as newer. Without that path, an archive is
+    first made from the logged responses; the service is never called. Publishes
+    ``cleaned`` and ``problems`` as ``store_dump_clean`` does.
     """
     output = output_folder(spark, output_dir)
-    parsed = json_records_scan(read_table(spark, data_dir, "store_dumps", spread=True))
-    listings = without_problems(_as_listings(parsed), join(output, "problems"), "JSON files")
-    columns = ["file_id", "record_no", *LISTING_COLUMNS]
-    _publish_cleaned(listings, columns, output)
-    return listings.select(*columns, store.developer_name("record").alias("developer_name"))
+    if archive_path is None:
+        archive_path = archive_folder(output)
+        fill_archive(spark, archive_path, data_dir)
+    elif not exists(spark, archive_path):
+        raise MissingInputError(f"The archive at {archive_path} is missing")
+    columns = ["app", "origin", "source_id", "record_no", *LISTING_COLUMNS[1:], "developer_name"]
+    fetched = _answered_listings(_archive(spark, archive_path).read())
+    origins = {
+        "lookup": fetched.withColumns({"source_id": F.col("app_id"), "record_no": F.lit(1)}),
+        "dump": _read_dumps(spark, data_dir, output, json_lines).withColumn("source_id", F.col("file_id")),
+    }
+    newer, older = (rows.withColumn("origin", F.lit(name)).select(*columns, "extras") for name, rows in origins.items())
+    rebuilt = checkpoint(store.newest_per_name(newer.union(older), list(origins)))
+    return _publish_cleaned(rebuilt, [*columns, "lookup_records", "dump_records"], output)
 
 
 def store_payload_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

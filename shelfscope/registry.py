@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +13,21 @@ from shelfscope import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that take ``(spark, data_dir)``, apart from readers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith(("_", "read_"))
+    }
+
+
 def jobs() -> dict[str, Job]:
-    """The public functions of ``plans`` and ``streaming`` that take ``(spark, data_dir)``, apart from readers."""
+    """The jobs of all modules of ``plans`` and ``streaming``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-                if takes_data and function.__module__ == entry.name and not name.startswith(("_", "read_")):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))

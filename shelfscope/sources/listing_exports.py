@@ -4,6 +4,8 @@ Spark's CSV reader applies one header to all files, so here every file is a row
 and is split by regular expressions. No Python runs and nothing is shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from shelfscope.functions.text import null_if_marker
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}(?:"|\z))?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
+ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def parse_listing_exports(files: DataFrame) -> DataFrame:
-    """One row per record with ``record_no`` and the listing columns as text.
+def parse_listing_exports(files: DataFrame, columns: Sequence[str] = tuple(LISTING_SPELLINGS)) -> DataFrame:
+    """One row per record with ``record_no``, these listing ``columns`` as text and a map of all ``extras``.
 
+    The extras are the other cells by lower-case header; of equal headers only the leftmost counts.
     ``problem`` is null for usable records. It names the fault of a record that
     is longer than its header, and of a file without readable records, which gives one row.
     """
@@ -30,20 +33,26 @@ def parse_listing_exports(files: DataFrame) -> DataFrame:
     records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     split = files.select("file_id", "file_name", fields_of(once(records, _header_and_body)))
 
-    positions = {name: first_position(F.col("header"), spellings) for name, spellings in LISTING_SPELLINGS.items()}
+    positions = {name: first_position(F.col("header"), LISTING_SPELLINGS[name]) for name in columns}
     positions["app"] = or_zero(positions["app"])
     located = split.withColumns(
         {"at": F.struct(*[index.alias(name) for name, index in positions.items()]), "width": F.size("header")}
     )
+    leftmost = F.transform("header", lambda name: (F.array_position("header", name) - 1).cast("int"))
+    located = located.withColumn("extra_at", F.array_except(leftmost, F.array("at.*")))
     rows = located.select("*", F.posexplode_outer("body").alias("index", "record"))
     rows = rows.withColumn("cells", _cells("record"))
 
+    def extra(position: Column) -> Column:
+        return F.struct(F.get("header", position), null_if_marker(F.get("cells", position)))
+
     too_long = F.size("cells") > F.col("width")
     return rows.select(
         "file_id",
         "file_name",
         (F.col("index") + 1).alias("record_no"),
-        *[null_if_marker(F.get("cells", F.col("at")[name])).alias(name) for name in LISTING_SPELLINGS],
+        *[null_if_marker(F.get("cells", F.col("at")[name])).alias(name) for name in columns],
+        F.map_from_entries(F.transform("extra_at", extra)).alias("extras"),
         F.when(too_long, "more cells than headers").otherwise(F.col("problem")).alias("problem"),
         F.when(too_long, F.col("record")).alias("raw_record"),
     )
@@ -53,7 +62,7 @@ def _header_and_body(records: Column) -> Column:
     last = F.try_element_at(records, F.lit(-1))
     problem = (
         F.when(last.isNull(), "no readable content")
-        .when(last.rlike(_ENDS_INSIDE_QUOTES), "unclosed quote")
+        .when(last.rlike(ENDS_INSIDE_QUOTES), "unclosed quote")
         .when(F.size(records) == 1, "no records below the header")
     )
     return F.struct(

@@ -8,6 +8,7 @@ plain folder ``name`` that holds the files themselves.
 import logging
 import math
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,12 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS
+from shelfscope.functions.arrays import array_literal
 from shelfscope.functions.columns import column
 from shelfscope.functions.text import null_if_marker
 from shelfscope.operators.campaigns import conform_campaigns
 from shelfscope.operators.conform import ensure_columns, normalize_headers, resolve_aliases, resolve_key
+from shelfscope.operators.joins import broadcast_if_few
 from shelfscope.operators.ranking import with_row_number
+from shelfscope.operators.sequences import ordered_groups
+from shelfscope.sources.listing_exports import ENDS_INSIDE_QUOTES
 from shelfscope.storage import filesystem
+from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.sinks import CSV_DIALECT, published
 from shelfscope.storage.tables import empty_table
@@ -80,14 +86,27 @@ def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     raise MissingInputError(f"Input '{name}' is missing: {data_dir} holds no {' or '.join(forms)}")
 
 
+def has_own_row_ids(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table stores its ``row_id``, rather than being numbered as it is read."""
+    path = locate(spark, data_dir, name)
+    return not path.endswith(".csv") or "row_id" in map(str.lower, read_csv(spark, path).columns)
+
+
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False, spread: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    *,
+    missing_ok: bool = False,
+    spread: bool = False,
+    extra_columns: bool = False,
 ) -> DataFrame:
     """One input table with at least the columns of its declared schema.
 
     ``missing_ok`` gives an empty table instead of an error. ``spread`` is for
     costly parsing: it repartitions a table whose scan would leave most cores
-    idle, and does nothing to a large one.
+    idle, and does nothing to a large one. Play listings keep columns beyond the
+    declared ones only with ``extra_columns``; campaigns always do.
     """
     try:
         path = locate(spark, data_dir, name)
@@ -96,7 +115,7 @@ def read_table(
             raise
         log.warning("%s; treating it as empty", error)
         return empty_table(spark, StructType.fromDDL(SCHEMAS[name]))
-    table = _scan(spark, path, name)
+    table = _scan(spark, path, name, extra_columns)
     return spread_scan(table, path, SCHEMAS[name].split()[0]) if spread else table
 
 
@@ -120,16 +139,34 @@ def read_published(spark: SparkSession, path: str, what: str) -> DataFrame:
         raise MissingInputError(f"The {what} at {path} is missing or unreadable") from error
 
 
-def _scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_appended_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line)`` of a table that a job appended to as text. A missing folder gives a null line."""
+    folders = [commit.path for commit in CommitFolder(spark, path).commits()]
+    present = [folder for folder in folders if filesystem.exists(spark, folder)]
+    missing = sorted(set(folders) - set(present)) if folders else [path]
+    lines = spark.range(0, 1, numPartitions=1).select(
+        F.explode(array_literal(missing, "string")).alias("file_name"), F.lit(None).cast("string").alias("line")
+    )
+    return lines.union(spark.read.text(present).select("_metadata.file_path", "value")) if present else lines
+
+
+def as_campaigns(raw: DataFrame) -> DataFrame:
+    """Stored campaign rows under the canonical headers, with typed ids and times. Accepts streams."""
+    return _with_arrival(conform_campaigns(raw), "reported_at")
+
+
+def _scan(spark: SparkSession, path: str, name: str, extra_columns: bool) -> DataFrame:
+    is_csv = path.endswith(".csv")
     if name == "campaigns":
         # Campaign headers vary and unknown columns are kept, so the stored ones are read.
-        raw = csv_scan(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-        return _with_arrival(conform_campaigns(raw), "reported_at")
+        return as_campaigns(csv_scan(spark, path) if is_csv else spark.read.parquet(path))
+    if name == "play_listings" and (is_csv or extra_columns):
+        raw = csv_scan(spark, path) if is_csv else spark.read.parquet(path)
+        listings, declared = _with_arrival(_conform_listings(raw), "scraped_at"), StructType.fromDDL(SCHEMAS[name])
+        extras = [column(extra) for extra in listings.columns if extra_columns and extra not in declared.names]
+        return listings.select(*[F.col(field.name).cast(field.dataType) for field in declared], *extras)
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name == "play_listings":
-        listings = _with_arrival(_conform_listings(csv_scan(spark, path)), "scraped_at")
-        return listings.to(StructType.fromDDL(SCHEMAS[name]))
     return folder_scan(spark, path, as_text=name != "campaign_workbooks")
 
 
@@ -149,32 +186,57 @@ def read_csv(
 ) -> DataFrame:
     """CSV files with a common header, as written by ``csv_sink``; all text unless ``schema`` says otherwise.
 
-    Allowing quoted line breaks makes each file one task. Turn ``multiline`` off
-    for very large single files that have none.
+    Allowing quoted line breaks, as ``multiline`` does, makes each file one task.
     """
     return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=multiline, enforceSchema=False)
 
 
-def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Raw CSV exports as text, with missing markers as null and a ``row_id`` in file and line order."""
-    raw = read_csv(spark, path, multiline=multiline)
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV exports as text, with missing markers as null and a ``row_id`` in file and line order.
+
+    Large files are split between tasks, unless a first pass finds a line break inside quotes.
+    """
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    raw = read_csv(spark, path, multiline=not lines.where(F.col("value").rlike(ENDS_INSIDE_QUOTES)).isEmpty())
     cells = [null_if_marker(name).alias(name) for name in raw.columns]
     if "row_id" in map(str.lower, raw.columns):
         return raw.select(*cells)
-    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = with_row_number(raw.select(*cells, origin.alias("_origin")), ["_origin"], "row_id")
-    return numbered.select(*map(column, raw.columns), "row_id")
+
+    # The rows of a split are already in order, so a row's number is its place there plus the sizes of earlier splits.
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    place = F.monotonically_increasing_id().alias("place")
+    rows = materialize(raw.select(F.struct(*cells).alias("cells"), split, place))
+    splits = materialize(rows.groupBy("split").agg(F.count("*").alias("size"), F.max("place").alias("last_place")))
+    reached = ordered_groups(splits, [], ["split"]).with_running_totals(last_id=F.col("size")).rows()
+    split_id = F.xxhash64("split").alias("split_id")
+    shifts = materialize(reached.select(split_id, (F.col("last_id") - F.col("last_place")).alias("shift")))
+    numbered = rows.select("cells", "place", split_id).join(broadcast_if_few(shifts), "split_id")
+    return numbered.select("cells.*", (F.col("place") + F.col("shift")).alias("row_id"))
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, modificationTime)`` of the files of no bytes in a folder, which Spark lists but never reads."""
+    files, paths = filesystem.files_at(spark, folder), []
+    if filesystem.usage(spark, folder).files > files.count():
+        listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
+        # The listing writes a missing authority as two more slashes.
+        listed = listed.withColumn("path", F.regexp_replace("path", r"\A(\w+:)///", "$1/"))
+        paths = [row.path for row in listed.join(files, "path", "left_anti").collect()]
+    dated = [(path, filesystem.modified_millis(spark, path)) for path in paths]
+    empty = spark.createDataFrame(dated, "path string, millis bigint")
+    return empty.select("path", F.timestamp_millis("millis").alias("modificationTime"))
 
 
 def folder_scan(spark: SparkSession, folder: str, as_text: bool) -> DataFrame:
     """The files of a folder as ``(file_id, file_name, content)``, numbered from oldest to newest.
 
-    Spark skips files of no bytes. As text, a file that is not valid UTF-8 has
-    null content, which the parsers report.
+    As text, a file that is not valid UTF-8 has null content, which the parsers report.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    numbers = with_row_number(files.select("path", "modificationTime"), ["modificationTime", "path"], "file_id")
+    without_bytes = empty_files(spark, folder).withColumn("content", F.lit(b""))
+    files = filesystem.files_at(spark, folder).drop("length").unionByName(without_bytes)
+    files = files.withColumn("path_id", F.xxhash64("path"))
+    numbers = with_row_number(files.drop("content"), ["modificationTime", "path"], "file_id")
     content = F.try_validate_utf8(F.col("content").cast("string")) if as_text else F.col("content")
-    return files.join(materialize(numbers.select("path", "file_id")), "path").select(
+    return files.join(broadcast_if_few(numbers.select("path_id", "file_id")), "path_id").select(
         "file_id", F.substring_index("path", "/", -1).alias("file_name"), content.alias("content")
     )

@@ -9,14 +9,13 @@ BLOCK_START = "=== Category:"
 BLOCK_MARK = "==="
 
 
-def text_block_scan(files: DataFrame, keep_line_ends: bool = False) -> DataFrame:
+def text_block_scan(files: DataFrame) -> DataFrame:
     """One row per block with ``block_no`` and its stripped ``category`` and ``body``.
 
     The category ends at the first mark and the body at the second; without a
-    mark the body is empty. Text before the first block is ignored. Line ends
-    become LF unless ``keep_line_ends`` is set.
+    mark the body is empty. Text before the first block is ignored. Line ends become LF.
     """
-    text = F.col("content") if keep_line_ends else unix_newlines("content")
+    text = unix_newlines("content")
     blocks = files.select("file_id", F.posexplode(F.split(text, BLOCK_START)).alias("block_no", "block"))
     parts = F.split("block", BLOCK_MARK, 3)
     return blocks.where(F.col("block_no") > 0).select(

@@ -3,6 +3,7 @@
 import json
 import sys
 import uuid
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,10 +11,16 @@ import pytest
 from shelfscope.operators.generation import generate
 from shelfscope.plans.categories import category_creatives_generate, top_category_creatives
 from shelfscope.plans.creatives import creative_limit_check
-from shelfscope.plans.insights import app_prompts, catalog_insights_generate, insight_records_load, top_app_insights
+from shelfscope.plans.insights import (
+    app_prompts,
+    catalog_insight_dashboard,
+    catalog_insights_generate,
+    insight_records_load,
+    top_app_insights,
+)
 from shelfscope.storage.tables import AppendTable
 from shelfscope.text_models import transformers_model
-from tests.helpers import failing_model, published_text, stop_at_call, tuples, write_files, write_table
+from tests.helpers import failing_model, published_table, published_text, stop_at_call, tuples, write_files, write_table
 
 
 def recording_model(log_file, fails_for=()):
@@ -132,3 +139,22 @@ def test_the_transformers_adapter_asks_for_completions_only(monkeypatch):
     monkeypatch.setitem(sys.modules, "transformers", SimpleNamespace(pipeline=lambda task, **_: generator))
     model = transformers_model("text-generation", "some-model", max_new_tokens=5)()
     assert model([{"prompt": "hi"}]) == ["hi {'return_full_text': False, 'max_new_tokens': 5}"]
+
+
+def test_the_dashboard_reads_written_records_and_reports_those_it_cannot(spark, tmp_path, output):
+    listings = [{"app": "a", "rating": "4", "description": "Grow."}, {"app": "b", "rating": "9", "reviews": "2k"}]
+    write_table(tmp_path, "play_listings", listings)
+    data_dir, records = write_table(tmp_path, "store_responses", []), f"{output}/records"
+    cards = tuples(catalog_insight_dashboard(spark, data_dir, output))
+    assert max(cards) == ("b", "play", 1, "Unknown", "5.0", "2,000", "0", "$0.00", "0%", "", "failed")
+    assert "### a\n- Grow.\n- Confidence: " in published_text(spark, output, "report")
+
+    # Deliberately corrupted for the test: a record that is cut off, and a batch whose files are gone.
+    Path(records, "000002-00000000").mkdir()
+    Path(records, "000002-00000000", "part.json").write_text('{"store": "play", "app": "c", "insi')
+    for name in ("000002-00000000", "000003-00000000"):
+        Path(records, f"{name}.committed").touch()
+    again = catalog_insight_dashboard(spark, data_dir, output, records_path=records, model=failing_model())
+    assert tuples(again) == cards
+    assert tuples(published_table(spark, output, "problems"), "problem") == [("missing",), ("no insight record",)]
+    assert catalog_insight_dashboard(spark, data_dir, output, records_path=f"{output}/nowhere").isEmpty()

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import math
 import os
 import random
@@ -14,12 +15,31 @@ from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS
 from shelfscope.functions.text import MISSING_MARKERS
 from shelfscope.operators.conform import normalize_headers, union_by_name
 from shelfscope.plans.campaigns import campaign_metrics
+from shelfscope.plans.catalog import unified_catalog
 from shelfscope.plans.channels import funnel_summary
 from shelfscope.plans.creatives import creative_fields_labeled
-from shelfscope.plans.insights import insight_records_load
-from shelfscope.plans.listings import listing_csv_load, listing_export_catalog, play_clean_strict, play_ingest_light
+from shelfscope.plans.insights import app_insight_cards, insight_records_load
+from shelfscope.plans.listings import (
+    listing_csv_load,
+    listing_export_catalog,
+    listing_export_clean,
+    play_clean_strict,
+    play_ingest_light,
+)
+from shelfscope.plans.store import store_dump_clean
 from shelfscope.sources.tables import MissingInputError, read_table
-from tests.helpers import assert_same_rows, published_csv, published_table, table_rows, tuples, write_files
+from tests.helpers import (
+    assert_same_rows,
+    executed_plan,
+    published_csv,
+    published_table,
+    published_text,
+    settings,
+    table_rows,
+    tuples,
+    write_files,
+    write_table,
+)
 
 
 def load_with_csv_module(files):
@@ -142,14 +162,15 @@ def test_a_folder_of_files_is_numbered_from_oldest_to_newest(spark, tmp_path, ou
     folder.mkdir()
     # The second file is deliberately not UTF-8.
     block = "=== Category: Thé ===\nmeta: old"
-    contents = {"z.txt": block.encode(), "bad.txt": b"\xff\xfe", "a.txt": b"", "b.txt": b"x"}
+    contents = {"z.txt": block.encode(), "bad.txt": b"\xff\xfe", "a b%.txt": b"", "b.txt": b"x"}
     for age, (name, content) in enumerate(contents.items()):
         (folder / name).write_bytes(content)
         os.utime(folder / name, (1000 + age, 1000 + age))
     files = read_table(spark, str(tmp_path), "creative_files")
-    assert [name for _, name in tuples(files, "file_id", "file_name")] == ["z.txt", "bad.txt", "b.txt"]
+    assert [name for _, name in tuples(files, "file_id", "file_name")] == ["z.txt", "bad.txt", "a b%.txt", "b.txt"]
     assert tuples(creative_fields_labeled(spark, str(tmp_path), output)) == [(1, 1, "Thé", "", "old", "")]
     assert tuples(published_table(spark, output, "problems"), "file_name", "problem") == [
+        ("a b%.txt", "no blocks"),
         ("b.txt", "no blocks"),
         ("bad.txt", "no readable content"),
     ]
@@ -163,3 +184,56 @@ def test_union_aligns_names_and_types(spark):
     play = spark.createDataFrame([("a", "3.0M")], "App string, Reviews string")
     store = spark.createDataFrame([(7, "b", 1.5)], "reviews bigint, app string, price double")
     assert sorted(tuples(union_by_name(play, store))) == [("a", "3.0M", None), ("b", "7", 1.5)]
+
+
+def test_a_large_csv_file_is_split_and_numbered_without_a_shuffle(spark, tmp_path):
+    lines = [f'"app, {number}",5" screen' for number in range(1, 3001)]
+    (tmp_path / "play_listings.csv").write_text("\n".join(["App,Description", *lines]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        listings = read_table(spark, str(tmp_path), "play_listings")
+    assert len(listings.inputFiles()) > 5
+    assert tuples(listings, "row_id", "app") == [(number, f"app, {number}") for number in range(1, 3001)]
+    assert "Sort" not in executed_plan(listings) and " Exchange" not in executed_plan(listings)
+
+
+def test_further_play_columns_are_published_and_tell_rows_apart(spark, tmp_path, output):
+    rows = ["App,Category,Genres,Last.Updated", "A,GAME,Puzzle,May", "A,GAME,Arcade,June", "A,GAME,Puzzle,May"]
+    (tmp_path / "play_listings.csv").write_text("\n".join(rows))
+    assert tuples(play_clean_strict(spark, str(tmp_path), output), "row_id") == [(1,), (2,)]
+    assert sorted(row["last.updated"] for row in published_csv(spark, output, "strict")) == ["June", "May"]
+    assert "genres" not in play_ingest_light(spark, str(tmp_path), output).columns
+    assert [row["genres"] for row in published_csv(spark, output, "light")] == ["Puzzle", "Arcade", "Puzzle"]
+
+
+def test_exports_are_cleaned_with_all_their_columns(spark, tmp_path, output):
+    data_dir = write_files(
+        tmp_path,
+        "listing_files",
+        "App,Category,Rating,Genres,GENRES,App Name,Unused\nA,GAME,4.1,Puzzle,x,Alias,\nA,GAME,4.1,N/A,y\nB,,3",
+        'Title,rating,category,genres,Price\nA,4.10,GAME,\nA,4.1,GAME,"a=b\nc",$2',
+    )
+    assert tuples(listing_export_clean(spark, data_dir, output), "file_id", "record_no", "app_type", "extras") == [
+        (1, 1, "Free", "app name=Alias\ngenres=Puzzle"),
+        (1, 2, "Free", ""),
+        (2, 2, "Paid", "genres=a=b\nc"),
+    ]
+    written = sorted((row["genres"], row["app name"], row["unused"]) for row in published_csv(spark, output, "cleaned"))
+    assert written == [("", "", ""), ("Puzzle", "Alias", ""), ("a=b\nc", "", "")]
+    counts = {"rows_before": 5, "rows_after": 3, "columns_before": 11, "columns_after": 11}
+    assert json.loads(published_text(spark, output, "counts")) == [counts]
+
+
+def test_only_the_strings_of_a_real_array_are_bullets(spark, tmp_path):
+    content = r"""{"a": {"insights": ["x", {"k": 1, "k": 2}, 3, ["s"], "{\\\"y"]}, "b": {"insights": "[\"x\"]"}}"""
+    data_dir = write_files(tmp_path, "insight_files", content)
+    assert tuples(insight_records_load(spark, data_dir), "app", "bullet_count") == [("a", 2), ("b", 0)]
+    assert tuples(app_insight_cards(spark, data_dir), "insights_text") == [("No insights available.",), ('x\n{\\"y',)]
+
+
+def test_text_after_a_json_value_cannot_pass_for_its_end(spark, tmp_path):
+    write_table(tmp_path, "play_listings", [])
+    write_files(tmp_path, "store_dumps", '[{"name": "a"}],null] junk', '[{"name": "b"}, null]')
+    bodies = ['{"name": "a"} , null ] junk', '{"name": "b", "tags": [null]}']
+    data_dir = write_table(tmp_path, "store_responses", [{"http_status": 200, "body": body} for body in bodies])
+    for job in (unified_catalog, store_dump_clean):
+        assert tuples(job(spark, data_dir), "app") == [("b",)]

@@ -1,6 +1,7 @@
 """Iterative and approximate statistics against exact computations in plain Python."""
 
 import bisect
+import json
 import math
 import random
 import statistics
@@ -13,11 +14,11 @@ import pytest
 from shelfscope.fields import SCORED_METRICS
 from shelfscope.learning.effects import fit_effects
 from shelfscope.operators.outliers import clipped_baseline
-from shelfscope.plans.campaigns import approx_metric_quantiles, metric_clipped_baseline, read_metrics
-from shelfscope.plans.categories import seo_category_insights
+from shelfscope.plans.campaigns import approx_metric_quantiles, campaign_outliers, metric_clipped_baseline, read_metrics
+from shelfscope.plans.categories import category_rank_stability, seo_category_insights
 from shelfscope.plans.channels import channel_category_effects
 from shelfscope.plans.listings import approx_distinct_apps, approx_frequent_app_names
-from tests.helpers import assert_same_rows, dicts, table_rows, tuples, write_table
+from tests.helpers import assert_same_rows, dicts, published_text, table_rows, tuples, write_table
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -89,8 +90,7 @@ def test_channel_and_category_effects(spark, data_dir):
     assert_least_squares(channel_category_effects(spark, data_dir), dicts(read_metrics(spark, data_dir)))
 
 
-@pytest.mark.parametrize("direct_channels", [0, 100])
-def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark, direct_channels):
+def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark):
     draw = random.Random(10)
     ring = [(f"channel {n}", f"category {(n + step) % 6}") for n in range(6) for step in [0] * 200 + [1]]
     pairs = [*ring, ("lone channel", "lone category"), ("lone channel", "another")]
@@ -98,7 +98,7 @@ def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark, direct_channel
         {"channel": channel, "seo_category": category, "spend_usd": 1.0, "revenue_usd": draw.lognormvariate(0, 2)}
         for channel, category in pairs
     ]
-    assert_least_squares(fit_effects(spark.createDataFrame(rows), direct_channels), rows)
+    assert_least_squares(fit_effects(spark.createDataFrame(rows)), rows)
 
 
 def test_percentiles_keep_their_rank_error(spark, data_dir):
@@ -161,3 +161,40 @@ def test_frequent_names_keep_their_bounds(spark, request, data_set):
     assert {row.app for row in reported} >= {name for name, count in exact.items() if count >= 0.002 * size}
     for name, estimate, total_rows in reported:
         assert total_rows == size and exact[name] >= 0.001 * size and abs(estimate - exact[name]) <= 0.001 * size
+
+
+def test_a_ratio_that_overflows_scores_nothing(spark, tmp_path, output):
+    rows = [{"seo_category": "ab"[n % 2], "spend_usd": "1", "revenue_usd": str(n)} for n in range(60)]
+    data_dir = write_table(tmp_path, "campaigns", [*rows, rows[0] | {"spend_usd": "0.01", "revenue_usd": "1e308"}])
+    assert campaign_outliers(spark, data_dir).isEmpty()
+    scores = seo_category_insights(spark, data_dir, output).where("metric = 'roas'")
+    assert tuples(scores, "z", "confidence") == [(None, 0.5)] * 2
+    summary = json.loads(published_text(spark, output, "summary"), parse_constant=pytest.fail)
+    assert summary["roas"] == {"mean": None, "std": None}
+
+
+def test_rank_stability_agrees_with_a_larger_plain_bootstrap(spark, data_dir):
+    values = defaultdict(list)
+    for category, score in tuples(read_metrics(spark, data_dir), "seo_category", "opportunity_score"):
+        if category is not None:
+            values[category].append(score if score is not None and math.isfinite(score) else 0.0)
+    names, draw = sorted(values), np.random.default_rng(0)
+    sums = np.column_stack([draw.poisson(1, (3000, len(values[name]))) @ values[name] for name in names])
+    ranks = 1 + np.argsort(np.argsort(-sums, axis=1, kind="stable"), axis=1)
+
+    found = sorted(category_rank_stability(spark, data_dir).collect())
+    ranking = sorted(names, key=lambda name: -sum(values[name]))
+    expected = [(name, len(values[name]), sum(values[name]), rank) for rank, name in enumerate(ranking, 1)]
+    assert_same_rows([row[:4] for row in found], expected)
+    for row, own in zip(found, ranks.T):
+        assert row.score_error == pytest.approx(np.linalg.norm(values[row.seo_category]), rel=0.15)
+        lowest, low, high, highest = np.quantile(own, [0.01, 0.1, 0.9, 0.99], method="inverted_cdf")
+        assert lowest <= row.rank_low <= low and high <= row.rank_high <= highest
+        assert row.top3_share == pytest.approx(np.mean(own <= 3), abs=0.06)
+
+
+def test_resamples_do_not_depend_on_the_layout_of_the_input(spark, tiny_dir, tmp_path):
+    for part in range(3):
+        write_table(tmp_path, "campaigns", table_rows(tiny_dir, "campaigns")[::-1][part::3], part)
+    first, second = (category_rank_stability(spark, folder, resamples=99) for folder in (tiny_dir, str(tmp_path)))
+    assert_same_rows(first.collect(), second.collect())

@@ -4,9 +4,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from shelfscope.operators.flatten import extra_fields, spread_extras
-from shelfscope.plans.store import store_dump_clean, store_ingest, store_payload_flatten
-from tests.helpers import dicts, published_csv, published_table, tuples, write_files, write_table
+from shelfscope.operators.flatten import fields_and_extras, spread_extras
+from shelfscope.plans.insights import fetched_app_analysis
+from shelfscope.plans.store import archive_folder, store_archive_rebuild, store_dump_clean, store_ingest, store_payload_flatten
+from tests.helpers import dicts, published_csv, published_table, published_text, tuples, write_files, write_table
 
 
 def recording_service(log_file):
@@ -55,16 +56,41 @@ def test_dump_files_are_exported_with_dotted_extras(spark, tmp_path, output):
     assert tuples(published_table(spark, output, "problems"), "file_id") == [(3,), (4,), (5,)]
 
 
-def test_extras_that_get_no_column_are_kept_as_json(spark):
-    records = [(1, '{"a": 1, "A": 2, "ID": 3, "rare": 4}'), (2, '{"a": 5, "A": 6, "ID": 7}'), (3, "{}")]
-    df = spark.createDataFrame(records, "id int, record string")
-    df = df.select("id", extra_fields("record", []).alias("extras"))
-    rows = dicts(spread_extras(df, "extras", max_columns=3).orderBy("id"))
-    assert [(row["A"], json.loads(row["other_fields"] or "{}")) for row in rows] == [
-        ("2", {"a": "1", "ID": "3", "rare": "4"}),
-        ("6", {"a": "5", "ID": "7"}),
-        (None, {}),
-    ]
+def test_extras_whose_names_clash_still_get_a_column_each(spark):
+    df = spark.createDataFrame([(1, '{"a": 1, "A": 2, "ID": 3, "": 4}')], "id int, record string")
+    extras = df.select("id", fields_and_extras("record", {})["extras"].alias("extras"))
+    assert dicts(spread_extras(extras, "extras")) == [{"id": 1, "_": "4", "A": "2", "ID_": "3", "a_": "1"}]
+
+
+def test_hundreds_of_extras_get_dotted_columns(spark, tmp_path, output):
+    extras = {f"f{number}": str(number) for number in range(230)}
+    store_dump_clean(spark, write_files(tmp_path, "store_dumps", json.dumps([{"more": extras}])), output)
+    (written,) = published_csv(spark, output, "cleaned")
+    assert {name: written[f"more.{name}"] for name in extras} == extras
+
+
+def test_dumps_with_one_record_per_line_are_read_on_request(spark, tmp_path):
+    lines = '{"name": "a"}\r\n{"name": \n7\n{"name": "b"}\n'
+    data_dir = write_files(tmp_path, "store_dumps", lines, '[\n{"name": "c"}\n]')
+    assert tuples(store_dump_clean(spark, data_dir), "app") == [("c",)]
+    records = store_dump_clean(spark, data_dir, json_lines=True)
+    assert tuples(records, "app", "record_no") == [("a", 1), ("b", 4), ("c", 1)]
+
+
+def test_fetched_apps_are_ranked_and_can_be_rebuilt_without_another_call(spark, tmp_path, output):
+    log_file = tmp_path / "calls.txt"
+    write_table(tmp_path, "play_listings", [{"app": "Äpp 4", "rating": "3", "description": "- Shine."}])
+    write_files(tmp_path, "store_dumps", json.dumps([{"name": "Äpp 1"}, {"name": "Äpp 2"}]))
+    data_dir = write_table(tmp_path, "store_requests", [{"app_id": app_id} for app_id in (4, 2, 1, 4)])
+    for _ in range(2):
+        ranked = fetched_app_analysis(spark, data_dir, output, fetch=recording_service(log_file))
+        assert sorted(tuples(ranked, "app_rank", "app_id", "failed")) == [(1, None, False), (2, 4, True), (3, 1, True)]
+    assert list(json.loads(published_text(spark, output, "insights"))) == ["Äpp 4", "Äpp 1"]
+
+    rebuilt = store_archive_rebuild(spark, data_dir, output, archive_path=archive_folder(output))
+    assert tuples(rebuilt, "app", "origin") == [("Äpp 1", "lookup"), ("Äpp 2", "dump"), ("Äpp 4", "lookup")]
+    assert sorted(row["site.host"] for row in published_csv(spark, output, "cleaned")) == ["", "h", "h"]
+    assert sorted(log_file.read_text().splitlines()) == ["1 us", "2 us", "4 us"]
 
 
 def test_leaves_at_any_depth_and_under_clashing_paths(spark, tmp_path):
