@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope.functions.hashing import scramble
 from shelfscope.llm.nbsvm import LinearModel, fit_calibrated, sigmoid
 from shelfscope.llm.ragged import Ragged, bounds_of, from_lists, ranges, text_slices
 from shelfscope.llm.tables import doc_id
-from shelfscope.llm.words import hash_spans, ngram_hashes, scramble, word_spans
+from shelfscope.llm.words import hash_spans, ngram_hashes, word_spans
 from shelfscope.storage.scratch import materialize
 
 ACCEPT_FROM = 0.3

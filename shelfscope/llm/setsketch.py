@@ -8,8 +8,8 @@ agree in a register about as often as their sets' Jaccard similarity.
 
 import numpy as np
 
+from shelfscope.functions.hashing import scramble
 from shelfscope.llm.ragged import Ragged
-from shelfscope.llm.words import scramble
 
 REGISTERS = 128
 REGISTER_TYPE = np.dtype("<u2")

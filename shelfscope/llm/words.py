@@ -4,12 +4,11 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscope.functions.hashing import GOLDEN, scramble
 from shelfscope.llm.ragged import Ragged, ranges
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_MIXER, _SECOND_MIXER = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -18,13 +17,6 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map unsigned 64-bit numbers one to one, so that every bit depends on all others."""
-    values = (values ^ (values >> 30)) * _FIRST_MIXER
-    values = (values ^ (values >> 27)) * _SECOND_MIXER
-    return values ^ (values >> 31)
-
-
 def lower_ascii(texts: Ragged) -> Ragged:
     """The texts with A to Z in lower case."""
     is_capital = (texts.values >= ord("A")) & (texts.values <= ord("Z"))
@@ -50,7 +42,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     places = np.repeat(starts, block_counts) + 8 * blocks.values
     bytes_left = np.repeat(ends, block_counts) - places
     content = eight_from[places] & _LOW_BYTES[np.minimum(bytes_left, 8)]
-    return Ragged(scramble(scramble(content) + bytes_left.view(np.uint64) * _GOLDEN), blocks.bounds).sums()
+    return Ragged(scramble(scramble(content) + bytes_left.view(np.uint64) * GOLDEN), blocks.bounds).sums()
 
 
 def word_hashes(texts: Ragged) -> Ragged:
@@ -67,5 +59,5 @@ def ngram_hashes(words: Ragged, width: int) -> Ragged:
     hashes = np.full(len(ends), width, np.uint64)
     for step in range(width):
         places = firsts.values + step
-        hashes = hashes * _GOLDEN + words.values.take(places, mode="clip") * (places < ends)
+        hashes = hashes * GOLDEN + words.values.take(places, mode="clip") * (places < ends)
     return Ragged(scramble(hashes), firsts.bounds)
