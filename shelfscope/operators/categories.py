@@ -14,7 +14,7 @@ from shelfscope.fields import SCORED_METRICS
 from shelfscope.functions.stats import total
 from shelfscope.functions.text import match_key
 from shelfscope.operators.ranking import top_k, top_per_group, with_row_number
-from shelfscope.operators.scoring import group_stats, metrics_of
+from shelfscope.operators.scoring import Baseline, group_stats
 from shelfscope.operators.sequences import ordered_groups
 from shelfscope.storage.scratch import checkpoint, materialize
 
@@ -49,16 +49,14 @@ def category_totals(metrics: DataFrame) -> DataFrame:
     return metrics.dropna(subset="seo_category").groupBy("seo_category").agg(*_totals())
 
 
-def category_stats(
-    metrics: DataFrame, scored: Sequence[str] = SCORED_METRICS, extra_totals: Sequence[Column] = ()
-) -> DataFrame:
-    """Totals and moments per category and overall, ready for ranking and scoring."""
-    return group_stats(metrics, "seo_category", scored, [*_totals(), *extra_totals])
+def category_stats(metrics: DataFrame, scored: Sequence[str] = SCORED_METRICS) -> DataFrame:
+    """Totals and moments per category, null included, checkpointed for ranking and scoring."""
+    return checkpoint(group_stats(metrics, "seo_category", scored, _totals()))
 
 
 def rank_categories(stats: DataFrame) -> DataFrame:
-    """Add ``category_rank`` by summed opportunity; the overall row comes last. The result is checkpointed."""
-    return with_row_number(checkpoint(stats), ["is_overall", *_by_opportunity()], "category_rank")
+    """The non-null categories of checkpointed totals, with their ``category_rank`` by summed opportunity."""
+    return with_row_number(stats.dropna(subset="seo_category"), _by_opportunity(), "category_rank")
 
 
 def top_categories(categories: DataFrame, k: int) -> DataFrame:
@@ -72,15 +70,13 @@ def insight_documents(scored: DataFrame) -> DataFrame:
     return scored.select("seo_category", "category_rank", totals, F.col("scores").alias("confidence"))
 
 
-def summary_document(stats: DataFrame) -> str:
+def summary_document(baseline: Baseline) -> str:
     """JSON text with each metric's overall mean and deviation; null without values or if they overflow."""
-    overall = stats.where("is_overall").select("moments.*").first()
 
-    def figure(metric: str, name: str) -> float | None:
-        value = overall and overall[metric][name]
+    def if_finite(value: float | None) -> float | None:
         return value if value is not None and math.isfinite(value) else None
 
-    summary = {metric: {name: figure(metric, name) for name in ("mean", "std")} for metric in metrics_of(stats)}
+    summary = {metric: {name: if_finite(baseline[metric][name]) for name in ("mean", "std")} for metric in baseline}
     return json.dumps(summary, indent=2)
 
 

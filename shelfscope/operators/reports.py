@@ -133,12 +133,12 @@ def top_apps_documents(entries: DataFrame) -> DataFrame:
     return entries.groupBy("file_id", "file_name").agg(text.alias("text")).drop("file_name")
 
 
-def campaign_entries(campaigns: DataFrame, top: DataFrame, creatives: DataFrame) -> DataFrame:
+def campaign_entries(sizes: DataFrame, top: DataFrame, creatives: DataFrame) -> DataFrame:
     """The entries of the campaign report.
 
     ``top`` holds the ranked categories to list, with their totals and the
     ``confidence`` of their opportunity. Those that have a row in ``creatives``
-    are recommended.
+    are recommended. The ``row_count`` of ``sizes`` adds up to the rows processed.
     """
 
     def entries(rows: DataFrame, section: str, text: Column, *figures: str) -> DataFrame:
@@ -165,7 +165,7 @@ def campaign_entries(campaigns: DataFrame, top: DataFrame, creatives: DataFrame)
     recommended = top.join(creatives, "seo_category", "left_semi")
     listed = ("seo_category", "opportunity_score", "monthly_search_volume", "avg_position")
     return union_by_name(
-        entries(campaigns.agg(F.count("*").alias("row_count")), "summary", summary, "row_count"),
+        entries(sizes.agg(total("row_count").alias("row_count")), "summary", summary, "row_count"),
         entries(top, "opportunities", opportunity, *listed),
         entries(recommended, "recommendations", recommendation, "seo_category", "opportunity_score", "confidence"),
         entries(creatives, "creatives", creative, "seo_category"),

@@ -1,13 +1,17 @@
 """Scoring groups against a baseline: how far a group's mean lies from the mean of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.arrays import rows_of
+from shelfscope.functions.arrays import array_literal, rows_of
 from shelfscope.functions.stats import moments, score
 
+# For each metric, the count ``n``, the ``mean`` and the population deviation ``std`` of all its values.
+Baseline = dict[str, dict[str, float | None]]
+
 # Within a single file, a z below this is rounding noise.
 _NOISE = 1e-9
 
@@ -34,23 +38,32 @@ def metric_summary(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def group_stats(rows: DataFrame, key: str, metrics: Sequence[str], totals: Sequence[Column] = ()) -> DataFrame:
-    """``moments`` and ``totals`` for each non-null key, and for all rows in a row marked ``is_overall``.
+    """``moments`` and ``totals`` for each key, null included. Accepts streams.
 
-    Both come from one pass with partial aggregation, so a dominant key costs
-    nothing extra. Rows without a key count toward the overall row. Accepts streams.
+    They come from one pass with partial aggregation, so a dominant key costs nothing extra.
     """
-    is_overall = (F.grouping(key) == 1).alias("is_overall")
-    stats = rows.rollup(key).agg(is_overall, *totals, all_moments(metrics))
-    return stats.where(F.col("is_overall") | F.col(key).isNotNull())
+    return rows.groupBy(key).agg(*totals, all_moments(metrics))
 
 
-def with_scores(stats: DataFrame) -> DataFrame:
-    """The groups of ``group_stats`` with ``scores``: per metric, its value, z and confidence.
+def baseline_of(stats: DataFrame) -> Baseline:
+    """Merge the moments of checkpointed ``group_stats`` into those of all rows."""
+    metrics, groups = metrics_of(stats), stats.select("moments.*")
+    # Equal values have exactly their own mean, and so no deviation at all.
+    mean = "if(min({0}.low) = max({0}.high), min({0}.low), try_divide(sum({0}.n * {0}.mean), sum({0}.n)))"
+    centres = groups.selectExpr(*[f"struct(sum({name}.n), {mean.format(name)})" for name in metrics]).first()
+    squares = "sum({0}.n * (pow({0}.std, 2) + pow({0}.mean - try_cast('{1}' AS double), 2)))"
+    spreads = groups.selectExpr(*[squares.format(name, centre) for name, (_, centre) in zip(metrics, centres)]).first()
+    return {
+        name: {"n": count, "mean": centre, "std": math.sqrt(spread / count) if count else None}
+        for name, (count, centre), spread in zip(metrics, centres, spreads)
+    }
 
-    ``stats`` is read twice, so it should be checkpointed.
-    """
-    baseline = stats.where("is_overall").select("moments").scalar()
-    return _scored(stats.withColumn("baseline", baseline), noise=0.0)
+
+def with_scores(stats: DataFrame, key: str, baseline: Baseline | None = None) -> DataFrame:
+    """The non-null keys of checkpointed ``group_stats`` with ``scores``: per metric, its value, z and confidence."""
+    fields = ", ".join(f"{name}: struct<n: bigint, mean: double, std: double>" for name in metrics_of(stats))
+    constant = array_literal([baseline or baseline_of(stats)], f"struct<{fields}>")[0]
+    return _scored(stats.dropna(subset=key).withColumn("baseline", constant), noise=0.0)
 
 
 def scores_within(rows: DataFrame, scope: str, key: str, metrics: Sequence[str]) -> DataFrame:
@@ -59,7 +72,7 @@ def scores_within(rows: DataFrame, scope: str, key: str, metrics: Sequence[str])
     stats = rows.groupingSets([[scope, key], [scope]], scope, key).agg(is_overall, all_moments(metrics))
     baseline = F.first(F.when(F.col("is_overall"), F.col("moments")), ignorenulls=True)
     stats = stats.withColumn("baseline", baseline.over(Window.partitionBy(scope)))
-    return _scored(stats.where(F.col(key).isNotNull()), _NOISE)
+    return _scored(stats.dropna(subset=key).drop("is_overall"), _NOISE)
 
 
 def score_rows(scored: DataFrame) -> DataFrame:
@@ -79,4 +92,4 @@ def metrics_of(stats: DataFrame) -> list[str]:
 
 def _scored(stats: DataFrame, noise: float) -> DataFrame:
     scores = [score(metric, noise).alias(metric) for metric in metrics_of(stats)]
-    return stats.where(~F.col("is_overall")).withColumn("scores", F.struct(*scores)).drop("baseline", "is_overall")
+    return stats.withColumn("scores", F.struct(*scores)).drop("baseline")

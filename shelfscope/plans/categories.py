@@ -1,8 +1,6 @@
 """Jobs on search categories: the opportunity ranking, its ad copy and the executive report."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.fields import CAMPAIGN_LABELS, SCORED_METRICS
@@ -11,7 +9,7 @@ from shelfscope.operators.campaigns import with_metrics
 from shelfscope.operators.categories import CATEGORY_TOTALS
 from shelfscope.operators.creatives import generate_creatives
 from shelfscope.operators.resampling import rank_stability
-from shelfscope.operators.scoring import score_rows, with_scores
+from shelfscope.operators.scoring import baseline_of, score_rows, with_scores
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
 from shelfscope.storage.filesystem import join
@@ -23,12 +21,12 @@ LISTED_CATEGORIES = 10
 PROMOTED_CATEGORIES = 3
 
 
-def publish_insights(metrics: DataFrame, output: str, extra_totals: Sequence[Column] = ()) -> DataFrame:
-    """Rank and score all categories in one pass over the rows; publish ``categories`` and ``summary`` as JSON."""
-    ranked = categories.rank_categories(categories.category_stats(metrics, SCORED_METRICS, extra_totals))
-    scored = with_scores(ranked)
+def publish_insights(stats: DataFrame, output: str) -> DataFrame:
+    """Rank and score the groups of ``category_stats``; publish ``categories`` and ``summary`` as JSON."""
+    baseline = baseline_of(stats)
+    scored = with_scores(categories.rank_categories(stats), "seo_category", baseline)
     json_sink(categories.insight_documents(scored), join(output, "categories"))
-    document_sink(metrics.sparkSession, categories.summary_document(ranked), join(output, "summary"), "summary.json")
+    document_sink(stats.sparkSession, categories.summary_document(baseline), join(output, "summary"), "summary.json")
     return score_rows(scored)
 
 
@@ -46,10 +44,10 @@ def publish_creatives(totals: DataFrame, output: str, model: ModelLoader, k: int
     return creatives
 
 
-def publish_report(campaigns: DataFrame, insights: DataFrame, creatives: DataFrame, output: str) -> DataFrame:
+def publish_report(sizes: DataFrame, insights: DataFrame, creatives: DataFrame, output: str) -> DataFrame:
     """Publish the executive ``report`` as Markdown and return its entries."""
     top = categories.top_categories(opportunity_rows(insights), LISTED_CATEGORIES)
-    entries = checkpoint(reports.campaign_entries(campaigns, top, creatives))
+    entries = checkpoint(reports.campaign_entries(sizes, top, creatives))
     text = reports.campaign_document(entries)
     document_sink(entries.sparkSession, text, join(output, "report"), "campaign_report.md")
     return entries
@@ -60,7 +58,8 @@ def seo_category_insights(spark: SparkSession, data_dir: str, output_dir: str |
 
     Publishes ``categories``, one nested JSON record each, and the dataset's ``summary``.
     """
-    insights = publish_insights(read_metrics(spark, data_dir), output_folder(spark, output_dir))
+    stats = categories.category_stats(read_metrics(spark, data_dir))
+    insights = publish_insights(stats, output_folder(spark, output_dir))
     return insights.select(
         "seo_category", "metric", "category_rank", *CATEGORY_TOTALS, "metric_value", "z", "confidence"
     )
@@ -119,11 +118,13 @@ def campaign_report(
     output = output_folder(spark, output_dir)
     campaigns = read_table(spark, data_dir, "campaigns")
     if insights is None:
-        stats = checkpoint(categories.category_stats(with_metrics(campaigns), ["opportunity_score"]))
-        insights = score_rows(with_scores(stats))
+        sizes = stats = categories.category_stats(with_metrics(campaigns), ["opportunity_score"])
+        insights = score_rows(with_scores(stats, "seo_category"))
+    else:
+        sizes = campaigns.agg(F.count("*").alias("row_count"))
     if creatives is None:
         creatives = publish_creatives(opportunity_rows(insights), output, model)
-    return publish_report(campaigns, insights, creatives, output)
+    return publish_report(sizes, insights, creatives, output)
 
 
 def search_volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

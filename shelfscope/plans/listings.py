@@ -146,7 +146,7 @@ def app_category_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how unusual each Play category is against the whole store."""
     cleaned = listings.clean_strict(read_table(spark, data_dir, "play_listings"))
     stats = group_stats(cleaned.withColumn("rating", star_rating("rating")), "category", LISTING_METRICS)
-    return score_rows(with_scores(checkpoint(stats)))
+    return score_rows(with_scores(checkpoint(stats), "category"))
 
 
 def approx_distinct_apps(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import SCORED_METRICS
 from shelfscope.operators.campaigns import with_metrics
-from shelfscope.operators.categories import CATEGORY_TOTALS
+from shelfscope.operators.categories import CATEGORY_TOTALS, category_stats
 from shelfscope.operators.scoring import score_rows, scores_within
 from shelfscope.plans.categories import opportunity_rows, publish_creatives, publish_insights, publish_report
 from shelfscope.sources.tables import read_table
@@ -61,9 +61,12 @@ def workbook_campaign_analysis(
     output = output_folder(spark, output_dir)
     metrics = with_metrics(workbook_rows(_with_problems_reported(_scan(spark, data_dir), output)))
     csv_sink(metrics, join(output, "cleaned"))
-    insights = publish_insights(metrics, output, [F.count_distinct("file_id").alias("file_count")])
+    stats = category_stats(metrics)
+    insights = publish_insights(stats, output)
     ranking = opportunity_rows(insights)
-    publish_report(metrics, insights, publish_creatives(ranking, output, model), output)
-    return ranking.select(
+    publish_report(stats, insights, publish_creatives(ranking, output, model), output)
+    # Counted apart: beside a distinct count, every moment would be shuffled once per file.
+    files = metrics.groupBy("seo_category").agg(F.count_distinct("file_id").alias("file_count"))
+    return ranking.join(files, "seo_category").select(
         "seo_category", "category_rank", "row_count", "file_count", *CATEGORY_TOTALS, "z", "confidence"
     )

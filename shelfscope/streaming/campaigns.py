@@ -60,7 +60,8 @@ def stream_category_scores(spark: SparkSession, data_dir: str, output_dir: str |
     stats = group_stats(_metrics_stream(spark, data_dir, output), "seo_category", ["opportunity_score"], totals)
 
     def publish(current: DataFrame, batch: str) -> None:
-        ranking.replace(score_rows(with_scores(categories.rank_categories(current))), batch)
+        scored = with_scores(checkpoint(current), "seo_category")
+        ranking.replace(score_rows(categories.rank_categories(scored)), batch)
 
     each_batch(stats, output, publish, mode="complete")
     return ranking.read()
