@@ -166,7 +166,9 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """
     by_label = members.groupBy("bucket", "label").agg(F.sum(_load()).alias("load"), F.count("*").alias("members"))
     buckets = by_label.groupBy("bucket").agg(
-        F.max(F.struct("load", "label")).alias("largest"), F.sum("load").alias("load"), F.sum("members").alias("members")
+        F.max(F.struct("load", "label")).alias("largest"),
+        F.sum("load").alias("load"),
+        F.sum("members").alias("members"),
     )
     plans = buckets.where(F.col("load") > F.col("largest.load")).select(
         "bucket",

@@ -41,7 +41,8 @@ def test_odd_rows_each_keep_their_own_text(spark):
 
 def test_coarse_sketches_still_decide_every_line_correctly(spark):
     spreads = [*range(90, 111), 5, 400]
-    rows = [(site, "\n".join(f"on {n}" for n in spreads if (site + 3 * n) % 400 < n), f"s{site}") for site in range(400)]
+    texts = ["\n".join(f"on {n}" for n in spreads if (site + 3 * n) % 400 < n) for site in range(400)]
+    rows = [(site, text, f"s{site}") for site, text in enumerate(texts)]
     lines = widespread_lines(line_occurrences(documents(spark, rows)), min_sites=100, precision=6).collect()
     assert sorted(row.sites for row in lines if row.exact) == list(range(100, 111))
     assert [row.occurrences for row in lines if not row.exact] == [400]

@@ -37,8 +37,8 @@ def check(decisions, weights=None, share=1.0):
 
 def test_the_job_meets_every_target(spark, sample_dir):
     decisions = source_mix(spark, sample_dir).collect()
-    texts = read_rows(sample_dir, "documents", "doc_id", "text")
-    assert sorted(tuple(row[:2]) for row in decisions) == sorted((number, len(words_of(text))) for number, text in texts)
+    sizes = [(number, len(words_of(text))) for number, text in read_rows(sample_dir, "documents", "doc_id", "text")]
+    assert sorted(row[:2] for row in decisions) == sorted(sizes)
     check(decisions)
 
 

@@ -33,7 +33,8 @@ def test_held_out_documents_are_judged_well_without_their_labels(spark, sample_d
     assert [(row.doc_id,) for row in found] == sorted(read_rows(sample_dir, "documents", "doc_id"))
     assert all(row.held_out == held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in found)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in found if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in found if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
     shutil.copy(Path(sample_dir, "documents.parquet"), tmp_path)
     flipped = [label ^ held_out(number) for number, label in labels.items()]

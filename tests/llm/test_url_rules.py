@@ -41,7 +41,8 @@ def test_hosts_and_paths_are_cut_and_matched_as_documented(spark):
     verdicts = {host + path: verdict for host, path, verdict in URL_RULES}
     judged = judge_urls(pages(spark, rows), rule_table(spark, URL_RULES), default="block")
     found = judged.select("url", "host", "path", "rule", "verdict", "address", "`a.b`").collect()
-    assert Counter(map(tuple, found)) == {(*case, verdicts.get(case[3], "block"), "extra", "extra"): 3 for case in CASES}
+    expected = [(*case, verdicts.get(case[3], "block"), "extra", "extra") for case in CASES]
+    assert Counter(map(tuple, found)) == dict.fromkeys(expected, 3)
 
 
 def test_many_nested_rules_across_ranges_and_batches_match_brute_force(spark, small_batches):
@@ -68,7 +69,8 @@ def test_many_nested_rules_across_ranges_and_batches_match_brute_force(spark, sm
 
 
 def test_filtering_keeps_rows_unchanged_and_tolerates_odd_rules(spark):
-    rules = [("A.org", None, "block"), ("a.org", "", "allow"), (None, "/", "block"), ("", "", "block"), ("org", "/", None)]
+    rules = [("A.org", None, "block"), ("a.org", "", "allow")]
+    rules += [(None, "/", "block"), ("", "", "block"), ("org", "/", None)]
     urls = pages(spark, [(1, "http://a.org"), (2, "http://b.org/"), (3, None)])
     assert sorted(allowed_pages(urls, rule_table(spark, rules)).collect()) == urls.collect()[1:]
 
