@@ -179,7 +179,7 @@ def test_the_apps_of_a_tiny_niche_find_each_other_in_a_large_catalogue(spark, tm
 
 
 def test_every_one_of_many_classes_is_predicted(spark, tmp_path):
-    listings = [{"app": f"app{n}", "category": f"class {n % 601}", "description": f"word{n % 601}"} for n in range(3005)]
+    listings = [{"app": f"app{n}", "category": f"class {n % 601}", "description": f"w{n % 601}"} for n in range(3005)]
     predictions = app_category_classifier(spark, write_table(tmp_path, "play_listings", listings)).collect()
     assert all(row.predicted_category == row.category for row in predictions)
 

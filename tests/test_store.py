@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 
 from shelfscope.operators.flatten import fields_and_extras, spread_extras
 from shelfscope.plans.insights import fetched_app_analysis
-from shelfscope.plans.store import archive_folder, store_archive_rebuild, store_dump_clean, store_ingest, store_payload_flatten
+from shelfscope.plans.store import (
+    archive_folder,
+    store_archive_rebuild,
+    store_dump_clean,
+    store_ingest,
+    store_payload_flatten,
+)
 from tests.helpers import dicts, published_csv, published_table, published_text, tuples, write_files, write_table
 
 
