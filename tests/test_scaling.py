@@ -10,6 +10,7 @@ from shelfscope.operators.joins import salted_join
 from shelfscope.operators.outliers import group_outliers
 from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.ranking import first_per_key, top_per_group
+from shelfscope.operators.store import with_full_listing
 from shelfscope.plans.catalog import read_catalog
 from shelfscope.registry import jobs
 from shelfscope.sources.tables import read_table
@@ -114,6 +115,11 @@ def test_the_catalogue_parses_each_body_once_and_shuffles_no_unused_column(spark
     assert "ReadSchema: struct<row_id:bigint,app:string,category:string,rating:string>" in plan
 
 
+def test_a_store_record_is_parsed_once_for_its_fields_and_its_extras(spark, tiny_dir):
+    plan = executed_plan(with_full_listing(read_table(spark, tiny_dir, "store_responses"), "body").where("price > 0"))
+    assert plan.count("EvalPython") == 1 and "from_json" not in plan
+
+
 @pytest.mark.parametrize("name", ["campaign_metrics", "campaign_metric_summary", "workbook_category_scores"])
 def test_generated_methods_stay_small_enough_for_the_jit_compiler(spark, tiny_dir, capsys, name):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
