@@ -10,6 +10,7 @@ the ids are put together again. They equal those of the whole texts.
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain
@@ -17,6 +18,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from shelfscope.llm.ragged import Ragged, bounds_of, text_slices
@@ -25,7 +27,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The bytes with which a white-space character can begin in UTF-8.
 _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_CALL = 24
+# A space and letters of the long-settled alphabets below U+0500: the pattern never splits such a piece.
+_PLAIN_WORD = r"^ [^\P{L}\x{500}-\x{10FFFF}]+$"
+_WORDS_PER_CALL = 32
+# A space inside a token that could span two words, in a byte-level vocabulary's spelling of white space.
+_SPACE_INSIDE_TOKEN = re.compile("[^ĉĊċČčĠ]Ġ(?!Âł)")
 
 
 class TokenEncoder:
@@ -48,14 +54,19 @@ class TokenEncoder:
         self._token_bytes = np.zeros(self.id_count, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._opens_word = ~np.isin(np.arange(256), _SPACE_LEADS)
+        self._in_added_token = np.zeros(256, bool)
         for added in settings["added_tokens"]:
-            self._token_bytes[added["id"]] = len(added["content"].encode())
-            self._opens_word[added["content"].encode()[0]] = False
+            content = list(added["content"].encode())
+            self._token_bytes[added["id"]] = len(content)
+            self._opens_word[content[0]], self._in_added_token[content] = False, True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's ids, as unsigned 32-bit numbers."""
         slices = list(text_slices(texts))
-        encoded = self._encode_by_pieces(slices) if self._by_pieces and slices else map(self._encode_whole, slices)
+        if self._by_pieces and slices:
+            encoded = self._encode_by_pieces(slices)
+        else:
+            encoded = (_encode_each(texts, self._tokenizer) for texts in slices)
         return chain.from_iterable(ids.rows() for ids in encoded)
 
     @cached_property
@@ -67,13 +78,12 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _encode_whole(self, texts: Ragged) -> Ragged:
-        ids = [
-            encoding.ids
-            for some in batched(_as_strings(texts).to_pylist(), 128)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids))))
+    @cached_property
+    def _unsplit_tokenizer(self) -> Tokenizer:
+        """The same model without the costly pattern, for plain words."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
 
     def _encode_by_pieces(self, slices: list[Ragged]) -> Iterator[Ragged]:
         pieces, text_bounds = [], []
@@ -91,25 +101,42 @@ class TokenEncoder:
             yield Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
 
     def _safe_cuts(self, texts: Ragged) -> np.ndarray:
-        """Cut between texts, before a space that leads a word, and between a letter and a comma or full stop."""
+        """Cut between texts, before a space that leads a word, and where a word ends at an ASCII character."""
         this, following = texts.values[:-1], texts.values[1:]
         is_cut = np.zeros(len(texts.values) + 1, bool)
         spaces = np.flatnonzero(this == 0x20)
         is_cut[spaces] = self._opens_word[following[spaces]]
         is_cut[texts.bounds - 1] = False
-        is_letter = ((this | 0x20) >= ord("a")) & ((this | 0x20) <= ord("z"))
-        is_cut[1:-1] |= is_letter & ((following == ord(",")) | (following == ord(".")))
+        is_letter = ((texts.values | 0x20) >= ord("a")) & ((texts.values | 0x20) <= ord("z"))
+        ends_letter = is_letter.copy()
+        # From U+00C0 to U+00FF all characters are letters, but for the signs of multiplication and division.
+        ends_letter[1:] |= (this == 0xC3) & (following != 0x97) & (following != 0xB7)
+        is_cut[1:-1] |= ends_letter[:-1] & ~is_letter[1:] & (following < 0x80) & ~self._in_added_token[following]
         is_cut[texts.bounds] = True
         return np.flatnonzero(is_cut)
 
     def _encode_pieces(self, pieces: Ragged) -> pa.ListArray:
-        """The ids of each piece. Pieces that a space leads can follow any text, so several share one call."""
-        padded, starts = np.pad(pieces.values, (0, 2)), pieces.bounds[:-1]
-        is_word = (pieces.lengths > 1) & (padded[starts] == 0x20) & self._opens_word[padded[starts + 1]]
-        opens_call = ~is_word | (np.arange(len(starts)) % _WORDS_PER_CALL == 0)
-        ids = self._encode_whole(Ragged(pieces.values, np.append(starts[opens_call], len(pieces.values)))).values
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), pieces.bounds)
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+        """The ids of each piece. No token spans two plain words, so these share calls and are told apart by length."""
+        is_plain = pc.match_substring_regex(_as_strings(pieces), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words, others = (
+            Ragged(pieces.values[np.repeat(chosen, pieces.lengths)], bounds_of(pieces.lengths[chosen]))
+            for chosen in (is_plain, ~is_plain)
+        )
+        calls = Ragged(words.values, np.append(words.bounds[:-1:_WORDS_PER_CALL], len(words.values)))
+        ids = _encode_each(calls, self._unsplit_tokenizer).values
+        word_ids = Ragged(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds))
+        other_ids = _encode_each(others, self._tokenizer)
+        both = [pa.ListArray.from_arrays(part.bounds, part.values) for part in (word_ids, other_ids)]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+
+def _encode_each(texts: Ragged, tokenizer: Tokenizer) -> Ragged:
+    ids = [
+        encoding.ids
+        for some in batched(_as_strings(texts).to_pylist(), 32)
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
+    ]
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids))))
 
 
 def _as_strings(texts: Ragged) -> pa.StringArray:
@@ -128,8 +155,11 @@ def _splits_like_byte_level_bpe(settings: dict, vocabulary: dict[str, int]) -> b
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and vocabulary.keys() >= set(pre_tokenizers.ByteLevel.alphabet())
-        and not any(
-            added["lstrip"] or added["rstrip"] or added["single_word"] or set(added["content"]) & set(" ,.")
-            for added in settings["added_tokens"]
-        )
+        and not any(map(_SPACE_INSIDE_TOKEN.search, vocabulary))
+        and all(map(_stays_apart_from_words, settings["added_tokens"]))
     )
+
+
+def _stays_apart_from_words(added_token: dict) -> bool:
+    content = added_token["content"]
+    return not (content.isalpha() or " " in content or any(map(added_token.get, ("lstrip", "rstrip", "single_word"))))

@@ -1,18 +1,22 @@
 """Tokenizing, word hashing and sketching, without Spark."""
 
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfscope.llm import tokenizing
 from shelfscope.llm.ragged import Ragged, bounds_of, whole_groups
 from shelfscope.llm.setsketch import JointLikelihood, merge, sketch
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.llm.verification import Similarity
 from tests.llm.helpers import ODD_TEXTS, plain_ids, read_rows, tokenizer_path, words_of
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x1f", "a", "B", "é", "'", "'s", "'ll", ",", ".", "7", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2028", "\x1f", "a", "B", "é", "'", "'s", "'ll", ",", ".", "7"]
+FRAGMENTS += ["×", "÷", "ж", "!", "<|endoftext|>"]
 texts = st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), max_size=8)
 
 
@@ -32,6 +36,12 @@ def test_odd_and_sample_texts_with_both_kinds_of_tokenizer(tiny_dir, name):
     assert encoded(TokenEncoder(tokenizer_path(name)), values) == [plain_ids(text, name) for text in values]
 
 
+def test_the_library_encodes_a_repeated_word_once(encoder):
+    with mock.patch.object(tokenizing, "_encode_each", wraps=tokenizing._encode_each) as library:
+        encoded(encoder, ["much the same, " * 1000] * 10)
+    assert sum(len(call.args[0].values) for call in library.call_args_list) < 30
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(texts)
 def test_shingle_hashes_overlap_exactly_as_the_shingles_do(values):
