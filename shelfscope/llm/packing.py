@@ -70,7 +70,7 @@ def pack_documents(
     end_id: int = 0,
     pad_id: int = 0,
     open_windows: int = 512,
-    tasks_per_merge: int = 16,
+    tasks_per_merge: int = 4,
 ) -> DataFrame:
     """``(sequence_id, n_tokens, ids, pieces)`` for sequences that hold every id of every row exactly once.
 
