@@ -15,7 +15,7 @@ from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint, materialize
 from shelfscope.storage.sinks import output_folder
 from shelfscope.storage.tables import AppendTable, KeyedTable, ReplacedTable
-from shelfscope.streaming.runtime import catch_up, each_batch, files_without_bytes, keep_aggregate, read_stream
+from shelfscope.streaming.runtime import catch_up, each_batch, keep_aggregate, read_empty_uploads, read_stream
 
 _RANKING = (
     "seo_category string, category_rank bigint, row_count bigint, opportunity_score double, z double, confidence double"
@@ -132,7 +132,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str, output_dir: str |
         ledger.append(entries.withColumns(outcome), batch)
 
     each_batch(chunks, output, load)
-    skipped = files_without_bytes(spark, data_dir, "campaign_workbooks")
+    skipped = read_empty_uploads(spark, data_dir, "campaign_workbooks")
     if skipped is not None:
         unrecorded = materialize(skipped.join(ledger.read(), "file_id", "left_anti"))
         if not unrecorded.isEmpty():

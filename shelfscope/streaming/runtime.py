@@ -47,7 +47,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
     return _reader(spark, path).schema(schema).parquet(path)
 
 
-def files_without_bytes(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def read_empty_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The empty files of a folder of uploads, which its stream never delivers. None for other forms of input."""
     path = locate(spark, data_dir, name)
     return _as_uploads(empty_files(spark, path).withColumn("content", F.lit(b""))) if _holds_uploads(path) else None
