@@ -46,7 +46,7 @@ class PartitionIndex:
     probes: int
     recall: float
 
-    def search(self, queries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    def search(self, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query, ties to the smaller id.
 
         ``score`` is the exact distance. A query never finds the row with its own
@@ -62,6 +62,8 @@ class PartitionIndex:
         sizes, probes, k = self.sizes, self.probes, self.k
         routed = materialize(usable_vectors(queries).withColumn("parts", _routed(self.router, probed, "array<int>")))
         asked = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
+        # Copies of one vector all fall into one partition, which is cut back to tiles of the usual size.
+        tile_rows = min(TILE_ROWS, 2 * int(sizes.mean()) + 1)
         found = search_in_tiles(asked, self.rows, partial(_nearest_in_tile, k=k), _FOUND, tile_rows)
         return best_matches(found, F.asc("score"), k)
 

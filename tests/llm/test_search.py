@@ -94,7 +94,7 @@ def test_a_sample_teaches_an_index_of_clustered_rows_with_a_hot_vector(spark):
     rows = list(enumerate(points.tolist()))
     index = build_index(embeddings(spark, rows), sample_rows=800)
     assert index.sizes.sum() == 3000 and index.probes <= len(index.sizes) / 5
-    found = index.search(embeddings(spark, rows[::20]), tile_rows=200).collect()
+    found = index.search(embeddings(spark, rows[::20])).collect()
     assert recall_of(found, rows, range(0, 3000, 20)) >= 0.9
 
 
