@@ -35,6 +35,8 @@ BLOCK_SHINGLES = 2**20
 _NODE_LOAD = 512
 # From this many blocks on, counting a bucket's shingles costs less than comparing all its sketches.
 _CROWDED_BLOCKS = 8
+# Another block of followers costs only one more copy of their leader, so they are cut this much finer.
+_FOLLOWER_SPLIT = 32
 _TILE = ("tile", "band", "left", "right", "node", "label")
 
 
@@ -145,7 +147,7 @@ def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     """
     company = F.sum(F.col("members") - 1).over(Window.partitionBy("node"))
     buckets = members.withColumn("company", company).groupBy("bucket", "members")
-    blocks = _block_count(F.sum(_load()), block_shingles)
+    blocks = _block_count(F.sum(_load()) * _FOLLOWER_SPLIT, block_shingles)
     leaders = materialize(buckets.agg(F.max(F.struct("company", "node")).alias("leader"), blocks.alias("blocks")))
     led = salted_join(members.select("bucket", "node"), leaders, "bucket", matches="members", spread_by="node")
     offers = led.where(F.col("leader.node") != F.col("node")).repartition("node").groupBy("node", "leader")
