@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.llm.setsketch import REGISTER_TYPE, REGISTERS, sketch
-from shelfscope.llm.tables import document_key, keyed_rows
+from shelfscope.llm.tables import document_key, keyed_rows, use_small_batches
 from shelfscope.llm.verification import ANY_BAND, Similarity, confirmed_links, suspects
 from shelfscope.operators.components import connected_components
 from shelfscope.operators.joins import broadcast_if_few, salted_join
@@ -78,6 +78,7 @@ def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch(columns, ["key", "n_shingles", "fingerprint", "registers"])
                 keys = keys[len(fingerprints) :]
 
+    use_small_batches(docs.sparkSession)
     keyed = docs.select(document_key(), "text")
     schema = f"{keyed.select('key').schema.toDDL()}, n_shingles bigint, fingerprint binary, registers binary"
     return keyed.mapInArrow(describe, schema)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscope.llm.tables import doc_id
+from shelfscope.llm.tables import doc_id, use_small_batches
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ _SEQUENCES = pa.schema(
 # A sequence id is the number of a task or merge, above a counter of this many bits.
 _COUNTER_BITS = 32
 _MERGE_COUNTS_FROM = 2**31
-_TOKENS_PER_BATCH = 2**20
+_TOKENS_PER_BATCH = 2**18
 _ROWS_PER_PAGE = 256
 
 
@@ -87,11 +87,10 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         end = np.array([end_id], _ID_TYPE)
-        for batch in batches:
-            for document, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
-                ids = np.concatenate([ids, end])
-                for start in range(0, len(ids), length):
-                    yield Piece(document, start, len(ids), ids[start : start + length].copy())
+        for document, ids in encoder.documents(batches):
+            ids = np.concatenate([ids, end])
+            for start in range(0, len(ids), length):
+                yield Piece(document, start, len(ids), ids[start : start + length].copy())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _COUNTER_BITS
@@ -103,6 +102,7 @@ def pack_documents(
         first_id = (key[0].as_py() << _COUNTER_BITS) + _MERGE_COUNTS_FROM
         return pa.Table.from_batches(_sequence_batches(merged, first_id, length, pad_id), _SEQUENCES)
 
+    use_small_batches(docs.sparkSession)
     schema = from_arrow_schema(_SEQUENCES)
     packed = materialize(docs.select(doc_id(), "text").mapInArrow(pack, schema), rows_per_page=_ROWS_PER_PAGE)
     merge_no = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / tasks_per_merge)

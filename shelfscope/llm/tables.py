@@ -1,4 +1,4 @@
-"""The tables of a corpus folder, each stored as ``NAME.parquet``."""
+"""The tables of a corpus folder, each stored as ``NAME.parquet``, and helpers for any table of documents."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,18 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a megabyte at a time, unless the session names a batch size of its own.
+
+    Spark's default batches of whole documents take tens of megabytes, several
+    times over and outside the heap, which executors are slow to give back.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """One table as it is stored. ``spread`` repartitions it if its scan would leave most cores idle."""

@@ -6,15 +6,15 @@ these entries are added to the previous totals. Entries and totals go into one
 folder, which counts only once it is complete, and only once for each batch name.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.llm.tables import doc_id
-from shelfscope.llm.tokenizing import TokenEncoder
+from shelfscope.llm.tables import doc_id, use_small_batches
+from shelfscope.llm.tokenizing import TokenEncoder, gathered
 from shelfscope.storage.commits import Commit, CommitFolder
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.tables import empty_table
@@ -33,11 +33,11 @@ def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
     A null or empty text is one document of no bytes and no tokens.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = pa.array(map(len, encoder.encode(batch["text"])), pa.int64())
-            yield batch.drop_columns("text").append_column("n_tokens", counts)
+    def counted(rows: pa.Table) -> list[pa.RecordBatch]:
+        counts = pa.array(map(len, encoder.encode(rows["text"])), pa.int64())
+        return rows.drop_columns("text").combine_chunks().append_column("n_tokens", counts).to_batches()
 
+    use_small_batches(docs.sparkSession)
     described = docs.select(
         doc_id(),
         F.col("source").cast("string"),
@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "text",
     )
-    return described.mapInArrow(count, _ENTRIES)
+    return described.mapInArrow(lambda batches: gathered(batches, counted), _ENTRIES)
 
 
 class TokenLedger:

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import doc_id
+from shelfscope.llm.tables import doc_id, use_small_batches
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.operators.sequences import ordered_groups
 from shelfscope.storage.filesystem import full_uri, join
@@ -45,7 +45,7 @@ _LENGTH, _CHECKSUM, _HEADER = "<Q", "<I", "<q?B"
 _MASK_OFFSET = 0xA282EAD8
 
 _INDEX = "doc_id bigint, file string, offset bigint, n_bytes bigint, n_tokens bigint"
-_BUFFER_BYTES = 4 * 2**20
+_BUFFER_BYTES = 2**20
 
 
 class CorruptRecordError(OSError):
@@ -62,16 +62,16 @@ def write_token_records(
     rows give an empty index and manifest. A file ends once it has ``file_bytes``.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(doc_id(), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = np.dtype("<u2" if max(encoder.id_count - 1, end_id) < 2**16 else "<u4")
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int, bytes]]:
         end = np.array(end_id, id_type).tobytes()
-        for batch in batches:
-            for document, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
-                header = struct.pack(_HEADER, document or 0, document is not None, id_type.itemsize)
-                yield document, len(ids) + 1, frame(header + ids.astype(id_type).tobytes() + end)
+        for document, ids in encoder.documents(batches):
+            header = struct.pack(_HEADER, document or 0, document is not None, id_type.itemsize)
+            yield document, len(ids) + 1, frame(header + ids.astype(id_type).tobytes() + end)
 
     def write(folder: str) -> None:
         uri = full_uri(spark, join(folder, "records"))

@@ -11,7 +11,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
@@ -30,6 +30,7 @@ _SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 # A space and letters of the long-settled alphabets below U+0500: the pattern never splits such a piece.
 _PLAIN_WORD = r"^ [^\P{L}\x{500}-\x{10FFFF}]+$"
 _WORDS_PER_CALL = 32
+_GATHERED_BYTES = 20 * 2**20
 # A space inside a token that could span two words, in a byte-level vocabulary's spelling of white space.
 _SPACE_INSIDE_TOKEN = re.compile("[^ĉĊċČčĠ]Ġ(?!Âł)")
 
@@ -60,14 +61,19 @@ class TokenEncoder:
             self._token_bytes[added["id"]] = len(content)
             self._opens_word[content[0]], self._in_added_token[content] = False, True
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
         """Each text's ids, as unsigned 32-bit numbers."""
-        slices = list(text_slices(texts))
+        slices = [some for chunk in getattr(texts, "chunks", [texts]) for some in text_slices(chunk)]
         if self._by_pieces and slices:
             encoded = self._encode_by_pieces(slices)
         else:
             encoded = (_encode_each(texts, self._tokenizer) for texts in slices)
-        return chain.from_iterable(ids.rows() for ids in encoded)
+        for ids in encoded:
+            yield from ids.rows()
+
+    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        """The ``doc_id`` and the ids of the ``text`` of every row of a task."""
+        return gathered(batches, lambda rows: zip(rows["doc_id"].to_pylist(), self.encode(rows["text"]), strict=True))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -86,19 +92,24 @@ class TokenEncoder:
         return tokenizer
 
     def _encode_by_pieces(self, slices: list[Ragged]) -> Iterator[Ragged]:
+        coded, text_bounds = self._distinct_pieces(slices)
+        _release_memory()
+        known = pa.concat_arrays([self._encode_pieces(some) for some in text_slices(coded.chunks[-1].dictionary)])
+        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks])
+        for bounds in text_bounds:
+            ids, codes = known.take(codes[: bounds[-1]].combine_chunks()), codes[bounds[-1] :]
+            yield Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
+
+    def _distinct_pieces(self, slices: list[Ragged]) -> tuple[pa.ChunkedArray, list[np.ndarray]]:
+        """All pieces as codes into one dictionary, and for each slice the pieces at which its texts begin."""
         pieces, text_bounds = [], []
         for texts in slices:
             cuts = self._safe_cuts(texts)
             pieces.append(_as_strings(Ragged(texts.values, cuts)))
             text_bounds.append(np.searchsorted(cuts, texts.bounds))
         # The empty piece at the end makes sure that there is a dictionary.
-        coded = pa.chunked_array([*pieces, pa.array([""])]).dictionary_encode()
-        del pieces
-        known = pa.concat_arrays([self._encode_pieces(some) for some in text_slices(coded.chunks[-1].dictionary)])
-        codes = pa.chunked_array([chunk.indices for chunk in coded.chunks])
-        for bounds in text_bounds:
-            ids, codes = known.take(codes[: bounds[-1]].combine_chunks()), codes[bounds[-1] :]
-            yield Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds])
+        everything = pa.chunked_array([*pieces, pa.array([""])])
+        return pc.dictionary_encode(everything, memory_pool=pa.system_memory_pool()), text_bounds
 
     def _safe_cuts(self, texts: Ragged) -> np.ndarray:
         """Cut between texts, before a space that leads a word, and where a word ends at an ASCII character."""
@@ -130,6 +141,24 @@ class TokenEncoder:
         return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table], Iterable]) -> Iterator:
+    """All that ``work`` gives for runs of batches with enough text for most of its words to be repeats."""
+    for first in batches:
+        run, size = [first], first.nbytes
+        while size < _GATHERED_BYTES and (batch := next(batches, None)) is not None:
+            run.append(batch)
+            size += batch.nbytes
+        yield from work(pa.Table.from_batches(run))
+        run.clear()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would else keep its peak through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _encode_each(texts: Ragged, tokenizer: Tokenizer) -> Ragged:
     ids = [
         encoding.ids
