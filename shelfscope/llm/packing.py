@@ -5,7 +5,8 @@ at once, and the rest is placed like a short document. Each task keeps a fixed
 number of windows open and puts a piece into the one that it fits most tightly.
 When none fits and no more may be opened, the fullest is emitted. The windows
 still open at the end of the tasks are taken apart and packed again, largest
-piece first, a few tasks' worth at a time. Only these leftovers are shuffled.
+piece first, a few tasks' worth at a time. Each such merge leaves at most one
+window half empty, and those are merged once more. Only leftovers are shuffled.
 """
 
 from bisect import bisect_left, insort
@@ -39,7 +40,7 @@ _SEQUENCES = pa.schema(
 )
 # A sequence id is the number of a task or merge, above a counter of this many bits.
 _COUNTER_BITS = 32
-_MERGE_COUNTS_FROM = 2**31
+_FIRST_MERGE_COUNTS_FROM, _LAST_MERGE_COUNTS_FROM = 2 * 2**30, 3 * 2**30
 _TOKENS_PER_BATCH = 2**18
 _ROWS_PER_PAGE = 256
 
@@ -96,19 +97,23 @@ def pack_documents(
         first_id = TaskContext.get().partitionId() << _COUNTER_BITS
         return _sequence_batches(best_fit(cut(batches), length, open_windows), first_id, length, pad_id)
 
-    def merge(key: tuple[pa.Scalar, ...], windows: pa.Table) -> pa.Table:
-        pieces = sorted(_taken_apart(windows.sort_by("sequence_id")), key=lambda piece: -len(piece.ids))
-        merged = best_fit(pieces, length, open_windows * tasks_per_merge)
-        first_id = (key[0].as_py() << _COUNTER_BITS) + _MERGE_COUNTS_FROM
-        return pa.Table.from_batches(_sequence_batches(merged, first_id, length, pad_id), _SEQUENCES)
+    def merged(sequences: DataFrame, fan_in: int, counts_from: int) -> DataFrame:
+        def merge(key: tuple[pa.Scalar, ...], windows: pa.Table) -> pa.Table:
+            pieces = sorted(_taken_apart(windows.sort_by("sequence_id")), key=lambda piece: -len(piece.ids))
+            repacked = best_fit(pieces, length, windows_per_merge)
+            first_id = (key[0].as_py() << _COUNTER_BITS) + counts_from
+            return pa.Table.from_batches(_sequence_batches(repacked, first_id, length, pad_id), _SEQUENCES)
+
+        merge_no = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / fan_in)
+        return sequences.withColumn("merge_no", merge_no).groupBy("merge_no").applyInArrow(merge, schema)
 
     use_small_batches(docs.sparkSession)
-    schema = from_arrow_schema(_SEQUENCES)
+    schema, windows_per_merge = from_arrow_schema(_SEQUENCES), open_windows * tasks_per_merge
+    is_leftover, is_half_empty = F.col("leftover"), F.col("n_tokens") <= length // 2
     packed = materialize(docs.select(doc_id(), "text").mapInArrow(pack, schema), rows_per_page=_ROWS_PER_PAGE)
-    merge_no = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / tasks_per_merge)
-    leftovers = packed.where(F.col("leftover")).withColumn("merge_no", merge_no)
-    merged = leftovers.groupBy("merge_no").applyInArrow(merge, schema)
-    return packed.where(~F.col("leftover")).unionByName(merged).drop("leftover")
+    first = materialize(merged(packed.where(is_leftover), tasks_per_merge, _FIRST_MERGE_COUNTS_FROM))
+    last = merged(first.where(is_half_empty), windows_per_merge, _LAST_MERGE_COUNTS_FROM)
+    return packed.where(~is_leftover).union(first.where(~is_half_empty)).union(last).drop("leftover")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
