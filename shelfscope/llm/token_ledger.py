@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.llm.tables import doc_id, use_small_batches
-from shelfscope.llm.tokenizing import TokenEncoder, gathered
+from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.storage.commits import Commit, CommitFolder
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.tables import empty_table
@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         "text",
     )
-    return described.mapInArrow(lambda batches: gathered(batches, counted), _ENTRIES)
+    return described.mapInArrow(lambda batches: encoder.over(batches, counted), _ENTRIES)
 
 
 class TokenLedger:

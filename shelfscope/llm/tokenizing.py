@@ -7,9 +7,11 @@ the pattern is sure to split, the library encodes each distinct piece once, and
 the ids are put together again. They equal those of the whole texts.
 """
 
+import ctypes
 import hashlib
 import json
 import os
+import platform
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
@@ -19,7 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfscope.llm.ragged import Ragged, bounds_of, text_slices
 
@@ -73,7 +75,20 @@ class TokenEncoder:
 
     def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         """The ``doc_id`` and the ids of the ``text`` of every row of a task."""
-        return gathered(batches, lambda rows: zip(rows["doc_id"].to_pylist(), self.encode(rows["text"]), strict=True))
+        return self.over(batches, lambda rows: zip(rows["doc_id"].to_pylist(), self.encode(rows["text"]), strict=True))
+
+    def over(self, batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table], Iterable]) -> Iterator:
+        """All that ``work`` gives for a task's batches, gathered until most of their words are repeats."""
+        for first in batches:
+            run, size = [first], first.nbytes
+            while size < _GATHERED_BYTES and (batch := next(batches, None)) is not None:
+                run.append(batch)
+                size += batch.nbytes
+            yield from work(pa.Table.from_batches(run))
+            run.clear()
+        for loaded in ("_tokenizer", "_unsplit_tokenizer"):
+            vars(self).pop(loaded, None)
+        _release_memory()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -82,6 +97,9 @@ class TokenEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, models.BPE):
+            # The library's own cache of words outlives the tokenizer, so a worker would grow with every task.
+            tokenizer.model._resize_cache(0)
         return tokenizer
 
     @cached_property
@@ -141,22 +159,11 @@ class TokenEncoder:
         return pa.concat_arrays(both).take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
 
-def gathered(batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table], Iterable]) -> Iterator:
-    """All that ``work`` gives for runs of batches with enough text for most of its words to be repeats."""
-    for first in batches:
-        run, size = [first], first.nbytes
-        while size < _GATHERED_BYTES and (batch := next(batches, None)) is not None:
-            run.append(batch)
-            size += batch.nbytes
-        yield from work(pa.Table.from_batches(run))
-        run.clear()
-        _release_memory()
-
-
 def _release_memory() -> None:
     """Hand freed memory back. A worker outlives its task, and would else keep its peak through all later stages."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
 
 
 def _encode_each(texts: Ragged, tokenizer: Tokenizer) -> Ragged:
