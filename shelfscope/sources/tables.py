@@ -161,8 +161,10 @@ def _scan(spark: SparkSession, path: str, name: str, extra_columns: bool) -> Dat
         # Campaign headers vary and unknown columns are kept, so the stored ones are read.
         return as_campaigns(csv_scan(spark, path) if is_csv else spark.read.parquet(path))
     if name == "play_listings" and (is_csv or extra_columns):
-        raw = csv_scan(spark, path) if is_csv else spark.read.parquet(path)
-        listings, declared = _with_arrival(_conform_listings(raw), "scraped_at"), StructType.fromDDL(SCHEMAS[name])
+        raw, declared = csv_scan(spark, path) if is_csv else spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name])
+        if raw.schema == declared:
+            return raw
+        listings = _with_arrival(_conform_listings(raw), "scraped_at")
         extras = [column(extra) for extra in listings.columns if extra_columns and extra not in declared.names]
         return listings.select(*[F.col(field.name).cast(field.dataType) for field in declared], *extras)
     if path.endswith(".parquet"):
