@@ -9,6 +9,7 @@ results are then merged (Turtle and Flood, "Query evaluation: strategies and
 optimizations", 1995).
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from shelfscope.llm.ragged import from_lists
 from shelfscope.llm.tiles import TILE_QUERIES, TILE_ROWS, best_matches, search_in_tiles
 
-# Below this sum of absolute weights, no score or bound can overflow 64 bits.
-_MOST_WEIGHT = 2**31
+# While the sizes of a query's products add up to less than this, no score or bound can overflow 64 bits.
+_SAFE_SUM = 2.0**62
 # This part of a shard is searched first, to have a threshold for the rest.
 _LEAD_SHARE = 1 / 8
 
@@ -39,8 +40,8 @@ def top_inner_products(
     Both sides have a distinct ``vec_id`` and ``terms``, a map from term numbers to
     whole weights of either sign, and are read twice. Every row but the one with
     the query's id is a candidate; one that shares no term scores 0. Rows with a
-    null id or map take no part, and a null weight is 0. A vector whose absolute
-    weights add up to 2 ** 31 is refused, since its scores might not be exact.
+    null id or map take no part, and a null weight is 0. Scores are exact whatever
+    the weights; one beyond 64 bits counts as the nearest number within them.
     """
 
     def postings(side: DataFrame) -> DataFrame:
@@ -72,10 +73,10 @@ class Segment:
         self._highest = np.maximum.reduceat(self._weights, starts)
         self._lowest = np.minimum.reduceat(self._weights, starts)
 
-    def reaching(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
+    def reaching(self, terms: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the rows that score at least ``threshold`` for a query."""
         _, lists, asked = np.intersect1d(self._terms, terms, assume_unique=True, return_indices=True)
-        weights = weights[asked]
+        weights = self._widened(weights[asked], lists)
         bounds = np.maximum(0, np.maximum(weights * self._highest[lists], weights * self._lowest[lists]))
         weakest_first = np.argsort(bounds)
         lists, weights = lists[weakest_first], weights[weakest_first]
@@ -83,7 +84,7 @@ class Segment:
         within_reach = np.concatenate([[0], np.cumsum(bounds[weakest_first])])
         non_essential = int(np.searchsorted(within_reach[1:], threshold))
 
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), weights.dtype)
         for number, weight in zip(lists[non_essential:], weights[non_essential:]):
             self._traverse(number, weight, scores)
         rows = np.flatnonzero(scores + within_reach[non_essential] >= threshold)
@@ -91,14 +92,19 @@ class Segment:
         for place in reversed(range(non_essential)):
             if not len(rows):
                 break
-            scores += weights[place] * self._probe(lists[place], rows)
+            scores += weights[place] * self._probe(lists[place], rows).astype(scores.dtype, copy=False)
             competitive = scores + within_reach[place] >= threshold
             rows, scores = rows[competitive], scores[competitive]
         return self.ids[rows], scores
 
+    def _widened(self, weights: np.ndarray, lists: np.ndarray) -> np.ndarray:
+        """A query's weights for these lists, as integers of any size where 64 bits might not do."""
+        largest = np.maximum(self._highest[lists], -self._lowest[lists].astype(float))
+        return weights if np.abs(weights.astype(float)) @ largest < _SAFE_SUM else weights.astype(object)
+
     def _traverse(self, number: int, weight: int, scores: np.ndarray) -> None:
         span = slice(*self._bounds[number : number + 2])
-        np.add.at(scores, self._rows[span], weight * self._weights[span])
+        np.add.at(scores, self._rows[span], weight * self._weights[span].astype(scores.dtype, copy=False))
 
     def _probe(self, number: int, rows: np.ndarray) -> np.ndarray:
         start, end = self._bounds[number : number + 2]
@@ -107,8 +113,6 @@ class Segment:
 
 
 def _search_shard(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    for side in (queries, rows):
-        _check_exactness(side)
     lead = max(k + 1, int(rows.num_rows * _LEAD_SHARE))
     segments = [Segment(some) for some in (rows[:lead], rows[lead:]) if some.num_rows]
     query_ids = queries["vec_id"].to_numpy()
@@ -122,18 +126,14 @@ def _best(
     segments: list[Segment], query_id: int, terms: np.ndarray, weights: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     ids = scores = np.empty(0, np.int64)
+    limits = np.iinfo(np.int64)
     for segment in segments:
-        threshold = scores[-1] if len(scores) == k else np.iinfo(np.int64).min
+        threshold = int(scores[-1]) if len(scores) == k and scores[-1] > limits.min else -math.inf
         new_ids, new_scores = segment.reaching(terms, weights, threshold)
+        new_scores = new_scores.clip(limits.min, limits.max).astype(np.int64)
         others = new_ids != query_id
         ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
-        top = np.lexsort((ids, -scores))[:k]
+        # Unlike negation, the complement reverses the order of the lowest number too.
+        top = np.lexsort((ids, ~scores))[:k]
         ids, scores = ids[top], scores[top]
     return ids, scores
-
-
-def _check_exactness(vectors: pa.Table) -> None:
-    weights = from_lists(vectors["weights"])
-    too_heavy = np.flatnonzero(weights._replace(values=np.abs(weights.values.astype(float))).sums() >= _MOST_WEIGHT)
-    if len(too_heavy):
-        raise OverflowError(f"The weights of vector {vectors['vec_id'][too_heavy[0]]} are too large for exact scores")

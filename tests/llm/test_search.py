@@ -6,7 +6,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
 
 from shelfscope.llm.jobs import nearest_neighbours
 from shelfscope.llm.maxscore import Segment, quantized_terms, top_inner_products
@@ -22,7 +21,21 @@ def sparse(spark, vectors):
     return table(spark, list(vectors.items()), vec_id="int64", terms=pa.map_(pa.int64(), pa.int64()))
 
 
-@pytest.mark.parametrize("weights, k", [(range(-3, 4), 5), (range(1, 200), 3), ([-1], 4), ([1, 2], 500)])
+def inner_product(left, right):
+    return min(max(sum(weight * right.get(term, 0) for term, weight in left.items()), -(2**63)), 2**63 - 1)
+
+
+@pytest.mark.parametrize(
+    "weights, k",
+    [
+        (range(-3, 4), 5),
+        (range(1, 200), 3),
+        ([-1], 4),
+        ([1, 2], 500),
+        ([1 - 2**63, -(2**40), -3, 1, 2**31 + 1, 2**63 - 1], 5),
+        ([-(2**40)], 110),
+    ],
+)
 def test_inner_products_match_brute_force_across_shards(spark, weights, k):
     draw = random.Random(k)
     vectors = {
@@ -35,7 +48,7 @@ def test_inner_products_match_brute_force_across_shards(spark, weights, k):
 
     expected = []
     for asker, query in queries.items():
-        scores = {number: sum(w * query.get(term, 0) for term, w in terms.items()) for number, terms in vectors.items()}
+        scores = {number: inner_product(terms, query) for number, terms in vectors.items()}
         best = sorted(set(vectors) - {asker}, key=lambda number: (-scores[number], number))[:k]
         expected += [(asker, rank, number, scores[number]) for rank, number in enumerate(best, 1)]
     rows = sparse(spark, vectors | {999: None, None: {1: 9}})
@@ -60,10 +73,11 @@ def test_quantized_vectors_of_odd_rows(spark):
     assert top_inner_products(vectors, vectors.limit(0), 5).collect() == []
 
 
-def test_weights_that_could_overflow_are_refused(spark):
-    vectors = sparse(spark, {1: {1: 2**40}, 2: {1: 2**40}})
-    with pytest.raises(PythonException, match="too large"):
-        top_inner_products(vectors, vectors, 1).collect()
+def test_huge_products_that_cancel_leave_an_exact_score(spark):
+    huge = 2**40
+    vectors = sparse(spark, {1: {1: huge, 2: huge, 3: 1}, 2: {1: huge, 2: -huge, 3: 7}, 3: {3: 6}, 4: {1: huge}})
+    found = top_inner_products(vectors.where("vec_id = 1"), vectors, 3)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 4, 2**63 - 1), (1, 2, 2, 7), (1, 3, 3, 6)]
 
 
 def recall_of(found, rows, query_ids, k=10):
