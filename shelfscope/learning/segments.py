@@ -6,6 +6,7 @@ through a hash of its id. The draws and the passes are plain aggregates.
 """
 
 import json
+import math
 import sys
 from dataclasses import asdict, dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfscope.operators.scoring import all_moments
-from shelfscope.storage.scratch import checkpoint
+from shelfscope.storage.scratch import materialize
 
 FEATURES = ("ctr", "cvr_click_to_install", "roas", "repeat_rate")
 
@@ -38,7 +39,8 @@ class SegmentModel:
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Each ``row_id`` of ``segment_points`` with its ``segment`` and its distance to that segment's mean."""
-        placed = _standardised(points, self.shift, self.scale).withColumn("segment", _nearest(self.centres))
+        segment = _nearest(_squared_distances(self.centres))
+        placed = _standardised(points, self.shift, self.scale).withColumn("segment", segment)
         distance = F.sqrt(F.get(_squared_distances(self.means), F.col("segment")))
         return placed.select("row_id", "segment", distance.alias("centre_distance"))
 
@@ -53,10 +55,13 @@ class SegmentModel:
 
 
 def segment_points(metrics: DataFrame) -> DataFrame:
-    """The rows whose four features are all present and not negative, on a log scale. The result is checkpointed."""
-    features = checkpoint(metrics.select("row_id", *FEATURES)).dropna().where(F.least(*FEATURES) >= 0)
-    # A ratio that overflowed counts as the largest double.
-    return features.withColumns({name: F.log1p(F.least(name, F.lit(sys.float_info.max))) for name in FEATURES})
+    """The rows whose four features are all present and not negative, on a log scale, stored for many passes."""
+
+    def logarithm(name: str) -> Column:
+        # A ratio that overflowed counts as the largest double.
+        return F.when(F.col(name).between(0, math.inf), F.log1p(F.least(name, F.lit(sys.float_info.max)))).alias(name)
+
+    return materialize(metrics.select("row_id", *map(logarithm, FEATURES))).dropna()
 
 
 def fit_segments(points: DataFrame, k: int) -> SegmentModel:
@@ -88,7 +93,9 @@ def fit_segments(points: DataFrame, k: int) -> SegmentModel:
 
 
 def _standardised(points: DataFrame, shift: list[float], scale: list[float]) -> DataFrame:
-    return points.withColumns({name: (F.col(name) - by) / unit for name, by, unit in zip(FEATURES, shift, scale)})
+    # No feature is null. Saying so keeps null checks out of the code that every pass generates.
+    scaled = [F.coalesce((F.col(name) - by) / unit, F.lit(0.0)) for name, by, unit in zip(FEATURES, shift, scale)]
+    return points.withColumns(dict(zip(FEATURES, scaled)))
 
 
 def _squared_distances(centres: Points) -> Column:
@@ -98,16 +105,16 @@ def _squared_distances(centres: Points) -> Column:
     return F.expr(f"array({', '.join(map(squared_distance, centres))})")
 
 
-def _nearest(centres: Points) -> Column:
-    distances = _squared_distances(centres)
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _measure(scaled: DataFrame, centres: Points, previous: Points) -> list[Row]:
     """Per non-empty segment: its mean, its farthest point, and how many of its rows ``previous`` put elsewhere."""
-    distance = F.array_min(_squared_distances(centres))
+    now, earlier = F.col("now"), F.col("earlier")
     segments = (
-        scaled.withColumns({"segment": _nearest(centres), "before": _nearest(previous), "distance": distance})
+        scaled.withColumns({"now": _squared_distances(centres), "earlier": _squared_distances(previous)})
+        .withColumns({"segment": _nearest(now), "before": _nearest(earlier), "distance": F.array_min(now)})
         .groupBy("segment")
         .agg(
             F.array(*map(F.avg, FEATURES)).alias("mean"),
