@@ -24,7 +24,8 @@ MEASURES = ("n_documents", "n_bytes", "n_tokens")
 
 _TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_bytes bigint, n_tokens bigint"
 _ENTRIES = f"doc_id bigint, {_TOTALS}"
-_SNAPSHOT = ".snapshot"
+# Every commit's label ends in one of these, so no batch name can be mistaken for either.
+_CHANGES, _SNAPSHOT = ".changes", ".snapshot"
 
 
 def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
@@ -91,11 +92,11 @@ class TokenLedger:
                 live = _net(self._entries(history).unionByName(entries), ["doc_id", *GROUP])
                 self._store(live.orderBy("doc_id"), folder, "snapshot")
 
-        self._folder.commit(write, batch + _SNAPSHOT if compact else batch)
+        self._folder.commit(write, batch + (_SNAPSHOT if compact else _CHANGES))
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
-        return [commit.label.removesuffix(_SNAPSHOT) for commit in self._folder.commits()]
+        return [commit.label.rpartition(".")[0] for commit in self._folder.commits()]
 
     def totals(self, as_of: str | None = None) -> DataFrame:
         """One row per group that has documents, now or just after the batch ``as_of``."""

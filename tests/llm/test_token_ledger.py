@@ -57,6 +57,14 @@ def test_a_revision_touches_one_tokenizer_and_a_deletion_all(spark, output, enco
     assert ledger.totals().isEmpty()
 
 
+def test_a_batch_named_like_a_snapshot_hides_no_earlier_counts(spark, output, encoder):
+    ledger, names = TokenLedger(spark, output), ["crawl", "crawl.snapshot", "crawl.changes"]
+    for number, name in [*enumerate(names), *enumerate(names, 10)]:
+        ledger.commit(name, count_tokens(documents(spark, [(number, "one two")]).coalesce(1), encoder))
+    assert sorted(row.doc_id for row in ledger.counts().collect()) == [0, 1, 2]
+    assert ledger.batches() == names
+
+
 def test_a_stopped_batch_leaves_no_trace_and_can_be_repeated(spark, output, encoder, monkeypatch):
     def stop(*_):
         raise ConnectionError
