@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.boilerplate import MIN_SITES, remove_boilerplate
+from shelfscope.llm.clustering import cluster_embeddings
+from shelfscope.llm.importance import HashedNgrams, draw_documents, fit_importance
+from shelfscope.llm.main_text import SAMPLE_PAGES, extract_main_text, label_by_markup, train_token_weights
 from shelfscope.llm.maxscore import quantized_terms, top_inner_products
 from shelfscope.llm.mixing import plan_mix
 from shelfscope.llm.near_duplicates import near_duplicate_groups
 from shelfscope.llm.nearest import build_index
 from shelfscope.llm.packing import pack_documents, pieces_of
 from shelfscope.llm.quality import ACCEPT_FROM, is_held_out, quality_score, train_quality_model
-from shelfscope.llm.tables import doc_id, read_corpus_table
+from shelfscope.llm.tables import doc_id, read_corpus_table, use_small_batches
 from shelfscope.llm.tiles import finite_vectors
 from shelfscope.llm.token_ledger import TokenLedger, count_tokens
 from shelfscope.llm.token_records import read_token_records, write_token_records
@@ -107,3 +110,29 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10, query
     """Index all embeddings and find the nearest ones for the ids that ``query_every`` divides."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return build_index(embeddings, k).search(embeddings.where(F.col("vec_id") % query_every == 0))
+
+
+def main_texts(spark: SparkSession, data_dir: str, *, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
+    """Extract the article of every page, with weights learned from the sampled pages that mark their own."""
+    use_small_batches(spark)
+    pages = read_corpus_table(spark, data_dir, "pages", spread=True).select("page_id", "url", "html")
+    extracted = extract_main_text(pages, train_token_weights(label_by_markup(pages, sample_pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def importance_sample(
+    spark: SparkSession, data_dir: str, *, percent: int = 10, longest: int = 1, buckets: int = 10_000, seed: int = 2024
+) -> DataFrame:
+    """Score every document by its likeness to the ``benchmark`` texts, and rank the share that is drawn."""
+    use_small_batches(spark)
+    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    importance = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"), HashedNgrams(longest, buckets))
+    return draw_documents(docs, importance, percent, seed=seed)
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, *, dimensions: int = 64, k: int = 8, iterations: int = 10, seed: int = 3
+) -> DataFrame:
+    """Cluster all embeddings, and return each one's cluster and squared distance with the inertias."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return cluster_embeddings(embeddings, dimensions, k, iterations=iterations, seed=seed).with_summary()

@@ -50,3 +50,41 @@ WITH lines AS (
 SELECT doc_id, c.text, coalesce(c.removed, 0) AS n_removed_lines
 FROM documents LEFT JOIN cleaned c USING (doc_id)
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit; 3988292384 is its reflected polynomial.
+IMPORTANCE_SAMPLE = r"""
+WITH texts AS (
+    SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark
+), words AS MATERIALIZED (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts
+), spelt AS (
+    SELECT word, encode(word)::BIT AS bits FROM (SELECT DISTINCT word FROM words)
+), buckets AS MATERIALIZED (
+    SELECT word, xor(4294967295, list_reduce(
+        [get_bit(bits, xor(place, 7)::INT)::BIGINT FOR place IN range(bit_length(bits))],
+        lambda crc, input: xor(crc >> 1, (xor(crc, input) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+    FROM spelt
+), counts AS (
+    SELECT bucket, count(*) FILTER (NOT is_target)::DOUBLE AS s, count(*) FILTER (is_target)::DOUBLE AS t
+    FROM words JOIN buckets USING (word) GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counts
+), weights AS (
+    SELECT doc_id, count(*) AS n_features, floor(sum(gain) / count(*))::BIGINT AS weight
+    FROM words JOIN buckets USING (word) JOIN gains USING (bucket) WHERE NOT is_target GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, coalesce(n_features, 0) AS n_features, coalesce(weight, 0) AS weight, coalesce(weight, 0)
+        + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN weights USING (doc_id)
+), places AS (
+    SELECT *, row_number() OVER (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id) AS place,
+        10 * count(*) FILTER (n_features >= 20) OVER () // 100 AS drawn
+    FROM scores
+)
+SELECT doc_id, n_features, weight, score, CASE WHEN n_features >= 20 AND place <= drawn THEN place END AS rank
+FROM places
+"""

@@ -7,7 +7,7 @@ from shelfscope.llm import jobs, plain_sql
 from shelfscope.llm.tables import SCHEMAS
 
 
-@pytest.mark.parametrize("name", ["url_verdicts", "inner_product_matches", "lines_deduplicated"])
+@pytest.mark.parametrize("name", ["url_verdicts", "inner_product_matches", "lines_deduplicated", "importance_sample"])
 def test_a_job_returns_what_its_statement_does(spark, sample_dir, name):
     connection = duckdb.connect()
     for table in SCHEMAS:
