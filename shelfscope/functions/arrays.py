@@ -18,6 +18,16 @@ def first_position(headers: Column, spellings: Sequence[str]) -> Column:
     return (F.get(F.array_remove(found, 0), 0) - 1).cast("int")
 
 
+def leftmost_positions(headers: Column) -> Column:
+    """The index, from 0, at which each different header that is not null first occurs."""
+
+    def positions(bound: Column) -> Column:
+        names = F.array_distinct(F.array_compact(bound))
+        return F.transform(names, lambda name: (F.array_position(bound, name) - 1).cast("int"))
+
+    return once(headers, positions)
+
+
 def count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many of the ``size`` elements of a sorted array are at most ``value``, by binary search."""
     steps = array_literal([2**bit for bit in reversed(range(size.bit_length()))], "int")

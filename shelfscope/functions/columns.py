@@ -19,7 +19,7 @@ def reusable(build: Callable) -> Callable:
 
     @wraps(build)
     def build_or_recall(*arguments):
-        is_plain = all(isinstance(argument, str | float | tuple) for argument in arguments)
+        is_plain = all(isinstance(argument, str | bool | float | tuple) for argument in arguments)
         return (remembered if is_plain else build)(*arguments)
 
     return build_or_recall

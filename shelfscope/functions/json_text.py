@@ -1,16 +1,27 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing that keeps every value's type and every number's own digits.
+
+Asked for text, ``from_json`` rewrites numbers (1.50 as 1.5, 1e999 as Infinity),
+rejects long ones, and makes a string look like any other value. So a document is
+first *tagged*: each number becomes a string, and strings and numbers get a first
+character that no other value has. ``text_of`` and ``type_of`` read a tagged value.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfscope.functions.arrays import once
 from shelfscope.functions.columns import ColumnOrName, column
-from shelfscope.functions.display import fill, plain_decimal
 
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+# Each match starts where the last ended, so tagging stops at the first fault and leaves it for the parser to find.
+_NEXT_SCALAR = rf'\G((?:[^"0-9-]++|"{STRING_CONTENT}"\s*+:)*+)(?:(")({STRING_CONTENT})"|({_NUMBER})(?=\s*+[,\]}}]))'
+_TAGGED_SCALAR = rf'("{STRING_CONTENT}":)|(")\\"/({STRING_CONTENT}")|"/([^"]*+)"'
+_STRING_TAG, _NUMBER_TAG = '"/', "/"
+
 
 def parse_document(text: ColumnOrName, schema: str) -> Column:
     """The text as a value of ``schema``; null unless it is exactly one valid JSON value.
@@ -20,20 +31,48 @@ def parse_document(text: ColumnOrName, schema: str) -> Column:
     of two array elements rules out both, unless the text closes that array by
     itself. The few texts that might are checked for it.
     """
-    text = column(text)
-    closes_early = text.rlike(r"null\s*+\]") & F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
+    return _parse(column(text), column(text), schema)
+
+
+def parse_tagged(text: ColumnOrName, schema: str) -> Column:
+    """Like ``parse_document`` for an object or array; whatever ``schema`` reads as text is a tagged value."""
+    return _parse(column(text), F.regexp_replace(column(text), _NEXT_SCALAR, r'$1"\\$2/$3$4"'), schema)
+
+
+def _parse(original: Column, text: Column, schema: str) -> Column:
+    closes_early = original.rlike(r"null\s*+\]") & F.json_array_length(F.concat(F.lit("["), text)).isNotNull()
     return once(
         F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON),
         lambda pair: F.when((F.size(pair) == 2) & F.get(pair, 1).isNull() & ~closes_early, F.get(pair, 0)),
     )
 
 
-def as_written(field: ColumnOrName, document: ColumnOrName) -> Column:
-    """A field's text without the exponent that Spark gives a large JSON decimal: 10000000.0, not 1.0E7."""
-    field = column(field)
-    is_string = column(document).contains(fill('"{field}"', field=field))
-    rewritten = field.rlike(r"\A-?\d\.\d+E-?\d+\z") & ~is_string
-    return F.when(rewritten, plain_decimal(field.try_cast("double"))).otherwise(field)
+def is_object(tagged: Column) -> Column:
+    """Whether a tagged value is an object, whose members ``from_json`` gives as tagged values again."""
+    return tagged.startswith("{")
+
+
+def type_of(tagged: Column) -> Column:
+    """'string', 'number', 'array', 'object', 'null' or 'boolean'."""
+    kind = F.when(tagged.isNull(), "null")
+    for start, name in {_STRING_TAG: "string", _NUMBER_TAG: "number", "[": "array", "{": "object"}.items():
+        kind = kind.when(tagged.startswith(start), name)
+    return kind.otherwise("boolean")
+
+
+def text_of(tagged: Column) -> Column:
+    """A string's value, or any other value's JSON with numbers as written and no white space; null for null."""
+    return (
+        F.when(tagged.startswith(_STRING_TAG), F.substr(tagged, F.lit(len(_STRING_TAG) + 1)))
+        .when(tagged.startswith(_NUMBER_TAG), F.substr(tagged, F.lit(len(_NUMBER_TAG) + 1)))
+        .otherwise(F.regexp_replace(tagged, _TAGGED_SCALAR, "$1$2$3$4"))
+    )
+
+
+def with_plain_characters(json: Column) -> Column:
+    """JSON that Spark wrote, with the characters that it escapes as surrogate pairs, such as emoji, spelt out."""
+    others_escaped = F.replace(F.regexp_replace(json, r"(\\uD[89A-F])|(\\\\?)", "$1$2$2"), F.lit('"'), F.lit('\\"'))
+    return F.get(F.from_json(F.concat(F.lit('["'), others_escaped, F.lit('"]')), "array<string>"), 0)
 
 
 def strings_in(array_text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.fields import APP_STORE, PLAY
+from shelfscope.functions.arrays import leftmost_positions, once
 from shelfscope.functions.numbers import or_zero, star_rating, truncate
 from shelfscope.functions.stats import total
 from shelfscope.functions.text import match_key
@@ -19,7 +20,9 @@ from shelfscope.operators.ranking import first_per_key, top_k, top_per_group, wi
 from shelfscope.operators.store import HTTP_OK, with_listing
 from shelfscope.storage.scratch import checkpoint, materialize
 
-CATALOG_COLUMNS = ("store", "app", "source_id", "category", "rating", "reviews", "installs", "price", "description")
+FIGURES = ("category", "rating", "reviews", "installs", "price")
+CATALOG_COLUMNS = ("store", "app", "source_id", *FIGURES, "description")
+EXPORT_CATALOG_COLUMNS = ("store", "app", "file_id", "record_no", *FIGURES)
 
 
 def union_stores(play_listings: DataFrame, store_answers: DataFrame, arrival: str = "fetch_id") -> DataFrame:
@@ -27,12 +30,31 @@ def union_stores(play_listings: DataFrame, store_answers: DataFrame, arrival: st
 
     The column ``arrival`` of the lookup service's answers becomes their ``source_id``.
     """
-    play = clean_light(play_listings).withColumns({"store": F.lit(PLAY), "source_id": F.col("row_id")})
-    store = with_listing(store_answers.where(F.col("http_status") == HTTP_OK), "body").withColumns(
-        {"store": F.lit(APP_STORE), "source_id": F.col(arrival), "reviews": or_zero(truncate(F.col("reviews")))}
+    play = play_listings.withColumn("source_id", F.col("row_id"))
+    store = with_listing(store_answers.where(F.col("http_status") == HTTP_OK), "body")
+    return _aligned(play, store.withColumn("source_id", F.col(arrival))).select(*CATALOG_COLUMNS, "app_id")
+
+
+def union_exports(play_records: DataFrame, store_records: DataFrame) -> DataFrame:
+    """Like ``union_stores``, for records that are known by ``file_id`` and ``record_no`` and have a map of ``extras``.
+
+    The App Store's extras get lower-case names, as Play's have; of names that
+    become equal the first counts. Its price tier becomes the extra ``type``.
+    """
+    tier = F.struct(F.lit("type").alias("key"), F.col("app_type").alias("value"))
+    lowered = F.transform(F.map_entries("extras"), lambda extra: extra.withField("key", F.lower(extra.key)))
+    extras = once(
+        F.array_prepend(lowered, tier),
+        lambda entries: F.map_from_entries(F.transform(leftmost_positions(entries.key), lambda at: entries[at])),
     )
-    both = union_by_name(zero_fill(play, ["installs"]), zero_fill(store, ["installs"]))
-    return both.dropna(subset="app").select(*CATALOG_COLUMNS, "app_id")
+    both = _aligned(play_records, store_records.withColumn("extras", extras))
+    return both.select(*EXPORT_CATALOG_COLUMNS, "extras")
+
+
+def _aligned(raw_play: DataFrame, typed_store: DataFrame) -> DataFrame:
+    play = clean_light(raw_play).withColumn("store", F.lit(PLAY))
+    store = typed_store.withColumns({"store": F.lit(APP_STORE), "reviews": or_zero(truncate(F.col("reviews")))})
+    return union_by_name(zero_fill(play, ["installs"]), zero_fill(store, ["installs"])).dropna(subset="app")
 
 
 def build_catalog(listings: DataFrame) -> DataFrame:

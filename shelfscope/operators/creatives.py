@@ -8,6 +8,8 @@ from shelfscope.functions.display import fill
 from shelfscope.functions.numbers import or_zero
 from shelfscope.functions.text import strip, unquote, word_count
 from shelfscope.operators.generation import generate
+from shelfscope.operators.reply_cache import ReplyCache
+from shelfscope.sources.text_blocks import BLOCK_MARK, as_block_body
 from shelfscope.text_models import ModelLoader
 
 # The labels of ad copy (pdp is the product page), and the limits that the prompt sets.
@@ -25,10 +27,13 @@ CREATIVE_PROMPT = (
 )
 
 
-def generate_creatives(categories: DataFrame, load_model: ModelLoader, template: str = CREATIVE_PROMPT) -> DataFrame:
+def generate_creatives(
+    categories: DataFrame, load_model: ModelLoader, template: str = CREATIVE_PROMPT, cache: ReplyCache | None = None
+) -> DataFrame:
     """Add each ``seo_category``'s ``prompt`` and the model's unparsed ``raw_output``. A failure stops the job."""
     prompts = categories.withColumn("prompt", fill(template, category="seo_category"))
-    return generate(prompts, load_model, tolerate_failures=False).drop("error").withColumnRenamed("reply", "raw_output")
+    ask = cache.answer if cache else generate
+    return ask(prompts, load_model, tolerate_failures=False).drop("error").withColumnRenamed("reply", "raw_output")
 
 
 def labeled_fields(blocks: DataFrame) -> DataFrame:
@@ -68,13 +73,18 @@ def check_limits(fields: DataFrame) -> DataFrame:
             "has_pdp": unquote("pdp") != "",
         }
     )
-    passes = (
-        (F.col("headline_count") == HEADLINES)
-        & (F.col("longest_headline_words") <= MAX_HEADLINE_WORDS)
-        & F.col("meta_chars").between(1, MAX_META_CHARS)
-        & F.col("has_pdp")
-    )
-    return measured.withColumn("passes", passes).drop(*CREATIVE_FIELDS)
+    return measured.withColumn("passes", F.size(broken_limits()) == 0).drop(*CREATIVE_FIELDS)
+
+
+def broken_limits() -> Column:
+    """The names of the measurements of ``check_limits`` that are out of bounds."""
+    limits = {
+        "headline_count": F.col("headline_count") == HEADLINES,
+        "longest_headline_words": F.col("longest_headline_words") <= MAX_HEADLINE_WORDS,
+        "meta_chars": F.col("meta_chars").between(1, MAX_META_CHARS),
+        "has_pdp": F.col("has_pdp"),
+    }
+    return F.array_compact(F.array(*[F.when(~is_kept, name) for name, is_kept in limits.items()]))
 
 
 def newest_blocks(blocks: DataFrame) -> DataFrame:
@@ -95,3 +105,36 @@ def copy_queue(categories: DataFrame, blocks: DataFrame) -> DataFrame:
         .select("seo_category", reason.alias("reason"), "opportunity_score", "file_id", "block_no")
         .dropna(subset="reason")
     )
+
+
+def with_refresh_reason(campaigns: DataFrame, stored: DataFrame) -> DataFrame:
+    """``(category, body, refresh_reason)`` for every category that has stored copy or campaigns.
+
+    Only one with campaigns can have a reason. Names are stripped, and left out if a block header cannot hold them.
+    """
+    name = F.col("category")
+    active = campaigns.select(strip("seo_category").alias("category")).distinct()
+    active = active.where((name != "") & ~name.rlike(f"{BLOCK_MARK}|[\r\n]")).withColumn("is_active", F.lit(True))
+    checked = check_limits(labeled_fields(stored.select("category", "body", F.col("body").alias("stored_body"))))
+    reason = F.when(F.col("passes").isNull(), "missing").when(~F.col("passes"), "breaks_limit")
+    judged = checked.join(active, "category", "full").select(name, "stored_body", F.when(F.col("is_active"), reason))
+    return judged.toDF("category", "body", "refresh_reason")
+
+
+def judge_replies(replies: DataFrame) -> DataFrame:
+    """``(category, raw_output, new_body, broken_limits)``: each reply as its block would be read back, and its faults."""
+    body = as_block_body("raw_output")
+    checked = check_limits(labeled_fields(replies.withColumns({"body": body, "new_body": body})))
+    faults = broken_limits().alias("broken_limits")
+    return checked.select(F.col("seo_category").alias("category"), "raw_output", "new_body", faults)
+
+
+def merge_copy(categories: DataFrame, judged: DataFrame) -> DataFrame:
+    """Each category's ``outcome``, and its new ``body`` if that was accepted, else its stored one."""
+    is_accepted = F.array_size("broken_limits") == 0
+    return categories.join(judged, "category", "left").select(
+        "category",
+        "refresh_reason",
+        F.when(is_accepted, "accepted").when(~is_accepted, "rejected").otherwise("kept").alias("outcome"),
+        F.when(is_accepted, F.col("new_body")).otherwise(F.col("body")).alias("body"),
+    )

@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import STORE_FIELDS
 from shelfscope.functions.arrays import fields_of
-from shelfscope.functions.columns import ColumnOrName
-from shelfscope.functions.json_text import as_written, parse_document
+from shelfscope.functions.columns import ColumnOrName, reusable
+from shelfscope.functions.json_text import parse_tagged, text_of
 from shelfscope.functions.numbers import or_zero, price_tier
 from shelfscope.operators.conform import zero_fill
 from shelfscope.operators.flatten import fields_and_extras, json_leaves
 from shelfscope.operators.joins import salted_join
-from shelfscope.operators.ranking import first_per_key, latest_first
+from shelfscope.operators.ranking import first_per_key, latest_first, top_per_group
 from shelfscope.storage.scratch import checkpoint, materialize
 
 HTTP_OK = 200
+HTTP_NOT_FOUND = 404
 HTTP_THROTTLED = 429
 
+UNRESOLVED = "unresolved"
+
 LISTING_COLUMNS = ("app", "category", "rating", "reviews", "installs", "price", "app_type")
 
-_RECORD = "struct<" + ", ".join(f"{name}: string" for name in (*STORE_FIELDS, "description")) + ">"
+_RECORD_FIELDS = (*STORE_FIELDS, "description")
+_RECORD = "struct<" + ", ".join(f"{name}: string" for name in _RECORD_FIELDS) + ">"
 
 
 def answered_body() -> Column:
@@ -34,14 +38,27 @@ def with_listing(df: DataFrame, record: ColumnOrName) -> DataFrame:
 
     Text that is no JSON object counts as an empty record: a nameless free app.
     """
-    parsed = df.select("*", fields_of(parse_document(record, _RECORD)))
-    return _typed(parsed).withColumn("installs", as_written("installs", record))
+    parsed = df.select("*", fields_of(parse_tagged(record, _RECORD)))
+    return _typed(parsed.withColumns(_field_texts()))
+
+
+def with_full_listing(df: DataFrame, record: str, open_fields: bool = True) -> DataFrame:
+    """Replace a store record by ``LISTING_COLUMNS``, ``developer_name`` and a map of ``extras``, parsing it once.
+
+    With ``open_fields``, a listing field that holds an object also gives its leaves as extras.
+    """
+    return _typed(df.select("*", _full_record(record, open_fields)).drop(record))
 
 
-def with_full_listing(df: DataFrame, record: str) -> DataFrame:
-    """Replace a store record by ``LISTING_COLUMNS``, ``developer_name`` and a map of ``extras``, parsing it once."""
+@reusable
+def _field_texts() -> dict[str, Column]:
+    return {name: text_of(F.col(name)) for name in _RECORD_FIELDS}
+
+
+@reusable
+def _full_record(record: str, open_fields: bool) -> Column:
     fields = {name: [name] for name in STORE_FIELDS} | {"developer_name": ["developer", "name"]}
-    return _typed(df.withColumn(record, fields_and_extras(record, fields)).select("*", f"{record}.*").drop(record))
+    return fields_of(fields_and_extras(record, fields, open_fields))
 
 
 def _typed(fields: DataFrame) -> DataFrame:
@@ -59,10 +76,39 @@ def newest_per_name(listings: DataFrame, origins: Sequence[str]) -> DataFrame:
     return names.select("app", "newest.*", *counts)
 
 
+def is_good_answer() -> Column:
+    """Whether a call returned a record with a name."""
+    return parse_tagged(answered_body(), "struct<name: string>")["name"].isNotNull()
+
+
+def lookup_outcome(is_good: Column) -> Column:
+    """'good', 'not_found', or 'unresolved' if asking again might help."""
+    return F.when(is_good, "good").when(F.col("http_status") == HTTP_NOT_FOUND, "not_found").otherwise(UNRESOLVED)
+
+
+def failure_reason(status: Column) -> Column:
+    """Why a call with this status was not good."""
+    return F.when(status.isNull(), "timeout").when(status == HTTP_OK, "bad_body").otherwise("http_error")
+
+
 def call_outcomes(responses: DataFrame) -> DataFrame:
     """The calls without their bodies; ``is_good`` if they returned a named record. Accepts streams."""
-    name = parse_document(answered_body(), "struct<name: string>")["name"]
-    return responses.select("fetch_id", "app_id", "fetched_at", "http_status", name.isNotNull().alias("is_good"))
+    return responses.select("fetch_id", "app_id", "fetched_at", "http_status", is_good_answer().alias("is_good"))
+
+
+def first_calls(responses: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` distinct calls for each ``app_id``, numbered as ``attempt``."""
+    return top_per_group(responses.dropDuplicates(["fetch_id"]), ["app_id"], ["fetched_at", "fetch_id"], count, "attempt")
+
+
+def last_attempts(answers: DataFrame) -> DataFrame:
+    """Each ``app_id``'s last answer, with the number of its ``attempts`` and of the throttled ones."""
+    attempts = answers.groupBy("app_id").agg(
+        F.max("attempt").alias("attempts"),
+        F.count_if(F.col("http_status") == HTTP_THROTTLED).cast("int").alias("throttled_attempts"),
+        F.max_by(F.struct("fetch_id", "http_status", "body"), "attempt").alias("last"),
+    )
+    return attempts.select("app_id", "attempts", "throttled_attempts", "last.*")
 
 
 def latest_calls(calls: DataFrame) -> DataFrame:
@@ -106,12 +152,7 @@ def refetch_queue(requests: DataFrame, responses: DataFrame) -> DataFrame:
         .count()
     )
     status = F.col("last.http_status")
-    reason = (
-        F.when(F.col("last").isNull(), "never_answered")
-        .when(status.isNull(), "timeout")
-        .when(status == HTTP_OK, "bad_body")
-        .otherwise("http_error")
-    )
+    reason = F.when(F.col("last").isNull(), "never_answered").otherwise(failure_reason(status))
     return queue.join(failures, "app_id", "left").select(
         "app_id",
         reason.alias("reason"),

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.operators.sequences import ordered_groups
 from shelfscope.operators.store import HTTP_OK
+from shelfscope.storage.pruning import within_any
 from shelfscope.storage.scratch import materialize
 
 PATIENCE_MICROS = 10 * 60 * 1_000_000
 
+_DAY_MICROS = 24 * 60 * 60 * 1_000_000
+
 
 def _micros(time: str) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -32,13 +35,12 @@ def lookup_events(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def events_near(history: DataFrame, fresh: DataFrame, patience: int = PATIENCE_MICROS) -> DataFrame:
     """The events of ``history`` that could be matched with one of ``fresh``, and a few more."""
-    first, last = fresh.agg(F.min("micros"), F.max("micros")).first()
-    if first is None:
-        return fresh
+    days = fresh.groupBy(F.floor(F.col("micros") / _DAY_MICROS)).agg(F.min("micros"), F.max("micros")).collect()
     slot = F.floor(F.col("micros") / patience)
     touched = fresh.select("app_id", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
-    # The time range lets the scan skip old files.
-    recent = history.where(F.col("micros").between(first - patience, last + patience)).withColumn("slot", slot)
+    # One range per calendar day lets the scan skip all that lies between a late event and the others.
+    spans = within_any("micros", [(first - patience, last + patience) for day, first, last in days if day is not None])
+    recent = history.where(spans).withColumn("slot", slot)
     return recent.join(materialize(touched.distinct()), ["app_id", "slot"], "left_semi").drop("slot")
 
 

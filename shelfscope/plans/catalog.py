@@ -1,14 +1,23 @@
 """Jobs on the catalogue of both stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfscope.fields import APP_STORE, PLAY
 from shelfscope.learning.competitors import find_competitors
-from shelfscope.operators import catalog, reports
+from shelfscope.operators import catalog, masters, reports
+from shelfscope.operators.catalog import CATALOG_COLUMNS, EXPORT_CATALOG_COLUMNS, FIGURES
+from shelfscope.operators.flatten import extra_names, extras_text, spread_extras
 from shelfscope.operators.matching import near_matches
+from shelfscope.operators.ranking import first_per_key, with_row_number
+from shelfscope.operators.store import with_full_listing
 from shelfscope.plans.store import read_answers
+from shelfscope.sources.json_files import read_json_records
+from shelfscope.sources.listing_exports import parse_listing_exports
 from shelfscope.sources.tables import read_published, read_table
 from shelfscope.storage.filesystem import join
-from shelfscope.storage.sinks import document_sink, output_folder, table_sink
+from shelfscope.storage.scratch import materialize
+from shelfscope.storage.sinks import document_sink, output_folder, set_aside, table_sink
 
 
 def read_listings(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
@@ -23,9 +32,10 @@ def read_listings(spark: SparkSession, data_dir: str, archive_path: str | None =
 
 
 def read_catalog(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
-    """The catalogue that ``unified_catalog`` published at ``catalog_path``, or one built from the raw tables."""
+    """The catalogue that a job published at ``catalog_path``, without its extras, or one built from the raw tables."""
     if catalog_path:
-        return read_published(spark, catalog_path, "catalogue")
+        stored = read_published(spark, catalog_path, "catalogue")
+        return stored.select(*[name for name in stored.columns if name.lower() in CATALOG_COLUMNS])
     return catalog.build_catalog(read_listings(spark, data_dir)).drop("app_id")
 
 
@@ -41,6 +51,30 @@ def unified_catalog(
     return table_sink(rows, join(output_folder(spark, output_dir), "catalog"))
 
 
+def catalog_from_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the catalogue straight from Play CSV exports and App Store JSON dumps, keeping all their columns.
+
+    Each name's first record in each store counts. Publishes ``catalog`` as a
+    table with a column for every extra, which other jobs accept as
+    ``catalog_path``, and ``problems``: unreadable files and over-long records.
+    """
+    output = output_folder(spark, output_dir)
+    exports = read_table(spark, data_dir, "listing_files", spread=True)
+    play = materialize(parse_listing_exports(exports, ["app", *FIGURES], repeats_are_extra=True))
+    store = materialize(with_full_listing(read_json_records(spark, data_dir, "store_dumps"), "record", open_fields=False))
+    details = ("file_id", "file_name", "record_no", "problem")
+    faults = play.select(F.lit(PLAY).alias("store"), *details, "raw_record")
+    faults = faults.union(store.select(F.lit(APP_STORE), *details, F.lit(None))).dropna(subset="problem")
+    set_aside(faults, join(output, "problems"), "files or records could not be used")
+
+    records = catalog.union_exports(play.where(F.col("problem").isNull()), store)
+    first = first_per_key(records, ["app", "store"], ["file_id", "record_no"])
+    numbered = with_row_number(first, ["store", "file_id", "record_no"], "source_id")
+    names = sorted({"description", *extra_names(records, "extras")})
+    table_sink(spread_extras(numbered, "extras", names), join(output, "catalog"))
+    return numbered.select(*EXPORT_CATALOG_COLUMNS, extras_text("extras").alias("extras"))
+
+
 def catalog_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, catalog_path: str | None = None, k: int = 10
 ) -> DataFrame:
@@ -92,6 +126,26 @@ def cross_store_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_matches(read_listings(spark, data_dir))
 
 
+def cross_store_app_master(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, catalog_path: str | None = None
+) -> DataFrame:
+    """Unite the differently spelt listings of both stores into one ranked master record per app.
+
+    Publishes the ``masters``, the ``names`` that lead from each store and app
+    name to its ``match_key``, and for review the ``ambiguous`` App Store keys,
+    which lie one edit from several Play keys and so stay apart.
+    """
+    output = output_folder(spark, output_dir)
+    apps = materialize(read_catalog(spark, data_dir, catalog_path).drop("reviews", "description"))
+    pairs = near_matches(apps)
+    ambiguous = pairs.where(F.col("candidate_count") > 1)
+    set_aside(ambiguous, join(output, "ambiguous"), "pairs of similar names are ambiguous")
+    translated = masters.with_play_categories(apps, catalog.map_categories(apps))
+    keyed = materialize(masters.with_master_key(translated, pairs))
+    table_sink(keyed.select("store", "app", "match_key"), join(output, "names"))
+    return table_sink(masters.master_records(keyed), join(output, "masters"))
+
+
 def app_competitor_search(
     spark: SparkSession, data_dir: str, *, catalog_path: str | None = None, k: int = 5
 ) -> DataFrame:

@@ -8,11 +8,14 @@ from shelfscope.operators import categories, reports
 from shelfscope.operators.campaigns import with_metrics
 from shelfscope.operators.categories import CATEGORY_TOTALS
 from shelfscope.operators.creatives import generate_creatives
+from shelfscope.operators.reply_cache import ReplyCache, replies_until_published
 from shelfscope.operators.resampling import rank_stability
+from shelfscope.operators.resumable import ROWS_PER_TASK
 from shelfscope.operators.scoring import baseline_of, score_rows, with_scores
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
 from shelfscope.storage.filesystem import join
+from shelfscope.storage.lookup_tables import ROWS_PER_BUCKET, LookupTable, lookup_sink
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import document_sink, json_sink, output_folder, text_block_sink
 from shelfscope.text_models import ModelLoader, prompt_echo, template_copywriter
@@ -87,17 +90,26 @@ def top_category_creatives(
 
 
 def category_creatives_generate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: ModelLoader = prompt_echo
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model: ModelLoader = prompt_echo,
+    model_version: str | None = None,
+    tasks: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Have a text model write ad copy for every search category.
 
     Publishes ``creatives``, or nothing if the model fails for any category.
+    Replies are saved under ``replies``, so a restart does not ask for them again.
+    Name the ``model_version`` to reuse them in later runs too, which then ask only for new categories.
     """
+    output = output_folder(spark, output_dir)
     names = read_table(spark, data_dir, "campaigns").select("seo_category").dropna().distinct()
-    # Names are small but calls are slow, so they are spread over all cores.
-    spread = names.repartition(spark.sparkContext.defaultParallelism, "seo_category")
-    creatives = checkpoint(generate_creatives(spread, model))
-    text_block_sink(creatives, "seo_category", "raw_output", join(output_folder(spark, output_dir), "creatives"))
+    path = join(output, "replies", "all") if model_version else replies_until_published(spark, output, "creatives")
+    creatives = generate_creatives(names, model, cache=ReplyCache(path, model_version, tasks, rows_per_task))
+    text_block_sink(creatives, "seo_category", "raw_output", join(output, "creatives"))
     return creatives
 
 
@@ -132,12 +144,34 @@ def search_volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.search_volume_ranking(read_metrics(spark, data_dir))
 
 
-def category_campaign_lookup(spark: SparkSession, data_dir: str, *, category: str | None = None) -> DataFrame:
-    """List one category's campaign rows with their metrics; by default those of the largest category."""
-    metrics = read_metrics(spark, data_dir)
-    if category is None:
-        category = categories.largest_category(metrics)
-    return metrics.where(F.col("seo_category") == category).select("row_id", *CAMPAIGN_LABELS, *SCORED_METRICS)
+def _drill_down_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_metrics(spark, data_dir).select("row_id", *CAMPAIGN_LABELS, *SCORED_METRICS)
+
+
+def category_campaign_lookup(
+    spark: SparkSession, data_dir: str, *, category: str | None = None, index_path: str | None = None
+) -> DataFrame:
+    """List one category's campaign rows with their metrics; by default those of the largest category.
+
+    Given the ``index_path`` of the rows that ``category_campaign_index`` published, only that category is read.
+    """
+    index = LookupTable(spark, index_path) if index_path else None
+    if index and category is not None:
+        return index.get(category)
+    rows = index.read().drop("bucket") if index else _drill_down_rows(spark, data_dir)
+    return rows.where(F.col("seo_category") == (categories.largest_category(rows) if category is None else category))
+
+
+def category_campaign_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Store the campaign rows and their metrics by search category, so that a drill-down reads only its own.
+
+    Publishes ``campaigns`` and returns its directory: each category's ``bucket`` and ``row_count``.
+    """
+    path = join(output_folder(spark, output_dir), "campaigns")
+    index = lookup_sink(_drill_down_rows(spark, data_dir), "seo_category", path, rows_per_bucket)
+    return index.read().groupBy("seo_category", "bucket").agg(F.count("*").alias("row_count"))
 
 
 def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Jobs on files of ad copy."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.operators import creatives
 from shelfscope.operators.categories import category_totals
+from shelfscope.operators.reply_cache import ReplyCache, replies_until_published
+from shelfscope.operators.resumable import ROWS_PER_TASK
 from shelfscope.plans.campaigns import read_metrics
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.text_blocks import files_without_blocks, text_block_scan
+from shelfscope.sources.text_blocks import files_without_blocks, read_block_files, text_block_scan
 from shelfscope.storage.filesystem import join
-from shelfscope.storage.scratch import checkpoint
-from shelfscope.storage.sinks import output_folder, set_aside, text_block_sink
+from shelfscope.storage.scratch import checkpoint, materialize
+from shelfscope.storage.sinks import is_published, output_folder, published, set_aside, text_block_sink
+from shelfscope.text_models import ModelLoader, repetitive_copywriter
 
 
 def _read_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +59,41 @@ def creative_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the search categories that need new ad copy, so that only they go to the model again."""
     totals = category_totals(read_metrics(spark, data_dir))
     return creatives.copy_queue(totals, text_block_scan(_read_files(spark, data_dir)))
+
+
+def category_creatives_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    copy_path: str | None = None,
+    model: ModelLoader = repetitive_copywriter,
+    model_version: str | None = None,
+    tasks: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Regenerate the ad copy that is missing or breaks a limit, and merge in the replies that pass the check.
+
+    Starts from the copy at ``copy_path``, else from that of the last run with
+    this ``output_dir``, else from the ad-copy files. Publishes ``creatives`` as
+    text blocks, and the ``rejected`` replies with the limits that they break. A
+    model failure stops the job before either; the replies so far are saved under
+    ``replies``, so a restart does not ask for them again.
+    """
+    output = output_folder(spark, output_dir)
+    path = join(output, "creatives")
+    if copy_path or is_published(spark, path):
+        blocks = read_block_files(spark, published(spark, copy_path or path))
+    else:
+        blocks = text_block_scan(_read_files(spark, data_dir))
+    campaigns = read_table(spark, data_dir, "campaigns")
+    categories = materialize(creatives.with_refresh_reason(campaigns, creatives.newest_blocks(blocks)))
+
+    queue = categories.dropna(subset="refresh_reason").select(F.col("category").alias("seo_category"))
+    cache = ReplyCache(replies_until_published(spark, output, "creatives"), model_version, tasks, rows_per_task)
+    judged = materialize(creatives.judge_replies(creatives.generate_creatives(queue, model, cache=cache)))
+    rejected = judged.where(F.size("broken_limits") > 0).drop("new_body")
+    set_aside(rejected, join(output, "rejected"), "replies break a limit")
+    merged = checkpoint(creatives.merge_copy(categories, judged))
+    text_block_sink(merged.dropna(subset="body"), "category", "body", path)
+    return merged

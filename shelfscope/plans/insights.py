@@ -4,25 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import insights, reports
-from shelfscope.operators.catalog import build_catalog, top_apps, with_chart_rank
+from shelfscope.operators.catalog import FIGURES, build_catalog, top_apps, with_chart_rank
 from shelfscope.operators.insights import APP_PROMPT
-from shelfscope.operators.resumable import ROWS_PER_TASK, process_pending
+from shelfscope.operators.reply_cache import ReplyCache, replies_until_published, request_key
+from shelfscope.operators.resumable import ROWS_PER_TASK, waves
 from shelfscope.plans.catalog import read_catalog, read_listings
 from shelfscope.plans.store import DEFAULT_CRAWL, archive_folder, fill_archive
-from shelfscope.sources.json_files import INSIGHT_FIELDS, insight_lines_scan, keyed_json_scan
+from shelfscope.sources.json_files import INSIGHT_FIELDS, insight_lines_scan, read_keyed_json
 from shelfscope.sources.lookup import DEFAULT_COUNTRY, Fetch
-from shelfscope.sources.tables import read_appended_lines, read_table
+from shelfscope.sources.tables import read_written_lines, read_table
 from shelfscope.storage.filesystem import join
-from shelfscope.storage.scratch import checkpoint
-from shelfscope.storage.sinks import keyed_json_sink, output_folder, table_sink, text_sink, without_problems
+from shelfscope.storage.lookup_tables import ROWS_PER_BUCKET, LookupTable, lookup_sink
+from shelfscope.storage.scratch import checkpoint, materialize
+from shelfscope.storage.sinks import (
+    is_published,
+    json_sink,
+    keyed_json_sink,
+    output_folder,
+    table_sink,
+    text_sink,
+    without_problems,
+)
 from shelfscope.storage.tables import AppendTable
 from shelfscope.text_models import ModelLoader, description_echo, rule_based_advisor
 
-_FIGURES = ("category", "rating", "reviews", "installs", "price")
-_KEYED_RECORD = ("app", "app_rank", *_FIGURES, "insights", "confidence", "error")
+_KEYED_RECORD = ("app", "app_rank", *FIGURES, "insights", "confidence", "error")
 _GENERATED_RECORD = (
     "store string, app string, source_id bigint, insights array<string>, confidence double, error string, "
-    "category string, rating double, reviews string, installs double, price double"
+    "category string, rating double, reviews string, installs double, price double, request_key string, revision bigint"
 )
 
 
@@ -98,28 +107,29 @@ def catalog_insights_generate(
     *,
     catalog_path: str | None = None,
     model: ModelLoader = description_echo,
+    model_version: str | None = None,
     template: str = APP_PROMPT,
+    retry_failed: bool = False,
     tasks: int | None = None,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Generate insights for the whole catalogue; a failure costs only its own app.
 
-    Appends to ``records`` as JSON and returns all that are stored. Progress is
+    Appends to ``records`` as JSON and returns each app's latest. Progress is
     saved whenever ``tasks`` tasks, by default one per core, have each done
     ``rows_per_task`` apps. Run again with the same ``output_dir``, it generates
-    only for apps without a record.
+    only for apps without a record for their present prompt and ``model_version``,
+    and with ``retry_failed`` for those that failed.
     """
-    path = join(output_folder(spark, output_dir), "records")
-    records = AppendTable(spark, path, _GENERATED_RECORD, "json")
-    process_pending(
-        read_catalog(spark, data_dir, catalog_path),
-        records,
-        ["store", "app"],
-        lambda apps: insights.generate_app_insights(apps, model, template),
-        tasks,
-        rows_per_task,
-    )
-    return records.read().select(
+    records = AppendTable(spark, join(output_folder(spark, output_dir), "records"), _GENERATED_RECORD, "json")
+    prompted = insights.with_app_prompt(read_catalog(spark, data_dir, catalog_path), template)
+    apps = prompted.withColumn("request_key", request_key(model_version)).drop("facts", "prompt")
+    settled = insights.latest_revisions(records.read()).where(F.col("error").isNull() | F.lit(not retry_failed))
+    outdated = apps.join(settled, ["store", "app", "request_key"], "left_anti")
+    revision = F.lit(len(records.batches()))
+    for wave in waves(outdated, ["store", "app"], tasks, rows_per_task):
+        records.append(insights.generate_app_insights(wave, model, template).withColumn("revision", revision))
+    return insights.latest_revisions(records.read()).select(
         "store",
         "app",
         F.col("error").isNotNull().alias("failed"),
@@ -148,9 +158,9 @@ def catalog_insight_dashboard(
     if records_path is None:
         catalog_insights_generate(spark, data_dir, output, model=model)
         records_path = join(output, "records")
-    parsed = insight_lines_scan(read_appended_lines(spark, records_path))
+    parsed = insight_lines_scan(read_written_lines(spark, records_path))
     generated = without_problems(parsed, join(output, "problems"), "insight records or files", ["raw_record"])
-    records = insights.as_one_collection(generated)
+    records = insights.as_one_collection(insights.latest_revisions(generated))
 
     top = records.where(F.col("app_rank") <= k).withColumn("file_name", F.lit("whole catalogue"))
     text_sink(reports.top_apps_documents(reports.top_apps_entries(top)), "text", join(output, "report"))
@@ -175,7 +185,7 @@ def reply_insight_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keyed_json_scan(read_table(spark, data_dir, "insight_files", missing_ok=True, spread=True))
+    return read_keyed_json(spark, data_dir, "insight_files")
 
 
 def _read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,12 +202,31 @@ def insight_records_load(spark: SparkSession, data_dir: str, output_dir: str | N
     return records.select("file_id", "app", "record_no", *INSIGHT_FIELDS, "bullet_count")
 
 
-def app_insight_cards(spark: SparkSession, data_dir: str, *, app: str | None = None) -> DataFrame:
-    """Prepare the dashboard card of every app, or of one, from its newest insight record."""
+def app_insight_cards(
+    spark: SparkSession, data_dir: str, *, app: str | None = None, index_path: str | None = None
+) -> DataFrame:
+    """Prepare the dashboard card of every app, or of one, from its newest insight record.
+
+    Given the ``index_path`` of the cards that ``app_card_index`` published, no insight file is read.
+    """
+    if index_path:
+        index = LookupTable(spark, index_path)
+        return index.read().drop("bucket") if app is None else index.get(app)
     records = _read_records(spark, data_dir)
     return insights.insight_cards(records if app is None else records.where(F.col("app") == app))
 
 
+def app_card_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> DataFrame:
+    """Store all dashboard cards by a hash of the app's name, so that showing one reads a single small bucket.
+
+    Publishes ``cards`` and returns them, each with its ``bucket``.
+    """
+    path = join(output_folder(spark, output_dir), "cards")
+    return lookup_sink(app_insight_cards(spark, data_dir), "app", path, rows_per_bucket).read()
+
+
 def top_apps_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 10, separate_files: bool = False
 ) -> DataFrame:
@@ -215,3 +244,48 @@ def top_apps_report(
 def insight_refresh_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the Play apps whose insights are missing, failed or based on outdated figures."""
     return insights.refresh_queue(read_table(spark, data_dir, "play_listings"), _read_records(spark, data_dir))
+
+
+def catalog_insights_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    records_path: str | None = None,
+    model: ModelLoader = description_echo,
+    model_version: str | None = None,
+    template: str = APP_PROMPT,
+    tasks: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Regenerate the insights that are missing, failed or outdated, and keep all others.
+
+    Starts from the records at ``records_path``, else from those of the last run
+    with this ``output_dir``, else from the insight files. Publishes the merged
+    ``records`` as JSON and returns them as read back, and ``problems``: missing
+    and corrupt records. A failure replaces only its own app's record. Replies are
+    saved in waves under ``replies``, so a restart does not ask for them again.
+    """
+    output = output_folder(spark, output_dir)
+    path, problems = join(output, "records"), join(output, "problems")
+    if records_path or is_published(spark, path):
+        lines = without_problems(_published_records(spark, records_path or path), problems, "records", ["raw_record"])
+        found = lines.withColumn("file_id", F.xxhash64("file_name"))
+    else:
+        found = without_problems(_scan(spark, data_dir), problems, "insight files")
+    stored = materialize(insights.sanitize_insights(insights.newest_records(found), no_category=None))
+
+    listings = read_table(spark, data_dir, "play_listings")
+    queue = insights.refresh_queue(listings, stored, "category", "reviews", "description")
+    cache = ReplyCache(replies_until_published(spark, output, "records"), model_version, tasks, rows_per_task)
+    generated = materialize(insights.generate_app_insights(queue, model, template, cache).drop("description"))
+    json_sink(insights.merge_records(stored, generated), path)
+
+    written = insights.sanitize_insights(_published_records(spark, path))
+    outcomes = generated.select("app", "reason", F.col("error").isNotNull()).toDF("app", "refresh_reason", "failed")
+    bullets = F.array_join("bullets", "\n").alias("insights")
+    return written.join(outcomes, "app", "left").select(*outcomes.columns, *INSIGHT_FIELDS, "bullet_count", bullets)
+
+
+def _published_records(spark: SparkSession, path: str) -> DataFrame:
+    return insight_lines_scan(read_written_lines(spark, path, current_only=True))

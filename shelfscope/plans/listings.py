@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscope.fields import LISTING_SPELLINGS
 from shelfscope.functions.numbers import star_rating
 from shelfscope.operators import listings, sketches
-from shelfscope.operators.flatten import extra_names, spread_extras
+from shelfscope.operators.flatten import extra_names, extras_text, spread_extras
 from shelfscope.operators.scoring import group_stats, score_rows, with_scores
 from shelfscope.operators.snapshots import monthly_snapshots
 from shelfscope.operators.validation import with_listing_problems
@@ -89,8 +89,7 @@ def listing_export_clean(spark: SparkSession, data_dir: str, output_dir: str | N
     rows = records.agg(F.count("*").alias("rows_before"), cleaned.agg(F.count("*")).scalar().alias("rows_after"))
     widths = dict.fromkeys(["columns_before", "columns_after"], F.lit(len(typed) + len(headers)))
     summary_sink(rows.withColumns(widths), join(output, "counts"))
-    lines = F.transform(F.map_entries("extras"), lambda extra: F.concat_ws("=", extra.key, extra.value))
-    return cleaned.withColumn("extras", F.array_join(lines, "\n"))
+    return cleaned.withColumn("extras", extras_text("extras"))
 
 
 def listing_export_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,23 +1,29 @@
 """Jobs on the App Store: fetching and cleaning its records, and watching the lookup service."""
 
+import time
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.operators import store
 from shelfscope.operators.flatten import spread_extras
 from shelfscope.operators.matching import identity_groups
-from shelfscope.operators.resumable import pending, process_pending
+from shelfscope.operators.resumable import ROWS_PER_TASK, waves
 from shelfscope.operators.store import LISTING_COLUMNS
-from shelfscope.sources.json_files import json_records_scan
-from shelfscope.sources.lookup import ANSWER_SCHEMA, DEFAULT_COUNTRY, Fetch, api_enrich, replay_answers
+from shelfscope.sources.json_files import read_json_records
+from shelfscope.sources.lookup import ANSWER_SCHEMA, DEFAULT_COUNTRY, Fetch, Pace, api_enrich, replay_answers
 from shelfscope.sources.tables import MissingInputError, read_table
 from shelfscope.storage.filesystem import exists, join
-from shelfscope.storage.scratch import checkpoint
-from shelfscope.storage.sinks import csv_sink, output_folder, without_problems
+from shelfscope.storage.scratch import checkpoint, materialize
+from shelfscope.storage.sinks import csv_sink, output_folder, table_sink, without_problems
 from shelfscope.storage.tables import AppendTable
 
 DEFAULT_CRAWL = "default"
 
+_FETCHED_COLUMNS = ["app_id", "http_status", *LISTING_COLUMNS]
+
 
 def _publish_cleaned(listings: DataFrame, columns: list[str], output: str) -> DataFrame:
     csv_sink(spread_extras(listings.select(*columns, "extras"), "extras"), join(output, "cleaned"))
@@ -33,22 +39,37 @@ def archive_folder(output: str, country: str = DEFAULT_COUNTRY, crawl: str = DEF
     return join(output, "raw", country, crawl)
 
 
+def _requested_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "store_requests").select("app_id").dropna().distinct()
+
+
+def _without_answer(ids: DataFrame, archive: AppendTable) -> DataFrame:
+    return ids.join(archive.read(), "app_id", "left_anti")
+
+
+def _append_any(archive: AppendTable, ids: DataFrame, answers: Callable[[DataFrame], DataFrame]) -> None:
+    """Archive ``answers`` that cost no call, in one batch, for the ids that have none."""
+    unanswered = _without_answer(ids, archive)
+    if not archive.batches() or not unanswered.isEmpty():
+        archive.append(answers(unanswered))
+
+
 def fill_archive(
     spark: SparkSession,
     path: str,
     data_dir: str,
     fetch: Fetch | None = None,
     country: str = DEFAULT_COUNTRY,
-    parallel_calls: int | None = None,
+    pace: Pace = Pace(),
 ) -> None:
     """Archive an answer, from ``fetch`` or else from the logged responses, for each requested id that has none."""
-    ids = read_table(spark, data_dir, "store_requests").select("app_id").dropna().distinct()
-    archive = _archive(spark, path)
-    unanswered = pending(ids, archive, ["app_id"])
-    if fetch is not None:
-        process_pending(ids, archive, ["app_id"], lambda wave: api_enrich(wave, fetch, country), parallel_calls)
-    elif not archive.batches() or not unanswered.isEmpty():
-        archive.append(replay_answers(unanswered, read_table(spark, data_dir, "store_responses"), country))
+    ids, archive = _requested_ids(spark, data_dir), _archive(spark, path)
+    if fetch is None:
+        calls = store.latest_calls(read_table(spark, data_dir, "store_responses"))
+        _append_any(archive, ids, partial(replay_answers, calls=calls, country=country))
+    else:
+        for wave in waves(_without_answer(ids, archive), ["app_id"], pace.tasks):
+            archive.append(api_enrich(wave, fetch, country, pace))
 
 
 def read_answers(spark: SparkSession, data_dir: str, archive_path: str) -> DataFrame:
@@ -59,7 +80,7 @@ def read_answers(spark: SparkSession, data_dir: str, archive_path: str) -> DataF
 
 
 def _read_dumps(spark: SparkSession, data_dir: str, output: str, json_lines: bool) -> DataFrame:
-    parsed = json_records_scan(read_table(spark, data_dir, "store_dumps", spread=True), json_lines)
+    parsed = read_json_records(spark, data_dir, "store_dumps", json_lines)
     return without_problems(store.with_full_listing(parsed, "record"), join(output, "problems"), "JSON files")
 
 
@@ -76,20 +97,25 @@ def store_ingest(
     country: str = DEFAULT_COUNTRY,
     crawl: str = DEFAULT_CRAWL,
     parallel_calls: int | None = None,
+    calls_per_task: int = 1,
+    calls_per_second: float | None = None,
+    retries: int = 0,
+    backoff_seconds: float = 1.0,
 ) -> DataFrame:
     """Fetch the App Store record of every requested id and publish it in the Play listing schema.
 
-    Answers come from ``fetch``, with at most ``parallel_calls`` at a time, or
-    without it from the logged responses. They are archived as JSON under
-    ``raw`` before they are published as ``cleaned``. Within one ``crawl`` an
-    archived id is not fetched again; name a new crawl to fetch everything anew.
+    Answers come from ``fetch``, or without it from the logged responses. It is
+    called by ``parallel_calls`` tasks, at the pace that the further settings give
+    (see ``Pace``). Answers are archived as JSON under ``raw`` before they are
+    published as ``cleaned``. Within one ``crawl`` an archived id is not fetched
+    again; name a new crawl to fetch everything anew.
     """
     output = output_folder(spark, output_dir)
     path = archive_folder(output, country, crawl)
-    fill_archive(spark, path, data_dir, fetch, country, parallel_calls)
-    columns = ["app_id", "http_status", *LISTING_COLUMNS]
+    pace = Pace(calls_per_second, parallel_calls, calls_per_task, retries, backoff_seconds)
+    fill_archive(spark, path, data_dir, fetch, country, pace)
     listings = _answered_listings(read_answers(spark, data_dir, path))
-    return _publish_cleaned(checkpoint(listings.select(*columns, "extras")), columns, output)
+    return _publish_cleaned(checkpoint(listings.select(*_FETCHED_COLUMNS, "extras")), _FETCHED_COLUMNS, output)
 
 
 def store_dump_clean(
@@ -153,6 +179,66 @@ def store_refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.refetch_queue(requests, read_table(spark, data_dir, "store_responses"))
 
 
+def store_refetch_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fetch: Fetch | None = None,
+    country: str = DEFAULT_COUNTRY,
+    crawl: str = DEFAULT_CRAWL,
+    archive_path: str | None = None,
+    attempts: int = 4,
+    wait_seconds: float = 5.0,
+    calls_per_second: float | None = None,
+    parallel_calls: int | None = None,
+    calls_per_task: int = 1,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Ask again for the ids with unusable answers, within the rate limit, and merge in the recovered records.
+
+    An id is asked for until its answer is good or 404, up to ``attempts`` times,
+    with ``wait_seconds`` between the passes. What ``store_ingest`` archived at
+    ``archive_path`` counts as the first attempt. Without ``fetch``, an id's logged
+    calls answer in their order. Every answer is archived under ``attempts``, so a
+    restart within one ``crawl`` repeats none. Publishes ``cleaned`` as
+    ``store_ingest`` does, and the ids still unresolved as the next ``queue``.
+    """
+    if attempts < 1:
+        raise ValueError("At least one attempt must be allowed")
+    if archive_path and not exists(spark, archive_path):
+        raise MissingInputError(f"The archive at {archive_path} is missing")
+    output, pace = output_folder(spark, output_dir), Pace(calls_per_second, parallel_calls, calls_per_task)
+    logged = None if fetch else materialize(store.first_calls(read_table(spark, data_dir, "store_responses"), attempts))
+
+    def ask(queue: DataFrame, attempt: int) -> DataFrame:
+        archive, number = _archive(spark, join(output, "attempts", country, crawl, str(attempt))), F.lit(attempt)
+        if archive_path and attempt == 1:
+            ingested = _archive(spark, archive_path).read().withColumn("attempt", number)
+            _append_any(archive, queue, lambda ids: ingested.join(ids, "app_id"))
+        if fetch is None:
+            calls = logged.where(F.col("attempt") == attempt)
+            _append_any(archive, queue, lambda ids: replay_answers(ids, calls, country).withColumn("attempt", number))
+        else:
+            for wave_no, wave in enumerate(waves(_without_answer(queue, archive), ["app_id"], pace.tasks, rows_per_task)):
+                time.sleep(wait_seconds if attempt > 1 and wave_no == 0 else 0)
+                archive.append(api_enrich(wave, fetch, country, pace).withColumn("attempt", number))
+        return materialize(archive.read().join(queue, "app_id", "left_semi"))
+
+    answers = [ask(_requested_ids(spark, data_dir), 1)]
+    while len(answers) < attempts and not answers[-1].isEmpty():
+        unresolved = answers[-1].where(store.lookup_outcome(store.is_good_answer()) == store.UNRESOLVED)
+        answers.append(ask(materialize(unresolved.select("app_id")), len(answers) + 1))
+
+    listings = _answered_listings(store.last_attempts(reduce(DataFrame.union, answers))).drop("body")
+    listings = checkpoint(listings.withColumn("outcome", store.lookup_outcome(F.col("app").isNotNull())))
+    _publish_cleaned(listings, _FETCHED_COLUMNS, output)
+    reason = store.failure_reason(F.col("http_status")).alias("reason")
+    queue = listings.where(F.col("outcome") == store.UNRESOLVED).select("app_id", reason, "http_status", "attempts")
+    table_sink(queue, join(output, "queue"))
+    return listings.select("app_id", "attempts", "throttled_attempts", "outcome", "fetch_id", *_FETCHED_COLUMNS[1:])
+
+
 def app_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the App Store ids that share a name, directly or through chains of renames."""
     return identity_groups(store.with_listing(read_table(spark, data_dir, "store_responses"), store.answered_body()))

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfscope.fields import SCORED_METRICS
 from shelfscope.operators.campaigns import with_metrics
 from shelfscope.operators.categories import CATEGORY_TOTALS, category_stats
+from shelfscope.operators.flatten import extra_names, extras_text, spread_extras
 from shelfscope.operators.scoring import score_rows, scores_within
 from shelfscope.plans.categories import opportunity_rows, publish_creatives, publish_insights, publish_report
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.workbooks import header_audit, workbook_problems, workbook_rows, workbook_scan
+from shelfscope.sources.workbooks import header_audit, with_extra_columns, workbook_problems, workbook_rows, workbook_scan
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import csv_sink, output_folder, set_aside
@@ -27,6 +28,14 @@ def _with_problems_reported(chunks: DataFrame, output: str) -> DataFrame:
     return chunks
 
 
+def _publish_cleaned(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Publish ``problems`` and ``cleaned``, and return the rows with their metrics and a map of ``extras``."""
+    chunks = _with_problems_reported(with_extra_columns(_scan(spark, data_dir)), output)
+    metrics = with_metrics(workbook_rows(chunks))
+    csv_sink(spread_extras(metrics, "extras", extra_names(chunks, "extra_at")), join(output, "cleaned"))
+    return metrics
+
+
 def workbook_rows_conformed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read all campaign workbooks into one typed table, whatever their headers.
 
@@ -35,6 +44,16 @@ def workbook_rows_conformed(spark: SparkSession, data_dir: str, output_dir: str
     return workbook_rows(_with_problems_reported(_scan(spark, data_dir), output_folder(spark, output_dir)))
 
 
+def workbook_export_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean campaign workbooks without losing columns: derive each row's metrics and keep all its other cells.
+
+    Publishes ``cleaned`` as CSV with a column for every extra header, and
+    ``problems``: the files that are unreadable or lack required columns.
+    """
+    cleaned = _publish_cleaned(spark, data_dir, output_folder(spark, output_dir))
+    return cleaned.select(*cleaned.drop("extras").columns, extras_text("extras").alias("extras"))
+
+
 def workbook_header_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Show which header of each workbook supplies each expected column.
 
@@ -59,8 +78,7 @@ def workbook_campaign_analysis(
     the model is called, and then ``creatives`` and ``report``.
     """
     output = output_folder(spark, output_dir)
-    metrics = with_metrics(workbook_rows(_with_problems_reported(_scan(spark, data_dir), output)))
-    csv_sink(metrics, join(output, "cleaned"))
+    metrics = _publish_cleaned(spark, data_dir, output)
     stats = category_stats(metrics)
     insights = publish_insights(stats, output)
     ranking = opportunity_rows(insights)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.fields import LISTING_SPELLINGS
-from shelfscope.functions.arrays import fields_of, first_position, once
+from shelfscope.functions.arrays import fields_of, first_position, leftmost_positions, once
 from shelfscope.functions.numbers import or_zero
 from shelfscope.functions.text import null_if_marker
 
@@ -22,10 +22,13 @@ ENDS_INSIDE_QUOTES = rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 
 
-def parse_listing_exports(files: DataFrame, columns: Sequence[str] = tuple(LISTING_SPELLINGS)) -> DataFrame:
+def parse_listing_exports(
+    files: DataFrame, columns: Sequence[str] = tuple(LISTING_SPELLINGS), repeats_are_extra: bool = False
+) -> DataFrame:
     """One row per record with ``record_no``, these listing ``columns`` as text and a map of all ``extras``.
 
     The extras are the other cells by lower-case header; of equal headers only the leftmost counts.
+    With ``repeats_are_extra``, the second of two equal headers is an extra if the first supplies a column.
     ``problem`` is null for usable records. It names the fault of a record that
     is longer than its header, and of a file without readable records, which gives one row.
     """
@@ -38,8 +41,11 @@ def parse_listing_exports(files: DataFrame, columns: Sequence[str] = tuple(LISTI
     located = split.withColumns(
         {"at": F.struct(*[index.alias(name) for name, index in positions.items()]), "width": F.size("header")}
     )
-    leftmost = F.transform("header", lambda name: (F.array_position("header", name) - 1).cast("int"))
-    located = located.withColumn("extra_at", F.array_except(leftmost, F.array("at.*")))
+    supplying = F.array("at.*")
+    if repeats_are_extra:
+        others = F.transform("header", lambda name, at: F.when(F.array_position(supplying, at) == 0, name))
+        located = located.withColumn("header", others)
+    located = located.withColumn("extra_at", F.array_except(leftmost_positions(F.col("header")), supplying))
     rows = located.select("*", F.posexplode_outer("body").alias("index", "record"))
     rows = rows.withColumn("cells", _cells("record"))
 

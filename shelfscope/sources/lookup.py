@@ -1,23 +1,35 @@
-"""The App Store lookup service, called live or replayed from its log."""
+"""The App Store lookup service, called live within its rate limit, or replayed from its log."""
 
+import math
+import threading
+import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscope.operators.store import latest_calls
+from shelfscope.operators.store import HTTP_THROTTLED
 
 DEFAULT_COUNTRY = "us"
 
 # Takes an app id and a country, returns the HTTP status and the body. Credentials are the caller's affair.
 Fetch = Callable[[int, str], tuple[int, str | None]]
 
+# The statuses of answers that may be better a little later; None is a call that raised.
+_PASSING_FAULTS = (None, HTTP_THROTTLED, 500, 502, 503, 504)
+
 _ANSWERS = pa.schema(
     {
         "app_id": pa.int64(),
         "country": pa.string(),
+        "attempt": pa.int32(),
+        "fetch_id": pa.int64(),
         "http_status": pa.int32(),
         "body": pa.string(),
         "error": pa.string(),
@@ -26,33 +38,92 @@ _ANSWERS = pa.schema(
 ANSWER_SCHEMA = from_arrow_schema(_ANSWERS)
 
 
-def api_enrich(ids: DataFrame, fetch: Fetch, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Call ``fetch`` for each ``app_id``, one call at a time per task.
+@dataclass(frozen=True)
+class Pace:
+    """How hard the service may be pressed.
+
+    ``tasks`` tasks, by default one per core, each keep up to ``calls_per_task``
+    calls open, and together start at most ``calls_per_second``. A call that is
+    throttled, meets a server error or raises is repeated up to ``retries``
+    times, after ``backoff_seconds`` at first and twice as long each further time.
+    """
+
+    calls_per_second: float | None = None
+    tasks: int | None = None
+    calls_per_task: int = 1
+    retries: int = 0
+    backoff_seconds: float = 1.0
+
+    def __post_init__(self):
+        limits = [limit for limit in (self.calls_per_second, self.tasks, self.calls_per_task) if limit is not None]
+        if min(limits) <= 0 or min(self.retries, self.backoff_seconds) < 0:
+            raise ValueError(f"Limits must be positive, and retries and their wait not negative: {self}")
+
+
+class _BucketShare:
+    """One task's share of a token bucket that holds a single token and needs no talk between tasks.
 
-    A call that raises is recorded with a null status and its ``error``. The
-    calls are made anew by every action, so write the result before using it.
+    Tokens fall due at even intervals of the wall clock and go to the tasks in
+    turn. One that is not taken in time is lost, so neither a pause, a new wave
+    nor a restarted task causes a burst.
     """
 
-    def answer(app_id: int) -> dict:
-        asked = {"app_id": app_id, "country": country}
+    def __init__(self, per_second: float | None, tasks: int, task_no: int):
+        self._per_second, self._tasks, self._task_no = per_second, tasks, task_no
+        self._lock, self._last_turn = threading.Lock(), 0
+
+    def take(self) -> None:
+        if self._per_second is None:
+            return
+        with self._lock:
+            upcoming = math.ceil((time.time() * self._per_second - self._task_no) / self._tasks)
+            turn = self._last_turn = max(upcoming, self._last_turn + 1)
+        time.sleep(max(0.0, (turn * self._tasks + self._task_no) / self._per_second - time.time()))
+
+
+def api_enrich(ids: DataFrame, fetch: Fetch, country: str = DEFAULT_COUNTRY, pace: Pace = Pace()) -> DataFrame:
+    """Call ``fetch`` for each ``app_id`` at this ``pace``, and give the last answer with the number of its ``attempt``.
+
+    A call that raises is recorded with a null status and its ``error``. With
+    several calls per task, ``fetch`` must be safe to call from several threads.
+    The calls are made anew by every action, so write the result before using
+    it, and keep speculative execution off: a task's twin would double its rate.
+    """
+    tasks = pace.tasks or ids.sparkSession.sparkContext.defaultParallelism
+
+    def call(app_id: int) -> dict:
         try:
             status, body = fetch(app_id, country)
         except Exception as error:
-            return asked | {"error": repr(error)}
-        return asked | {"http_status": status, "body": body}
+            return {"http_status": None, "error": repr(error)}
+        return {"http_status": status, "body": body}
+
+    def answer(bucket: _BucketShare, app_id: int) -> dict:
+        for retry in range(pace.retries + 1):
+            if retry:
+                time.sleep(pace.backoff_seconds * 2 ** (retry - 1))
+            bucket.take()
+            outcome = call(app_id)
+            if outcome["http_status"] not in _PASSING_FAULTS:
+                break
+        return {"app_id": app_id, "country": country, "attempt": retry + 1} | outcome
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([answer(app_id) for app_id in batch["app_id"].to_pylist()], _ANSWERS)
+        paced = partial(answer, _BucketShare(pace.calls_per_second, tasks, TaskContext.get().partitionId() % tasks))
+        with ThreadPoolExecutor(pace.calls_per_task) as pool:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(pool.map(paced, batch["app_id"].to_pylist())), _ANSWERS)
 
-    return ids.select("app_id").mapInArrow(call_all, ANSWER_SCHEMA)
+    return ids.select("app_id").repartition(tasks, "app_id").mapInArrow(call_all, ANSWER_SCHEMA)
 
 
-def replay_answers(ids: DataFrame, responses: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Answer each ``app_id`` with its latest logged call, in the shape of ``api_enrich``."""
-    return ids.join(latest_calls(responses), "app_id", "left").select(
+def replay_answers(ids: DataFrame, calls: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Answer each ``app_id`` with its one row among the logged ``calls``, in the shape of ``api_enrich``."""
+    return ids.join(calls, "app_id", "left").select(
         "app_id",
         F.lit(country).alias("country"),
+        F.lit(1).alias("attempt"),
+        "fetch_id",
         "http_status",
         "body",
         F.when(F.col("http_status").isNull(), "no answer").alias("error"),

@@ -2,7 +2,8 @@
 
 Table ``name`` is ``name.parquet`` (a file or a folder). Campaigns and Play
 listings may instead be ``name.csv``, and a table of uploaded files may be a
-plain folder ``name`` that holds the files themselves.
+plain folder ``name`` that holds the files themselves. The files of a folder of
+campaigns or listings may each have their own headers.
 """
 
 import logging
@@ -19,16 +20,14 @@ from pyspark.sql.types import StructType
 from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS
 from shelfscope.functions.arrays import array_literal
 from shelfscope.functions.columns import column
-from shelfscope.functions.text import null_if_marker
 from shelfscope.operators.campaigns import conform_campaigns
 from shelfscope.operators.conform import ensure_columns, normalize_headers, resolve_aliases, resolve_key
 from shelfscope.operators.joins import broadcast_if_few
 from shelfscope.operators.ranking import with_row_number
-from shelfscope.operators.sequences import ordered_groups
-from shelfscope.sources.listing_exports import ENDS_INSIDE_QUOTES
+from shelfscope.sources.csv_files import csv_scan
+from shelfscope.sources.layouts import parquet_scan
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
-from shelfscope.storage.scratch import materialize
 from shelfscope.storage.sinks import CSV_DIALECT, published
 from shelfscope.storage.tables import empty_table
 
@@ -61,6 +60,9 @@ SCHEMAS = {
     "model_replies": "reply_id bigint, app string, prompt string, reply string, failure string",
 }
 
+# A larger JSON file is not read as one row.
+MOST_WHOLE_BYTES = 32 * 2**20
+
 # A Parquet row group cannot be split between tasks and is usually of this size.
 _ROW_GROUP_BYTES = 128 * 2**20
 # Spark cuts no smaller splits than this, although far less is worth a task of costly parsing.
@@ -119,6 +121,21 @@ def read_table(
     return spread_scan(table, path, SCHEMAS[name].split()[0]) if spread else table
 
 
+def read_files_by_size(
+    spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """A table of uploaded files without those over ``MOST_WHOLE_BYTES``, and those, if there are any.
+
+    The large files come as ``(file_id, file_name, path, uri, length)``. Only a plain folder can have them.
+    """
+    folder = filesystem.join(data_dir, name)
+    if filesystem.exists(spark, f"{folder}.parquet") or not filesystem.exists(spark, folder):
+        return read_table(spark, data_dir, name, missing_ok=missing_ok, spread=True), None
+    files, is_large = _numbered_files(spark, folder, as_text=True), F.col("length") > MOST_WHOLE_BYTES
+    large = files.where(is_large).drop("content")
+    return files.where(~is_large).select("file_id", "file_name", "content"), None if large.isEmpty() else large
+
+
 def spread_scan(table: DataFrame, path: str, row_id: str) -> DataFrame:
     """Repartition the table read from ``path`` if its scan would leave most cores idle."""
     spark = table.sparkSession
@@ -139,9 +156,9 @@ def read_published(spark: SparkSession, path: str, what: str) -> DataFrame:
         raise MissingInputError(f"The {what} at {path} is missing or unreadable") from error
 
 
-def read_appended_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_name, line)`` of a table that a job appended to as text. A missing folder gives a null line."""
-    folders = [commit.path for commit in CommitFolder(spark, path).commits()]
+def read_written_lines(spark: SparkSession, path: str, *, current_only: bool = False) -> DataFrame:
+    """``(file_name, line)`` of all the text written to a path, or its current version. A missing folder gives a null line."""
+    folders = [commit.path for commit in CommitFolder(spark, path).commits()][-1 if current_only else 0 :]
     present = [folder for folder in folders if filesystem.exists(spark, folder)]
     missing = sorted(set(folders) - set(present)) if folders else [path]
     lines = spark.range(0, 1, numPartitions=1).select(
@@ -150,32 +167,26 @@ def read_appended_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.union(spark.read.text(present).select("_metadata.file_path", "value")) if present else lines
 
 
-def as_campaigns(raw: DataFrame) -> DataFrame:
-    """Stored campaign rows under the canonical headers, with typed ids and times. Accepts streams."""
-    return _with_arrival(conform_campaigns(raw), "reported_at")
-
-
 def _scan(spark: SparkSession, path: str, name: str, extra_columns: bool) -> DataFrame:
-    is_csv = path.endswith(".csv")
+    scan_sheets = csv_scan if path.endswith(".csv") else parquet_scan
     if name == "campaigns":
-        # Campaign headers vary and unknown columns are kept, so the stored ones are read.
-        return as_campaigns(csv_scan(spark, path) if is_csv else spark.read.parquet(path))
-    if name == "play_listings" and (is_csv or extra_columns):
-        raw, declared = csv_scan(spark, path) if is_csv else spark.read.parquet(path), StructType.fromDDL(SCHEMAS[name])
-        if raw.schema == declared:
-            return raw
-        listings = _with_arrival(_conform_listings(raw), "scraped_at")
-        extras = [column(extra) for extra in listings.columns if extra_columns and extra not in declared.names]
-        return listings.select(*[F.col(field.name).cast(field.dataType) for field in declared], *extras)
+        return scan_sheets(spark, path, lambda raw: _with_arrival(conform_campaigns(raw), "reported_at"))
+    if name == "play_listings" and (path.endswith(".csv") or extra_columns or filesystem.is_folder(spark, path)):
+        return scan_sheets(spark, path, lambda raw: _as_listings(raw, extra_columns))
     if path.endswith(".parquet"):
         return spark.read.schema(SCHEMAS[name]).parquet(path)
     return folder_scan(spark, path, as_text=name != "campaign_workbooks")
 
 
-def _conform_listings(raw: DataFrame) -> DataFrame:
+def _as_listings(raw: DataFrame, extra_columns: bool) -> DataFrame:
+    declared = StructType.fromDDL(SCHEMAS["play_listings"])
+    if raw.schema == declared:
+        return raw
     named = resolve_key(normalize_headers(raw, strip=False), "app", LISTING_SPELLINGS["app"])
     absent = dict.fromkeys(LISTING_SPELLINGS, F.lit(None).cast("string"))
-    return ensure_columns(resolve_aliases(named, LISTING_SPELLINGS), absent)
+    listings = _with_arrival(ensure_columns(resolve_aliases(named, LISTING_SPELLINGS), absent), "scraped_at")
+    extras = [column(extra) for extra in listings.columns if extra_columns and extra not in declared.names]
+    return listings.select(*[F.col(field.name).cast(field.dataType) for field in declared], *extras)
 
 
 def _with_arrival(table: DataFrame, time: str) -> DataFrame:
@@ -193,29 +204,6 @@ def read_csv(
     return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, multiLine=multiline, enforceSchema=False)
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Raw CSV exports as text, with missing markers as null and a ``row_id`` in file and line order.
-
-    Large files are split between tasks, unless a first pass finds a line break inside quotes.
-    """
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    raw = read_csv(spark, path, multiline=not lines.where(F.col("value").rlike(ENDS_INSIDE_QUOTES)).isEmpty())
-    cells = [null_if_marker(name).alias(name) for name in raw.columns]
-    if "row_id" in map(str.lower, raw.columns):
-        return raw.select(*cells)
-
-    # The rows of a split are already in order, so a row's number is its place there plus the sizes of earlier splits.
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    place = F.monotonically_increasing_id().alias("place")
-    rows = materialize(raw.select(F.struct(*cells).alias("cells"), split, place))
-    splits = materialize(rows.groupBy("split").agg(F.count("*").alias("size"), F.max("place").alias("last_place")))
-    reached = ordered_groups(splits, [], ["split"]).with_running_totals(last_id=F.col("size")).rows()
-    split_id = F.xxhash64("split").alias("split_id")
-    shifts = materialize(reached.select(split_id, (F.col("last_id") - F.col("last_place")).alias("shift")))
-    numbered = rows.select("cells", "place", split_id).join(broadcast_if_few(shifts), "split_id")
-    return numbered.select("cells.*", (F.col("place") + F.col("shift")).alias("row_id"))
-
-
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, modificationTime)`` of the files of no bytes in a folder, which Spark lists but never reads."""
     files, paths = filesystem.files_at(spark, folder), []
@@ -234,11 +222,14 @@ def folder_scan(spark: SparkSession, folder: str, as_text: bool) -> DataFrame:
 
     As text, a file that is not valid UTF-8 has null content, which the parsers report.
     """
-    without_bytes = empty_files(spark, folder).withColumn("content", F.lit(b""))
-    files = filesystem.files_at(spark, folder).drop("length").unionByName(without_bytes)
-    files = files.withColumn("path_id", F.xxhash64("path"))
-    numbers = with_row_number(files.drop("content"), ["modificationTime", "path"], "file_id")
+    return _numbered_files(spark, folder, as_text).select("file_id", "file_name", "content")
+
+
+def _numbered_files(spark: SparkSession, folder: str, as_text: bool) -> DataFrame:
+    without_bytes = empty_files(spark, folder).withColumns({"length": F.lit(0), "content": F.lit(b"")})
+    files = filesystem.files_at(spark, folder).withColumn("uri", F.col("_metadata.file_path"))
+    files = files.unionByName(without_bytes, allowMissingColumns=True).withColumn("path_id", F.xxhash64("path"))
+    numbers = with_row_number(files.select("modificationTime", "path", "path_id"), ["modificationTime", "path"], "file_id")
     content = F.try_validate_utf8(F.col("content").cast("string")) if as_text else F.col("content")
-    return files.join(broadcast_if_few(numbers.select("path_id", "file_id")), "path_id").select(
-        "file_id", F.substring_index("path", "/", -1).alias("file_name"), content.alias("content")
-    )
+    numbered = files.join(broadcast_if_few(numbers.select("path_id", "file_id")), "path_id")
+    return numbered.withColumns({"file_name": F.substring_index("path", "/", -1), "content": content})

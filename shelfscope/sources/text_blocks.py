@@ -1,6 +1,6 @@
 """Ad-copy files: blocks that each start with ``=== Category: NAME ===``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import strip, unix_newlines
@@ -26,6 +26,17 @@ def text_block_scan(files: DataFrame) -> DataFrame:
     )
 
 
+def read_block_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``text_block_scan`` of the files that ``text_block_sink`` wrote, which are split between tasks at their blocks."""
+    blocks = spark.read.text(folder, lineSep=BLOCK_START)
+    return text_block_scan(blocks.select(F.lit(1).alias("file_id"), F.concat(F.lit(BLOCK_START), "value").alias("content")))
+
+
+def as_block_body(text: str) -> Column:
+    """What is left of a text that is written as a block's body and read back."""
+    return strip(F.substring_index(unix_newlines(text), BLOCK_MARK, 1))
+
+
 def files_without_blocks(files: DataFrame) -> DataFrame:
     """The files that give no block, each with its ``problem``."""
     content = F.col("content")

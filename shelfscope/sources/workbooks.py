@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscope.fields import CAMPAIGN_MEASURES, CAMPAIGN_SPELLINGS, REQUIRED_CAMPAIGN_COLUMNS, UNKNOWN_CATEGORY
-from shelfscope.functions.arrays import first_position, once, rows_of
+from shelfscope.fields import (
+    CAMPAIGN_MEASURES,
+    CAMPAIGN_SPELLINGS,
+    DERIVED_METRICS,
+    REQUIRED_CAMPAIGN_COLUMNS,
+    UNKNOWN_CATEGORY,
+)
+from shelfscope.functions.arrays import first_position, leftmost_positions, once, rows_of
 from shelfscope.functions.text import null_if_marker, strip
 from shelfscope.operators.conform import coerce_numeric
 from shelfscope.sources.xlsx import UNREADABLE, read_sheet
@@ -73,8 +79,32 @@ def workbook_files(chunks: DataFrame) -> DataFrame:
     return chunks.where(F.col("first_row") == _FIRST_DATA_ROW).drop("first_row", "rows")
 
 
+def with_extra_columns(chunks: DataFrame) -> DataFrame:
+    """Add ``extra_at``: a map from the header of each column that supplies no canonical one to its position.
+
+    Headers are stripped and in lower case, and a column without one is named
+    ``unnamed: N``. Of equal headers the leftmost counts. A column named like a
+    derived metric is left out, since that metric replaces it.
+    """
+    width = F.array_max(F.transform(F.array_append("rows", F.col("headers")), lambda cells: F.array_size(cells)))
+
+    def header(_: Column, position: Column) -> Column:
+        stated = F.nullif(F.lower(strip(F.get("headers", position))), F.lit(""))
+        return F.coalesce(stated, F.concat(F.lit("unnamed: "), position.cast("string")))
+
+    def extra_at(headers: Column) -> Column:
+        unused = F.array_except(leftmost_positions(headers), F.array("at.*"))
+        named = F.map_from_entries(F.transform(unused, lambda position: F.struct(headers[position], position)))
+        return F.map_filter(named, lambda name, _: ~name.isin(*DERIVED_METRICS))
+
+    return chunks.withColumn("extra_at", once(F.transform(F.array_repeat(F.lit(0), width), header), extra_at))
+
+
 def workbook_rows(chunks: DataFrame) -> DataFrame:
-    """One typed row per sheet row, with ``file_id``, ``sheet_row`` and the 14 canonical columns."""
+    """One typed row per sheet row, with ``file_id``, ``sheet_row`` and the 14 canonical columns.
+
+    After ``with_extra_columns``, each also has a map of its ``extras`` as stored text.
+    """
 
     def text(name: str) -> Column:
         position = F.col("at")[name]
@@ -83,10 +113,12 @@ def workbook_rows(chunks: DataFrame) -> DataFrame:
             return F.when(position.isNull(), UNKNOWN_CATEGORY).otherwise(null_if_marker(cell))
         return cell if name in CAMPAIGN_MEASURES else null_if_marker(cell)
 
-    rows = chunks.select("file_id", "first_row", "at", F.posexplode("rows").alias("index", "cells"))
+    rows = chunks.select("*", F.posexplode("rows").alias("index", "cells"))
+    cells = [text(name).alias(name) for name in CAMPAIGN_SPELLINGS]
+    if "extra_at" in chunks.columns:
+        cells.append(F.transform_values("extra_at", lambda _, at: null_if_marker(F.get("cells", at))).alias("extras"))
     sheet_row = (F.col("first_row") + F.col("index")).alias("sheet_row")
-    texts = rows.select("file_id", sheet_row, *[text(name).alias(name) for name in CAMPAIGN_SPELLINGS])
-    return coerce_numeric(texts, CAMPAIGN_MEASURES)
+    return coerce_numeric(rows.select("file_id", sheet_row, *cells), CAMPAIGN_MEASURES)
 
 
 def header_audit(chunks: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ file exists::
     report/000002-c81d09f3/            current
     report/000002-c81d09f3.committed
 
-Nothing is overwritten or deleted, so a stopped job leaves the previous result
-readable and a reader is never cut off. One job at a time may write to a path.
+Nothing is overwritten, so a stopped job leaves the previous result readable.
+Just before its marker, a writer claims its number with a file that only one can
+create. Of two writers that started from the same version, the slower one fails.
 """
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,14 @@ from pyspark.sql import SparkSession
 from shelfscope.storage import filesystem
 
 _MARKER = re.compile(r"(?P<folder>(?P<number>\d+)-[0-9a-f]{8}(?:-(?P<label>[\w.-]+))?)\.committed")
+_CLAIM = re.compile(r"_(?P<number>\d+)\.claim")
+_FOLDER = re.compile(r"(?P<number>\d+)-[0-9a-f]{8}(?:-[\w.-]+)?(?<!\.committed)")
+# What a marker says if its write makes all earlier ones needless.
+_REPLACES = "replaces"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job finished a write to the same path first."""
 
 
 @dataclass(frozen=True, order=True)
@@ -40,14 +49,11 @@ class CommitFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own: set[Commit] = set()
 
     def commits(self) -> list[Commit]:
         """All finished writes."""
-        markers = filter(None, map(_MARKER.fullmatch, filesystem.names_in(self.spark, self.path)))
-        return sorted(
-            Commit(int(marker["number"]), filesystem.join(self.path, marker["folder"]), marker["label"])
-            for marker in markers
-        )
+        return self._commits_among(filesystem.names_in(self.spark, self.path))
 
     def current(self) -> Commit:
         """The newest finished write."""
@@ -56,20 +62,52 @@ class CommitFolder:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return commits[-1]
 
-    def commit(self, write: Callable[[str], None], label: str | None = None) -> Commit:
-        """Have ``write`` fill a new folder, then mark it finished.
+    def commit(self, write: Callable[[str], None], label: str | None = None, replaces: bool = False) -> Commit:
+        """Have ``write`` fill a new folder, then mark it finished, as one that ``replaces`` the others or not.
 
         A labelled write happens at most once: repeating it returns the first.
         """
         if label is not None and not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label may hold letters, digits, '_', '.' and '-' only: {label!r}")
-        earlier = self.commits()
+        names = filesystem.names_in(self.spark, self.path)
+        earlier = self._commits_among(names)
         for commit in earlier:
             if label is not None and commit.label == label:
                 return commit
-        number = earlier[-1].number + 1 if earlier else 1
-        name = "-".join(filter(None, [f"{number:06d}", uuid.uuid4().hex[:8], label]))
-        folder = filesystem.join(self.path, name)
+        # A writer that was stopped between its claim and its marker has used up a number.
+        claimed = [int(claim["number"]) for claim in map(_CLAIM.fullmatch, names) if claim]
+        number = max([0, *claimed, *(commit.number for commit in earlier)]) + 1
+        folder = filesystem.join(self.path, "-".join(filter(None, [f"{number:06d}", uuid.uuid4().hex[:8], label])))
         write(folder)
-        filesystem.create_file(self.spark, f"{folder}.committed")
-        return Commit(number, folder, label)
+        has_number = filesystem.claim(self.spark, filesystem.join(self.path, f"_{number:06d}.claim"))
+        if not has_number or self.commits() != earlier:
+            raise ConcurrentWriteError(f"Another job wrote to {self.path} meanwhile, so {folder} was not published")
+        filesystem.create_file(self.spark, f"{folder}.committed", _REPLACES if replaces else "")
+        self._own.add(finished := Commit(number, folder, label))
+        return finished
+
+    def release(self, needed: Sequence[Commit]) -> None:
+        """Remove the folders that this very object has written, except the ``needed`` ones. Their markers stay."""
+        for commit in self._own.difference(needed):
+            filesystem.remove_own(self.spark, commit.path)
+            self._own.remove(commit)
+
+    def superseded(self, keep: int = 1) -> list[str]:
+        """The folders, finished or abandoned, that the newest ``keep`` versions make needless.
+
+        There are none unless the newest write replaces the others, so the batches of a growing table are never named.
+        """
+        if keep < 1:
+            raise ValueError("At least the current version must be kept")
+        names = filesystem.names_in(self.spark, self.path)
+        kept = self._commits_among(names)[-keep:]
+        if not kept or filesystem.head(self.spark, f"{kept[-1].path}.committed", len(_REPLACES)) != _REPLACES.encode():
+            return []
+        older = [name for name in names if (match := _FOLDER.fullmatch(name)) and int(match["number"]) <= kept[-1].number]
+        return sorted({filesystem.join(self.path, name) for name in older} - {commit.path for commit in kept})
+
+    def _commits_among(self, names: Sequence[str]) -> list[Commit]:
+        return sorted(
+            Commit(int(marker["number"]), filesystem.join(self.path, marker["folder"]), marker["label"])
+            for marker in filter(None, map(_MARKER.fullmatch, names))
+        )

@@ -1,11 +1,17 @@
 """Path operations on whatever Hadoop file system holds the path (local, HDFS, object stores)."""
 
+import re
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Hadoop's schemes, and the names under which Arrow knows the same file systems.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")} | {"s3a": "s3"}
+
 
 class Usage(NamedTuple):
     """What lies at or below a path."""
@@ -30,6 +36,24 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def opens_with_arrow(path: str) -> bool:
+    """Whether Python code in a task can open a path that has its scheme."""
+    return path.partition(":")[0] in _ARROW_SCHEMES
+
+
+def arrow_uri(path: str) -> str:
+    """A path that has its scheme, as ``pyarrow.fs`` expects it."""
+    scheme, _, rest = path.partition(":")
+    if not opens_with_arrow(path):
+        raise ValueError(f"Tasks cannot open {path}; its scheme must be one of {', '.join(_ARROW_SCHEMES)}")
+    return f"{_ARROW_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
+
+
+def without_wildcards(path: str) -> str:
+    """The path written so that Spark's readers take every character literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = _locate(spark, path)
@@ -60,10 +84,34 @@ def usage(spark: SparkSession, path: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The sorted paths, with their scheme, of the files that Spark's readers see at the path."""
+    return sorted(map(unquote, spark.read.text(path).inputFiles()))
+
+
+def head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first bytes of a file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def parquet_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in one Parquet file, from its footer."""
+    """The number of row groups in one Parquet file."""
+    return _parquet_footer(spark, path).getBlocks().size()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The stored columns of one Parquet file, as text."""
+    return _parquet_footer(spark, path).getFileMetaData().getSchema().getFields().toString()
+
+
+def _parquet_footer(spark: SparkSession, path: str) -> JavaObject:
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    return reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1]).getBlocks().size()
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), _locate(spark, path)[1])
 
 
 def modified_millis(spark: SparkSession, path: str) -> int:
@@ -99,6 +147,28 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file and say whether this call made it. That is atomic wherever the store can refuse to overwrite."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location.getParent())
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards.
+        return getattr(spark._jvm, "java.io.File")(system.makeQualified(location).toUri().getPath()).createNewFile()
+    try:
+        system.create(location, False).close()
+    except Py4JJavaError:
+        if not system.exists(location):
+            raise
+        return False
+    return True
+
+
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that the caller has named and made itself in this run."""
+    system, location = _locate(spark, own_path)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     system, location = _locate(spark, own_folder)

@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """Make what ``write`` puts into a new folder the current version at ``path``."""
-    folder = CommitFolder(spark, path).commit(write).path
+    folder = CommitFolder(spark, path).commit(write, replaces=True).path
     log.info("Published %s", folder)
     return folder
 
@@ -43,6 +43,16 @@ def published(spark: SparkSession, path: str) -> str:
     return CommitFolder(spark, path).current().path
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether there is a version at ``path``."""
+    return bool(CommitFolder(spark, path).commits())
+
+
+def superseded(spark: SparkSession, path: str, keep: int = 2) -> list[str]:
+    """The folders at a sink's path that a retention job may remove while the newest ``keep`` versions stay readable."""
+    return CommitFolder(spark, path).superseded(keep)
+
+
 def table_sink(df: DataFrame, path: str) -> DataFrame:
     """Publish a Parquet table and return it as stored."""
     spark = df.sparkSession

@@ -1,22 +1,22 @@
 """Tables that grow batch by batch and take each named batch exactly once."""
 
-import operator
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.storage.commits import Commit, CommitFolder
+from shelfscope.storage.pruning import SHORT_PAGES, covering
 from shelfscope.storage.sinks import KEEP_NULLS
 
 COMPACT_AFTER = 8
+# A running job frees what its own earlier batches wrote once that has been needless for this many batches.
+GRACE_BATCHES = 8
 
 # The end of the label of a part that also holds all batches before it, or those from a given number on.
 _FOLDED = re.compile(r"\.snapshot(?P<first>\d*)\Z")
-_LOOKUP_RANGES = 32
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -34,8 +34,8 @@ class _BatchTable:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
 
-    def _write(self, rows: DataFrame, label: str | None) -> Commit:
-        return self._folder.commit(rows.write.format(self._format).options(**KEEP_NULLS).save, label)
+    def _write(self, rows: DataFrame, label: str | None, replaces: bool = False, **options: object) -> Commit:
+        return self._folder.commit(rows.write.format(self._format).options(**KEEP_NULLS, **options).save, label, replaces)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -64,7 +64,8 @@ class ReplacedTable(_BatchTable):
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make the rows the table's content, unless a batch of this name was stored before."""
-        self._write(self._conformed(rows), batch)
+        self._write(self._conformed(rows), batch, replaces=True)
+        self._folder.release(self._folder.commits()[-GRACE_BATCHES - 1 :])
 
     def read(self) -> DataFrame:
         """The rows of the last batch."""
@@ -81,7 +82,8 @@ class KeyedTable(_BatchTable):
     stand for equally many batches, they are folded into one. So after n batches
     there are about log n parts, and a row has been rewritten about log n times.
 
-    Parts are sorted by the column ``sorted_by``, so that a filter on it skips most of each file.
+    Parts are sorted by the column ``sorted_by``, of whole numbers or text, and have
+    short pages. Looking up scattered keys then reads one page per key and part.
     """
 
     def __init__(
@@ -112,7 +114,9 @@ class KeyedTable(_BatchTable):
         rows = self._reduce(rows)
         if self._sorted_by:
             rows = rows.orderBy(self._sorted_by) if folded else rows.sortWithinPartitions(self._sorted_by)
-        self._write(rows, batch)
+        self._write(rows, batch, **SHORT_PAGES if self._sorted_by else {})
+        commits = self._folder.commits()
+        self._folder.release(_parts(commits[:-GRACE_BATCHES]) + commits[-GRACE_BATCHES:])
 
     def batches(self) -> set[str]:
         """The names of the merged batches."""
@@ -123,7 +127,7 @@ class KeyedTable(_BatchTable):
         rows = self._load(_parts(self._folder.commits()))
         if keys is not None:
             if self._sorted_by in keys.columns:
-                rows = rows.where(_near_any(keys, self._sorted_by))
+                rows = rows.where(covering(keys, self._sorted_by, rows.count()))
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._reduce(rows).select(*self._schema.names)
 
@@ -144,10 +148,3 @@ def _parts(commits: Sequence[Commit]) -> list[Commit]:
         if not parts or commit.number < _first_batch(parts[-1]):
             parts.append(commit)
     return parts[::-1]
-
-
-def _near_any(keys: DataFrame, name: str) -> Column:
-    """A few ranges that cover the values of a column. Unlike a join, they reach the scan."""
-    ranges = keys.repartitionByRange(_LOOKUP_RANGES, name).select(name, F.spark_partition_id().alias("range_no"))
-    bounds = ranges.groupBy("range_no").agg(F.min(name), F.max(name)).collect()
-    return reduce(operator.or_, [F.col(name).between(low, high) for _, low, high in bounds], F.lit(False))

@@ -1,17 +1,18 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS, UNKNOWN_CATEGORY
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.tables import SCHEMAS, as_campaigns, empty_files, locate, read_table
+from shelfscope.sources.layouts import by_spelling, parquet_layouts, pooled_schema
+from shelfscope.sources.tables import SCHEMAS, empty_files, locate, read_table
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
@@ -24,6 +25,8 @@ MAX_FILES_PER_BATCH = 5_000
 # By default Spark would skip a late file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SPELLINGS = {"campaigns": CAMPAIGN_SPELLINGS, "play_listings": LISTING_SPELLINGS}
+_WHERE_ABSENT = {"seo_category": UNKNOWN_CATEGORY}
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
@@ -31,7 +34,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
 
     A folder, of Parquet files or of uploaded files, is followed in place. Any
     other form, such as a single file, cannot grow; it is replayed from a copy
-    cut into several files.
+    cut into several files. Campaigns and listings are read by each file's own headers.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
     declared = [F.col(field.name).cast(field.dataType) for field in schema]
@@ -41,12 +44,22 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
         return _as_uploads(files).select(*declared)
     if not (path.endswith(".parquet") and filesystem.is_folder(spark, path)):
         path = _replay_copy(read_table(spark, data_dir, name).select(*declared), path, join(output, "replay", name))
-    elif name == "campaigns":
-        stored = _reader(spark, path).schema(_stored_schema(spark, path) or schema).parquet(path)
-        return as_campaigns(stored).select(*declared)
+    elif name in _SPELLINGS:
+        return _read_sheets(spark, path, schema, _SPELLINGS[name])
     return _reader(spark, path).schema(schema).parquet(path)
 
 
+def _read_sheets(spark: SparkSession, folder: str, declared: StructType, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+    spellings = {name: list(dict.fromkeys([name, *aliases.get(name, ())])) for name in declared.names}
+    expected = StructType([StructField(name, field.dataType) for field in declared for name in spellings[field.name]])
+    pooled = pooled_schema([layout.schema for layout in parquet_layouts(spark, folder)], expected)
+    cells = [
+        by_spelling(pooled, spellings[field.name], field.dataType, _WHERE_ABSENT.get(field.name)).alias(field.name)
+        for field in declared
+    ]
+    return _reader(spark, folder).schema(pooled).parquet(folder).select(*cells)
+
+
 def read_empty_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """The empty files of a folder of uploads, which its stream never delivers. None for other forms of input."""
     path = locate(spark, data_dir, name)
@@ -67,16 +80,6 @@ def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
-def _stored_schema(spark: SparkSession, folder: str) -> StructType | None:
-    """The columns of a folder of Parquet files; None while it has no file."""
-    try:
-        return spark.read.parquet(folder).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-
-
 def _replay_copy(rows: DataFrame, source: str, path: str) -> str:
     copies, version = CommitFolder(rows.sparkSession, path), filesystem.fingerprint(rows.sparkSession, source)
     if any(copy.label != version for copy in copies.commits()):

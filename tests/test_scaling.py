@@ -11,9 +11,12 @@ from shelfscope.operators.outliers import group_outliers
 from shelfscope.operators.partitions import thin_out_copies
 from shelfscope.operators.ranking import first_per_key, top_per_group
 from shelfscope.operators.store import with_full_listing
+from shelfscope.operators.waits import events_near
 from shelfscope.plans.catalog import read_catalog
 from shelfscope.registry import jobs
 from shelfscope.sources.tables import read_table
+from shelfscope.storage import pruning
+from shelfscope.storage.lookup_tables import lookup_sink
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.tables import KeyedTable
 from tests.helpers import executed_plan, settings, table_rows, write_table
@@ -117,7 +120,7 @@ def test_the_catalogue_parses_each_body_once_and_shuffles_no_unused_column(spark
 
 def test_a_store_record_is_parsed_once_for_its_fields_and_its_extras(spark, tiny_dir):
     plan = executed_plan(with_full_listing(read_table(spark, tiny_dir, "store_responses"), "body").where("price > 0"))
-    assert plan.count("EvalPython") == 1 and "from_json" not in plan
+    assert plan.count("from_json(ArrayType(MapType") == 1 and "Python" not in plan
 
 
 @pytest.mark.parametrize("name", ["campaign_metrics", "campaign_metric_summary", "workbook_category_scores"])
@@ -163,3 +166,61 @@ def test_looking_up_a_few_keys_reads_little_of_a_stored_table(spark, output):
 @pytest.mark.parametrize("name", ["approx_metric_quantiles", "approx_frequent_app_names"])
 def test_sketches_scan_at_full_width(spark, tiny_dir, name):
     assert "Coalesce " not in executed_plan(JOBS[name](spark, tiny_dir))
+
+
+def scanned_rows(df):
+    with settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return summed_metric(df.select("*"), "Scan parquet", "numOutputRows")
+
+
+def test_a_thousand_scattered_keys_read_a_small_share_of_a_million(spark, output):
+    def named(numbers):
+        return numbers.select(F.concat(F.lit("é'\\"), F.md5(F.col("id").cast("string"))).alias("key"), "id")
+
+    table = KeyedTable(spark, output, "key string, id bigint", lambda rows: first_per_key(rows, ["key"], ["id"]), 2, "key")
+    for batch in range(2):
+        table.merge(named(spark.range(batch, 1_000_000, 2)), f"batch_{batch}")
+    found = table.read(named(spark.range(7, 1_000_000, 1_000)))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 1_000_000, 1_000))
+    assert scanned_rows(found) < 60_000
+
+
+def test_more_keys_than_a_filter_holds_are_all_found(spark, output, monkeypatch):
+    monkeypatch.setattr(pruning, "MOST_RANGES", 10)
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), sorted_by="id")
+    table.merge(spark.range(-5_000, 5_000), "all")
+    assert sorted(table.read(spark.range(-6_000, 6_000, 100)).collect()) == [(key,) for key in range(-5_000, 5_000, 100)]
+    ranges = [(low, low + length) for low in range(-90, 90, 7) for length in (0, 2)]
+    passed = {row.id for row in spark.range(-200, 200).where(pruning.within_any("id", ranges)).collect()}
+    assert {key for low, high in ranges for key in range(low, high + 1)} < passed < set(range(-90, 90))
+
+
+def test_a_late_event_reads_only_its_own_days(spark, output):
+    def events(minutes):
+        return minutes.select(F.lit(1).cast("bigint").alias("app_id"), (F.col("id") * 60_000_000).alias("micros"))
+
+    history = KeyedTable(spark, output, "app_id bigint, micros bigint", lambda rows: rows, sorted_by="micros")
+    history.merge(events(spark.range(200_000)), "months")
+    near = events_near(history.read(), events(spark.range(100, 200_000, 199_000)))
+    assert near.count() == 2 * 21 and scanned_rows(near) < 500
+
+
+def test_one_lookup_reads_one_page_of_one_bucket(spark, output, skewed):
+    rows = skewed.where("id < 100000").select("id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex("id")).alias("name"))
+    table = lookup_sink(rows, "name", output, rows_per_bucket=5_000)
+    found = table.get("1F")
+    assert found.collect() == [(31, "1F")] and scanned_rows(found) <= 1_100
+    assert len({file.rpartition("/")[0] for file in found.inputFiles()}) == 1
+    assert scanned_rows(table.get("1F, but absent")) == 0 and table.get().isEmpty()
+    assert table.get("hot", "1").count() == 33_335 and table.read().select("bucket").distinct().count() == 20
+
+
+@pytest.mark.parametrize(
+    "index, name, job, key",
+    [("app_card_index", "cards", "app_insight_cards", "app"), ("category_campaign_index", "campaigns", "category_campaign_lookup", "category")],
+)
+def test_a_published_index_answers_like_the_raw_tables(spark, awkward_dir, empty_dir, output, index, name, job, key):
+    JOBS[index](spark, awkward_dir, output)
+    for value in ("🌱", None):
+        indexed = JOBS[job](spark, empty_dir, index_path=f"{output}/{name}", **{key: value}).collect()
+        assert indexed and sorted(indexed) == sorted(JOBS[job](spark, awkward_dir, **{key: value}).collect())

@@ -127,13 +127,12 @@ def test_listings_from_csv_are_numbered_in_file_and_line_order(spark, tmp_path):
     assert tuples(play_clean_strict(spark, str(tmp_path)), "row_id", "size_mb", "app_type") == [(1, 0.5, "Paid")]
 
 
-def test_csv_files_of_one_table_must_share_their_header(spark, tmp_path):
+def test_csv_files_of_one_table_are_read_by_their_own_headers(spark, tmp_path):
     folder = tmp_path / "play_listings.csv"
     folder.mkdir()
     (folder / "a.csv").write_text("App,Price\nA,1\n")
     (folder / "b.csv").write_text("Price,App\n2,B\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        play_ingest_light(spark, str(tmp_path))
+    assert tuples(play_ingest_light(spark, str(tmp_path)), "row_id", "app", "price") == [(1, "A", 1), (2, "B", 2)]
 
 
 def test_campaign_headers_are_resolved_and_unknown_columns_pass_through(spark, tmp_path, output, caplog):

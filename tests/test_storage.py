@@ -1,5 +1,8 @@
 """Atomic publishing and the tables that are kept batch by batch."""
 
+import shutil
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,11 +10,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.storage import scratch
-from shelfscope.storage.commits import CommitFolder
-from shelfscope.storage.sinks import table_sink
+from shelfscope.storage import filesystem, scratch
+from shelfscope.storage.commits import CommitFolder, ConcurrentWriteError
+from shelfscope.storage.sinks import superseded, table_sink
 from shelfscope.storage.tables import AppendTable, KeyedTable, ReplacedTable
-from tests.helpers import published_table, settings, tuples
+from tests.helpers import published_table, settings, stop_at_call, tuples
 
 
 def failing_rows(spark):
@@ -95,3 +98,53 @@ def test_a_workspace_frees_its_earlier_tables(spark):
     files = [urlparse(workspace.store(spark.range(3)).inputFiles()[0]).path for _ in range(3)]
     workspace.free_all_but_last()
     assert [Path(file).exists() for file in files] == [False, False, True]
+
+
+def test_of_racing_writers_one_publishes_and_the_others_fail(spark, output):
+    all_written = threading.Barrier(4, timeout=60)
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(CommitFolder(spark, output).commit, lambda folder: all_written.wait()) for _ in range(4)]
+    assert sum(isinstance(run.exception(), ConcurrentWriteError) for run in runs) == 3
+    assert CommitFolder(spark, output).commits() == [run.result() for run in runs if not run.exception()]
+
+
+def test_a_writer_that_stops_after_its_claim_blocks_nobody(spark, output):
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), compact_after=2)
+    for batch in range(4):
+        if batch in (1, 2):
+            with stop_at_call(filesystem, "claim", 1, after=True):
+                table.merge(spark.range(99, 100), "stopped")
+        table.merge(spark.range(batch, batch + 1), f"batch_{batch}")
+        assert tuples(table.read()) == [(key,) for key in range(batch + 1)]
+
+
+def test_removing_what_is_superseded_leaves_the_kept_versions_readable(spark, output):
+    table_sink(spark.range(1), output)
+    with pytest.raises(Exception, match="stopped"):
+        table_sink(failing_rows(spark), output)
+    previous, _ = table_sink(spark.range(2), output), table_sink(spark.range(3), output)
+    needless = superseded(spark, output, keep=2)
+    assert [Path(folder).name[:6] for folder in needless] == ["000001", "000002"]
+    for folder in needless:
+        shutil.rmtree(folder)
+    assert (previous.count(), published_table(spark, output).count(), superseded(spark, output, keep=2)) == (2, 3, [])
+
+
+def test_the_batches_of_a_growing_table_are_never_superseded(spark, output):
+    for _ in range(3):
+        AppendTable(spark, output, "id bigint").append(spark.range(1))
+    assert superseded(spark, output, keep=1) == []
+
+
+def test_a_running_job_frees_its_own_needless_parts_but_none_of_an_earlier_run(spark, output, monkeypatch):
+    monkeypatch.setattr("shelfscope.storage.tables.GRACE_BATCHES", 1)
+    for batches in ([0], [1, 2, 3, 4]):
+        keyed = KeyedTable(spark, f"{output}/keyed", "id bigint", lambda rows: rows.distinct(), compact_after=2)
+        replaced = ReplacedTable(spark, f"{output}/replaced", "id bigint")
+        for batch in batches:
+            keyed.merge(spark.range(batch, batch + 1), f"batch_{batch}")
+            replaced.replace(spark.range(batch), f"batch_{batch}")
+    for name in ("keyed", "replaced"):
+        commits = CommitFolder(spark, f"{output}/{name}").commits()
+        assert [commit.number for commit in commits if Path(commit.path).exists()] == [1, 4, 5]
+    assert (keyed.read().count(), replaced.read().count()) == (5, 4)

@@ -1,10 +1,11 @@
 """Fetching, flattening and exporting App Store records. The service and its answers are made up for the tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
-from shelfscope.operators.flatten import fields_and_extras, spread_extras
+from shelfscope.operators.flatten import fields_and_extras, json_leaves, spread_extras
 from shelfscope.plans.insights import fetched_app_analysis
 from shelfscope.plans.store import (
     archive_folder,
@@ -12,6 +13,7 @@ from shelfscope.plans.store import (
     store_dump_clean,
     store_ingest,
     store_payload_flatten,
+    store_refetch_queue,
 )
 from tests.helpers import dicts, published_csv, published_table, published_text, tuples, write_files, write_table
 
@@ -116,3 +118,70 @@ def test_leaves_at_any_depth_and_under_clashing_paths(spark, tmp_path):
         (3, "half", "string", "?"),
         (3, "whole", "string", "🌱"),
     ]
+
+
+def test_every_store_job_reads_a_number_as_it_is_written(spark, tmp_path, output):
+    bodies = {
+        ("12345678.5", "1.50"): '{"name":12345678.5, "installs": 1.50}',
+        ("long", "-0"): '{"name": "long", "installs": -0, "extra": ' + "7" * 5000 + "}",
+        ("huge", "1e999"): '{"name": "huge", "installs": 1e999}',
+        ('[1.0,"/2",{"k":"\\"/"}]', '"/3'): '{"name": [1.0, "/2", {"k": "\\"/"}], "installs": "\\"/3"}',
+    }
+    calls = [{"app_id": number, "http_status": 200, "body": body} for number, body in enumerate(bodies.values())]
+    write_table(tmp_path, "store_responses", calls)
+    write_table(tmp_path, "store_requests", [{"app_id": call["app_id"]} for call in calls])
+    write_table(tmp_path, "play_listings", [])
+    data_dir = write_files(tmp_path, "store_dumps", f"[{', '.join(bodies.values())}]")
+    for job in (store_ingest, store_dump_clean, store_archive_rebuild):
+        assert tuples(job(spark, data_dir, output), "app", "installs") == sorted(bodies)
+        assert "7" * 5000 in [row["extra"] for row in published_csv(spark, output, "cleaned")]
+    assert tuples(fetched_app_analysis(spark, data_dir), "app") == sorted((name,) for name, _ in bodies)
+    assert store_refetch_queue(spark, data_dir).isEmpty()
+
+
+def test_leaves_agree_with_a_plain_parser_on_random_and_damaged_text(spark):
+    class Number(str):
+        pass
+
+    def written(value):
+        if isinstance(value, list):
+            return "[" + ",".join(map(written, value)) + "]"
+        if isinstance(value, tuple):
+            return "{" + ",".join(f"{written(key)}:{written(member)}" for key, member in value) + "}"
+        return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+    def leaves(members, prefix=""):
+        for key, value in dict(members).items():
+            if isinstance(value, tuple):
+                yield from leaves(value, f"{prefix}{key}.")
+            else:
+                text = value if value is None or isinstance(value, str) else written(value)
+                yield prefix + key, text and text.encode(errors="replace").decode()
+
+    def plain(text):
+        try:
+            value = json.loads(text, parse_int=Number, parse_float=Number, object_pairs_hook=tuple)
+        except ValueError:
+            return None
+        return dict(leaves(value)) if isinstance(value, tuple) else None
+
+    draw = random.Random(0)
+    strings = ['"a"', '"b"', '"a.b"', '""', '"/1"', '"{"', '"x\\": 1,"', '"\\\\"', '"\\\\uDb 🌱\\n"', '"null]"']
+
+    def value(depth):
+        some = range(draw.randrange(4))
+        if depth == 0 or depth < 4 and draw.random() < 0.4:
+            return "{" + ", ".join(f"{draw.choice(strings)} : {value(depth + 1)}" for _ in some) + "}"
+        if depth < 4 and draw.random() < 0.3:
+            return "[" + ",\n".join(value(depth + 1) for _ in some) + " ]"
+        return draw.choice([*strings, "0", "-1.50", "2E+3", "true", "null"])
+
+    def damaged(text):
+        place = draw.randrange(len(text) + 1)
+        return text[:place] + draw.choice(['"', "1", "0", ",", ":", "}", "]", "-", ".", "\\", ""]) + text[place + draw.randrange(2) :]
+
+    texts = [value(0) for _ in range(1500)]
+    texts += [*map(damaged, texts), "{1: 2}", '{"a": 1},null] x']
+    found = spark.createDataFrame([(text,) for text in texts], "body string").withColumn("leaves", json_leaves("body"))
+    for text, rows in found.collect():
+        assert (rows if rows is None else {row.field_path: row.text for row in rows}) == plain(text), text

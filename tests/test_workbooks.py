@@ -14,6 +14,7 @@ from shelfscope.plain_sql import statement
 from shelfscope.plans.workbooks import (
     workbook_campaign_analysis,
     workbook_category_scores,
+    workbook_export_clean,
     workbook_header_audit,
     workbook_rows_conformed,
 )
@@ -164,3 +165,27 @@ def test_each_workbook_is_scored_against_itself(spark, request, data_set):
         for metric in SCORED_METRICS
     ]
     assert_same_rows(workbook_category_scores(spark, data_dir).collect(), expected)
+
+
+def test_every_extra_column_reaches_the_cleaned_file(spark, tmp_path, output):
+    header = ["Spend_USD", "spend", " Region ", "REGION", "ROAS", " ", "revenue", "spend_usd"]
+    rows = [[2, RawCell("><v>12.50</v>"), " North", "second", 9, "gap", 6, 5, None, "far"], [], [None, "N/A", "=a\nb"]]
+    other = [["region", "unnamed: 2", None, "never filled"], [RawCell('t="e"><v>#REF!</v>'), "named", "unnamed"]]
+    data_dir = write_files(tmp_path, "campaign_workbooks", workbook({"A": [header, *rows]}), workbook({"B": other}), None)
+    assert sorted(tuples(workbook_export_clean(spark, data_dir, output), "file_id", "sheet_row", "roas", "extras")) == [
+        (1, 2, 3, "region= North\nspend=12.50\nunnamed: 5=gap\nunnamed: 9=far"),
+        (1, 3, None, ""),
+        (1, 4, None, "region==a\nb"),
+        (2, 2, None, "unnamed: 2=named"),
+    ]
+    written = published_csv(spark, output, "cleaned")
+    assert sorted((row["region"], row["never filled"]) for row in written) == [("", ""), ("", ""), (" North", ""), ("=a\nb", "")]
+    workbook_campaign_analysis(spark, data_dir, output)
+    assert published_csv(spark, output, "cleaned") == written
+
+
+def test_exported_workbook_rows_have_the_metrics_of_campaign_rows(spark, spread_campaigns):
+    columns, expected = run_sql(f"SELECT * EXCLUDE (row_id) FROM ({statement('campaign_metrics')})", spread_campaigns)
+    cleaned = workbook_export_clean(spark, spread_campaigns)
+    assert cleaned.columns == ["file_id", "sheet_row", *columns, "extras"]
+    assert_same_rows(cleaned.select(columns).collect(), expected)
