@@ -9,6 +9,7 @@ No bucket is capped or sampled, yet large groups cost about as much as their siz
    bounded size, leaving out the pairs within their largest label.
 4. Before that, crowded buckets lose the nodes that have too many shingles of
    their own to be similar to anything, such as pages that merely share a passage.
+   The crowds that remain are regrouped by their rarest shingles (see ``crowds``).
 
 Texts move only for nodes whose sketches say that they may have a partner.
 """
@@ -16,14 +17,14 @@ Texts move only for nodes whose sketches say that they may have a partner.
 from collections.abc import Callable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscope.llm.crowds import regroup_crowds, shingles_of
 from shelfscope.llm.setsketch import REGISTER_TYPE, REGISTERS, sketch
-from shelfscope.llm.tables import document_key, keyed_rows, use_small_batches
+from shelfscope.llm.tables import document_key, keyed_rows
 from shelfscope.llm.verification import ANY_BAND, Similarity, confirmed_links, suspects
 from shelfscope.operators.components import connected_components
 from shelfscope.operators.joins import broadcast_if_few, salted_join
@@ -49,7 +50,8 @@ def near_duplicate_groups(
     shorter text is one shingle. ``component_id`` is the smallest id that can be
     reached over similar pairs, and that document is ``kept``. A text that is null
     or has no words is linked with nothing. Rows are linked by their texts alone,
-    also where they repeat an id; a null id is never the smallest of several.
+    also where they repeat an id; a null id is never the smallest of several. No
+    rows give none. A very long text takes some tens of bytes of memory per word.
 
     Every link is confirmed on the sets, as 64-bit hashes. The sketches miss about
     one in a million of the pairs on the threshold, and fewer of the closer ones.
@@ -78,7 +80,6 @@ def sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 yield pa.record_batch(columns, ["key", "n_shingles", "fingerprint", "registers"])
                 keys = keys[len(fingerprints) :]
 
-    use_small_batches(docs.sparkSession)
     keyed = docs.select(document_key(), "text")
     schema = f"{keyed.select('key').schema.toDDL()}, n_shingles bigint, fingerprint binary, registers binary"
     return keyed.mapInArrow(describe, schema)
@@ -96,6 +97,8 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     labelled = _with_label(members, labels)
     open_members = materialize(_in_blocks(labelled, block_shingles))
     open_members = _without_loners(open_members, texts, similarity, block_shingles)
+    if (regrouped := regroup_crowds(open_members, texts, similarity)) is not None:
+        open_members = materialize(_in_blocks(materialize(regrouped), block_shingles))
     roots = connected_components(links_in(_bucket_tiles(open_members))).toDF("label", "root")
 
     rooted = _with_label(nodes.drop("registers"), labels).join(roots, "label", "left")
@@ -169,13 +172,14 @@ def _in_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     """
     by_label = members.groupBy("bucket", "label").agg(F.sum(_load()).alias("load"), F.count("*").alias("members"))
     buckets = by_label.groupBy("bucket").agg(
-        F.max(F.struct("load", "label")).alias("largest"),
+        F.max(F.struct("load", "label", "members")).alias("largest"),
         F.sum("load").alias("load"),
         F.sum("members").alias("members"),
     )
     plans = buckets.where(F.col("load") > F.col("largest.load")).select(
         "bucket",
         "members",
+        (F.col("members") - F.col("largest.members")).alias("others"),
         F.col("largest.label").alias("largest_label"),
         _block_count(F.col("load") - F.col("largest.load"), block_shingles).alias("mixed_blocks"),
         _block_count(F.col("largest.load"), block_shingles).alias("pure_blocks"),
@@ -199,14 +203,8 @@ def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity
     if crowd.isEmpty():
         return members
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for sets in similarity.shingle_sets(batch):
-                yield pa.ListArray.from_arrays(sets.bounds, sets.values.view(np.int64))
-
     labelled = texts.join(crowd.select("node", "label").distinct(), "node")
-    held = materialize(labelled.select("label", F.explode(shingles("text")).alias("shingle")).distinct())
+    held = materialize(labelled.select("label", F.explode(shingles_of(similarity)).alias("shingle")).distinct())
     holders = held.groupBy("shingle").agg(F.min("label").alias("label"), F.count("*").alias("holders"))
     private = holders.where(F.col("holders") == 1).select("label", F.lit(-1).alias("shared"))
     every = held.select("label", F.lit(1).alias("shared"))
