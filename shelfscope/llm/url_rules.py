@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     with A to Z in lower case; the path goes on to ``?`` or ``#``. Both are empty
     for a null URL or one without ``://``. Every row is kept, repeats included.
     A rule's null path is empty, a rule without host or verdict is ignored, and
-    a verdict other than ``allow`` or ``block`` is an error.
+    a verdict other than ``allow`` or ``block`` is an error. No pages give no
+    rows. A very long URL is compared whole.
     """
     judged = _with_rules(pages, rules, default)
     added = ("host", "path", "rule", "verdict")
@@ -70,9 +71,9 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     # The path in the first key only serves to split a hot host between ranges.
     by_host = addresses.withColumn("key", _key(reversed_host("address.host"), "address.path"))
     ruled_hosts = rules.select(reversed_host("host").alias("key")).distinct()
-    by_path = prefix_join(by_host, ruled_hosts).select(
-        "probe.address", "probe.pages", _key("prefix.key", "probe.address.path").alias("key")
-    )
+    # Likewise the address's own host in the second key, or all home pages below a rule's host would share one.
+    path_key = _key(_key("prefix.key", "probe.address.path"), "probe.address.host")
+    by_path = prefix_join(by_host, ruled_hosts).select("probe.address", "probe.pages", path_key.alias("key"))
     fitting = prefix_join(by_path, rules.withColumn("key", _key(reversed_host("host"), "path")))
     rule = F.concat("prefix.host", "prefix.path")
     strongest = F.max(F.struct(F.length(rule), F.length("prefix.host"), rule.alias("rule"), "prefix.verdict"))
@@ -87,7 +88,8 @@ def _canonical(rules: DataFrame) -> DataFrame:
         F.coalesce("path", F.lit("")).alias("path"),
         F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict") == BLOCK).otherwise(unknown).alias("blocks"),
     )
-    return stated.groupBy("host", "path").agg(F.when(F.bool_or("blocks"), BLOCK).otherwise(ALLOW).alias("verdict"))
+    possible = stated.where(~F.concat("host", "path").contains(_SEPARATOR))
+    return possible.groupBy("host", "path").agg(F.when(F.bool_or("blocks"), BLOCK).otherwise(ALLOW).alias("verdict"))
 
 
 def _key(host_key: ColumnOrName, path: str) -> Column:

@@ -1,9 +1,11 @@
 import random
+from bisect import bisect
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfscope.llm import prefix_join
 from shelfscope.llm.jobs import URL_RULES
 from shelfscope.llm.url_rules import allowed_pages, judge_urls
 from tests.llm.helpers import table
@@ -83,3 +85,18 @@ def test_an_unknown_verdict_is_refused(spark):
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, URL_RULES)).collect() == []
     assert judge_urls(pages(spark, [(1, "http://a.org/")]), rule_table(spark, [])).first().verdict == "allow"
+
+
+def test_the_home_pages_below_one_rule_are_spread_over_the_ranges(spark, monkeypatch):
+    def watched(rows, cut=prefix_join._range_cuts):
+        cuts = cut(rows)
+        sizes = Counter(bisect(cuts, bytes(row.key)) for row in rows.select("key").collect())
+        shares.append(max(sizes.values()) / sizes.total())
+        return cuts
+
+    shares = []
+    monkeypatch.setattr(prefix_join, "_range_cuts", watched)
+    pages = table(spark, [(n, f"https://site{n}.com/") for n in range(20_000)], page_id="int64", url="string")
+    rules = table(spark, [*URL_RULES, ("com", "/?site", "block")], host="string", path="string", verdict="string")
+    assert judge_urls(pages, rules).groupBy("rule").count().collect() == [("com/", 20_000)]
+    assert len(shares) == 2 and max(shares) < 2 / 8
