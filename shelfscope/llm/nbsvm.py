@@ -13,10 +13,15 @@ import numpy as np
 from shelfscope.llm.ragged import Ragged
 
 _FOLDS = 3
-_MOST_EPOCHS = 30
+_MOST_EPOCHS = 1_000
+_EXTRA_VISITS = 5_000
 _TOLERANCE = 0.1
 
 
+class NotConvergedError(RuntimeError):
+    """The fit did not reach its tolerance."""
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """A weight for each indicator, and a bias."""
@@ -75,16 +80,20 @@ def fit_machine(examples: Sequence[np.ndarray], labels: np.ndarray, width: int,
     """Minimise half the squared weights plus ``cost`` times the hinge losses, one dual variable at a time.
 
     The weights are kept multiplied by the ratios, so that they apply to plain
-    indicators. The bias is the weight of a feature that every example has.
+    indicators. The bias is the weight of a feature that every example has. The
+    descent goes on until no example is off by the tolerance, or else raises.
     """
     squares = log_count_ratios(examples, labels, width) ** 2
     curvatures = [squares[features].sum() + 1 for features in examples]
     signs, duals = np.where(labels, 1.0, -1.0).tolist(), [0.0] * len(examples)
     weights, bias = np.zeros(width), 0.0
     random = np.random.default_rng(seed)
-    for _ in range(_MOST_EPOCHS):
-        violation = 0.0
-        for row in random.permutation(len(examples)).tolist():
+
+    def descend(rows: list[int]) -> list[int]:
+        """Take a step for each row, and return those that were off by the tolerance."""
+        nonlocal bias
+        unsettled = []
+        for row in rows:
             features = examples[row]
             gradient = signs[row] * (weights[features].sum() + bias) - 1
             step = min(max(duals[row] - gradient / curvatures[row], 0.0), cost) - duals[row]
@@ -92,10 +101,18 @@ def fit_machine(examples: Sequence[np.ndarray], labels: np.ndarray, width: int,
                 duals[row] += step
                 weights[features] += step * signs[row] * squares[features]
                 bias += step * signs[row]
-                violation = max(violation, abs(gradient))
-        if violation < _TOLERANCE:
-            break
-    return LinearModel(weights, bias)
+                unsettled += [row] * bool(abs(gradient) >= _TOLERANCE)
+        return unsettled
+
+    for _ in range(_MOST_EPOCHS):
+        unsettled = descend(random.permutation(len(examples)).tolist())
+        if not unsettled:
+            return LinearModel(weights, bias)
+        # Similar texts with opposite labels need many small steps, which are cheaper without the other rows.
+        for _ in range(_EXTRA_VISITS // len(unsettled)):
+            if not descend(unsettled):
+                break
+    raise NotConvergedError(f"The fit did not settle in {_MOST_EPOCHS} epochs; check the labels or lower the cost")
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

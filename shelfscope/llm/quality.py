@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.hashing import scramble
 from shelfscope.llm.nbsvm import LinearModel, fit_calibrated, sigmoid
 from shelfscope.llm.ragged import Ragged, bounds_of, from_lists, ranges, text_slices
-from shelfscope.llm.tables import doc_id, use_small_batches
+from shelfscope.llm.tables import doc_id
 from shelfscope.llm.words import hash_spans, ngram_hashes, word_spans
 from shelfscope.storage.scratch import materialize
 
@@ -50,7 +50,6 @@ def train_quality_model(
     Null labels, and labels without a document, are ignored; a document with
     several takes the commonest, or 1 in a tie.
     """
-    use_small_batches(docs.sparkSession)
     stated = labels.dropna(subset=label).groupBy(doc_id()).agg((F.avg(label) >= 0.5).alias("label"))
     known = materialize(stated.join(docs.select(doc_id()), "doc_id", "left_semi"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 2**52) / 2**52
@@ -74,9 +73,9 @@ def train_quality_model(
 def quality_score(spark: SparkSession, model: LinearModel, text: str = "text") -> Column:
     """The probability, from 0 to 1, that the whole text has label 1.
 
-    A null, empty or blank text has no n-grams, and is scored by the model's bias alone.
+    A null, empty or blank text has no n-grams, and is scored by the model's bias
+    alone. A very long one takes memory in proportion, and equal texts score alike.
     """
-    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(model.weights)
     bias = model.bias
 

@@ -1,4 +1,5 @@
 import random
+import re
 import shutil
 import zlib
 from pathlib import Path
@@ -8,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfscope.llm import quality
+from shelfscope.llm import nbsvm, quality
 from shelfscope.llm.jobs import quality_scores
 from shelfscope.llm.nbsvm import fit_machine, log_count_ratios
 from shelfscope.llm.quality import quality_score, train_quality_model
-from tests.llm.helpers import documents, odd_documents, prose, read_rows, table
+from shelfscope.llm.ragged import text_slices
+from tests.llm.helpers import ODD_TEXTS, documents, odd_documents, prose, read_rows, table, words_of
 
 
 def held_out(number):
@@ -84,3 +86,42 @@ def test_without_both_classes_every_text_gets_the_prior(spark, labels, expected)
     model = train_quality_model(documents(spark, [(1, "a"), (2, "b")]), label_table(spark, labels))
     assert scores(spark, model, [(1, "a"), (3, None)]) == pytest.approx([expected] * 2)
     assert scores(spark, model, []) == []
+
+
+def plain_ngrams(text):
+    def kind(character):
+        return re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub(r"[a-z]|[^\x00-\x7F]", "a", character)))
+
+    words = words_of(text)
+    shapes = [(kind(word[0]), kind(word[-1]), word == before) for word, before in zip(words, [None, *words])]
+    runs = [(words, width) for width in (1, 2)] + [(shapes, width) for width in (1, 2, 3, 5)]
+    return {(n, *units[at : at + n]) for units, n in runs for at in range(max(bool(units), len(units) - n + 1))}
+
+
+def test_ngrams_ratios_and_scores_agree_with_a_plain_version(spark):
+    texts = [*ODD_TEXTS[:9], "word word Word 12 word!", "trailing word word", "Word 12"]
+    plain, labels = list(map(plain_ngrams, texts)), np.arange(len(texts)) % 3 == 0
+    hashed = [row for some in text_slices(pa.array(texts)) for row in quality._features(some).rows()]
+
+    def by_holders(sets):
+        return sorted(([unit in own for own in sets], repr(unit), unit) for unit in set().union(*map(set, sets)))
+
+    # An n-gram is known by the texts that hold it, so the two lists pair each with a feature of the same ratio.
+    assert [holders for holders, *_ in by_holders(hashed)] == [holders for holders, *_ in by_holders(plain)]
+    ratios = {
+        ngram: np.log((np.mean(np.array(holders)[labels]) + 1 / 4) / (np.mean(np.array(holders)[~labels]) + 1 / 4))
+        for holders, _, ngram in by_holders(plain)
+    }
+    model = nbsvm.LinearModel(log_count_ratios(hashed, labels, 2**21) / 20, 0.3)
+    expected = [1 / (1 + np.exp(-0.3 - sum(map(ratios.get, ngrams)) / 20)) for ngrams in plain]
+    assert scores(spark, model, list(enumerate(texts))) == pytest.approx(expected)
+
+
+def test_contradicting_labels_are_fitted_to_the_tolerance_or_reported(monkeypatch):
+    examples = [np.arange(3000)] * 5 + [np.arange(3000, 3010)] * 20
+    labels = np.arange(25) < 4
+    machine = fit_machine(examples, labels, 3010, cost=0.1, seed=0)
+    assert machine.weights[:3000].sum() + machine.bias == pytest.approx(1, abs=0.1)
+    monkeypatch.setattr(nbsvm, "_MOST_EPOCHS", 1)
+    with pytest.raises(nbsvm.NotConvergedError):
+        fit_machine(examples, labels, 3010, cost=0.1, seed=0)
