@@ -15,16 +15,18 @@ A checksum is the CRC-32 of zlib, rotated and offset so that data which holds
 checksums of its own is still well protected.
 
 Every task attempt writes files under names of its own, and Spark commits the
-index rows of just one attempt. So the files of a lost executor appear in no
-manifest and are never read. The folder must be on a file system that
-``pyarrow.fs`` can open, such as a shared mount, HDFS or S3.
+index rows of just one attempt. The files of the other attempts appear in no
+manifest, and are removed before the folder is published. It must lie on a file
+system that tasks can open (a shared mount, HDFS, S3, GCS or ABFS); any other is
+refused before work starts.
 """
 
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.tables import doc_id, use_small_batches
+from shelfscope.llm.ragged import bounds_of, runs
+from shelfscope.llm.tables import doc_id
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.operators.sequences import ordered_groups
-from shelfscope.storage.filesystem import full_uri, join
+from shelfscope.storage.filesystem import arrow_uri, join, names_in, opens_with_arrow, qualified, remove_own
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.sinks import publish, published
 
@@ -46,6 +49,7 @@ _MASK_OFFSET = 0xA282EAD8
 
 _INDEX = "doc_id bigint, file string, offset bigint, n_bytes bigint, n_tokens bigint"
 _BUFFER_BYTES = 2**20
+_FETCHED_BYTES = 2**25
 
 
 class CorruptRecordError(OSError):
@@ -59,10 +63,12 @@ def write_token_records(
 
     A null or empty text gives ``end_id`` alone. Rows without an id come first;
     rows that share one keep a record each, ordered by a hash of their text. No
-    rows give an empty index and manifest. A file ends once it has ``file_bytes``.
+    rows give an empty index and manifest. A file ends once it has ``file_bytes``;
+    a very long text is encoded whole and stays one record.
     """
     spark = docs.sparkSession
-    use_small_batches(spark)
+    if not opens_with_arrow(qualified(spark, path)):
+        raise ValueError(f"Tasks cannot write record files to the file system of {path}")
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(doc_id(), "text").repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = np.dtype("<u2" if max(encoder.id_count - 1, end_id) < 2**16 else "<u4")
@@ -74,10 +80,11 @@ def write_token_records(
             yield document, len(ids) + 1, frame(header + ids.astype(id_type).tobytes() + end)
 
     def write(folder: str) -> None:
-        uri = full_uri(spark, join(folder, "records"))
+        uri = _records_uri(spark, folder)
         index = ordered.mapInArrow(lambda batches: _write_files(frames(batches), uri, file_bytes), _INDEX)
         index.write.parquet(join(folder, "index"))
         _manifest(_index(spark, folder)).write.parquet(join(folder, "manifest"))
+        _remove_failed_attempts(spark, folder)
 
     return publish(spark, path, write)
 
@@ -90,7 +97,7 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     """
     folder = published(spark, path)
     files = spark.read.parquet(join(folder, "manifest"))
-    scan = partial(_scan_files, uri=full_uri(spark, join(folder, "records")))
+    scan = partial(_scan_files, uri=_records_uri(spark, folder))
     return files.repartition(max(1, files.count())).mapInArrow(scan, _records_schema("start"))
 
 
@@ -102,7 +109,7 @@ def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
     folder = published(spark, path)
     index = _index(spark, folder).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "n_tokens"))
     order = ["draw", "file", "offset"]
-    fetch = partial(_fetch_records, uri=full_uri(spark, join(folder, "records")))
+    fetch = partial(_fetch_records, uri=_records_uri(spark, folder))
     return index.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(fetch, _records_schema("draw"))
 
 
@@ -130,6 +137,16 @@ def _read_checked(stream: pa.NativeFile, size: int) -> bytes:
     return data
 
 
+def _records_uri(spark: SparkSession, folder: str) -> str:
+    return arrow_uri(qualified(spark, join(folder, "records")))
+
+
+def _remove_failed_attempts(spark: SparkSession, new_folder: str) -> None:
+    listed = {row.file for row in spark.read.schema("file string").parquet(join(new_folder, "manifest")).collect()}
+    for name in set(names_in(spark, join(new_folder, "records"))) - listed:
+        remove_own(spark, join(new_folder, "records", name))
+
+
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_INDEX).parquet(join(folder, "index"))
 
@@ -176,11 +193,17 @@ def _fetch_records(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.R
     system, folder = FileSystem.from_uri(uri)
 
     def records() -> Iterator[tuple]:
-        for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with system.open_input_file(f"{folder}/{entry['file']}") as file:
-                data = file.read_at(entry["n_bytes"], entry["offset"])
-            document, ids = _read_record(pa.BufferReader(data), entry["file"])
-            yield document, entry["draw"], ids
+        for batch in batches:
+            # Fetched in file order, the records of a batch share their open files; they leave in their own order.
+            for first, last in runs(bounds_of(batch["n_bytes"].to_numpy()), _FETCHED_BYTES):
+                entries = batch[first:last].to_pylist()
+                for name, in_file in groupby(sorted(entries, key=itemgetter("file", "offset")), itemgetter("file")):
+                    with system.open_input_file(f"{folder}/{name}") as file:
+                        for entry in in_file:
+                            entry["frame"] = file.read_at(entry["n_bytes"], entry["offset"])
+                for entry in entries:
+                    document, ids = _read_record(pa.BufferReader(entry["frame"]), entry["file"])
+                    yield document, entry["draw"], ids
 
     return _record_batches(records())
 

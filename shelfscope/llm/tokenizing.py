@@ -97,7 +97,7 @@ class TokenEncoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if isinstance(tokenizer.model, models.BPE):
+        if isinstance(tokenizer.model, models.BPE) and hasattr(tokenizer.model, "_resize_cache"):
             # The library's own cache of words outlives the tokenizer, so a worker would grow with every task.
             tokenizer.model._resize_cache(0)
         return tokenizer

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from shelfscope.llm import token_records as module
 from shelfscope.llm.jobs import token_records
 from shelfscope.llm.token_records import read_shuffled, read_token_records, write_token_records
 from tests.llm.helpers import crc, documents, odd_documents, plain_ids, prose, read_rows, unpack
@@ -76,3 +77,20 @@ def test_damage_is_found_and_files_of_failed_attempts_are_ignored(spark, output,
 def test_no_documents_give_no_records(spark, output, encoder):
     write_token_records(documents(spark, []), output, encoder)
     assert read_token_records(spark, output).collect() == read_shuffled(spark, output, 0).collect() == []
+
+
+def test_only_listed_files_are_published(spark, output, encoder, monkeypatch):
+    def with_a_failed_attempt(session, folder, read=module._index):
+        Path(folder, "records", "part-0000000-000000-99999.records").write_bytes(b"cut off")
+        return read(session, folder)
+
+    monkeypatch.setattr(module, "_index", with_a_failed_attempt)
+    folder = Path(write_token_records(documents(spark, ROWS), output, encoder))
+    listed = pq.read_table(folder / "manifest")["file"].to_pylist()
+    assert {file.name for file in (folder / "records").iterdir()} == set(listed)
+
+
+def test_cluster_schemes_are_translated_or_refused_before_any_work(spark, encoder):
+    assert module._records_uri(spark, "s3a://bucket/a b") == "s3://bucket/a%20b/records"
+    with pytest.raises(ValueError, match="cannot write record files"):
+        write_token_records(documents(spark, ROWS), "wasbs://box@account/tokens", encoder)
