@@ -1,16 +1,20 @@
 """Exact top-k search by inner product over inverted lists, with MaxScore pruning.
 
-Each shard inverts its rows and notes, per term, the highest and lowest weight.
-That bounds what a query term can add to any score. Once k scores are known, the
-terms whose bounds together stay below the k-th are non-essential: no row can
-reach the top by them alone. Only the essential lists are traversed; the others
-are probed, highest bound first, for the rows that can still make it. The shards'
-results are then merged (Turtle and Flood, "Query evaluation: strategies and
+Each shard inverts its rows once, in segments from the longest vectors to the
+shortest, and the queries stream past it. A segment's highest and lowest weight
+per term, and its longest vector, bound what query terms can add to any score.
+Once k scores are known, the terms whose bounds together stay below the k-th are
+non-essential: no row can reach the top by them alone. Only the essential lists
+are traversed; the others are probed, highest bound first, for the rows that can
+still make it. Every segment raises the threshold for the next, and the shards'
+results are merged (Turtle and Flood, "Query evaluation: strategies and
 optimizations", 1995).
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscope.llm.ragged import from_lists
-from shelfscope.llm.tiles import TILE_QUERIES, TILE_ROWS, best_matches, search_in_tiles
+from shelfscope.llm.tiles import TILE_ROWS, best_matches
 
 # While the sizes of a query's products add up to less than this, no score or bound can overflow 64 bits.
 _SAFE_SUM = 2.0**62
-# This part of a shard is searched first, to have a threshold for the rest.
-_LEAD_SHARE = 1 / 8
+_ROUNDED_UP = 1 + 1e-9
+# Segments end after these shares of a shard. Only the first is scored without a threshold.
+_SEGMENT_ENDS = (1 / 64, 1 / 8, 1 / 2)
 
 
 def quantized_terms(embedding: str, scale: int = 256) -> Column:
@@ -32,13 +37,11 @@ def quantized_terms(embedding: str, scale: int = 256) -> Column:
     return F.map_filter(F.map_from_entries(entries), lambda _, weight: weight != 0)
 
 
-def top_inner_products(
-    queries: DataFrame, rows: DataFrame, k: int, *, shard_rows: int = TILE_ROWS, block_queries: int = TILE_QUERIES
-) -> DataFrame:
+def top_inner_products(queries: DataFrame, rows: DataFrame, k: int, *, shard_rows: int = TILE_ROWS) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest scores, ties to the smaller ``vec_id``.
 
     Both sides have a distinct ``vec_id`` and ``terms``, a map from term numbers to
-    whole weights of either sign, and are read twice. Every row but the one with
+    whole weights of either sign; ``rows`` is read twice. Every row but the one with
     the query's id is a candidate; one that shares no term scores 0. Rows with a
     null id or map take no part, and a null weight is 0. Scores are exact whatever
     the weights; one beyond 64 bits counts as the nearest number within them.
@@ -50,12 +53,14 @@ def top_inner_products(
             F.col("vec_id").cast("bigint"),
             F.map_keys("terms").cast("array<bigint>").alias("terms"),
             weights.alias("weights"),
-            F.lit(0).alias("part"),
         )
 
-    schema = "query_id bigint, vec_id bigint, score bigint"
-    search = partial(_search_shard, k=k)
-    found = search_in_tiles(postings(queries), postings(rows), search, schema, shard_rows, block_queries)
+    shards = max(1, math.ceil(postings(rows).count() / shard_rows))
+    indexed = postings(rows).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+    asked = postings(queries).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    both = indexed.withColumn("is_query", F.lit(0)).union(asked.withColumn("is_query", F.lit(1)))
+    in_order = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "is_query")
+    found = in_order.mapInArrow(partial(_search_shards, k=k), "query_id bigint, vec_id bigint, score bigint")
     return best_matches(found, F.desc("score"), k)
 
 
@@ -72,6 +77,7 @@ class Segment:
         self._bounds = np.append(starts, len(by_term))
         self._highest = np.maximum.reduceat(self._weights, starts)
         self._lowest = np.minimum.reduceat(self._weights, starts)
+        self._longest = _norms(rows).max()
 
     def reaching(self, terms: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the rows that score at least ``threshold`` for a query."""
@@ -82,6 +88,9 @@ class Segment:
         lists, weights = lists[weakest_first], weights[weakest_first]
         # The most that the weakest n terms can add together is within_reach[n].
         within_reach = np.concatenate([[0], np.cumsum(bounds[weakest_first])])
+        if weights.dtype != object:
+            by_length = np.sqrt(np.cumsum(weights.astype(float) ** 2)) * self._longest * _ROUNDED_UP
+            within_reach[1:] = np.minimum(within_reach[1:], np.ceil(by_length.clip(max=_SAFE_SUM)).astype(np.int64))
         non_essential = int(np.searchsorted(within_reach[1:], threshold))
 
         scores = np.zeros(len(self.ids), weights.dtype)
@@ -112,14 +121,38 @@ class Segment:
         return self._weights[places] * (self._rows[places] == rows)
 
 
-def _search_shard(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    lead = max(k + 1, int(rows.num_rows * _LEAD_SHARE))
-    segments = [Segment(some) for some in (rows[:lead], rows[lead:]) if some.num_rows]
+def _norms(rows: pa.Table) -> np.ndarray:
+    weights = from_lists(rows["weights"])
+    return np.sqrt(weights._replace(values=weights.values.astype(float) ** 2).sums())
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Search batches in which each shard's rows come before its queries."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy()) | np.diff(batch["is_query"].to_numpy()))
+        return (batch[start:end] for start, end in pairwise([0, *changes + 1, len(batch)]))
+
+    parts, index = (part for batch in filter(len, batches) for part in cut(batch)), {}
+    for (shard, is_query), run in groupby(parts, lambda part: (part["shard"][0].as_py(), part["is_query"][0].as_py())):
+        if not is_query:
+            index = {shard: _segments(pa.Table.from_batches(run), k)}
+        elif shard in index:
+            yield from (_search(queries, index[shard], k) for queries in run)
+
+
+def _segments(rows: pa.Table, k: int) -> list[Segment]:
+    rows = rows.take(np.argsort(-_norms(rows)))
+    ends = {min(max(k + 1, int(len(rows) * share)), len(rows)) for share in _SEGMENT_ENDS}
+    return [Segment(rows[start:end]) for start, end in pairwise(sorted({0, *ends, len(rows)}))]
+
+
+def _search(queries: pa.RecordBatch, segments: list[Segment], k: int) -> pa.RecordBatch:
     query_ids = queries["vec_id"].to_numpy()
     asked = zip(query_ids, from_lists(queries["terms"]).rows(), from_lists(queries["weights"]).rows())
     ids, scores = zip(*[_best(segments, *query, k) for query in asked])
     owners = np.repeat(query_ids, list(map(len, ids)))
-    return pa.table({"query_id": owners, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
+    return pa.record_batch({"query_id": owners, "vec_id": np.concatenate(ids), "score": np.concatenate(scores)})
 
 
 def _best(

@@ -1,16 +1,17 @@
 """Approximate nearest neighbours by Euclidean distance, over learned partitions.
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small
-classifier learns that cut (see ``routing``). It then assigns every row to one
-partition and sends each query to its most probable ones, where distances are
-computed exactly. How many partitions a query probes is not guessed: the index
-measures its recall against brute force and probes as few as reach the target.
+classifier learns that cut (see ``routing``). Where that gives too few parts for
+the table, each is cut again in the same way, by a task with a sample of its own.
+The classifiers assign every row to one partition and send each query to all that
+are probable enough for it, where distances are computed exactly. How probable is
+not guessed: the index sets that bar, and then its recall, against brute force.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,15 +19,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.arrays import array_literal
 from shelfscope.llm.ragged import bounds_of, from_lists
-from shelfscope.llm.routing import Router, balanced_partition, train_router
+from shelfscope.llm.routing import Router, RouterTree, balanced_partition, train_router
 from shelfscope.llm.tiles import TILE_ROWS, best_matches, finite_vectors, part_sizes, search_in_tiles
+from shelfscope.operators.ranking import top_per_group
 from shelfscope.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _GRAPH_DEGREE = 10
 _LEAST_SAMPLES_PER_PART = 16
+# The classifiers go to every task, so together they have at most this many weights.
+_MOST_WEIGHTS = 2**24
 # The most distances or probabilities that a task holds at once.
 _CELLS = 2**20
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -36,15 +41,18 @@ _FOUND = "query_id bigint, vec_id bigint, score double"
 class PartitionIndex:
     """All usable rows with their ``part``, and how to search them; made by ``build_index``.
 
-    ``recall`` is the share of the ``k`` true neighbours that probing ``probes`` partitions found in the trial.
+    A query probes the partitions whose log-probability is at least ``bar``.
+    Trial queries that had no say in it probed ``probes`` partitions on average,
+    and found the share ``recall`` of their ``k`` true neighbours.
     """
 
     rows: DataFrame
-    router: Router
+    router: RouterTree
     sizes: np.ndarray
     k: int
-    probes: int
-    recall: float
+    bar: float = -math.inf
+    probes: float = 1.0
+    recall: float = 1.0
 
     def search(self, queries: DataFrame) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows found for each query, ties to the smaller id.
@@ -53,14 +61,13 @@ class PartitionIndex:
         id, and probes further partitions if it would otherwise see too few rows.
         """
 
-        def probed(log_odds: np.ndarray) -> pa.Array:
-            ranked = np.argsort(-log_odds, axis=1, kind="stable")
-            seen_before = np.cumsum(sizes[ranked], axis=1) - sizes[ranked]
-            chosen = ((np.arange(len(sizes)) < probes) | (seen_before <= k)) & (sizes[ranked] > 0)
-            return pa.ListArray.from_arrays(bounds_of(chosen.sum(axis=1)), ranked[chosen].astype(np.int32))
+        def probed(vectors: np.ndarray) -> pa.Array:
+            chosen = _probed(router.log_chances(vectors), sizes, bar, k)
+            return pa.ListArray.from_arrays(bounds_of(chosen.sum(axis=1)), chosen.nonzero()[1].astype(np.int32))
 
-        sizes, probes, k = self.sizes, self.probes, self.k
-        routed = materialize(usable_vectors(queries).withColumn("parts", _routed(self.router, probed, "array<int>")))
+        router, sizes, bar, k = self.router, self.sizes, self.bar, self.k
+        parts = _routed(probed, "array<int>", len(router.top.centre), len(sizes))
+        routed = materialize(usable_vectors(queries).withColumn("parts", parts))
         asked = routed.select("vec_id", "embedding", F.explode("parts").alias("part"))
         # Copies of one vector all fall into one partition, which is cut back to tiles of the usual size.
         tile_rows = min(TILE_ROWS, 2 * int(sizes.mean()) + 1)
@@ -90,67 +97,114 @@ def build_index(
 ) -> PartitionIndex:
     """Index every usable row of ``(vec_id, embedding)`` for searches of ``k`` neighbours.
 
-    The partitions, about as many as the square root of the rows, are learned
-    from at most ``sample_rows`` rows, and ``recall`` is measured with at most
-    ``trial_queries`` rows against all others. Both samples are chosen by a hash
-    of the id. Vectors that are null or zero, or hold a null or non-finite
-    component, take no part; shorter ones are padded with zeros.
+    The partitions are about as many as the square root of the rows. Each
+    classifier learns from at most ``sample_rows`` rows. At most ``trial_queries``
+    rows, searched against all others, set the bar that reaches ``recall``, and as
+    many others test it. All samples are chosen by a hash of the id. Vectors that
+    are null or zero, or hold a null or non-finite component, take no part; shorter
+    ones are padded with zeros. Of rows that share an id one counts, and no rows give no matches.
     """
     vectors = materialize(usable_vectors(embeddings))
     row_count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    parts = max(1, min(math.isqrt(row_count), min(row_count, sample_rows) // _LEAST_SAMPLES_PER_PART))
     if row_count < 2:
-        router = Router(np.zeros(1), np.zeros((1, 1)), np.zeros(1))
-        return PartitionIndex(vectors.withColumn("part", F.lit(0)), router, np.array([row_count]), k, 1, 1.0)
+        router = RouterTree(Router.undivided(1), [Router.undivided(1)])
+        return PartitionIndex(vectors.withColumn("part", F.lit(0)), router, np.array([row_count]), k)
+
+    wanted, most = min(math.isqrt(row_count), _MOST_WEIGHTS // width), sample_rows // _LEAST_SAMPLES_PER_PART
+    regions = max(1, min(wanted, most, row_count // _LEAST_SAMPLES_PER_PART))
+    sample = _sample(vectors, sample_rows, seed)
+    edges = exact_neighbours(sample, sample, _GRAPH_DEGREE)
+    top = _learn_router(sample.toArrow(), edges.toArrow(), width, regions, seed)
+    router = RouterTree(top, [Router.undivided(width)] * regions)
+    rows, sizes = _assigned(vectors, router)
+    if wanted >= 2 * most:
+        pieces = np.ceil(sizes * wanted / row_count).astype(int).clip(max=most)
+        router = RouterTree(top, _divided(rows, pieces, width, seed))
+        rows, sizes = _assigned(vectors, router)
+
+    index = _tried(PartitionIndex(rows, router, sizes, k), _sample(vectors, 2 * trial_queries, seed + 1), recall)
+    log.info("Probing %.1f of %d partitions gives a recall of %.3f", index.probes, len(sizes), index.recall)
+    return index
 
-    router = _learn_router(_sample(vectors, sample_rows, seed), width, parts, seed)
-    likeliest = _routed(router, lambda log_odds: pa.array(log_odds.argmax(axis=1), pa.int32()), "int")
-    rows = materialize(vectors.withColumn("part", likeliest))
-    counts = part_sizes(rows)
-    sizes = np.array([counts.get(part, 0) for part in range(parts)])
 
-    needed = _probes_needed(router, _sample(vectors, trial_queries, seed + 1), rows, k)
-    probes = int(np.quantile(needed, recall, method="higher"))
-    reached = float(np.mean(needed <= probes))
-    log.info("Probing %d of %d partitions gives a recall of %.3f", probes, parts, reached)
-    return PartitionIndex(rows, router, sizes, k, probes, reached)
+def _draw(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), 2**52) / 2**52
 
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> DataFrame:
-    draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), 2**52) / 2**52
+    draw = _draw(seed)
     # The filter spares every task from sending its own ``size`` lowest draws.
     lowest = vectors.where(draw < (2 * size + 100) / vectors.count())
     return materialize(lowest.orderBy(draw, "vec_id").limit(size))
 
 
-def _learn_router(sample: DataFrame, width: int, parts: int, seed: int) -> Router:
-    nodes = sample.toArrow().sort_by("vec_id")
-    edges = exact_neighbours(sample, sample, _GRAPH_DEGREE).toArrow()
-    heads = edges.sort_by([("query_id", "ascending"), ("rank", "ascending")])["vec_id"].to_numpy()
+def _learn_router(nodes: pa.Table, edges: pa.Table, width: int, parts: int, seed: int) -> Router:
+    nodes = nodes.sort_by("vec_id")
+    heads = edges.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])["vec_id"].to_numpy()
     neighbours = np.searchsorted(nodes["vec_id"].to_numpy(), heads).reshape(nodes.num_rows, -1)
     points = _matrix(nodes["embedding"], width)
     return train_router(points, neighbours, balanced_partition(points, neighbours, parts, seed), parts, seed)
 
 
-def _probes_needed(router: Router, trial: DataFrame, rows: DataFrame, k: int) -> np.ndarray:
-    """For each true neighbour of each trial query, how many partitions the query must probe to find it."""
-    truth = exact_neighbours(trial, rows, k)
-    located = rows.select("vec_id", "part").join(F.broadcast(truth), "vec_id").toArrow()
+def _assigned(vectors: DataFrame, router: RouterTree) -> tuple[DataFrame, np.ndarray]:
+    """The vectors with their ``part``, and the size of each."""
+    home = _routed(lambda some: pa.array(router.home(some), pa.int32()), "int", *router.top.weights.shape)
+    rows = materialize(vectors.withColumn("part", home))
+    counts = part_sizes(rows)
+    return rows, np.array([counts.get(part, 0) for part in range(router.bounds[-1])])
+
+
+def _divided(rows: DataFrame, pieces: np.ndarray, width: int, seed: int) -> list[Router]:
+    """For each ``part`` of the rows, a router that cuts it into about that many ``pieces``."""
+
+    def learn(key: tuple[pa.Scalar, ...], nodes: pa.Table) -> pa.Table:
+        count, router = nodes.num_rows // _LEAST_SAMPLES_PER_PART, Router.undivided(width)
+        if count > 1:
+            router = _learn_router(nodes, _nearest_in_tile(nodes, nodes, _GRAPH_DEGREE), width, count, seed)
+        return pa.table({"part": pa.array(key)} | {name: [value.ravel()] for name, value in vars(router).items()})
+
+    sample_sizes = (pieces * _LEAST_SAMPLES_PER_PART).tolist()
+    lowest = top_per_group(rows, ["part"], [_draw(seed), "vec_id"], max(sample_sizes), "place")
+    samples = lowest.where(F.col("place") <= F.get(array_literal(sample_sizes, "int"), "part")).groupBy("part")
+    learned = samples.applyInArrow(learn, "part int, centre array<double>, weights array<double>, bias array<double>")
+    routers, found = [Router.undivided(width)] * len(pieces), learned.toArrow()
+    for part, *arrays in zip(*found.columns):
+        centre, weights, bias = (array.values.to_numpy() for array in arrays)
+        routers[part.as_py()] = Router(centre, weights.reshape(width, -1), bias)
+    return routers
+
+
+def _tried(index: PartitionIndex, trial: DataFrame, recall: float) -> PartitionIndex:
+    """The index with the bar at which every second trial query reaches the recall, and with how the others fare."""
+    truth = exact_neighbours(trial, index.rows, index.k)
+    located = index.rows.select("vec_id", "part").join(F.broadcast(truth), "vec_id").toArrow()
     queries = trial.toArrow().sort_by("vec_id")
-    ranked = np.argsort(-router.log_odds(_matrix(queries["embedding"], len(router.centre))), axis=1, kind="stable")
+    chances = index.router.log_chances(_matrix(queries["embedding"], len(index.router.top.centre)))
     askers = np.searchsorted(queries["vec_id"].to_numpy(), located["query_id"].to_numpy())
-    return 1 + np.argsort(ranked, axis=1)[askers, located["part"].to_numpy()]
+    parts, sets_bar = located["part"].to_numpy(), askers % 2 == 0
+    bar = float(np.quantile(chances[askers, parts][sets_bar], 1 - recall, method="lower"))
+    chosen = _probed(chances, index.sizes, bar, index.k)
+    probes, is_found = chosen[1::2].sum(axis=1), chosen[askers, parts][~sets_bar]
+    return replace(index, bar=bar, probes=float(probes.mean()), recall=float(is_found.mean()))
+
+
+def _probed(chances: np.ndarray, sizes: np.ndarray, bar: float, k: int) -> np.ndarray:
+    """For each query and partition, whether it clears the bar or is needed to see more than ``k`` rows."""
+    ranked = np.argsort(-chances, axis=1)
+    needed = np.minimum((np.cumsum(sizes[ranked], axis=1) <= k).sum(axis=1, keepdims=True), len(sizes) - 1)
+    last_needed = np.take_along_axis(chances, np.take_along_axis(ranked, needed, axis=1), axis=1)
+    return (chances >= np.minimum(bar, last_needed)) & (sizes > 0)
 
 
-def _routed(router: Router, choose: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
-    """What ``choose`` makes of the router's answer for each ``embedding``."""
+def _routed(choose: Callable[[np.ndarray], pa.Array], result_type: str, width: int, options: int) -> Column:
+    """What ``choose``, which weighs this many options for a vector, makes of each ``embedding``."""
 
     @F.arrow_udf(result_type)
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = max(1, _CELLS // max(router.weights.shape))
+        step = max(1, _CELLS // max(width, options))
         for vectors in batches:
             for first in range(0, len(vectors), step):
-                yield choose(router.log_odds(_matrix(vectors[first : first + step], len(router.centre))))
+                yield choose(_matrix(vectors[first : first + step], width))
 
     return route("embedding")
 

@@ -5,10 +5,13 @@ neighbor search", 2020. Everything here works on the bounded sample only.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from shelfscope.llm.ragged import bounds_of
+
 _IMBALANCE = 0.1
 _REFINEMENTS = 30
 _TRAINING_STEPS = 600
@@ -28,6 +31,42 @@ class Router:
         """For each vector and partition, the logarithm of the probability, up to a constant per vector."""
         return (vectors - self.centre) @ self.weights + self.bias
 
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and partition, the logarithm of the probability."""
+        log_odds = self.log_odds(vectors)
+        return log_odds - np.logaddexp.reduce(log_odds, axis=1, keepdims=True)
+
+    @classmethod
+    def undivided(cls, width: int) -> "Router":
+        """The router of a single partition."""
+        return cls(np.zeros(width), np.zeros((width, 1)), np.zeros(1))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router to regions, and for each region a router to its own partitions, which are numbered throughout."""
+
+    top: Router
+    regions: Sequence[Router]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The first partition of each region, and last the number of all partitions."""
+        return bounds_of([len(region.bias) for region in self.regions])
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        """The likeliest partition of each vector's likeliest region."""
+        numbers = self.top.log_odds(vectors).argmax(axis=1)
+        parts = self.bounds[numbers]
+        for number in np.unique(numbers):
+            parts[numbers == number] += self.regions[number].log_odds(vectors[numbers == number]).argmax(axis=1)
+        return parts
+
+    def log_chances(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector and partition, the logarithm of the probability."""
+        of_regions = self.top.log_chances(vectors).T
+        return np.hstack([own[:, None] + region.log_chances(vectors) for own, region in zip(of_regions, self.regions)])
+
 
 def balanced_partition(vectors: np.ndarray, neighbours: np.ndarray, parts: int, seed: int = 0) -> np.ndarray:
     """A part for each node such that few edges are cut and no part is over a tenth above the mean size.

@@ -2,11 +2,13 @@
 
 import math
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfscope.llm import maxscore
 from shelfscope.llm.jobs import nearest_neighbours
 from shelfscope.llm.maxscore import Segment, quantized_terms, top_inner_products
 from shelfscope.llm.nearest import build_index
@@ -14,6 +16,7 @@ from shelfscope.llm.routing import balanced_partition
 from shelfscope.llm.tiles import finite_vectors
 from tests.llm.helpers import embeddings, read_rows, table
 
+SPIED = ("__init__", "reaching", "_traverse")
 UNUSABLE = [(900, None), (901, [1.0, None]), (902, [math.nan, 1.0]), (903, [-math.inf, 1.0]), (None, [1.0, 1.0])]
 
 
@@ -36,7 +39,7 @@ def inner_product(left, right):
         ([-(2**40)], 110),
     ],
 )
-def test_inner_products_match_brute_force_across_shards(spark, weights, k):
+def test_inner_products_match_brute_force_across_shards(spark, small_batches, weights, k):
     draw = random.Random(k)
     vectors = {
         number: {int(draw.paretovariate(0.5)): draw.choice(weights) for _ in range(draw.randrange(12))}
@@ -52,7 +55,7 @@ def test_inner_products_match_brute_force_across_shards(spark, weights, k):
         best = sorted(set(vectors) - {asker}, key=lambda number: (-scores[number], number))[:k]
         expected += [(asker, rank, number, scores[number]) for rank, number in enumerate(best, 1)]
     rows = sparse(spark, vectors | {999: None, None: {1: 9}})
-    found = top_inner_products(sparse(spark, queries), rows, k, shard_rows=120, block_queries=25)
+    found = top_inner_products(sparse(spark, queries), rows, k, shard_rows=120)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
@@ -130,3 +133,27 @@ def test_nearest_neighbours_of_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_too_few_rows_have_no_neighbours(spark, rows):
     assert build_index(embeddings(spark, rows)).search(embeddings(spark, rows)).collect() == []
+
+
+def test_partitions_keep_growing_beyond_what_one_sample_can_teach(spark):
+    draw = np.random.default_rng(1)
+    rows = list(enumerate((draw.normal(size=(4000, 4)) @ draw.normal(size=(4, 16))).tolist()))
+    index = build_index(embeddings(spark, rows), sample_rows=128)
+    assert len(index.router.regions) == 8 and len(index.sizes) > 50 and index.probes < len(index.sizes) / 5
+    found = index.search(embeddings(spark, rows[::40])).collect()
+    assert min(index.recall, recall_of(found, rows, range(0, 4000, 40))) >= 0.9
+
+
+def test_a_shard_is_inverted_once_and_its_threshold_rises(monkeypatch):
+    weights = np.random.default_rng(2).normal(size=(2000, 64))
+    weights = np.floor(256 * weights / np.linalg.norm(weights, axis=1, keepdims=True)).astype(np.int64)
+    columns = {"vec_id": range(2000), "terms": [np.arange(64)] * 2000, "weights": list(weights), "shard": [0] * 2000}
+    rows, queries = (pa.record_batch(columns | {"is_query": [side] * 2000}) for side in (0, 1))
+    spies = {name: mock.create_autospec(getattr(Segment, name), side_effect=getattr(Segment, name)) for name in SPIED}
+    for name, spy in spies.items():
+        monkeypatch.setattr(Segment, name, spy)
+    list(maxscore._search_shards(iter([rows, queries[:10], queries[10:20]]), k=5))
+    thresholds = [call.args[3] for call in spies["reaching"].call_args_list[:4]]
+    assert spies["__init__"].call_count == 4 and thresholds == sorted(set(thresholds))
+    traversed = sum(len(call.args[0].ids) for call in spies["_traverse"].call_args_list)
+    assert traversed < 0.6 * 20 * weights.size
