@@ -2,7 +2,8 @@
 
 Each stage takes what the one before kept. All but the last return the columns of
 ``documents``, and every result is written to the shared folder and read again, so
-a lost executor costs no more than a task of the current stage.
+a lost executor costs no more than a task of the current stage. Every stage takes
+texts of any length whole, ignores further columns, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,11 @@ from shelfscope.llm.mixing import plan_mix
 from shelfscope.llm.near_duplicates import drop_near_duplicates
 from shelfscope.llm.packing import pack_documents
 from shelfscope.llm.quality import ACCEPT_FROM, is_held_out, quality_score, train_quality_model
-from shelfscope.llm.tables import read_corpus_table
+from shelfscope.llm.tables import read_corpus_table, use_small_batches
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.llm.verification import Similarity
 from shelfscope.llm.words import WORD_PATTERN
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import Workspace, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -26,8 +27,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learned from the folder's ``labels``, rejects.
 
-    Null and empty texts are scored like any other. Without labels, all documents stay.
+    Null and empty texts are scored like any other, and repeated rows stay or go
+    together. Without labels, all documents stay.
     """
+    use_small_batches(spark)
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.select(*DOCUMENT_COLUMNS).where(quality_score(spark, model) >= ACCEPT_FROM)
 
@@ -37,6 +40,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A line stays in its first document, so that a widely copied article is not
     lost altogether. Documents that were null or blank to begin with stay.
+    Repeated rows are cut alike, and each is kept.
     """
     cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), "source", keep_first=True)
     untouched = F.size("removed_lines") == 0
@@ -46,18 +50,26 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates. Texts without words all stay."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words all stay, but of rows with the same id and text only one does.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), Similarity(words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents so that the sources reach their weights. A repeated document keeps its id."""
+    """Drop or repeat whole documents so that the sources reach their weights. A repeated document keeps its id.
+
+    Null and empty texts weigh nothing and are drawn like any other. Rows that share an id go together.
+    """
     return plan_mix(docs, SOURCE_WEIGHTS).apply(docs.select(*DOCUMENT_COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats and empty texts included, into sequences of 1024 token ids."""
-    return pack_documents(docs, TokenEncoder(), length=1024)
+    """Pack every row, null and empty texts included, into sequences of 1024 token ids; repeats go to different ones."""
+    use_small_batches(spark)
+    return pack_documents(docs, TokenEncoder(), length=1024, repeats_apart=True)
 
 
 STAGES = [
@@ -72,6 +84,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed sequences."""
     docs = read_corpus_table(spark, sf_dir, "documents", spread=True)
+    results = Workspace()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = results.store(stage(spark, docs, sf_dir))
+        results.free_all_but_last()
     return docs

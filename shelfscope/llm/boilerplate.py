@@ -72,7 +72,8 @@ def remove_boilerplate(
     Lines end at line feeds and compare without their outer ASCII white space.
     Blank lines stay, a null text stays null, and a text that loses all its lines
     becomes empty. All rows with a null site count as one site. Repeats within a
-    site, whether of lines or of whole rows, add nothing to a line's spread.
+    site, whether of lines or of whole rows, add nothing to a line's spread. No
+    rows give none. A very long text is split whole, at the cost of a few copies of it.
     """
     occurrences = materialize(line_occurrences(docs, site))
     lines = materialize(widespread_lines(occurrences, min_sites, precision))

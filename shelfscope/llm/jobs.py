@@ -15,13 +15,13 @@ from shelfscope.llm.packing import pack_documents, pieces_of
 from shelfscope.llm.quality import ACCEPT_FROM, is_held_out, quality_score, train_quality_model
 from shelfscope.llm.tables import doc_id, read_corpus_table, use_small_batches
 from shelfscope.llm.tiles import finite_vectors
-from shelfscope.llm.token_ledger import TokenLedger, count_tokens
+from shelfscope.llm.token_ledger import GROUP, MEASURES, TokenLedger, count_tokens
 from shelfscope.llm.token_records import read_token_records, write_token_records
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.llm.url_rules import ALLOW, BLOCK, judge_urls
 from shelfscope.llm.verification import Similarity
 from shelfscope.sources.tables import locate
-from shelfscope.storage.filesystem import fingerprint, join
+from shelfscope.storage.filesystem import exists, fingerprint, join
 from shelfscope.storage.scratch import materialize
 from shelfscope.storage.sinks import output_folder
 
@@ -36,23 +36,57 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def _read_texts(spark: SparkSession, data_dir: str, name: str = "documents", spread: bool = True) -> DataFrame:
+    use_small_batches(spark)
+    return read_corpus_table(spark, data_dir, name, spread=spread)
+
+
+def _book_delivery(ledger: TokenLedger, spark: SparkSession, data_dir: str, tokenizer: str | None) -> str:
+    """Commit the folder's documents and deletions as a batch that is named after them, and return the name."""
+    encoder, inputs, deletions = TokenEncoder(tokenizer), [locate(spark, data_dir, "documents")], None
+    if exists(spark, path := join(data_dir, "deletions.parquet")):
+        inputs, deletions = [*inputs, path], spark.read.parquet(path)
+    batch = f"{fingerprint(spark, *inputs)}-{encoder.version.rpartition('@')[2]}"
+    ledger.commit(batch, count_tokens(_read_texts(spark, data_dir), encoder), deletions)
+    return batch
+
+
 def token_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer: str | None = None
 ) -> DataFrame:
-    """Book a delivery of documents in the ``ledger``, once, and return the totals by source, language and tokenizer."""
-    ledger, encoder = TokenLedger(spark, join(output_folder(spark, output_dir), "ledger")), TokenEncoder(tokenizer)
-    counts = count_tokens(read_corpus_table(spark, data_dir, "documents", spread=True), encoder)
-    delivery = fingerprint(spark, locate(spark, data_dir, "documents"))
-    ledger.commit(f"{delivery}-{encoder.version.rpartition('@')[2]}", counts)
+    """Book a delivery in the ``ledger``, once, and return the totals by source, language and tokenizer.
+
+    Its ``documents`` are inserted, or revise those with their ids. Before that,
+    the ``doc_id`` values of its table ``deletions``, if it has one, are withdrawn.
+    """
+    ledger = TokenLedger(spark, join(output_folder(spark, output_dir), "ledger"))
+    _book_delivery(ledger, spark, data_dir, tokenizer)
     return ledger.totals()
 
 
+def token_totals_with_takedowns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer: str | None = None
+) -> DataFrame:
+    """Book a delivery as ``token_totals`` does, and then withdraw the documents that its ``labels`` call toxic.
+
+    Returns the totals with the whole delivery, and beside them those after the
+    takedowns, as ``n_tokens_left`` and so on.
+    """
+    ledger = TokenLedger(spark, join(output_folder(spark, output_dir), "ledger"))
+    delivery = _book_delivery(ledger, spark, data_dir, tokenizer)
+    takedowns = f"{delivery}-takedowns-{fingerprint(spark, locate(spark, data_dir, 'labels'))}"
+    ledger.commit(takedowns, deletions=read_corpus_table(spark, data_dir, "labels").where(F.col("toxic") == 1))
+    group, left = F.struct(*GROUP).alias("group"), [f"{name}_left" for name in MEASURES]
+    after = ledger.totals(takedowns).select(group, *MEASURES).toDF("group", *left)
+    return ledger.totals(delivery).select("*", group).join(after, "group", "left").drop("group").fillna(0, left)
+
+
 def token_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tokenizer: str | None = None
 ) -> DataFrame:
     """Publish all documents as binary ``tokens``, and return the place and checksum of each as read back."""
     path = join(output_folder(spark, output_dir), "tokens")
-    write_token_records(read_corpus_table(spark, data_dir, "documents"), path, TokenEncoder(tokenizer))
+    write_token_records(_read_texts(spark, data_dir, spread=False), path, TokenEncoder(tokenizer))
     return read_token_records(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -66,7 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, rules: DataFrame | None
 
 def packed_pieces(spark: SparkSession, data_dir: str, *, length: int = 1024, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents into sequences, and return the place and checksum of every piece."""
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    docs = _read_texts(spark, data_dir)
     pieces = pieces_of(pack_documents(docs, TokenEncoder(tokenizer), length))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
@@ -80,15 +114,15 @@ def inner_product_matches(spark: SparkSession, data_dir: str, *, k: int = 5, que
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str, *, min_sites: int = MIN_SITES) -> DataFrame:
-    """Remove from every document the lines that appear in at least ``min_sites`` sources."""
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True).select(doc_id(), "source", "text")
-    cleaned = remove_boilerplate(docs, "source", min_sites)
+    """Remove the lines that appear in at least ``min_sites`` sources, from all but their first document."""
+    docs = _read_texts(spark, data_dir).select(doc_id(), "source", "text")
+    cleaned = remove_boilerplate(docs, "source", min_sites, keep_first=True)
     return cleaned.select("doc_id", "text", F.size("removed_lines").cast("bigint").alias("n_removed_lines"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the held-out fifth."""
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    docs = _read_texts(spark, data_dir)
     model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
     scored = docs.select(doc_id(), is_held_out().alias("held_out"), quality_score(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
@@ -96,14 +130,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str, *, words: int = 4, percent: int = 80) -> DataFrame:
     """Give every document the smallest id in its group of near duplicates."""
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    docs = _read_texts(spark, data_dir)
     return near_duplicate_groups(docs, Similarity(words, percent))
 
 
 def source_mix(spark: SparkSession, data_dir: str, *, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
     """Decide how many words of every document a mix by ``SOURCE_WEIGHTS`` takes."""
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
-    return plan_mix(docs, SOURCE_WEIGHTS, [share], max_epochs=max_epochs).decisions().drop("share")
+    docs = _read_texts(spark, data_dir)
+    return plan_mix(docs, SOURCE_WEIGHTS, [share], max_epochs=max_epochs).decisions(cut=True).drop("share")
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10, query_every: int = 100) -> DataFrame:
@@ -114,8 +148,7 @@ def nearest_neighbours(spark: SparkSession, data_dir: str, *, k: int = 10, query
 
 def main_texts(spark: SparkSession, data_dir: str, *, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """Extract the article of every page, with weights learned from the sampled pages that mark their own."""
-    use_small_batches(spark)
-    pages = read_corpus_table(spark, data_dir, "pages", spread=True).select("page_id", "url", "html")
+    pages = _read_texts(spark, data_dir, "pages").select("page_id", "url", "html")
     extracted = extract_main_text(pages, train_token_weights(label_by_markup(pages, sample_pages)))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
@@ -124,8 +157,7 @@ def importance_sample(
     spark: SparkSession, data_dir: str, *, percent: int = 10, longest: int = 1, buckets: int = 10_000, seed: int = 2024
 ) -> DataFrame:
     """Score every document by its likeness to the ``benchmark`` texts, and rank the share that is drawn."""
-    use_small_batches(spark)
-    docs = read_corpus_table(spark, data_dir, "documents", spread=True)
+    docs = _read_texts(spark, data_dir)
     importance = fit_importance(docs, read_corpus_table(spark, data_dir, "benchmark"), HashedNgrams(longest, buckets))
     return draw_documents(docs, importance, percent, seed=seed)
 

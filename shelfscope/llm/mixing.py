@@ -34,7 +34,9 @@ class Mix:
     """How often each document is taken, for one or more budgets; made by ``plan_mix``.
 
     ``thresholds`` has a row per share and source: a document is taken ``epochs``
-    times, and once more if its draw is below ``threshold``.
+    times, and once more if its draw is below ``threshold``. Of the document on the
+    threshold, a ``fraction`` is still needed. With ``cut`` just that much of it is
+    taken; otherwise it is taken whole if that comes nearer to the target.
     """
 
     thresholds: DataFrame
@@ -42,20 +44,37 @@ class Mix:
     _shares: Sequence[float]
     _seed: int
 
-    def decisions(self) -> DataFrame:
-        """``(doc_id, size, source_size, target, taken, copies, source, share)`` for every row and share."""
-        decided = _with_copies(self._sized, self.thresholds)
-        taken = (F.col("size") * F.col("copies")).alias("taken")
+    def decisions(self, cut: bool = False) -> DataFrame:
+        """``(doc_id, size, source_size, target, taken, copies, source, share)`` for every row and share.
+
+        ``copies`` counts the whole ones, and ``taken`` also includes a cut one.
+        """
+        decided = _with_copies(self._sized, self.thresholds, cut)
+        taken = (F.col("size") * F.col("copies") + _cut_size(F.col("size"))).alias("taken")
         return decided.select("doc_id", "size", "source_size", "target", taken, "copies", "origin.source", "share")
 
-    def apply(self, docs: DataFrame, share: float | None = None) -> DataFrame:
-        """Each row of ``docs``, unchanged, as often as the mix of this ``share``, by default the first, takes it."""
+    def apply(
+        self, docs: DataFrame, share: float | None = None, *, cut: bool = False, number: str | None = None
+    ) -> DataFrame:
+        """Each row of ``docs`` as often as the mix of this ``share``, by default the first, takes it.
+
+        Rows are unchanged, but for the ``text`` of a cut copy. ``number`` names a
+        column that counts each row's copies from 1.
+        """
         share = self._shares[0] if share is None else share
         if share not in self._shares:
             raise ValueError(f"No mix was planned for the share {share}")
         rows = docs.select(_origin(), _draw(self._seed), F.struct("*").alias("row"))
-        decided = _with_copies(rows, self.thresholds.where(F.col("share") == share))
-        return decided.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+        decided = _with_copies(rows, self.thresholds.where(F.col("share") == share), cut)
+        words = F.when(F.col("fraction") > 0, _cut_size(word_count("row.text"))).otherwise(0)
+        copies = F.array_repeat(words, (F.col("copies") + (words > 0).cast("int")).cast("int"))
+        copied, row = decided.select("row", "copies", F.posexplode(copies).alias("before", "words")), F.col("row")
+        if cut:
+            start = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "words"))
+            row = row.withField("text", F.when(F.col("before") < F.col("copies"), row.text).otherwise(start))
+        if number:
+            row = row.withField(number, F.col("before") + 1)
+        return copied.select(row.alias("row")).select("row.*")
 
 
 def plan_mix(
@@ -75,10 +94,11 @@ def plan_mix(
     ``max_epochs`` times its source, and the excess is shared among the others.
     ``size`` is a whole number, by default the words of ``text``; null counts as 0.
 
-    Documents are taken whole, so a source misses its target by at most half of
-    one document. The draw depends on ``seed`` and ``doc_id``, or on the text if
+    A source misses its target by at most half a document, or half a word where
+    one may be cut. The draw depends on ``seed`` and ``doc_id``, or on the text if
     there is no id, so reruns agree and rows that share an id go together. A null
-    source is a source like any other, and one of size 0 gives nothing.
+    source is a source like any other, one of size 0 gives nothing, and no rows
+    give none. Texts, however long, are only counted and never shuffled here.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not shares or min(*values, *shares, max_epochs) < 0:
@@ -101,9 +121,17 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(hashed, 64 - _DRAW_BITS).alias("draw")
 
 
-def _with_copies(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+def _with_copies(rows: DataFrame, thresholds: DataFrame, cut: bool) -> DataFrame:
     joined = salted_join(rows, thresholds, "origin", matches="documents", spread_by="draw")
-    return joined.withColumn("copies", F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int"))
+    copies = F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int")
+    fraction = F.when(F.col("draw") == F.col("threshold"), F.col("fraction")).otherwise(0.0)
+    if not cut:
+        copies, fraction = copies + (fraction >= 0.5).cast("int"), F.lit(0.0)
+    return joined.withColumns({"copies": copies, "fraction": fraction})
+
+
+def _cut_size(size: Column) -> Column:
+    return F.rint(size * F.col("fraction")).cast("bigint")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -136,13 +164,13 @@ def _targets(sources: DataFrame, shares: Sequence[float], max_epochs: float) ->
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame, bucket_bits: int) -> DataFrame:
-    """``targets`` with the whole ``epochs`` and the ``threshold`` that come nearest to each."""
+    """``targets`` with the whole ``epochs``, the ``threshold`` and the ``fraction`` that make up each."""
     plan = [*targets.columns, "epochs"]
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     searches = targets.withColumns(
         {"epochs": epochs, "budget": F.col("target") - epochs * F.col("source_size"), "prefix": F.lit(0)}
     )
-    found = [searches.where(F.col("budget") <= 0).select(*plan, F.lit(0).cast("bigint").alias("threshold"))]
+    found = [searches.where(F.col("budget") <= 0).select(*plan, F.lit(0).cast("bigint"), F.lit(0.0))]
     searches, hidden_bits = searches.where(F.col("budget") > 0), _DRAW_BITS
     while not searches.isEmpty():
         rows = salted_join(sized, searches, "origin", matches="documents", spread_by="draw")
@@ -153,10 +181,9 @@ def _thresholds(sized: DataFrame, targets: DataFrame, bucket_bits: int) -> DataF
         )
         boundaries = materialize(_boundary_buckets(histogram))
         is_single = F.col("lowest") == F.col("highest")
-        nearer_with_it = (2 * F.col("budget") >= F.col("size")).cast("int")
-        found.append(boundaries.where(is_single).select(*plan, (F.col("lowest") + nearer_with_it).alias("threshold")))
+        found.append(boundaries.where(is_single).select(*plan, "lowest", F.col("budget") / F.col("size")))
         searches = boundaries.where(~is_single).select(*plan, "budget", "prefix")
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.union, found).toDF(*plan, "threshold", "fraction")
 
 
 def _boundary_buckets(histogram: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfscope.llm.tables import doc_id, use_small_batches
+from shelfscope.llm.tables import doc_id
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.storage.scratch import materialize
 
@@ -62,6 +62,10 @@ class Window:
     pieces: list[Piece] = field(default_factory=list)
     leftover: bool = False
 
+    def holds(self, document: int | None) -> bool:
+        """Whether a piece of the document with this id is in it."""
+        return document is not None and any(piece.doc_id == document for piece in self.pieces)
+
 
 def pack_documents(
     docs: DataFrame,
@@ -72,6 +76,7 @@ def pack_documents(
     pad_id: int = 0,
     open_windows: int = 512,
     tasks_per_merge: int = 4,
+    repeats_apart: bool = False,
 ) -> DataFrame:
     """``(sequence_id, n_tokens, ids, pieces)`` for sequences that hold every id of every row exactly once.
 
@@ -81,7 +86,8 @@ def pack_documents(
     Sequence ids are unique, not consecutive.
 
     Each document ends with ``end_id``, which is all that a null or empty text
-    gives. Rows with a repeated or null id are documents of their own.
+    gives. Rows with a repeated or null id are documents of their own; with
+    ``repeats_apart``, two that share an id never share a sequence. No rows give none.
     """
     if min(length, open_windows, tasks_per_merge) < 1:
         raise ValueError("length, open_windows and tasks_per_merge must be positive")
@@ -95,19 +101,18 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _COUNTER_BITS
-        return _sequence_batches(best_fit(cut(batches), length, open_windows), first_id, length, pad_id)
+        return _sequence_batches(best_fit(cut(batches), length, open_windows, repeats_apart), first_id, length, pad_id)
 
     def merged(sequences: DataFrame, fan_in: int, counts_from: int) -> DataFrame:
         def merge(key: tuple[pa.Scalar, ...], windows: pa.Table) -> pa.Table:
             pieces = sorted(_taken_apart(windows.sort_by("sequence_id")), key=lambda piece: -len(piece.ids))
-            repacked = best_fit(pieces, length, windows_per_merge)
+            repacked = best_fit(pieces, length, windows_per_merge, repeats_apart)
             first_id = (key[0].as_py() << _COUNTER_BITS) + counts_from
             return pa.Table.from_batches(_sequence_batches(repacked, first_id, length, pad_id), _SEQUENCES)
 
         merge_no = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / fan_in)
         return sequences.withColumn("merge_no", merge_no).groupBy("merge_no").applyInArrow(merge, schema)
 
-    use_small_batches(docs.sparkSession)
     schema, windows_per_merge = from_arrow_schema(_SEQUENCES), open_windows * tasks_per_merge
     is_leftover, is_half_empty = F.col("leftover"), F.col("n_tokens") <= length // 2
     packed = materialize(docs.select(doc_id(), "text").mapInArrow(pack, schema), rows_per_page=_ROWS_PER_PAGE)
@@ -124,12 +129,14 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.withColumn("ids", F.substring("ids", first_byte, byte_count))
 
 
-def best_fit(pieces: Iterable[Piece], length: int, most_open: int) -> Iterator[Window]:
+def best_fit(pieces: Iterable[Piece], length: int, most_open: int, repeats_apart: bool = False) -> Iterator[Window]:
     """Place the pieces in their order, with at most ``most_open`` windows open at any time."""
     room = attrgetter("room")
     fullest_first: list[Window] = []
     for piece in pieces:
         tightest = bisect_left(fullest_first, len(piece.ids), key=room)
+        while repeats_apart and tightest < len(fullest_first) and fullest_first[tightest].holds(piece.doc_id):
+            tightest += 1
         window = fullest_first.pop(tightest) if tightest < len(fullest_first) else Window(length)
         window.pieces.append(piece)
         window.room -= len(piece.ids)

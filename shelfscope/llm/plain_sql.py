@@ -40,11 +40,12 @@ WITH lines AS (
         FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
     )
 ), widespread AS (
-    SELECT content FROM lines WHERE content <> '' GROUP BY content HAVING count(DISTINCT [source]) >= 5
+    SELECT content, min(doc_id) AS first_id
+    FROM lines WHERE content <> '' GROUP BY content HAVING count(DISTINCT [source]) >= 5
 ), cleaned AS (
     SELECT doc_id, count(w.content) AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (w.content IS NULL), '') AS text
-    FROM lines l LEFT JOIN widespread w ON l.content = w.content
+    FROM lines l LEFT JOIN widespread w ON l.content = w.content AND doc_id <> first_id
     GROUP BY doc_id
 )
 SELECT doc_id, c.text, coalesce(c.removed, 0) AS n_removed_lines

@@ -20,7 +20,8 @@ def use_small_batches(spark: SparkSession) -> None:
     """Have texts reach Python a megabyte at a time, unless the session names a batch size of its own.
 
     Spark's default batches of whole documents take tens of megabytes, several
-    times over and outside the heap, which executors are slow to give back.
+    times over and outside the heap, which executors are slow to give back. Jobs
+    call this; operators leave the session alone.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfscope.llm.tables import doc_id, use_small_batches
+from shelfscope.llm.tables import doc_id
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.storage.commits import Commit, CommitFolder
 from shelfscope.storage.filesystem import join
@@ -31,14 +31,14 @@ _CHANGES, _SNAPSHOT = ".changes", ".snapshot"
 def count_tokens(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:
     """``(doc_id, source, lang, tokenizer, n_documents, n_bytes, n_tokens)`` for every row.
 
-    A null or empty text is one document of no bytes and no tokens.
+    A null or empty text is one document of no bytes and no tokens. A very long
+    one is encoded whole, with memory in proportion. No rows give none.
     """
 
     def counted(rows: pa.Table) -> list[pa.RecordBatch]:
         counts = pa.array(map(len, encoder.encode(rows["text"])), pa.int64())
         return rows.drop_columns("text").combine_chunks().append_column("n_tokens", counts).to_batches()
 
-    use_small_batches(docs.sparkSession)
     described = docs.select(
         doc_id(),
         F.col("source").cast("string"),

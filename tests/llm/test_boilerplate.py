@@ -1,7 +1,8 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 from shelfscope.llm.boilerplate import line_occurrences, remove_boilerplate, widespread_lines
-from tests.llm.helpers import documents, odd_documents
+from shelfscope.llm.jobs import lines_deduplicated
+from tests.llm.helpers import documents, odd_documents, read_rows
 
 
 def cleaned(spark, rows, **options):
@@ -59,3 +60,17 @@ def test_other_columns_pass_through_and_no_python_runs(spark):
 
 def test_no_documents(spark):
     assert cleaned(spark, []) == {}
+
+
+def test_the_job_agrees_with_a_plain_version(spark, sample_dir):
+    rows, sites, first = sorted(read_rows(sample_dir, "documents", "doc_id", "text", "source")), defaultdict(set), {}
+    for number, text, source in rows:
+        for line in filter(None, map(bytes.strip, text.encode().split(b"\n"))):
+            sites[line].add(source)
+            first.setdefault(line, number)
+    expected = []
+    for number, text, _ in rows:
+        lines = text.encode().split(b"\n")
+        kept = [line for line in lines if len(sites[line.strip()]) < 5 or first[line.strip()] == number]
+        expected.append((number, b"\n".join(kept).decode(), len(lines) - len(kept)))
+    assert sorted(map(tuple, lines_deduplicated(spark, sample_dir).collect())) == expected

@@ -22,7 +22,7 @@ def plain_clusters(rows, dimensions, k, iterations=10, seed=0):
     points = [
         (vec_id, [math.floor(1024 * float(np.float32(x))) for x in vector])
         for vec_id, vector in rows
-        if vec_id is not None and len(vector or []) == dimensions and all(x is not None and math.isfinite(x) for x in vector)
+        if vec_id is not None and len(vector or []) == dimensions and np.isfinite(np.array(vector, float)).all()
     ]
     drawn = sorted((hashlib.sha256(f"{seed}:{vec_id}".encode()).hexdigest(), point) for vec_id, point in points)
     centroids = [point for _, point in drawn[:k]]

@@ -108,7 +108,7 @@ def test_odd_pages(spark, weights):
         " \n": "",
         "<nav><a>Home</a></nav><footer>All rights reserved</footer>": "",
         "no markup, 1 < 2 & 3 > 2": "no markup, 1 < 2 & 3 > 2",
-        "<article><p>a&nbsp; b&amp;amp; &#x1F331;&lt;p&gt;\r\n\tun<b>bro</b>ken<br>next": "a b&amp; 🌱<p> unbroken\nnext",
+        "<article><p>a&nbsp; b&amp;amp; &#x1F331;&lt;p&gt;\r\n\tun<b>cut</b><br>next": "a b&amp; 🌱<p> uncut\nnext",
         "<ARTICLE><P title='a>b'>one<!-- <p>no --><script>'</p>'</script> two</P></b></article>": "one two",
         "<article><p>kept</p><p hidden>no</p><p style='display: none'>no</p><svg/><p>too<style>cut off": "kept\ntoo",
         "<article><header><h1>Title</h1></header><p>text</p><footer>tags</footer></article>": "Title\ntext",
@@ -127,7 +127,7 @@ def test_unclosed_markup_takes_linear_time(piece):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > / ' = & a p li td br <p> </p> <a> <li> <td> <nav> <article> <h1>".split() + [" "])))
+@given(st.lists(st.sampled_from([" ", *"< > / ' = & a p li br <p> </p> <a> <li> <td> <nav> <article> <h1>".split()])))
 def test_any_markup_can_be_read(pieces):
     assert all(token.size >= 0 for token in tokenize("".join(pieces)))
 

@@ -21,7 +21,7 @@ def plain_targets(sizes, weights, budget):
         targets, sharing, budget = targets | capped, sharing - set(capped), budget - sum(capped.values())
 
 
-def check(decisions, weights=None, share=1.0):
+def check(decisions, weights=None, share=1.0, cut=False):
     sources = defaultdict(list)
     for row in decisions:
         sources[row.source].append(row)
@@ -30,16 +30,29 @@ def check(decisions, weights=None, share=1.0):
     targets = plain_targets(sizes, weights, share * sum(sizes.values()))
     for source, rows in sources.items():
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(targets[source]) for row in rows)
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows) / 2 + 1e-6
-        assert all(row.taken == row.copies * row.size for row in rows)
+        miss = abs(sum(row.taken for row in rows) - targets[source])
+        parts = [row.taken - row.copies * row.size for row in rows]
+        assert miss <= (1 if cut else max(row.size for row in rows)) / 2 + 1e-6
+        assert sum(map(bool, parts)) <= cut and all(0 <= part <= row.size for part, row in zip(parts, rows))
+        assert all(row.taken <= 3 * row.size for row in rows)
         assert max(row.copies for row in rows) <= min(3, 1 + min(row.copies for row in rows))
 
 
-def test_the_job_meets_every_target(spark, sample_dir):
-    decisions = source_mix(spark, sample_dir).collect()
-    sizes = [(number, len(words_of(text))) for number, text in read_rows(sample_dir, "documents", "doc_id", "text")]
+@pytest.mark.parametrize("data_set", ["tiny_dir", "sample_dir"])
+def test_the_job_meets_every_target_to_the_word(request, spark, data_set):
+    data_dir = request.getfixturevalue(data_set)
+    decisions = source_mix(spark, data_dir).collect()
+    sizes = [(number, len(words_of(text))) for number, text in read_rows(data_dir, "documents", "doc_id", "text")]
     assert sorted(row[:2] for row in decisions) == sorted(sizes)
-    check(decisions)
+    check(decisions, cut=True)
+
+
+def test_a_cut_copy_holds_the_first_words_and_copies_are_numbered(spark):
+    long = "w \n" * 50_000
+    docs = documents(spark, [(1, long, "a"), (2, " one\ttwo three", "b"), (3, long, "unweighted")])
+    mixed = plan_mix(docs, {"a": 1, "b": 2 / 75_000}, [75_002 / 100_003]).apply(docs, cut=True, number="copy")
+    expected = [(1, 1, long), (1, 2, ("w \n" * 25_000).rstrip()), (2, 1, " one\ttwo")]
+    assert sorted((row.doc_id, row.copy, row.text) for row in mixed.collect()) == expected
 
 
 def test_budgets_are_nested_and_the_bucket_width_does_not_matter(spark):

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shelfscope.llm.jobs import token_totals
+from shelfscope.llm.jobs import token_totals, token_totals_with_takedowns
 from shelfscope.llm.token_ledger import TokenLedger, count_tokens
 from shelfscope.llm.tokenizing import TokenEncoder
 from shelfscope.storage import filesystem
@@ -83,3 +83,20 @@ def test_odd_rows_all_count_and_an_empty_batch_changes_nothing(spark, output, en
     ledger.commit("odd", count_tokens(documents(spark, rows), encoder))
     ledger.commit("empty", count_tokens(documents(spark, []), encoder))
     assert by_group(ledger.totals()) == recount(rows, encoder)
+
+
+def test_takedowns_leave_a_plain_recount_of_the_other_documents(spark, sample_dir, encoder):
+    rows = read_rows(sample_dir, "documents", "doc_id", "text", "source", "lang")
+    toxic = {number for number, label in read_rows(sample_dir, "labels", "doc_id", "toxic") if label}
+    left = recount([row for row in rows if row[0] not in toxic], encoder)
+    expected = {group: totals + left.get(group, (0, 0, 0)) for group, totals in recount(rows, encoder).items()}
+    assert toxic and by_group(token_totals_with_takedowns(spark, sample_dir)) == expected
+
+
+def test_a_later_delivery_revises_and_deletes_ids_of_the_full_range(spark, tmp_path, output, encoder):
+    first = [(number, "one two", "a", "en") for number in (-(2**63), 0, 7, 2**63 - 1)]
+    second = [(2**63 - 1, "revised and moved", "b", None), (8, "new", "a", "en")]
+    for name, rows in [("1/documents", first), ("2/documents", second), ("2/deletions", first[:2])]:
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    token_totals(spark, f"{tmp_path}/1", output)
+    assert by_group(token_totals(spark, f"{tmp_path}/2", output)) == recount([first[2], *second], encoder)
