@@ -26,7 +26,7 @@ from shelfscope.functions.numbers import (
     size_mb,
 )
 from shelfscope.functions.text import words
-from shelfscope.operators.joins import salted_join
+from shelfscope.operators.joins import broadcast_if_few, salted_join
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.storage.scratch import materialize
 
@@ -256,9 +256,11 @@ class _Category(Task):
     def _with_prediction(self, model: Model, prepared: DataFrame) -> DataFrame:
         uses = prepared.select("row_id", F.explode(_INPUT + "words").alias("word"))
         known = salted_join(uses, model["words"], "word", matches="uses", spread_by="row_id")
+        # Once an app's words lie together, its evidence by class adds up without a further shuffle.
+        known = known.select("row_id", "entries").repartition("row_id")
         lengths = known.groupBy("row_id").agg(F.count("*").alias("known_words"))
         support = known.select("row_id", F.inline("entries")).groupBy("row_id", "class_id")
-        support = support.agg(F.sum("evidence").alias("evidence")).join(model["classes"], "class_id")
+        support = support.agg(F.sum("evidence").alias("evidence")).join(broadcast_if_few(model["classes"]), "class_id")
 
         discount = F.col("known_words") * F.log(F.col("word_count") + self._SMOOTHING_WORDS)
         # Rounding keeps the order of a sum from deciding a tie.

@@ -122,7 +122,7 @@ def with_refresh_reason(campaigns: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
-    """``(category, raw_output, new_body, broken_limits)``: each reply as its block would be read back, and its faults."""
+    """``(category, raw_output, new_body, broken_limits)``: each reply as a block would hold it, and its faults."""
     body = as_block_body("raw_output")
     checked = check_limits(labeled_fields(replies.withColumns({"body": body, "new_body": body})))
     faults = broken_limits().alias("broken_limits")

@@ -98,7 +98,8 @@ def call_outcomes(responses: DataFrame) -> DataFrame:
 
 def first_calls(responses: DataFrame, count: int) -> DataFrame:
     """The first ``count`` distinct calls for each ``app_id``, numbered as ``attempt``."""
-    return top_per_group(responses.dropDuplicates(["fetch_id"]), ["app_id"], ["fetched_at", "fetch_id"], count, "attempt")
+    calls = responses.dropDuplicates(["fetch_id"])
+    return top_per_group(calls, ["app_id"], ["fetched_at", "fetch_id"], count, "attempt")
 
 
 def last_attempts(answers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.fields import APP_STORE, PLAY
 from shelfscope.learning.competitors import find_competitors
+from shelfscope.learning.neighbours import Search
 from shelfscope.operators import catalog, masters, reports
 from shelfscope.operators.catalog import CATALOG_COLUMNS, EXPORT_CATALOG_COLUMNS, FIGURES
 from shelfscope.operators.flatten import extra_names, extras_text, spread_extras
@@ -61,7 +62,8 @@ def catalog_from_exports(spark: SparkSession, data_dir: str, output_dir: str | N
     output = output_folder(spark, output_dir)
     exports = read_table(spark, data_dir, "listing_files", spread=True)
     play = materialize(parse_listing_exports(exports, ["app", *FIGURES], repeats_are_extra=True))
-    store = materialize(with_full_listing(read_json_records(spark, data_dir, "store_dumps"), "record", open_fields=False))
+    dumped = read_json_records(spark, data_dir, "store_dumps")
+    store = materialize(with_full_listing(dumped, "record", open_fields=False))
     details = ("file_id", "file_name", "record_no", "problem")
     faults = play.select(F.lit(PLAY).alias("store"), *details, "raw_record")
     faults = faults.union(store.select(F.lit(APP_STORE), *details, F.lit(None))).dropna(subset="problem")
@@ -147,12 +149,23 @@ def cross_store_app_master(
 
 
 def app_competitor_search(
-    spark: SparkSession, data_dir: str, *, catalog_path: str | None = None, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalog_path: str | None = None,
+    k: int = 5,
+    recall: float = Search.recall,
+    probes: int = Search.probes,
+    most_probes: int = Search.most_probes,
+    cell_size: int = Search.cell_size,
 ) -> DataFrame:
     """Find each app's closest competitors in both stores by the meaning of name and description.
 
     Gives up to ``k`` rows per store and app, by ``competitor_rank``, each with
     the competitor's store, name and category and the ``similarity`` of the texts.
-    An app without a competitor has one row in which these are null.
+    An app without a competitor has one row in which these are null. The search
+    starts with ``probes`` cells of ``cell_size`` apps and widens, up to ``most_probes``,
+    until its measured ``search_recall`` reaches ``recall``. A recall of 1 makes it exact.
     """
-    return find_competitors(read_catalog(spark, data_dir, catalog_path), k)
+    search = Search(probes, cell_size, recall=recall, most_probes=most_probes)
+    return find_competitors(read_catalog(spark, data_dir, catalog_path), k, search)

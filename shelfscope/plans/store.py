@@ -220,7 +220,8 @@ def store_refetch_merge(
             calls = logged.where(F.col("attempt") == attempt)
             _append_any(archive, queue, lambda ids: replay_answers(ids, calls, country).withColumn("attempt", number))
         else:
-            for wave_no, wave in enumerate(waves(_without_answer(queue, archive), ["app_id"], pace.tasks, rows_per_task)):
+            unanswered = _without_answer(queue, archive)
+            for wave_no, wave in enumerate(waves(unanswered, ["app_id"], pace.tasks, rows_per_task)):
                 time.sleep(wait_seconds if attempt > 1 and wave_no == 0 else 0)
                 archive.append(api_enrich(wave, fetch, country, pace).withColumn("attempt", number))
         return materialize(archive.read().join(queue, "app_id", "left_semi"))

@@ -10,7 +10,13 @@ from shelfscope.operators.flatten import extra_names, extras_text, spread_extras
 from shelfscope.operators.scoring import score_rows, scores_within
 from shelfscope.plans.categories import opportunity_rows, publish_creatives, publish_insights, publish_report
 from shelfscope.sources.tables import read_table
-from shelfscope.sources.workbooks import header_audit, with_extra_columns, workbook_problems, workbook_rows, workbook_scan
+from shelfscope.sources.workbooks import (
+    header_audit,
+    with_extra_columns,
+    workbook_problems,
+    workbook_rows,
+    workbook_scan,
+)
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.scratch import checkpoint
 from shelfscope.storage.sinks import csv_sink, output_folder, set_aside

@@ -24,7 +24,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str], line_end: str) -> Data
     Ranges depend on the size of the cluster, so store what is derived from them before reading it twice.
     """
     lines = spark.read.text(list(paths), lineSep=line_end)
-    return lines.select("_metadata.file_path", "_metadata.file_block_start", "value").toDF("file", "range_start", "text")
+    located = lines.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return located.toDF("file", "range_start", "text")
 
 
 def by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:

@@ -142,7 +142,7 @@ def _pieces(lines: DataFrame, line_end: str) -> DataFrame:
 
 
 def _quote_states(starts_inside: bool, after_outside: np.ndarray, after_inside: np.ndarray) -> np.ndarray:
-    """Whether a quote is open before each line and after the last, given what each line leaves open from either state."""
+    """Whether a quote is open before each line and after the last, given what each leaves open from either state."""
     settled, is_settled = np.append(starts_inside, after_outside), np.append(True, after_outside == after_inside)
     flipped = np.logical_xor.accumulate(np.append(False, after_outside & ~after_inside))
     last_settled = np.maximum.accumulate(np.arange(len(settled)) * is_settled)

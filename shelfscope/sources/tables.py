@@ -157,7 +157,7 @@ def read_published(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 
 def read_written_lines(spark: SparkSession, path: str, *, current_only: bool = False) -> DataFrame:
-    """``(file_name, line)`` of all the text written to a path, or its current version. A missing folder gives a null line."""
+    """``(file_name, line)`` of all text written to a path, or of its last version. A missing folder is a null line."""
     folders = [commit.path for commit in CommitFolder(spark, path).commits()][-1 if current_only else 0 :]
     present = [folder for folder in folders if filesystem.exists(spark, folder)]
     missing = sorted(set(folders) - set(present)) if folders else [path]
@@ -229,7 +229,8 @@ def _numbered_files(spark: SparkSession, folder: str, as_text: bool) -> DataFram
     without_bytes = empty_files(spark, folder).withColumns({"length": F.lit(0), "content": F.lit(b"")})
     files = filesystem.files_at(spark, folder).withColumn("uri", F.col("_metadata.file_path"))
     files = files.unionByName(without_bytes, allowMissingColumns=True).withColumn("path_id", F.xxhash64("path"))
-    numbers = with_row_number(files.select("modificationTime", "path", "path_id"), ["modificationTime", "path"], "file_id")
+    oldest_first = ["modificationTime", "path"]
+    numbers = with_row_number(files.select(*oldest_first, "path_id"), oldest_first, "file_id")
     content = F.try_validate_utf8(F.col("content").cast("string")) if as_text else F.col("content")
     numbered = files.join(broadcast_if_few(numbers.select("path_id", "file_id")), "path_id")
     return numbered.withColumns({"file_name": F.substring_index("path", "/", -1), "content": content})

@@ -27,9 +27,9 @@ def text_block_scan(files: DataFrame) -> DataFrame:
 
 
 def read_block_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``text_block_scan`` of the files that ``text_block_sink`` wrote, which are split between tasks at their blocks."""
+    """``text_block_scan`` of the files that ``text_block_sink`` wrote, split between tasks at their blocks."""
     blocks = spark.read.text(folder, lineSep=BLOCK_START)
-    return text_block_scan(blocks.select(F.lit(1).alias("file_id"), F.concat(F.lit(BLOCK_START), "value").alias("content")))
+    return text_block_scan(blocks.select(F.lit(1), F.concat(F.lit(BLOCK_START), "value")).toDF("file_id", "content"))
 
 
 def as_block_body(text: str) -> Column:

@@ -103,7 +103,8 @@ class CommitFolder:
         kept = self._commits_among(names)[-keep:]
         if not kept or filesystem.head(self.spark, f"{kept[-1].path}.committed", len(_REPLACES)) != _REPLACES.encode():
             return []
-        older = [name for name in names if (match := _FOLDER.fullmatch(name)) and int(match["number"]) <= kept[-1].number]
+        folders = filter(None, map(_FOLDER.fullmatch, names))
+        older = [folder[0] for folder in folders if int(folder["number"]) <= kept[-1].number]
         return sorted({filesystem.join(self.path, name) for name in older} - {commit.path for commit in kept})
 
     def _commits_among(self, names: Sequence[str]) -> list[Commit]:

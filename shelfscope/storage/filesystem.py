@@ -30,10 +30,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, which means the same on every machine."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, which means the same on every machine."""
+    if re.match(r"\w+:/", path):
+        return path
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def opens_with_arrow(path: str) -> bool:
@@ -148,7 +150,7 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file and say whether this call made it. That is atomic wherever the store can refuse to overwrite."""
+    """Create an empty file and say whether this call made it; atomic wherever the store can refuse to overwrite."""
     system, location = _locate(spark, path)
     system.mkdirs(location.getParent())
     if system.getUri().getScheme() == "file":

@@ -12,24 +12,28 @@ SHORT_PAGES = {"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.page.size
 
 # A larger filter takes longer to plan than it is likely to save.
 MOST_RANGES = 4_096
+_LEAST_ROWS_PER_KEY = 10 * ROWS_PER_PAGE
 _COARSE_RANGES = 32
+# Of a longer list, the reader would use only the lowest and the highest value to skip pages.
+_LIST_KEYS = 10
 
 Key = int | str
 
 
-def covering(keys: DataFrame, name: str, stored_rows: int) -> Column:
-    """A filter that passes every value of a stored table's column, and few others.
+def rows_with_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of a stored table, sorted by the column ``name``, whose value in that column is among the ``keys``.
 
-    While the values are few enough to leave most pages untouched, it passes
-    exactly those. Beyond that it passes some ranges around them.
+    While the keys are few enough to leave most pages untouched, they themselves
+    are the filter. Beyond that they are joined to the rows of some ranges around them.
     """
-    most = min(MOST_RANGES, stored_rows // (2 * ROWS_PER_PAGE))
+    most = min(MOST_RANGES, rows.count() // _LEAST_ROWS_PER_KEY)
     values = keys.select(name).dropna()
-    few = values.take(most + 1)
+    few = values.limit(most + 1).collect()
     if len(few) <= most:
-        return within_any(name, [(value, value) for (value,) in few])
+        return rows.where(within_any(name, [(value, value) for (value,) in few]))
     ranges = values.repartitionByRange(_COARSE_RANGES, name).withColumn("range_no", F.spark_partition_id())
-    return within_any(name, [row[1:] for row in ranges.groupBy("range_no").agg(F.min(name), F.max(name)).collect()])
+    bounds = [row[1:] for row in ranges.groupBy("range_no").agg(F.min(name), F.max(name)).collect()]
+    return rows.where(within_any(name, bounds)).join(values, name, "left_semi")
 
 
 def within_any(name: str, ranges: Sequence[tuple[Key, Key]]) -> Column:
@@ -52,12 +56,12 @@ def within_any(name: str, ranges: Sequence[tuple[Key, Key]]) -> Column:
 
 
 def _search_tree(name: str, ranges: Sequence[tuple[Key, Key]]) -> str:
-    if len(ranges) == 1:
-        low, high = map(_literal, ranges[0])
-        return f"{name} = {low}" if low == high else f"({name} >= {low} AND {name} <= {high})"
+    if len(ranges) <= _LIST_KEYS and all(low == high for low, high in ranges):
+        return f"{name} IN ({', '.join(_literal(low) for low, _ in ranges)})"
+    if len(ranges) <= _LIST_KEYS:
+        options = [f"{name} >= {_literal(low)} AND {name} <= {_literal(high)}" for low, high in ranges]
+        return f"({' OR '.join(options)})"
     lower, upper = ranges[: len(ranges) // 2], ranges[len(ranges) // 2 :]
-    if len(ranges) <= 8:
-        return f"({_search_tree(name, lower)} OR {_search_tree(name, upper)})"
     middle = _literal(upper[0][0])
     return f"({name} < {middle} AND {_search_tree(name, lower)} OR {name} >= {middle} AND {_search_tree(name, upper)})"
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from shelfscope.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only local mode may do without the setting."""
@@ -43,7 +48,22 @@ def materialize(df: DataFrame, rows_per_file: int = 0, rows_per_page: int = 20_0
     a hot key. Short pages let a selective filter skip more of a table with long rows.
     """
     layout = {"maxRecordsPerFile": rows_per_file, "parquet.page.row.count.limit": rows_per_page}
-    return _stored(df, new_folder(df.sparkSession, "scratch"), layout)
+    folder = new_folder(df.sparkSession, "scratch")
+    _tables_in_scope.get([]).append((df.sparkSession, folder))
+    return _stored(df, folder, layout)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that the block has materialized as soon as it ends. Nothing may read them afterwards."""
+    tables = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for spark, folder in tables:
+            filesystem.remove(spark, folder)
 
 
 class Workspace:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscope.storage.commits import Commit, CommitFolder
-from shelfscope.storage.pruning import SHORT_PAGES, covering
+from shelfscope.storage.pruning import SHORT_PAGES, rows_with_keys
 from shelfscope.storage.sinks import KEEP_NULLS
 
 COMPACT_AFTER = 8
@@ -35,7 +35,8 @@ class _BatchTable:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self._schema])
 
     def _write(self, rows: DataFrame, label: str | None, replaces: bool = False, **options: object) -> Commit:
-        return self._folder.commit(rows.write.format(self._format).options(**KEEP_NULLS, **options).save, label, replaces)
+        writer = rows.write.format(self._format).options(**KEEP_NULLS, **options)
+        return self._folder.commit(writer.save, label, replaces)
 
     def _load(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
@@ -125,9 +126,9 @@ class KeyedTable(_BatchTable):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the keys in a stored table."""
         rows = self._load(_parts(self._folder.commits()))
-        if keys is not None:
-            if self._sorted_by in keys.columns:
-                rows = rows.where(covering(keys, self._sorted_by, rows.count()))
+        if keys is not None and keys.columns == [self._sorted_by]:
+            rows = rows_with_keys(rows, keys, self._sorted_by)
+        elif keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._reduce(rows).select(*self._schema.names)
 

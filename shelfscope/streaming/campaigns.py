@@ -97,7 +97,7 @@ def stream_restated_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
     def apply(arrived: DataFrame, batch: str) -> None:
         arrived = materialize(latest_reports(arrived))
-        before = campaigns.read(arrived.select("campaign_id"))
+        before = materialize(campaigns.read(arrived.select("campaign_id")))
         after = latest_reports(before.unionByName(arrived))
         # The ledger goes first: its entries depend on the campaigns as they were before this batch.
         ledger.merge(postings(before, -1).unionByName(postings(after, 1)), batch)

@@ -49,7 +49,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
     return _reader(spark, path).schema(schema).parquet(path)
 
 
-def _read_sheets(spark: SparkSession, folder: str, declared: StructType, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
+def _read_sheets(
+    spark: SparkSession, folder: str, declared: StructType, aliases: Mapping[str, Sequence[str]]
+) -> DataFrame:
     spellings = {name: list(dict.fromkeys([name, *aliases.get(name, ())])) for name in declared.names}
     expected = StructType([StructField(name, field.dataType) for field in declared for name in spellings[field.name]])
     pooled = pooled_schema([layout.schema for layout in parquet_layouts(spark, folder)], expected)

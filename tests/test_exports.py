@@ -40,13 +40,15 @@ def plain_store_records(files):
         for record_no, record in enumerate(records if isinstance(records, list) else [], start=1):
             cells = dict(leaves(record))
             is_paid = cells.get("price", "").replace(".", "", 1).strip().isdigit() and float(cells["price"]) > 0
-            yield "appstore", cells.pop("name", None), file["file_id"], record_no, cells | {"type": "Paid" if is_paid else "Free"}
+            cells["type"] = "Paid" if is_paid else "Free"
+            yield "appstore", cells.pop("name", None), file["file_id"], record_no, cells
 
 
 def test_the_sample_exports_give_each_names_first_record_with_all_its_extras(spark, sample_dir):
     play, store = (table_rows(sample_dir, name) for name in ("listing_files", "store_dumps"))
     expected = {}
-    for *key, file_id, record_no, cells in sorted([*plain_play_records(play), *plain_store_records(store)], key=lambda r: r[2:4]):
+    records = [*plain_play_records(play), *plain_store_records(store)]
+    for *key, file_id, record_no, cells in sorted(records, key=lambda record: record[2:4]):
         extras = "\n".join(f"{name}={cell}" for name, cell in sorted(cells.items()) if name not in FIGURES)
         if key[1] is not None:
             expected.setdefault(tuple(key), (*key, file_id, record_no, cells.get("category"), extras))
@@ -55,7 +57,8 @@ def test_the_sample_exports_give_each_names_first_record_with_all_its_extras(spa
 
 
 def test_extras_share_columns_across_stores_and_other_jobs_read_the_table(spark, tmp_path, output):
-    first = 'Title,Rating,rating,Type,Note,NOTE,Installs,Price,Store\nA,4.5,2,Free,,second,"1,000+",$2,x\nA,1\nB' + "," * 9
+    first = "Title,Rating,rating,Type,Note,NOTE,Installs,Price,Store\n"
+    first += 'A,4.5,2,Free,,second,"1,000+",$2,x\nA,1\nB' + "," * 9
     write_files(tmp_path, "listing_files", first, "App,Reviews,Description\nC,2.5M,Calm\n", 'App\n"cut off')
     record = '{"name": "A", "rating": 5, "reviews": 3.9, "installs": "1,000+", "price": 1, "category": {"a": 1.0}, '
     record += '"TYPE": "lost", "Note": 1.50, "note": "second", "dev": {"Tags": [1e2, "🌱"], "none": null}}'
@@ -68,10 +71,12 @@ def test_extras_share_columns_across_stores_and_other_jobs_read_the_table(spark,
     table = published_table(spark, output, "catalog")
     assert {"dev.none", "late", "rating_", "store_"} < set(table.columns)
     assert tuples(table.where("app = 'A'"), "store", "type") == [("appstore", "Paid"), ("play", "Free")]
-    assert tuples(published_table(spark, output, "problems"), "store", "file_id") == [("appstore", 2), ("play", 1), ("play", 3)]
+    problems = published_table(spark, output, "problems")
+    assert tuples(problems, "store", "file_id") == [("appstore", 2), ("play", 1), ("play", 3)]
     ranking = catalog_ranking(spark, data_dir, catalog_path=f"{output}/catalog")
     assert tuples(ranking, "app_rank", "store", "app") == [(1, "appstore", "A"), (2, "play", "A"), (3, "play", "C")]
-    assert "Description: Calm" in app_prompts(spark, data_dir, catalog_path=f"{output}/catalog").where("app = 'C'").first().facts
+    prompts = app_prompts(spark, data_dir, catalog_path=f"{output}/catalog")
+    assert "Description: Calm" in prompts.where("app = 'C'").first().facts
 
 
 def test_masters_lead_back_to_their_names_and_ambiguous_keys_stay_apart(spark, tmp_path, output):
@@ -81,4 +86,5 @@ def test_masters_lead_back_to_their_names_and_ambiguous_keys_stay_apart(spark, t
     assert tuples(masters, "match_key", "listing_count") == [("cab", 1), ("car", 1), ("cat", 1), ("notes", 3)]
     names = published_table(spark, output, "names").where("match_key = 'notes'")
     assert tuples(names, "store", "app") == [("appstore", "Note"), ("play", "Notes"), ("play", "notes ")]
-    assert tuples(published_table(spark, output, "ambiguous"), "store_key", "play_key") == [("cab", "car"), ("cab", "cat")]
+    ambiguous = published_table(spark, output, "ambiguous")
+    assert tuples(ambiguous, "store_key", "play_key") == [("cab", "car"), ("cab", "cat")]

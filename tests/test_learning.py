@@ -173,7 +173,7 @@ def test_the_apps_of_a_tiny_niche_find_each_other_in_a_large_catalogue(spark, tm
     listings = [{"app": f"app{n}", "description": " ".join(draw.sample(common, 5))} for n in range(40_000)]
     niche = {f"keeper{n}": f"apiary varroa {common[n]}" for n in range(3)}
     write_table(tmp_path, "play_listings", listings + [{"app": app, "description": niche[app]} for app in niche])
-    found = app_competitor_search(spark, write_table(tmp_path, "store_responses", []), k=2)
+    found = app_competitor_search(spark, write_table(tmp_path, "store_responses", []), k=2, most_probes=6)
     pairs = tuples(found.where(found.app.isin(*niche)), "app", "competitor_app")
     assert pairs == [(app, other) for app in niche for other in niche if app != other]
 
@@ -190,3 +190,24 @@ def test_the_rarest_of_many_labels_moves_the_prediction(spark, tmp_path):
     rows = [row | {"campaign_id": str(n), "spend_usd": "5"} for n, row in enumerate(usual + rare)]
     predictions = campaign_revenue_model(spark, write_table(tmp_path, "campaigns", rows)).collect()
     assert all((row.predicted_revenue_usd > 50) == (row.revenue_usd == 1000) for row in predictions)
+
+
+def test_the_exact_competitor_search_equals_brute_force_and_any_other_reports_its_recall(spark, tmp_path):
+    draw, vocabulary = random.Random(16), [f"word{n}" for n in range(60)]
+    names = [f"app{n}" for n in range(500)] + [" " * n + "many spellings" for n in range(20)]
+    texts = {name: {*draw.sample(vocabulary, 5), *vocabulary[: 9 * (n > 498)]} for n, name in enumerate(names)}
+    write_table(tmp_path, "play_listings", [{"app": name, "description": " ".join(texts[name])} for name in names])
+    data_dir = write_table(tmp_path, "store_responses", [])
+    present = np.array([[word in texts[name] for word in vocabulary] for name in names])
+    vectors = present * np.log((len(names) + 1) / present.sum(axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    by_product = np.maximum.reduceat(vectors @ vectors.T, np.arange(501), axis=1)
+    by_product[np.arange(520), np.minimum(np.arange(520), 500)] = 0
+    best = dict(zip(names, -np.sort(-by_product)[:, :3]))
+
+    exact = app_competitor_search(spark, data_dir, k=3, recall=1, probes=1, cell_size=10).collect()
+    assert len(exact) == 3 * len(names) and {row.search_recall for row in exact} == {1}
+    assert all(math.isclose(row.similarity, best[row.app][row.competitor_rank - 1], abs_tol=1e-5) for row in exact)
+    found = app_competitor_search(spark, data_dir, k=3, recall=0.8, probes=3, cell_size=10).collect()
+    true_recall = np.mean([row.similarity > best[row.app][-1] - 1e-5 for row in found if row.competitor_rank])
+    assert 0.8 <= found[0].search_recall < 1 and true_recall > found[0].search_recall - 0.05

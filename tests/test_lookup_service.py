@@ -94,7 +94,8 @@ def test_refetching_continues_an_ingest_and_repeats_no_archived_request(spark, t
             (4, 3, 0, "unresolved", None),
             (5, 3, 0, "unresolved", None),
         ]
-    assert Counter(app_id for app_id, _ in logged(log_file)) == {app_id: len(script) for app_id, script in scripts.items()}
+    asked = Counter(app_id for app_id, _ in logged(log_file))
+    assert asked == {app_id: len(script) for app_id, script in scripts.items()}
     assert sorted(row["app"] for row in published_csv(spark, output, "cleaned")) == ["", "", "", "Äpp 1", "Äpp 2"]
     assert tuples(published_table(spark, output, "queue"), "app_id", "reason") == [(4, "timeout"), (5, "bad_body")]
     archived = spark.read.option("recursiveFileLookup", True).json(f"{output}/attempts").where("app_id = 2")

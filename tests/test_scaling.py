@@ -177,7 +177,8 @@ def test_a_thousand_scattered_keys_read_a_small_share_of_a_million(spark, output
     def named(numbers):
         return numbers.select(F.concat(F.lit("é'\\"), F.md5(F.col("id").cast("string"))).alias("key"), "id")
 
-    table = KeyedTable(spark, output, "key string, id bigint", lambda rows: first_per_key(rows, ["key"], ["id"]), 2, "key")
+    schema = "key string, id bigint"
+    table = KeyedTable(spark, output, schema, lambda rows: first_per_key(rows, ["key"], ["id"]), 2, sorted_by="key")
     for batch in range(2):
         table.merge(named(spark.range(batch, 1_000_000, 2)), f"batch_{batch}")
     found = table.read(named(spark.range(7, 1_000_000, 1_000)))
@@ -189,7 +190,8 @@ def test_more_keys_than_a_filter_holds_are_all_found(spark, output, monkeypatch)
     monkeypatch.setattr(pruning, "MOST_RANGES", 10)
     table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), sorted_by="id")
     table.merge(spark.range(-5_000, 5_000), "all")
-    assert sorted(table.read(spark.range(-6_000, 6_000, 100)).collect()) == [(key,) for key in range(-5_000, 5_000, 100)]
+    found = table.read(spark.range(-6_000, 6_000, 100))
+    assert sorted(row.id for row in found.collect()) == list(range(-5_000, 5_000, 100))
     ranges = [(low, low + length) for low in range(-90, 90, 7) for length in (0, 2)]
     passed = {row.id for row in spark.range(-200, 200).where(pruning.within_any("id", ranges)).collect()}
     assert {key for low, high in ranges for key in range(low, high + 1)} < passed < set(range(-90, 90))
@@ -205,8 +207,9 @@ def test_a_late_event_reads_only_its_own_days(spark, output):
     assert near.count() == 2 * 21 and scanned_rows(near) < 500
 
 
-def test_one_lookup_reads_one_page_of_one_bucket(spark, output, skewed):
-    rows = skewed.where("id < 100000").select("id", F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex("id")).alias("name"))
+def test_one_lookup_reads_one_page_of_one_bucket(spark, output):
+    name = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.hex("id"))
+    rows = spark.range(100_000).withColumn("name", name)
     table = lookup_sink(rows, "name", output, rows_per_bucket=5_000)
     found = table.get("1F")
     assert found.collect() == [(31, "1F")] and scanned_rows(found) <= 1_100
@@ -217,7 +220,10 @@ def test_one_lookup_reads_one_page_of_one_bucket(spark, output, skewed):
 
 @pytest.mark.parametrize(
     "index, name, job, key",
-    [("app_card_index", "cards", "app_insight_cards", "app"), ("category_campaign_index", "campaigns", "category_campaign_lookup", "category")],
+    [
+        ("app_card_index", "cards", "app_insight_cards", "app"),
+        ("category_campaign_index", "campaigns", "category_campaign_lookup", "category"),
+    ],
 )
 def test_a_published_index_answers_like_the_raw_tables(spark, awkward_dir, empty_dir, output, index, name, job, key):
     JOBS[index](spark, awkward_dir, output)

@@ -21,7 +21,7 @@ from shelfscope.sources.json_files import read_json_records, read_keyed_json
 from shelfscope.sources.tables import read_table
 from shelfscope.streaming.apps import stream_first_listings
 from shelfscope.streaming.campaigns import stream_campaign_metrics
-from tests.helpers import published_csv, settings, table_rows, tuples
+from tests.helpers import published_csv, settings, table_rows
 
 
 def small_ranges(spark, size, batch_rows=10_000):
@@ -99,7 +99,7 @@ def write_part(folder, name, **cells):
 
 
 @pytest.mark.parametrize("few_footers", [0, 32])
-def test_each_parquet_file_resolves_its_own_aliases_in_batch_and_stream(spark, tmp_path, output, monkeypatch, few_footers):
+def test_each_parquet_file_resolves_its_own_aliases(spark, tmp_path, output, monkeypatch, few_footers):
     def check(*expected):
         for job in (campaign_metrics, stream_campaign_metrics):
             assert in_order(job(spark, str(tmp_path), output), "campaign_id", "seo_category", "roas") == list(expected)
@@ -139,7 +139,8 @@ def test_a_large_json_file_gives_the_same_rows_in_sections(spark, tmp_path, monk
         record = {"category": pick(texts), "insights": [pick(texts), [1, {"a": 2}]], "rating": pick([1.5, None])}
         if brackets == "{}":
             return f'"app {pick(range(25))}, {{": {json.dumps(record, ensure_ascii=False)}'
-        return json.dumps(pick([record] * 5 + [{}, 7, [record], pick(texts)]), ensure_ascii=False, indent=pick([None, 1]))
+        element = pick([record] * 5 + [{}, 7, [record], pick(texts)])
+        return json.dumps(element, ensure_ascii=False, indent=pick([None, 1]))
 
     def document(*members):
         return brackets[0] + ",".join(members) + brackets[1]
@@ -147,7 +148,8 @@ def test_a_large_json_file_gives_the_same_rows_in_sections(spark, tmp_path, monk
     many, few = [member() for _ in range(60)], [member() for _ in range(4)]
     sound = [document(*many), f" \n{document(*few)}\n", document(few[0]), brackets]
     damaged = [document(*few, "", *few), document(*few, ""), document(*few, "tru", *few), document(*few)[:-9]]
-    damaged += [document(*few) + ending for ending in (",", " x", document(*few))] + ['[{"a": {}}, 1]', '{"a": {}, "b": 1}']
+    damaged += [document(*few) + ending for ending in (",", " x", document(*few))]
+    damaged += ['[{"a": {}}, 1]', '{"a": {}, "b": 1}']
     folder = tmp_path / "uploads"
     folder.mkdir()
     for age, content in enumerate([*(text.encode() for text in sound + damaged), b'[{"a": "\xff"}]', b""]):

@@ -148,3 +148,10 @@ def test_a_running_job_frees_its_own_needless_parts_but_none_of_an_earlier_run(s
         commits = CommitFolder(spark, f"{output}/{name}").commits()
         assert [commit.number for commit in commits if Path(commit.path).exists()] == [1, 4, 5]
     assert (keyed.read().count(), replaced.read().count()) == (5, 4)
+
+
+def test_a_scope_frees_only_the_tables_made_in_it(spark):
+    before = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        file = urlparse(scratch.materialize(before).inputFiles()[0]).path
+    assert not Path(file).exists() and before.count() == 3

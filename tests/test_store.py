@@ -178,7 +178,7 @@ def test_leaves_agree_with_a_plain_parser_on_random_and_damaged_text(spark):
 
     def damaged(text):
         place = draw.randrange(len(text) + 1)
-        return text[:place] + draw.choice(['"', "1", "0", ",", ":", "}", "]", "-", ".", "\\", ""]) + text[place + draw.randrange(2) :]
+        return text[:place] + draw.choice([*'"10,:}]-.\\', ""]) + text[place + draw.randrange(2) :]
 
     texts = [value(0) for _ in range(1500)]
     texts += [*map(damaged, texts), "{1: 2}", '{"a": 1},null] x']

@@ -171,7 +171,8 @@ def test_every_extra_column_reaches_the_cleaned_file(spark, tmp_path, output):
     header = ["Spend_USD", "spend", " Region ", "REGION", "ROAS", " ", "revenue", "spend_usd"]
     rows = [[2, RawCell("><v>12.50</v>"), " North", "second", 9, "gap", 6, 5, None, "far"], [], [None, "N/A", "=a\nb"]]
     other = [["region", "unnamed: 2", None, "never filled"], [RawCell('t="e"><v>#REF!</v>'), "named", "unnamed"]]
-    data_dir = write_files(tmp_path, "campaign_workbooks", workbook({"A": [header, *rows]}), workbook({"B": other}), None)
+    contents = [workbook({"A": [header, *rows]}), workbook({"B": other}), None]
+    data_dir = write_files(tmp_path, "campaign_workbooks", *contents)
     assert sorted(tuples(workbook_export_clean(spark, data_dir, output), "file_id", "sheet_row", "roas", "extras")) == [
         (1, 2, 3, "region= North\nspend=12.50\nunnamed: 5=gap\nunnamed: 9=far"),
         (1, 3, None, ""),
@@ -179,7 +180,7 @@ def test_every_extra_column_reaches_the_cleaned_file(spark, tmp_path, output):
         (2, 2, None, "unnamed: 2=named"),
     ]
     written = published_csv(spark, output, "cleaned")
-    assert sorted((row["region"], row["never filled"]) for row in written) == [("", ""), ("", ""), (" North", ""), ("=a\nb", "")]
+    assert sorted(row["region"] + row["never filled"] for row in written) == ["", "", " North", "=a\nb"]
     workbook_campaign_analysis(spark, data_dir, output)
     assert published_csv(spark, output, "cleaned") == written
 
