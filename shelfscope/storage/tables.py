@@ -126,9 +126,9 @@ class KeyedTable(_BatchTable):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or only of the keys in a stored table."""
         rows = self._load(_parts(self._folder.commits()))
-        if keys is not None and keys.columns == [self._sorted_by]:
+        if keys is not None and self._sorted_by in keys.columns:
             rows = rows_with_keys(rows, keys, self._sorted_by)
-        elif keys is not None:
+        if keys is not None and keys.columns != [self._sorted_by]:
             rows = rows.join(keys, keys.columns, "left_semi")
         return self._reduce(rows).select(*self._schema.names)
 
