@@ -78,6 +78,11 @@ class Segment:
         self._highest = np.maximum.reduceat(self._weights, starts)
         self._lowest = np.minimum.reduceat(self._weights, starts)
         self._longest = _norms(rows).max()
+        # A list that holds most rows is also kept by row number, so that probing it takes no search.
+        self._by_row: dict[int, np.ndarray] = {}
+        for number in np.flatnonzero(2 * np.diff(self._bounds) > len(self.ids)).tolist():
+            self._traverse(number, 1, by_row := np.zeros(len(self.ids), np.int64))
+            self._by_row[number] = by_row
 
     def reaching(self, terms: np.ndarray, weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the rows that score at least ``threshold`` for a query."""
@@ -85,7 +90,7 @@ class Segment:
         weights = self._widened(weights[asked], lists)
         bounds = np.maximum(0, np.maximum(weights * self._highest[lists], weights * self._lowest[lists]))
         weakest_first = np.argsort(bounds)
-        lists, weights = lists[weakest_first], weights[weakest_first]
+        lists, weights = lists[weakest_first].tolist(), weights[weakest_first]
         # The most that the weakest n terms can add together is within_reach[n].
         within_reach = np.concatenate([[0], np.cumsum(bounds[weakest_first])])
         if weights.dtype != object:
@@ -112,10 +117,15 @@ class Segment:
         return weights if np.abs(weights.astype(float)) @ largest < _SAFE_SUM else weights.astype(object)
 
     def _traverse(self, number: int, weight: int, scores: np.ndarray) -> None:
-        span = slice(*self._bounds[number : number + 2])
-        np.add.at(scores, self._rows[span], weight * self._weights[span].astype(scores.dtype, copy=False))
+        if number in self._by_row:
+            scores += weight * self._by_row[number].astype(scores.dtype, copy=False)
+        else:
+            span = slice(*self._bounds[number : number + 2])
+            np.add.at(scores, self._rows[span], weight * self._weights[span].astype(scores.dtype, copy=False))
 
     def _probe(self, number: int, rows: np.ndarray) -> np.ndarray:
+        if number in self._by_row:
+            return self._by_row[number][rows]
         start, end = self._bounds[number : number + 2]
         places = start + np.searchsorted(self._rows[start : end - 1], rows)
         return self._weights[places] * (self._rows[places] == rows)
