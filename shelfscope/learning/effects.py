@@ -2,15 +2,24 @@
 
 Rows are first reduced to their (channel, category) pairs. Given the channel
 effects, each category's effect is a weighted mean, so only a linear system over
-the channels is left. It is solved by conjugate gradients, preconditioned by
+the channels is left. For a few channels one aggregation gives all its
+coefficients. For more it is solved by conjugate gradients, preconditioned by
 channel size, with every vector kept as a table.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfscope.functions.arrays import array_literal
 from shelfscope.storage.scratch import Workspace, materialize
 
+# The aggregation has a sum for every two channels.
+MOST_DIRECT_CHANNELS = 16
+
 _TOLERANCE = 1e-9
 # In exact arithmetic one step per channel would do; rounding may ask for some more.
 _STEPS_PER_CHANNEL = 10
@@ -27,8 +36,13 @@ def fit_effects(metrics: DataFrame) -> DataFrame:
         .where(F.col("row_count") > 0)
     )
     workspace = Workspace()
-    effects = _channel_effects(pairs, workspace)
-    return _centred(pairs.join(effects, "channel"), F.col("observed") - F.col("effect"), workspace).select(
+    channels = sorted(name for (name,) in pairs.select("channel").distinct().take(MOST_DIRECT_CHANNELS + 1))
+    if 0 < len(channels) <= MOST_DIRECT_CHANNELS:
+        effects = F.map_from_arrays(array_literal(channels, "string"), F.lit(_direct_effects(pairs, channels)))
+        fitted = pairs.withColumn("effect", effects[F.col("channel")])
+    else:
+        fitted = pairs.join(_channel_effects(pairs, workspace), "channel")
+    return _centred(fitted, F.col("observed") - F.col("effect"), workspace).select(
         "channel",
         "seo_category",
         "row_count",
@@ -45,6 +59,30 @@ def _centred(pairs: DataFrame, value: Column, workspace: Workspace) -> DataFrame
     return pairs.join(means, "seo_category").withColumn("deviation", value - F.col("mean"))
 
 
+def _direct_effects(pairs: DataFrame, channels: Sequence[str]) -> list[float]:
+    """Solve the system whole. It is the Laplacian of the channels, each two linked by the categories they share."""
+    numbers, rows = range(len(channels)), F.col("row_count").cast("double")
+
+    def by_channel(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("channel") == name, value).otherwise(0.0)) for name in channels])
+
+    categories = pairs.groupBy("seo_category").agg(
+        by_channel(rows).alias("counts"),
+        by_channel(F.col("observed")).alias("means"),
+        F.sum(rows).alias("total"),
+        (F.sum(rows * F.col("observed")) / F.sum(rows)).alias("mean"),
+    )
+    counts, means, total, mean = map(F.col, ("counts", "means", "total", "mean"))
+    deviations = [F.sum(counts[one] * (means[one] - mean)) for one in numbers]
+    shared = [F.sum(counts[one] * counts[other] / total) for one, other in combinations(numbers, 2)]
+    sums = categories.agg(*deviations, *shared).first()
+    links = np.zeros((len(channels), len(channels)))
+    links[np.triu_indices(len(channels), 1)] = sums[len(channels) :]
+    links += links.T
+    # A constant may move between the linked channels and their categories, so the system is singular.
+    return np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, sums[: len(channels)], rcond=1e-14)[0].tolist()
+
+
 def _channel_effects(pairs: DataFrame, workspace: Workspace) -> DataFrame:
     effect, residual, direction, weight, push = map(F.col, ("effect", "residual", "direction", "weight", "push"))
     weighted_deviation = F.sum(F.col("row_count") * F.col("deviation"))

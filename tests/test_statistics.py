@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from shelfscope.fields import SCORED_METRICS
-from shelfscope.learning.effects import fit_effects
+from shelfscope.learning.effects import MOST_DIRECT_CHANNELS, fit_effects
 from shelfscope.operators.outliers import clipped_baseline
 from shelfscope.plans.campaigns import approx_metric_quantiles, campaign_outliers, metric_clipped_baseline, read_metrics
 from shelfscope.plans.categories import category_rank_stability, seo_category_insights
@@ -90,7 +90,9 @@ def test_channel_and_category_effects(spark, data_dir):
     assert_least_squares(channel_category_effects(spark, data_dir), dicts(read_metrics(spark, data_dir)))
 
 
-def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark):
+@pytest.mark.parametrize("most_direct", [0, MOST_DIRECT_CHANNELS])
+def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark, monkeypatch, most_direct):
+    monkeypatch.setattr("shelfscope.learning.effects.MOST_DIRECT_CHANNELS", most_direct)
     draw = random.Random(10)
     ring = [(f"channel {n}", f"category {(n + step) % 6}") for n in range(6) for step in [0] * 200 + [1]]
     pairs = [*ring, ("lone channel", "lone category"), ("lone channel", "another")]
@@ -101,6 +103,15 @@ def test_effects_of_a_weakly_linked_and_an_unlinked_design(spark):
     assert_least_squares(fit_effects(spark.createDataFrame(rows)), rows)
 
 
+@pytest.mark.parametrize("pairs", [["ax", "ax", "ay"], ["ax", "ax", "by"]])
+def test_effects_of_channels_that_share_no_category(spark, pairs):
+    rows = [
+        {"channel": channel, "seo_category": category, "spend_usd": 1.0, "revenue_usd": 2.0 + place}
+        for place, (channel, category) in enumerate(pairs)
+    ]
+    assert_least_squares(fit_effects(spark.createDataFrame(rows)), rows)
+
+
 def test_percentiles_keep_their_rank_error(spark, data_dir):
     values = defaultdict(list)
     for row in dicts(read_metrics(spark, data_dir).dropna(subset="channel")):
