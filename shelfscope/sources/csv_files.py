@@ -15,7 +15,7 @@ lines. Here the files are read once, as lines:
 import csv
 import io
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +42,23 @@ _SNIFFED_BYTES = 2**16
 _QUOTED_CELL = re.compile(rb'(?<![^,\r\n])"(?:[^"]++|"")*+"?')
 
 
-def csv_scan(spark: SparkSession, path: str, conform: Conform = lambda table: table) -> DataFrame:
+def csv_scan(
+    spark: SparkSession,
+    path: str,
+    conform: Conform = lambda table: table,
+    files: Sequence[str] | None = None,
+    rows_before: int = 0,
+) -> DataFrame:
     """The records of a CSV file or folder as text, with missing markers as null and a ``row_id`` in file order.
 
     The files of each header pass through ``conform`` by themselves and are then
     united by column name. A stored ``row_id`` is kept, if all files have one.
     Blank lines are skipped, short records padded and long ones cut to their
-    header. A quote that is never closed is an error.
+    header. A quote that is never closed is an error. To continue an earlier
+    read, name the folder's new ``files`` and the number of ``rows_before`` them.
     """
-    records, headers = _records_and_headers(spark, path)
+    records, headers = _records_and_headers(spark, path, files)
+    records = records.withColumn("row_id", F.col("row_id") + rows_before)
     layouts = sorted(headers.groupBy("text").agg(F.min("row_id")).take(MOST_LAYOUTS + 1), key=lambda row: row[::-1])
     check_layout_count(len(layouts), path)
     if len(layouts) < 2:
@@ -64,10 +72,11 @@ def csv_scan(spark: SparkSession, path: str, conform: Conform = lambda table: ta
     return unite([conform(_cells(rows, names)) for rows, names in groups])
 
 
-def _records_and_headers(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def _records_and_headers(spark: SparkSession, path: str, files: Sequence[str] | None) -> tuple[DataFrame, DataFrame]:
     """``(file_id, row_id, text)`` of the records below the headers, and of the headers."""
-    line_end = _line_end(spark, path)
-    pieces = materialize(_pieces(read_lines(spark, [path], line_end), line_end))
+    line_end = _line_end(spark, files or filesystem.data_files(spark, path))
+    paths = list(map(filesystem.without_wildcards, files)) if files else [path]
+    pieces = materialize(_pieces(read_lines(spark, paths, line_end), line_end))
     ranges = materialize(_ranges(pieces))
     if cut_off := ranges.where("is_cut_off").first():
         raise ValueError(f"A quote in {cut_off.file} is never closed")
@@ -95,9 +104,9 @@ def _records_and_headers(spark: SparkSession, path: str) -> tuple[DataFrame, Dat
     return records(whole).where(~F.col("is_header")), records(whole.where(may_be_header)).where("is_header")
 
 
-def _line_end(spark: SparkSession, path: str) -> str:
+def _line_end(spark: SparkSession, files: Sequence[str]) -> str:
     """A line feed, unless the first file is plain text that ends its lines with carriage returns alone."""
-    head = b"".join(filesystem.head(spark, file, _SNIFFED_BYTES) for file in filesystem.data_files(spark, path)[:1])
+    head = b"".join(filesystem.head(spark, file, _SNIFFED_BYTES) for file in files[:1])
     unquoted = _QUOTED_CELL.sub(b"", head)
     return "\r" if b"\r" in unquoted and b"\n" not in unquoted and b"\0" not in head else "\n"
 

@@ -40,22 +40,26 @@ _WIDENED = {
 }
 
 
-def parquet_scan(spark: SparkSession, path: str, conform: Conform) -> DataFrame:
+class ConflictingTypesError(ValueError):
+    """Files store the same header as types that cannot be read as one."""
+
+
+def parquet_scan(spark: SparkSession, path: str, conform: Conform, files: Sequence[str] | None = None) -> DataFrame:
     """A Parquet file or folder. Each layout passes through ``conform`` by itself, and all are united by name."""
-    return unite([conform(layout) for layout in parquet_layouts(spark, path) or [spark.read.parquet(path)]])
+    return unite([conform(layout) for layout in parquet_layouts(spark, path, files) or [spark.read.parquet(path)]])
 
 
-def parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    """The rows of each layout at the path; none while a folder has no file."""
+def parquet_layouts(spark: SparkSession, path: str, files: Sequence[str] | None = None) -> list[DataFrame]:
+    """The rows of each layout at the path, or among some of its ``files``; none while a folder has no file."""
     if not filesystem.is_folder(spark, path):
         return [spark.read.parquet(path)]
     groups = defaultdict(list)
-    for file, layout in _stored_layouts(spark, filesystem.data_files(spark, path)):
+    for file, layout in _stored_layouts(spark, list(files or filesystem.data_files(spark, path))):
         groups[layout].append(filesystem.without_wildcards(file))
     check_layout_count(len(groups), path)
-    if len(groups) == 1:
+    if len(groups) == 1 and not files:
         return [spark.read.parquet(path)]
-    return [spark.read.option("basePath", path).parquet(*files) for files in groups.values()]
+    return [spark.read.option("basePath", path).parquet(*group) for group in groups.values()]
 
 
 def unite(tables: Sequence[DataFrame]) -> DataFrame:
@@ -100,7 +104,7 @@ def _common_type(name: str, types: set[DataType]) -> DataType:
     names = {kind.simpleString() for kind in types}
     candidates = [wide for wide, narrow in _WIDENED.items() if names <= narrow] + list(types) * (len(types) == 1)
     if not candidates:
-        raise ValueError(f"A stream cannot read files that store '{name}' as {' and '.join(sorted(names))}")
+        raise ConflictingTypesError(f"A stream cannot read files that store '{name}' as {' and '.join(sorted(names))}")
     return candidates[0]
 
 

@@ -121,6 +121,14 @@ def read_table(
     return spread_scan(table, path, SCHEMAS[name].split()[0]) if spread else table
 
 
+def read_new_sheets(spark: SparkSession, folder: str, name: str, files: Sequence[str], rows_before: int) -> DataFrame:
+    """Some files of a folder of campaigns or listings. CSV rows without an id are numbered past ``rows_before``."""
+    conform = _as_campaigns if name == "campaigns" else _as_listings
+    if folder.endswith(".csv"):
+        return csv_scan(spark, folder, conform, files, rows_before)
+    return parquet_scan(spark, folder, conform, files)
+
+
 def read_files_by_size(
     spark: SparkSession, data_dir: str, name: str, *, missing_ok: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -170,7 +178,7 @@ def read_written_lines(spark: SparkSession, path: str, *, current_only: bool = F
 def _scan(spark: SparkSession, path: str, name: str, extra_columns: bool) -> DataFrame:
     scan_sheets = csv_scan if path.endswith(".csv") else parquet_scan
     if name == "campaigns":
-        return scan_sheets(spark, path, lambda raw: _with_arrival(conform_campaigns(raw), "reported_at"))
+        return scan_sheets(spark, path, _as_campaigns)
     if name == "play_listings" and (path.endswith(".csv") or extra_columns or filesystem.is_folder(spark, path)):
         return scan_sheets(spark, path, lambda raw: _as_listings(raw, extra_columns))
     if path.endswith(".parquet"):
@@ -178,7 +186,11 @@ def _scan(spark: SparkSession, path: str, name: str, extra_columns: bool) -> Dat
     return folder_scan(spark, path, as_text=name != "campaign_workbooks")
 
 
-def _as_listings(raw: DataFrame, extra_columns: bool) -> DataFrame:
+def _as_campaigns(raw: DataFrame) -> DataFrame:
+    return _with_arrival(conform_campaigns(raw), "reported_at")
+
+
+def _as_listings(raw: DataFrame, extra_columns: bool = False) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS["play_listings"])
     if raw.schema == declared:
         return raw

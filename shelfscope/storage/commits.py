@@ -62,6 +62,11 @@ class CommitFolder:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return commits[-1]
 
+    def unfinished(self) -> list[str]:
+        """The names of the subfolders without a marker."""
+        names = set(filesystem.names_in(self.spark, self.path))
+        return sorted(name for name in names if _FOLDER.fullmatch(name) and f"{name}.committed" not in names)
+
     def commit(self, write: Callable[[str], None], label: str | None = None, replaces: bool = False) -> Commit:
         """Have ``write`` fill a new folder, then mark it finished, as one that ``replaces`` the others or not.
 

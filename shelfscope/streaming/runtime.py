@@ -11,12 +11,13 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS, UNKNOWN_CATEGORY
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.layouts import by_spelling, parquet_layouts, pooled_schema
-from shelfscope.sources.tables import SCHEMAS, empty_files, locate, read_table
+from shelfscope.sources.layouts import ConflictingTypesError, by_spelling, parquet_layouts, pooled_schema
+from shelfscope.sources.tables import SCHEMAS, empty_files, locate, read_new_sheets, read_table
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
 from shelfscope.storage.filesystem import join
 from shelfscope.storage.tables import KeyedTable
+from shelfscope.streaming.landing import Landing
 
 # A backlog is worked off in several batches of bounded size, so that a stop does not lose all progress.
 BACKLOG_BATCHES = 3
@@ -24,6 +25,7 @@ MAX_FILES_PER_BATCH = 5_000
 
 # By default Spark would skip a late file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
+_PROGRESS = "progress"
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SPELLINGS = {"campaigns": CAMPAIGN_SPELLINGS, "play_listings": LISTING_SPELLINGS}
 _WHERE_ABSENT = {"seo_category": UNKNOWN_CATEGORY}
@@ -32,9 +34,9 @@ _WHERE_ABSENT = {"seo_category": UNKNOWN_CATEGORY}
 def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """An input table as a stream with its declared schema.
 
-    A folder, of Parquet files or of uploaded files, is followed in place. Any
-    other form, such as a single file, cannot grow; it is replayed from a copy
-    cut into several files. Campaigns and listings are read by each file's own headers.
+    A folder of Parquet, CSV or uploaded files is followed as it grows. A single
+    file cannot grow; it is replayed from a copy cut into several files.
+    Campaigns and listings are read by each file's own headers.
     """
     schema = StructType.fromDDL(SCHEMAS[name])
     declared = [F.col(field.name).cast(field.dataType) for field in schema]
@@ -42,13 +44,28 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
     if _holds_uploads(path):
         files = _reader(spark, path).schema(_FILES).load(path, "binaryFile", recursiveFileLookup=True)
         return _as_uploads(files).select(*declared)
-    if not (path.endswith(".parquet") and filesystem.is_folder(spark, path)):
-        path = _replay_copy(read_table(spark, data_dir, name).select(*declared), path, join(output, "replay", name))
+    replay = join(output, "replay", name)
+    if not filesystem.is_folder(spark, path) or filesystem.exists(spark, replay):
+        path = _replay_copy(read_table(spark, data_dir, name).select(*declared), path, replay)
     elif name in _SPELLINGS:
-        return _read_sheets(spark, path, schema, _SPELLINGS[name])
+        return _follow_sheets(spark, path, name, schema, output)
     return _reader(spark, path).schema(schema).parquet(path)
 
 
+def _follow_sheets(spark: SparkSession, folder: str, name: str, schema: StructType, output: str) -> DataFrame:
+    """Follow Parquet files in place if one schema can read them all, and any other sheets through a landing."""
+    landing = Landing(spark, join(output, "landing", name), schema)
+    if folder.endswith(".parquet") and not landing.has_begun():
+        try:
+            return _read_sheets(spark, folder, schema, _SPELLINGS[name])
+        except ConflictingTypesError as error:
+            # Saved progress names the files of the folder itself, so their landed rows would count twice.
+            if filesystem.exists(spark, join(output, _PROGRESS)):
+                raise ConflictingTypesError(f"{error} in place; start it again with a new output folder") from error
+    landing.land(folder, partial(read_new_sheets, spark, folder, name))
+    return landing.stream(_reader(spark, landing.path if landing.has_begun() else folder))
+
+
 def _read_sheets(
     spark: SparkSession, folder: str, declared: StructType, aliases: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -85,7 +102,7 @@ def _reader(spark: SparkSession, folder: str) -> DataStreamReader:
 def _replay_copy(rows: DataFrame, source: str, path: str) -> str:
     copies, version = CommitFolder(rows.sparkSession, path), filesystem.fingerprint(rows.sparkSession, source)
     if any(copy.label != version for copy in copies.commits()):
-        raise ValueError(f"{source} has changed since it was replayed; keep a growing input as a Parquet folder")
+        raise ValueError(f"{source} has changed since it was replayed; keep a growing input as a folder from the start")
     return copies.commit(partial(_cut_up, rows), version).path
 
 
@@ -101,7 +118,7 @@ def _cut_up(rows: DataFrame, folder: str) -> None:
 
 def catch_up(writer: DataStreamWriter, output: str) -> None:
     """Process all that has arrived, starting from the progress saved in ``output``."""
-    query = writer.option("checkpointLocation", join(output, "progress")).trigger(availableNow=True).start()
+    query = writer.option("checkpointLocation", join(output, _PROGRESS)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
