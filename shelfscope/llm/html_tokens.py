@@ -6,7 +6,9 @@ unclosed. Scripts, styles, comments and the title give no tokens.
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 # Where a token lies: in the article that its page marks, beside that article,
@@ -51,6 +53,19 @@ _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*+|([A-Z]?[a-z]++|[A-Z]++)")
 _DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
+# How English, German, French and Spanish pages head their reader comments, and how they sign one.
+_THREAD_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|repl(?:y|ies)|responses?|(?:leser)?kommentare?|commentaires?|comentarios?)"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+_SIGNATURE = re.compile(
+    r"\b(?:says|wrote|replied|sagt|schrieb|dit|a écrit|dice|escribió) ?:"
+    r"|\b\d+ (?:minute|hour|day|week|month)s? ago\b",
+    re.IGNORECASE,
+)
+_BYLINE_WORDS = 12
+
 # Scripts without spaces count a word for this many characters.
 _LONG_WORD = 10
 # Tags that only shape a text, or that lie deep in furniture, count as this share of one that lays out the page.
@@ -68,6 +83,15 @@ class Token(NamedTuple):
 
 
 @dataclass(slots=True)
+class _Line:
+    """A block's number of words, and its text if that is short enough for a byline."""
+
+    kind: str
+    text: str = ""
+    words: int = 0
+
+
+@dataclass(slots=True, eq=False)
 class _Element:
     name: str
     kind: str
@@ -78,6 +102,7 @@ class _Element:
     words: int = 0
     link_words: int = 0
     holds_title: bool = False
+    first_line: _Line | None = None
     zone: str = UNMARKED
 
 
@@ -169,12 +194,27 @@ def _mark(name: str, attributes: str) -> int:
 
 
 def _assign_zones(elements: list[_Element], parts: list[tuple]) -> None:
-    root, *inner = elements
-    for element in reversed(inner):
+    for element in reversed(elements[1:]):
         element.parent.words += element.words
         element.parent.link_words += element.link_words
         element.parent.holds_title |= element.holds_title or element.name in ("h1", "main")
+    _find_furniture(elements)
+    claims = _surest_claims(elements, parts)
+    if all(claim.mark < _ARTICLE_WORDS["article"] for claim in claims) and (comments := _comments(elements, parts)):
+        for element in comments:
+            element.mark = _IS_FURNITURE
+        _find_furniture(elements)
+        claims = _surest_claims(elements, parts)
+    if claims:
+        elements[0].zone = BESIDE
+        for claim in claims:
+            claim.zone = ARTICLE
+        for element in elements[1:]:
+            element.zone = element.parent.zone if element.zone == UNMARKED else element.zone
 
+
+def _find_furniture(elements: list[_Element]) -> None:
+    root, *inner = elements
     for element in inner:
         # A form around the whole page is no furniture, nor is the header of an article.
         wraps_page = element.name != "header" and 2 * element.words > root.words
@@ -183,17 +223,66 @@ def _assign_zones(elements: list[_Element], parts: list[tuple]) -> None:
         if element.parent.zone == FURNITURE or (element.mark == _IS_FURNITURE and not is_exempt):
             element.zone = FURNITURE
 
+
+def _surest_claims(elements: list[_Element], parts: list[tuple]) -> list[_Element]:
     # Teasers are marked as articles too, so a claim needs the title or a good part of the text.
     prose = sum(words for element, _, words in parts if element.zone != FURNITURE and not element.in_link)
     claims = [
         element
-        for element in inner
+        for element in elements
         if element.mark > 0 and element.zone != FURNITURE and (element.holds_title or 4 * element.words >= prose)
     ]
     surest = max((claim.mark for claim in claims), default=0)
-    if surest:
-        root.zone = BESIDE
-        for claim in claims:
-            claim.zone = ARTICLE if claim.mark == surest else UNMARKED
-        for element in inner:
-            element.zone = element.parent.zone if element.zone == UNMARKED else element.zone
+    return [claim for claim in claims if claim.mark == surest]
+
+
+def _comments(elements: list[_Element], parts: list[tuple]) -> list[_Element]:
+    """The reader comments that no markup names, known by their shape: a row of posts after the page's title.
+
+    A list in the article can have that shape too. So the row must follow a
+    heading that announces comments, or be of several posts that are all signed.
+    """
+    _note_first_lines(parts)
+    children, after_title = defaultdict(list), False
+    for element in elements:
+        if after_title and element.words and element.zone != FURNITURE:
+            children[element.parent].append(element)
+        after_title |= element.name == "h1" and element.zone != FURNITURE
+
+    found = []
+    for siblings in children.values():
+        heading = []
+        for are_posts, run in groupby(siblings, _is_post):
+            row = list(run)
+            if not are_posts:
+                last = row[-1]
+                heading = [last] if _announces_comments(last) and last.words == last.first_line.words else []
+            elif heading or (len(row) > 1 and all(_SIGNATURE.search(post.first_line.text) for post in row)):
+                found += heading + row
+    return found
+
+
+def _is_post(element: _Element) -> bool:
+    """Whether a box or list item opens with a short line, such as a name, and then goes on."""
+    line = element.first_line
+    has_byline = line.kind != "heading" and line.words <= min(_BYLINE_WORDS, element.words - 1)
+    return has_byline and element.kind in ("box", "list") and not element.holds_title
+
+
+def _announces_comments(element: _Element) -> bool:
+    return element.first_line.kind == "heading" and bool(_THREAD_HEADING.fullmatch(element.first_line.text))
+
+
+def _note_first_lines(parts: list[tuple]) -> None:
+    line, opened = None, []
+    for element, text, words in parts:
+        if text is None:
+            line = line if element.kind == "inline" else None
+            if element.words and element.first_line is None:
+                opened.append(element)
+        elif words:
+            line = line or _Line(element.block.kind)
+            line.words += words
+            line.text = " ".join([*line.text.split(), *text.split()]) if line.words <= _BYLINE_WORDS else ""
+            while opened:
+                opened.pop().first_line = line

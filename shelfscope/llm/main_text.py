@@ -48,6 +48,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     """Add the main ``text`` of every row's whole ``html``, replacing a column of that name.
 
     Adverts, forms and other marked furniture inside the best region are cut out.
+    Where a page marks no article, so are reader comments known by their shape.
     Character references are decoded, white space within a block becomes one
     space, and the blocks, which ``<br>`` ends too, are joined by line feeds.
 
@@ -117,13 +118,14 @@ def train_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def _aligned(tokens: list[Token], text: str) -> Iterator[tuple[Token, bool]]:
-    """Each token, and whether it is a word of the true text or a tag between such words."""
+    """Each token, and whether it is a word of the true text, a tag between such words, or opens their title."""
     lines = {" ".join(line.split()) for line in text.split("\n")}
     found = {block for block, line in _lines(tokens) if line in lines}
     agreement = [0 if token.text is None else token.size if token.block in found else -0.01 for token in tokens]
     region = range(len(tokens))[best_span(agreement)]
     for place, token in enumerate(tokens):
-        yield token, place in region and (token.text is None or token.block in found)
+        opens_title = bool(region) and token.kind == "heading" and token.block == tokens[region.start].block
+        yield token, opens_title or (place in region and (token.text is None or token.block in found))
 
 
 def _lines(tokens: Iterable[Token]) -> Iterator[tuple[int, str]]:

@@ -26,6 +26,9 @@ LAYOUTS = {
     "no marks": "<div><div>{site}</div>{menu}</div><div>{notice}</div><div><div>{article}</div>"
     "<div>{menu}</div></div><div><div>{notice}</div></div>",
     "table": "<table><tr><td>{menu}<td>{article}<td><div>{teaser}</div>{menu}</table><div>{notice}</div>",
+    "announced comments": "<div>{menu}</div><div>{article}</div><div><h3>4 Comments</h3>{comments}</div>",
+    "comments in the main box": "<main>{article}<h2>Kommentare <span>(4)</span></h2><div>{comments}</div></main>",
+    "signed comments": "<div>{menu}</div><div>{article}<ol>{signed}</ol></div>",
 }
 
 
@@ -48,6 +51,7 @@ def page_and_text(layout, seed):
         notice=words(8, 25),
         teaser=words(15, 40),
         comments="".join(f"<div><b>{words(1, 2)}</b><p>{words(30, 200)}</p></div>" for _ in range(4)),
+        signed="".join(f"<li><cite>{words(1, 2)}</cite> says:<p>{words(30, 200)}</p></li>" for _ in range(3)),
         article=article,
     )
     return page, "\n".join([title, first, heading, f"{before} {linked} {after}", *items, last])
@@ -90,6 +94,19 @@ def test_layouts_that_were_never_seen_in_training(spark, weights, layout):
     assert extracted(spark, pages, weights) == list(texts)
 
 
+def test_article_parts_that_only_resemble_comments_stay(spark, weights):
+    intro, one, other = (prose(seed, 90) for seed in range(3))
+    endings = {
+        f"<h2>Comments</h2><p>{one}</p>": ["Comments", one],
+        f"<h2>Teas</h2><ul><li><b>Green</b><p>{one}<li>Black<p>{other}</ul>": ["Teas", "Green", one, "Black", other],
+        f"<ul><li>The mayor says:<p>{one}</ul><p>{other}": ["The mayor says:", one, other],
+    }
+    pages = [f"<h1>Title</h1><p>{intro}</p>{ending}" for ending in endings]
+    assert extracted(spark, pages, weights) == ["\n".join(["Title", intro, *rest]) for rest in endings.values()]
+    interview = f"<article><h1>Title</h1><ul><li>A says:<p>{one}<li>B says:<p>{other}</ul></article>"
+    assert extracted(spark, [interview], weights) == [f"Title\nA says:\n{one}\nB says:\n{other}"]
+
+
 def test_hand_labels_teach_what_the_priors_get_wrong(spark):
     def labelled(seed):
         return f"<li>{prose(seed, 30)}</li><p>{prose(-seed, 60)}</p>", prose(seed, 30)
