@@ -32,7 +32,7 @@ from shelfscope.sources.byte_ranges import INSIDE, OUTSIDE, by_range, read_lines
 from shelfscope.sources.layouts import MOST_LAYOUTS, Conform, check_layout_count, unite
 from shelfscope.sources.listing_exports import ENDS_INSIDE_QUOTES
 from shelfscope.storage import filesystem
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import materialize, materialize_text
 from shelfscope.storage.sinks import CSV_DIALECT
 
 # How many records have begun in the range so far, and whether the piece begins and ends outside quotes.
@@ -67,7 +67,7 @@ def csv_scan(
         raise ValueError(f"Only some of the files at {path} have a row_id")
     # Stored with its header's hash, a file's records are skipped by the scans for the other headers.
     layout_of = broadcast_if_few(headers.select("file_id", F.xxhash64("text").alias("layout")))
-    records = materialize(records.join(layout_of, "file_id"))
+    records = materialize_text(records.join(layout_of, "file_id"))
     groups = [(records.where(F.col("layout") == F.xxhash64(F.lit(header))), _names(header)) for header, _ in layouts]
     return unite([conform(_cells(rows, names)) for rows, names in groups])
 
@@ -76,7 +76,7 @@ def _records_and_headers(spark: SparkSession, path: str, files: Sequence[str] |
     """``(file_id, row_id, text)`` of the records below the headers, and of the headers."""
     line_end = _line_end(spark, files or filesystem.data_files(spark, path))
     paths = list(map(filesystem.without_wildcards, files)) if files else [path]
-    pieces = materialize(_pieces(read_lines(spark, paths, line_end), line_end))
+    pieces = materialize_text(_pieces(read_lines(spark, paths, line_end), line_end))
     ranges = materialize(_ranges(pieces))
     if cut_off := ranges.where("is_cut_off").first():
         raise ValueError(f"A quote in {cut_off.file} is never closed")

@@ -12,6 +12,8 @@ from shelfscope.storage import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20}
+
 _tables_in_scope: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("tables_in_scope")
 
 
@@ -47,7 +49,15 @@ def materialize(df: DataFrame, rows_per_file: int = 0, rows_per_page: int = 20_0
     sides are shuffled, which is the shape in which adaptive execution can split
     a hot key. Short pages let a selective filter skip more of a table with long rows.
     """
-    layout = {"maxRecordsPerFile": rows_per_file, "parquet.page.row.count.limit": rows_per_page}
+    return _scratch(df, {"maxRecordsPerFile": rows_per_file, "parquet.page.row.count.limit": rows_per_page})
+
+
+def materialize_text(df: DataFrame) -> DataFrame:
+    """Like ``materialize`` for bulky text, in small row groups: a task holds whole the one it reads or writes."""
+    return _scratch(df, _SMALL_ROW_GROUPS)
+
+
+def _scratch(df: DataFrame, layout: dict[str, int]) -> DataFrame:
     folder = new_folder(df.sparkSession, "scratch")
     _tables_in_scope.get([]).append((df.sparkSession, folder))
     return _stored(df, folder, layout)
