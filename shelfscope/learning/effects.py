@@ -8,7 +8,6 @@ channel size, with every vector kept as a table.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from shelfscope.functions.arrays import array_literal
 from shelfscope.storage.scratch import Workspace, materialize
 
-# The aggregation has a sum for every two channels.
-MOST_DIRECT_CHANNELS = 16
+# The aggregation gives a row and a column for each channel, and every spelling of a name is one.
+MOST_DIRECT_CHANNELS = 48
 
 _TOLERANCE = 1e-9
 # In exact arithmetic one step per channel would do; rounding may ask for some more.
@@ -61,7 +60,7 @@ def _centred(pairs: DataFrame, value: Column, workspace: Workspace) -> DataFrame
 
 def _direct_effects(pairs: DataFrame, channels: Sequence[str]) -> list[float]:
     """Solve the system whole. It is the Laplacian of the channels, each two linked by the categories they share."""
-    numbers, rows = range(len(channels)), F.col("row_count").cast("double")
+    rows = F.col("row_count").cast("double")
 
     def by_channel(value: Column) -> Column:
         return F.array(*[F.sum(F.when(F.col("channel") == name, value).otherwise(0.0)) for name in channels])
@@ -73,14 +72,13 @@ def _direct_effects(pairs: DataFrame, channels: Sequence[str]) -> list[float]:
         (F.sum(rows * F.col("observed")) / F.sum(rows)).alias("mean"),
     )
     counts, means, total, mean = map(F.col, ("counts", "means", "total", "mean"))
-    deviations = [F.sum(counts[one] * (means[one] - mean)) for one in numbers]
-    shared = [F.sum(counts[one] * counts[other] / total) for one, other in combinations(numbers, 2)]
-    sums = categories.agg(*deviations, *shared).first()
-    links = np.zeros((len(channels), len(channels)))
-    links[np.triu_indices(len(channels), 1)] = sums[len(channels) :]
-    links += links.T
+    present = categories.select("*", F.posexplode(counts).alias("number", "own")).where(F.col("own") > 0)
+    deviation = F.sum(F.col("own") * (means[F.col("number")] - mean))
+    shared = F.array(*[F.sum(F.col("own") * counts[other] / total) for other in range(len(channels))])
+    _, deviations, links = map(np.array, zip(*sorted(present.groupBy("number").agg(deviation, shared).collect())))
+    np.fill_diagonal(links, 0)
     # A constant may move between the linked channels and their categories, so the system is singular.
-    return np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, sums[: len(channels)], rcond=1e-14)[0].tolist()
+    return np.linalg.lstsq(np.diag(links.sum(axis=1)) - links, deviations, rcond=1e-14)[0].tolist()
 
 
 def _channel_effects(pairs: DataFrame, workspace: Workspace) -> DataFrame:
