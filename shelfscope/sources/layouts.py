@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from shelfscope.functions.columns import column
 from shelfscope.operators.conform import union_by_name
@@ -31,17 +31,11 @@ _FEW_FOOTERS = 32
 _ABSENT = {
     StringType(): "'absent-column-6f1d0c9e52b84a37'",
     LongType(): "-9223372036854775808L",
+    FloatType(): "CAST('-Infinity' AS FLOAT)",
     DoubleType(): "CAST('-Infinity' AS DOUBLE)",
 }
-# The stored types that Spark can read as a wider one.
-_WIDENED = {
-    LongType(): {"tinyint", "smallint", "int", "bigint"},
-    DoubleType(): {"tinyint", "smallint", "int", "float", "double"},
-}
-
-
-class ConflictingTypesError(ValueError):
-    """Files store the same header as types that cannot be read as one."""
+# The types that a stream reads as 64-bit numbers. Any other widening would change a cell's text.
+_WHOLE_NUMBERS = {"tinyint", "smallint", "int"}
 
 
 def parquet_scan(spark: SparkSession, path: str, conform: Conform, files: Sequence[str] | None = None) -> DataFrame:
@@ -73,23 +67,31 @@ def check_layout_count(count: int, path: str) -> None:
         raise ValueError(f"The files at {path} have over {MOST_LAYOUTS} different headers")
 
 
-def pooled_schema(layouts: Sequence[StructType], expected: StructType) -> StructType:
-    """One schema under which a stream can read all the layouts, for ``by_spelling`` to resolve.
+def pooled_schema(layouts: Sequence[StructType], expected: StructType, settled: StructType) -> StructType:
+    """One schema under which a stream can read several layouts, for ``by_spelling`` to resolve.
 
-    A stream must keep its single source from run to run, so it cannot have a
-    branch per layout. Of the stored columns, only those named as ``expected``,
-    apart from case and padding, are read. Files that store the same header as
-    types which cannot be read as one, such as text and numbers, are an error.
+    A stream must keep its sources from run to run, so it cannot have a branch per
+    layout. Of the stored columns, only those named as ``expected``, apart from
+    case and padding, are read. A header keeps the type that it has in the
+    ``settled`` schema of the last run, or else in the first layout that agrees
+    with those before. So whether a layout ``fits`` never changes.
     """
-    stored = defaultdict(set)
-    for field in (field for layout in layouts for field in layout if field.name.strip().lower() in expected.names):
-        stored[field.name.lower()].add(field.dataType)
-    types = {field.name: field.dataType for field in expected}
-    types |= {name: _common_type(name, found) for name, found in stored.items()}
+    types = {field.name: field.dataType for field in settled}
+    for layout in layouts:
+        stored = _types_to_read(layout, expected.names)
+        if all(types.get(name, kind) == kind for name, kind in stored.items()):
+            types |= stored
+    types = {field.name: field.dataType for field in expected} | types
     defaults = {kind: {"EXISTS_DEFAULT": value} for kind, value in _ABSENT.items()}
     return StructType([StructField(name, kind, metadata=defaults.get(kind)) for name, kind in types.items()])
 
 
+def fits(layout: StructType, pooled: StructType) -> bool:
+    """Whether files of this layout can be read under the pooled schema."""
+    types = {field.name: field.dataType for field in pooled}
+    return all(types.get(name) == kind for name, kind in _types_to_read(layout, pooled.names).items())
+
+
 def by_spelling(pooled: StructType, spellings: Sequence[str], kind: DataType, default: str | None = None) -> Column:
     """The cell under the first of the spellings that a row's own file has, else ``default``."""
     cell = F.lit(default).cast(kind)
@@ -100,12 +102,12 @@ def by_spelling(pooled: StructType, spellings: Sequence[str], kind: DataType, de
     return cell
 
 
-def _common_type(name: str, types: set[DataType]) -> DataType:
-    names = {kind.simpleString() for kind in types}
-    candidates = [wide for wide, narrow in _WIDENED.items() if names <= narrow] + list(types) * (len(types) == 1)
-    if not candidates:
-        raise ConflictingTypesError(f"A stream cannot read files that store '{name}' as {' and '.join(sorted(names))}")
-    return candidates[0]
+def _types_to_read(layout: StructType, headers: Sequence[str]) -> dict[str, DataType]:
+    return {
+        field.name.lower(): LongType() if field.dataType.simpleString() in _WHOLE_NUMBERS else field.dataType
+        for field in layout
+        if field.name.strip().lower() in headers
+    }
 
 
 def _stored_layouts(spark: SparkSession, files: list[str]) -> list[tuple[str, str]]:

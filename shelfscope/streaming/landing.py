@@ -1,4 +1,4 @@
-"""A growing folder of sheets that no stream can read in place, conformed file by file into one that it can.
+"""The sheets of a growing folder that no stream can read in place, conformed file by file into one that it can.
 
 A file stream has one schema and reads a CSV file with quoted line breaks in one
 task. So new files first go through the batch readers, which know neither limit.
@@ -46,13 +46,13 @@ class Landing:
         """Whether any file has landed."""
         return bool(self._folder.commits())
 
-    def land(self, source: str, scan: Scan) -> None:
-        """Take in the files of the ``source`` folder that are new, in the order of their names.
+    def land(self, sources: Sequence[str], scan: Scan) -> None:
+        """Take in the new files among the ``sources``, which are files or folders, in the order of their names.
 
         A file that has landed may be removed from the folder, but one that has
         changed since is an error. An empty file waits until it has content.
         """
-        files = self._spark.read.format("binaryFile").load(source)
+        files = self._spark.read.format("binaryFile").load(list(sources))
         version = F.struct("length", "modificationTime").alias("version")
         with scratch_scope():
             listed = files.select(F.col("_metadata.file_path").alias("uri"), version)
@@ -70,6 +70,13 @@ class Landing:
         landing = F.element_at(F.split("_metadata.file_path", "/"), -3)
         return rows.where(~landing.isin(self._folder.unfinished())).select(*self._schema.names)
 
+    def without_landed(self, in_place: DataFrame) -> DataFrame:
+        """A scan or stream of the source folder that never opens the files that have landed."""
+        if not self.has_begun():
+            return in_place
+        landed = [file.uri for file in self._ledger().select("uri").collect()]
+        return in_place.where(~F.col("_metadata.file_path").isin(landed))
+
     def _ledger(self) -> DataFrame:
         parts = [filesystem.without_wildcards(join(commit.path, "files")) for commit in self._folder.commits()]
         schema = StructType.fromDDL(_LEDGER)

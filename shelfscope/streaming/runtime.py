@@ -1,8 +1,10 @@
 """Reading an input table as a stream, and running a stream until it has caught up."""
 
+import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from shelfscope.fields import CAMPAIGN_SPELLINGS, LISTING_SPELLINGS, UNKNOWN_CATEGORY
 from shelfscope.operators.ranking import first_per_key
-from shelfscope.sources.layouts import ConflictingTypesError, by_spelling, parquet_layouts, pooled_schema
+from shelfscope.sources.layouts import by_spelling, fits, parquet_layouts, pooled_schema
 from shelfscope.sources.tables import SCHEMAS, empty_files, locate, read_new_sheets, read_table
 from shelfscope.storage import filesystem
 from shelfscope.storage.commits import CommitFolder
@@ -26,6 +28,7 @@ MAX_FILES_PER_BATCH = 5_000
 # By default Spark would skip a late file that is dated a week before the newest one.
 _ANY_FILE_AGE = "36500d"
 _PROGRESS = "progress"
+_SCHEMA_FILE, _MOST_SCHEMA_BYTES = "schema.json", 2**24
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _SPELLINGS = {"campaigns": CAMPAIGN_SPELLINGS, "play_listings": LISTING_SPELLINGS}
 _WHERE_ABSENT = {"seo_category": UNKNOWN_CATEGORY}
@@ -52,31 +55,42 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, output: str) -> D
     return _reader(spark, path).schema(schema).parquet(path)
 
 
-def _follow_sheets(spark: SparkSession, folder: str, name: str, schema: StructType, output: str) -> DataFrame:
-    """Follow Parquet files in place if one schema can read them all, and any other sheets through a landing."""
-    landing = Landing(spark, join(output, "landing", name), schema)
-    if folder.endswith(".parquet") and not landing.has_begun():
-        try:
-            return _read_sheets(spark, folder, schema, _SPELLINGS[name])
-        except ConflictingTypesError as error:
-            # Saved progress names the files of the folder itself, so their landed rows would count twice.
-            if filesystem.exists(spark, join(output, _PROGRESS)):
-                raise ConflictingTypesError(f"{error} in place; start it again with a new output folder") from error
-    landing.land(folder, partial(read_new_sheets, spark, folder, name))
-    return landing.stream(_reader(spark, landing.path if landing.has_begun() else folder))
-
-
-def _read_sheets(
-    spark: SparkSession, folder: str, declared: StructType, aliases: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    spellings = {name: list(dict.fromkeys([name, *aliases.get(name, ())])) for name in declared.names}
-    expected = StructType([StructField(name, field.dataType) for field in declared for name in spellings[field.name]])
-    pooled = pooled_schema([layout.schema for layout in parquet_layouts(spark, folder)], expected)
+def _follow_sheets(spark: SparkSession, folder: str, name: str, declared: StructType, output: str) -> DataFrame:
+    """Follow in place the Parquet files that one schema can read, and all other sheets through a landing."""
+    landing = Landing(spark, join(output, "landing", name), declared)
+
+    def landed(sources: Sequence[str]) -> DataFrame:
+        if sources:
+            landing.land(sources, partial(read_new_sheets, spark, folder, name))
+        return landing.stream(_reader(spark, landing.path if landing.has_begun() else folder))
+
+    if folder.endswith(".csv"):
+        return landed([folder])
+
+    spellings = {column: list(dict.fromkeys([column, *_SPELLINGS[name].get(column, ())])) for column in declared.names}
+    expected = StructType([StructField(one, field.dataType) for field in declared for one in spellings[field.name]])
+    layouts = [(layout.schema, layout.inputFiles()) for layout in parquet_layouts(spark, folder)]
+    commonest_first = [schema for schema, _ in sorted(layouts, key=lambda layout: -len(layout[1]))]
+    pooled = _settle_schema(CommitFolder(spark, join(output, "in_place", name)), commonest_first, expected)
+    misfits = [unquote(file) for schema, files in layouts if not fits(schema, pooled) for file in files]
+    others = landed([filesystem.without_wildcards(file) for file in misfits])
     cells = [
         by_spelling(pooled, spellings[field.name], field.dataType, _WHERE_ABSENT.get(field.name)).alias(field.name)
         for field in declared
     ]
-    return _reader(spark, folder).schema(pooled).parquet(folder).select(*cells)
+    return landing.without_landed(_reader(spark, folder).schema(pooled).parquet(folder)).select(*cells).union(others)
+
+
+def _settle_schema(versions: CommitFolder, layouts: Sequence[StructType], expected: StructType) -> StructType:
+    """The pooled schema, saved before any file is read, so that no restart sends a file the other way."""
+    spark, settled = versions.spark, StructType()
+    if versions.commits():
+        saved = filesystem.head(spark, join(versions.current().path, _SCHEMA_FILE), _MOST_SCHEMA_BYTES)
+        settled = StructType.fromJson(json.loads(saved))
+    pooled = pooled_schema(layouts, expected, settled)
+    if pooled != settled:
+        versions.commit(lambda folder: filesystem.create_file(spark, join(folder, _SCHEMA_FILE), pooled.json()))
+    return pooled
 
 
 def read_empty_uploads(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

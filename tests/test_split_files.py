@@ -113,15 +113,14 @@ def test_each_parquet_file_resolves_its_own_aliases(spark, tmp_path, output, mon
     check(("a", None, 3), ("b", "Unknown", 0.5), (None, "Tea", None))
 
 
-def test_a_header_stored_as_text_and_as_numbers_stops_only_a_stream_that_began_in_place(spark, tmp_path, output):
+def test_a_header_stored_as_text_and_as_numbers_is_read_whenever_the_stream_began(spark, tmp_path, output):
     folder, fresh = tmp_path / "campaigns.parquet", str(tmp_path / "fresh")
     write_part(folder, "a[1]", row_id=1, spend="N/A", revenue=6, note=1.5)
     stream_campaign_metrics(spark, str(tmp_path), output)
     write_part(folder, "b", row_id=2, spend=4, revenue=2.0, note="text")
     assert in_order(campaign_metrics(spark, str(tmp_path)), "revenue_usd", "roas") == [(6, None), (2, 0.5)]
-    with pytest.raises(ValueError, match="'spend' as bigint and string"):
-        stream_campaign_metrics(spark, str(tmp_path), output)
-    assert in_order(stream_campaign_metrics(spark, str(tmp_path), fresh), "roas") == [(None,), (0.5,)]
+    for progress in (output, fresh):
+        assert in_order(stream_campaign_metrics(spark, str(tmp_path), progress), "roas") == [(None,), (0.5,)]
     write_part(folder, "c", row_id=3, spend=0.5, revenue="4")
     assert in_order(stream_campaign_metrics(spark, str(tmp_path), fresh), "roas") == [(None,), (0.5,), (8,)]
 
