@@ -29,7 +29,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 # The elements, and the words in classes, ids and roles, by which authors mark what is no article text.
-_FURNITURE_ELEMENTS = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_FURNITURE_ELEMENTS = frozenset(
+    "aside audio button canvas datalist dialog footer form header menu nav object search select svg template "
+    "video".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies discussion foot footer header masthead menu modal nav navbar navigation newsletter "
@@ -44,13 +47,15 @@ _IS_FURNITURE = -1
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|<(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}.*?(?:</(?P=raw)\b[^>]*+>?|\Z)"
+    r"|<(?P<raw>script|style|title|textarea|noscript|noframes|noembed|iframe)(?=[\s/>])"
+    rf"""(?!/>){_ATTRIBUTES}(?<!["'\s]/).*?(?:</(?P=raw)\b[^>]*+>?|\Z)"""
     rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?"
     r"|<[!?/][^>]*+>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*+|([A-Z]?[a-z]++|[A-Z]++)")
+_INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+(?<!-visibility):\s*+hidden", re.IGNORECASE)
 _DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 # How English, German, French and Spanish pages head their reader comments, and how they sign one.
@@ -102,6 +107,7 @@ class _Element:
     words: int = 0
     link_words: int = 0
     holds_title: bool = False
+    has_end: bool = False
     first_line: _Line | None = None
     zone: str = UNMARKED
 
@@ -145,16 +151,20 @@ def _read(page: str) -> tuple[list[_Element], list[tuple]]:
             open_counts[closed.name] -= 1
             parts.append((closed, None, 0))
             if closed.name == name:
+                closed.has_end = True
                 return
 
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             add_text(page[position : markup.start()])
         position, name = markup.end(), (markup["name"] or "").lower()
-        if markup["end"]:
-            close(name)
+        kind = _kind(name)
+        if markup["end"] and name in ("br", "p") and not open_counts.get(name):
+            # Browsers break the line here, and let any heading's end tag end the open heading.
+            parts.append((_Element(name, kind, 0, current), None, 0))
+        elif markup["end"]:
+            close(current.block.name if kind == current.block.kind == "heading" else name)
         elif name:
-            kind = _KINDS.get(name, "inline")
             if name == "a":
                 close(name)
             elif kind != "inline" and name != "br":
@@ -174,23 +184,33 @@ def _read(page: str) -> tuple[list[_Element], list[tuple]]:
     return elements, parts
 
 
+def _kind(name: str) -> str:
+    """A custom element, such as ``<site-footer>``, lays out the page if its name says what it holds."""
+    return _KINDS.get(name) or ("box" if "-" in name and _mark_by_words({*name.split("-")}) else "inline")
+
+
 def _mark(name: str, attributes: str) -> int:
     """``_IS_FURNITURE``, or how surely the element claims to hold the article; 0 if it says neither."""
     if name in _FURNITURE_ELEMENTS:
         return _IS_FURNITURE
-    if not attributes or name in ("html", "body"):
+    if not (attributes or "-" in name) or name in ("html", "body"):
         return _ARTICLE_ELEMENTS.get(name, 0)
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
         return _IS_FURNITURE
     # The names of headings and inline elements mostly repeat their text or choose a colour.
-    if _KINDS.get(name, "inline") in ("heading", "inline"):
+    if _kind(name) in ("heading", "inline"):
         return 0
     names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
     words = {word.lower() for word in (*_NAME_WORD.findall(names), values.get("itemprop", ""))}
-    if name != "main" and not words.isdisjoint(_FURNITURE_WORDS):
-        return _IS_FURNITURE
-    return max(_ARTICLE_ELEMENTS.get(name, 0), *[_ARTICLE_WORDS.get(word, 0) for word in words])
+    if name == "main":
+        words -= _FURNITURE_WORDS
+    mark = _mark_by_words(words.union(name.split("-")))
+    return mark if mark == _IS_FURNITURE else max(mark, _ARTICLE_ELEMENTS.get(name, 0))
+
+
+def _mark_by_words(words: set[str]) -> int:
+    return max(_ARTICLE_WORDS.get(word, 0) for word in words) if words.isdisjoint(_FURNITURE_WORDS) else _IS_FURNITURE
 
 
 def _assign_zones(elements: list[_Element], parts: list[tuple]) -> None:
@@ -200,6 +220,11 @@ def _assign_zones(elements: list[_Element], parts: list[tuple]) -> None:
         element.parent.holds_title |= element.holds_title or element.name in ("h1", "main")
     _find_furniture(elements)
     claims = _surest_claims(elements, parts)
+    if not claims and (wrappers := _wrappers_of_article(elements, parts)):
+        for element in wrappers:
+            element.mark = 0
+        _find_furniture(elements)
+        claims = _surest_claims(elements, parts)
     if all(claim.mark < _ARTICLE_WORDS["article"] for claim in claims) and (comments := _comments(elements, parts)):
         for element in comments:
             element.mark = _IS_FURNITURE
@@ -220,13 +245,32 @@ def _find_furniture(elements: list[_Element]) -> None:
         wraps_page = element.name != "header" and 2 * element.words > root.words
         heads_article = element.parent.mark >= _ARTICLE_WORDS["article"]
         is_exempt = element.holds_title and (wraps_page or heads_article)
-        if element.parent.zone == FURNITURE or (element.mark == _IS_FURNITURE and not is_exempt):
-            element.zone = FURNITURE
+        is_furniture = element.parent.zone == FURNITURE or (element.mark == _IS_FURNITURE and not is_exempt)
+        element.zone = FURNITURE if is_furniture else UNMARKED
+
+
+def _wrappers_of_article(elements: list[_Element], parts: list[tuple]) -> list[_Element]:
+    """The forms, and the menus or headers without an end tag, that have swallowed the article of a page."""
+    if any(element.name == "h1" and element.zone != FURNITURE for element in elements):
+        return []
+    prose, wrappers = _prose_words(parts), []
+    around = next((one for one in elements if one.name in _ARTICLE_ELEMENTS and one.words > prose), None)
+    while around:
+        if around.mark == _IS_FURNITURE:
+            if around.name != "form" and (around.has_end or around.name not in _FURNITURE_ELEMENTS):
+                return []
+            wrappers.append(around)
+        around = around.parent
+    return wrappers
+
+
+def _prose_words(parts: list[tuple]) -> int:
+    return sum(words for element, _, words in parts if element.zone != FURNITURE and not element.in_link)
 
 
 def _surest_claims(elements: list[_Element], parts: list[tuple]) -> list[_Element]:
     # Teasers are marked as articles too, so a claim needs the title or a good part of the text.
-    prose = sum(words for element, _, words in parts if element.zone != FURNITURE and not element.in_link)
+    prose = _prose_words(parts)
     claims = [
         element
         for element in elements

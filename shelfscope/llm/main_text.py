@@ -53,7 +53,8 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     space, and the blocks, which ``<br>`` ends too, are joined by line feeds.
 
     Null or empty html, or a page of nothing but furniture, gives an empty text.
-    Broken markup is read as far as it goes. Of equally good regions the first
+    Broken markup is read as far as it goes, and a menu or header that is never
+    closed does not hide a marked article. Of equally good regions the first
     wins. Every row is kept, repeats included, and no rows give none. Time and
     memory grow in proportion to a page's length.
     """

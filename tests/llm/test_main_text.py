@@ -29,6 +29,12 @@ LAYOUTS = {
     "announced comments": "<div>{menu}</div><div>{article}</div><div><h3>4 Comments</h3>{comments}</div>",
     "comments in the main box": "<main>{article}<h2>Kommentare <span>(4)</span></h2><div>{comments}</div></main>",
     "signed comments": "<div>{menu}</div><div>{article}<ol>{signed}</ol></div>",
+    "custom elements": "<site-header>{menu}</site-header><cookie-banner>{notice}</cookie-banner>{article}"
+    "<amp-ad>{teaser}</amp-ad><reader-comments>{comments}</reader-comments><site-footer>{notice}</site-footer>",
+    "header never closed": "<body><header>{site}<nav>{menu}</nav><article>{article}</article>"
+    "<section id=comments>{comments}</section><footer>{notice}</footer></body>",
+    "self-closed scripts": "<head><title/><script src='a.js'/></head><nav>{menu}</nav><article>{article}</article>"
+    "<script>var text = '{notice}'</script>",
 }
 
 
@@ -136,6 +142,26 @@ def test_odd_pages(spark, weights):
     assert extracted(spark, list(cases), weights) == list(cases.values())
 
 
+def test_faulty_markup_and_text_that_no_reader_sees(spark, weights):
+    one, two = prose(1, 40), prose(2, 40)
+    both = f"{one}\n{two}"
+    cases = {
+        f"<article><p>{one}</br>{two}": both,
+        f"<article><div>{one}</p>{two}": both,
+        f"<article><h1>{one}</h2>{two}": both,
+        f"<article><p>{one}</p><video><source src=a>No video here</video><noframes>None</noframes><p>{two}": both,
+        f"<article><p>{one}<p style='DISPLAY :None'>no<p style='visibility: hidden'>no<p>{two}": both,
+        f"<article><p>{one}<p style='backface-visibility:hidden'>{two}": both,
+        f"<article><p>{one} <time-ago>today</time-ago> {two}": f"{one} today {two}",
+        f"<article><p>{one}<iframe src=http://frames.example/>No frames</iframe><p>{two}": both,
+        f"<form><nav><a>Home</a></nav><article><h2>{one}</h2><p>{two}</article></form>": both,
+        f"<nav><a>Home</a> <a>About</a><main><p>{one}<p>{two}</main>": both,
+        f"<aside><article><p>{one}</article></aside>": "",
+        f"<p>{one}</p><section id=comments><article><p>{two} {two}": one,
+    }
+    assert extracted(spark, list(cases), weights) == list(cases.values())
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<a ", "<!--", "</x>", "<b><p>", '<a x="', "<script>", "&#", "<p class=a-"])
 def test_unclosed_markup_takes_linear_time(piece):
     start = time.process_time()
