@@ -1,6 +1,7 @@
 """Filters that, unlike a join, reach the Parquet reader and let it skip the pages of a sorted table."""
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,14 @@ SHORT_PAGES = {"parquet.page.row.count.limit": ROWS_PER_PAGE, "parquet.page.size
 # A larger filter takes longer to plan than it is likely to save.
 MOST_RANGES = 4_096
 _LEAST_ROWS_PER_KEY = 10 * ROWS_PER_PAGE
+# Each further scan is planned by itself and opens every footer, which pays only in a far larger table.
+MOST_SCANS = 16
+_LEAST_ROWS_PER_KEY_OF_MANY = 100 * ROWS_PER_PAGE
 _COARSE_RANGES = 32
 # Of a longer list, the reader would use only the lowest and the highest value to skip pages.
 _LIST_KEYS = 10
+# A larger tree, compiled with the rest of its stage into one method, can outgrow the JVM's 64 KB.
+_MOST_FUSED_RANGES = 128
 
 Key = int | str
 
@@ -24,13 +30,17 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """The rows of a stored table, sorted by the column ``name``, whose value in that column is among the ``keys``.
 
     While the keys are few enough to leave most pages untouched, they themselves
-    are the filter. Beyond that they are joined to the rows of some ranges around them.
+    are the filter, with one scan for each stretch of ``MOST_RANGES`` of them.
+    Beyond that they are joined to the rows of some ranges around them.
     """
-    most = min(MOST_RANGES, rows.count() // _LEAST_ROWS_PER_KEY)
+    size = rows.count()
+    in_one_scan = min(MOST_RANGES, size // _LEAST_ROWS_PER_KEY)
+    most = max(in_one_scan, min(MOST_SCANS * MOST_RANGES, size // _LEAST_ROWS_PER_KEY_OF_MANY))
     values = keys.select(name).dropna()
     few = values.limit(most + 1).collect()
     if len(few) <= most:
-        return rows.where(within_any(name, [(value, value) for (value,) in few]))
+        stretches = list(batched(sorted({(value, value) for (value,) in few}), MOST_RANGES)) or [()]
+        return reduce(DataFrame.union, [rows.where(within_any(name, stretch)) for stretch in stretches])
     ranges = values.repartitionByRange(_COARSE_RANGES, name).withColumn("range_no", F.spark_partition_id())
     bounds = [row[1:] for row in ranges.groupBy("range_no").agg(F.min(name), F.max(name)).collect()]
     return rows.where(within_any(name, bounds)).join(values, name, "left_semi")
@@ -52,7 +62,9 @@ def within_any(name: str, ranges: Sequence[tuple[Key, Key]]) -> Column:
         return F.lit(False)
     few = [(some[0][0], some[-1][1]) for some in batched(apart, -(-len(apart) // MOST_RANGES))]
     # As SQL the whole tree reaches the JVM in one call, instead of several for each node.
-    return F.expr(_search_tree(f"`{name}`", few))
+    tree = F.expr(_search_tree(f"`{name}`", few))
+    # A lambda keeps the filter out of that method, and Spark then splits its code into small ones.
+    return tree if len(few) <= _MOST_FUSED_RANGES else tree & F.exists(F.array(f"`{name}`"), F.isnotnull)
 
 
 def _search_tree(name: str, ranges: Sequence[tuple[Key, Key]]) -> str:

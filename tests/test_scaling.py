@@ -186,6 +186,23 @@ def test_a_thousand_scattered_keys_read_a_small_share_of_a_million(spark, output
     assert scanned_rows(found) < 60_000
 
 
+def test_keys_that_need_several_filters_still_read_only_their_pages(spark, output, monkeypatch):
+    monkeypatch.setattr(pruning, "MOST_RANGES", 8)
+    table = KeyedTable(spark, output, "id bigint", lambda rows: rows, sorted_by="id")
+    table.merge(spark.range(200_000), "all")
+    keys = spark.range(7, 200_000, 8_000)
+    found = table.read(keys.union(keys))
+    assert sorted(row.id for row in found.collect()) == list(range(7, 200_000, 8_000))
+    assert scanned_rows(found) <= 25 * pruning.ROWS_PER_PAGE
+    assert table.read(keys.limit(0)).isEmpty()
+
+
+def test_the_largest_filter_compiles_at_the_first_attempt(spark):
+    wanted = pruning.within_any("id", [(3 * key, 3 * key) for key in range(pruning.MOST_RANGES)])
+    with settings(spark, {"spark.sql.codegen.fallback": "false"}):
+        assert spark.range(20_000).where(wanted).count() == pruning.MOST_RANGES
+
+
 def test_more_keys_than_a_filter_holds_are_all_found(spark, output, monkeypatch):
     monkeypatch.setattr(pruning, "MOST_RANGES", 10)
     table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), sorted_by="id")
