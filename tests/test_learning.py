@@ -3,11 +3,13 @@
 import json
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfscope.learning import supervised
+from shelfscope.learning import competitors, neighbours, supervised
 from shelfscope.learning.competitors import find_competitors
 from shelfscope.learning.neighbours import VECTOR, Search, nearest_neighbours
 from shelfscope.learning.segments import FEATURES, segment_points
@@ -22,7 +24,7 @@ from shelfscope.plans.models import (
     load_segments,
 )
 from shelfscope.sources.tables import read_table
-from shelfscope.storage.scratch import materialize
+from shelfscope.storage.scratch import materialize, shared_folder
 from tests.helpers import assert_same_rows, dicts, published_text, table_rows, tuples, write_table
 
 MODELS = {
@@ -211,3 +213,28 @@ def test_the_exact_competitor_search_equals_brute_force_and_any_other_reports_it
     found = app_competitor_search(spark, data_dir, k=3, recall=0.8, probes=3, cell_size=10).collect()
     true_recall = np.mean([row.similarity > best[row.app][-1] - 1e-5 for row in found if row.competitor_rank])
     assert 0.8 <= found[0].search_recall < 1 and true_recall > found[0].search_recall - 0.05
+
+
+def test_the_neighbour_search_leaves_only_its_result_on_disk(spark):
+    def files():
+        local = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        shuffles = [path for folder in local for path in Path(folder).glob("*/shuffle_*.data")]
+        return {*shuffles, *Path(shared_folder(spark)).rglob("*.parquet")}
+
+    words = F.array(*[F.pmod(F.hash("id", F.lit(place)), 9) + 9 * place for place in range(16)])
+    vector = F.struct(words, F.array_repeat(F.lit(0.25), 16), F.lit(0)).cast(VECTOR)
+    table = materialize(spark.range(4000).withColumn("vector", vector))
+    before = files()
+    found = nearest_neighbours(table, 3, Search(probes=12, most_probes=12, cell_size=100))
+    left = files() - before
+    assert {path.name for path in left} == {Path(name).name for name in found.inputFiles()}
+    assert found.where(F.size("found") == 3).count() == 4000
+
+
+def test_competitors_do_not_depend_on_waves_tiles_or_broadcasts(spark, tiny_dir, monkeypatch):
+    catalog, probing = materialize(read_catalog(spark, tiny_dir)), {"probes": 3, "most_probes": 3, "cell_size": 30}
+    at_once = find_competitors(catalog, 2, Search(**probing)).collect()
+    monkeypatch.setattr(competitors, "_LEAST_WAVE_CANDIDATES", 1)
+    monkeypatch.setattr(neighbours, "_LEAST_WAVE_ENTRIES", 1)
+    monkeypatch.setattr(neighbours, "_MOST_BROADCAST_ENTRIES", 0)
+    assert_same_rows(find_competitors(catalog, 2, Search(**probing, tile_rows=1)).collect(), at_once)
