@@ -6,6 +6,7 @@ missing features and unseen labels are fine. A model is a few Spark tables, so
 it has room for every class, label and word of the train rows.
 """
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.ml.feature import VectorAssembler
@@ -27,6 +28,7 @@ from shelfscope.functions.numbers import (
 )
 from shelfscope.functions.text import words
 from shelfscope.operators.joins import broadcast_if_few, salted_join
+from shelfscope.operators.partitions import task_count
 from shelfscope.operators.ranking import first_per_key
 from shelfscope.storage.scratch import materialize
 
@@ -231,6 +233,9 @@ class _Category(Task):
 
     # Every class counts as having this many more words, drawn from all texts.
     _SMOOTHING_WORDS = 1_000
+    _MOST_BROADCAST_ENTRIES = 200_000
+    # A task keeps one sum in memory for each pair of app and class.
+    _SUMS_PER_TASK = 400_000
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
         hashed = F.transform(words("app", "description"), lambda word: F.xxhash64(word))
@@ -254,10 +259,8 @@ class _Category(Task):
         return {"classes": classes, "words": materialize(vocabulary)}
 
     def _with_prediction(self, model: Model, prepared: DataFrame) -> DataFrame:
-        uses = prepared.select("row_id", F.explode(_INPUT + "words").alias("word"))
-        known = salted_join(uses, model["words"], "word", matches="uses", spread_by="row_id")
         # Once an app's words lie together, its evidence by class adds up without a further shuffle.
-        known = known.select("row_id", "entries").repartition("row_id")
+        known = self._known_words(model, prepared)
         lengths = known.groupBy("row_id").agg(F.count("*").alias("known_words"))
         support = known.select("row_id", F.inline("entries")).groupBy("row_id", "class_id")
         support = support.agg(F.sum("evidence").alias("evidence")).join(broadcast_if_few(model["classes"]), "class_id")
@@ -270,6 +273,27 @@ class _Category(Task):
         chosen = prepared.join(best.select("row_id", "class_name"), "row_id", "left")
         return chosen.withColumn("prediction", F.coalesce("class_name", commonest))
 
+    def _known_words(self, model: Model, prepared: DataFrame) -> DataFrame:
+        """The ``entries`` of each row's known words, partitioned by ``row_id`` into tasks of a bounded size.
+
+        The most used words have entries for nearly every class. They get them from
+        a broadcast after the shuffle, which would otherwise carry a copy for each use.
+        """
+        classes, train_rows = model["classes"].agg(F.count("*"), F.sum("train_rows")).first()
+        train_entries = model["words"].agg(F.sum(F.col("uses") * F.size("entries"))).first()[0]
+        sums_per_row = min(classes, train_entries / train_rows) if train_entries else 0
+        tasks = max(task_count(prepared.sparkSession), math.ceil(prepared.count() * sums_per_row / self._SUMS_PER_TASK))
+
+        most_used = model["words"].orderBy(F.desc("uses"), "word").limit(self._MOST_BROADCAST_ENTRIES // (classes or 1))
+        common = materialize(most_used.select("word", F.col("entries").alias("common_entries")))
+        common_words = F.broadcast(common.select("word"))
+        uses = prepared.select("row_id", F.explode(_INPUT + "words").alias("word"))
+        rare_uses, rare_words = (rows.join(common_words, "word", "anti") for rows in (uses, model["words"]))
+        rare = salted_join(rare_uses, rare_words, "word", matches="uses", spread_by="row_id").drop("uses")
+        known = rare.unionByName(uses.join(common_words, "word", "semi"), allowMissingColumns=True)
+        together = known.repartition(tasks, "row_id").join(F.broadcast(common), "word", "left")
+        return together.select("row_id", F.coalesce("entries", "common_entries").alias("entries"))
+
     def _baseline(self, train: DataFrame) -> DataFrame:
         return train.groupBy(self.target).count().orderBy(F.desc("count"), self.target).select(self.target).limit(1)
 

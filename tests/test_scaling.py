@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscope.learning.supervised import CATEGORY
 from shelfscope.operators.joins import salted_join
 from shelfscope.operators.outliers import group_outliers
 from shelfscope.operators.partitions import thin_out_copies
@@ -153,6 +154,22 @@ def test_jobs_split_a_key_that_all_rows_share(spark, tmp_path, name):
         assert largest_share(JOBS[name](spark, write_table(tmp_path, "store_responses", calls))) < 0.4
 
 
+def test_category_scoring_bounds_its_tasks_and_shuffles_no_evidence_of_common_words(spark, monkeypatch):
+    category = F.concat(F.lit("class"), (F.col("id") % 41).cast("string"))
+    texts = {"app": category, "category": category, "description": F.lit("a b c d e f g h i j")}
+    rows = spark.range(2050).withColumns(texts).withColumnRenamed("id", "row_id")
+    examples = materialize(CATEGORY.examples(rows, "app"))
+    model = CATEGORY.fit(examples)
+    # Room for the ten common words and half of the telling ones.
+    monkeypatch.setattr(type(CATEGORY), "_MOST_BROADCAST_ENTRIES", 30 * 41, raising=False)
+    monkeypatch.setattr(type(CATEGORY), "_SUMS_PER_TASK", 50 * 41, raising=False)
+    with settings(spark, NO_HELP_FROM_SPARK):
+        scored = CATEGORY.predict(model, examples)
+        assert summed_metric(scored, "Exchange", "dataSize") < 100 * 11 * 2050
+        assert [row.predicted_category == row.category for row in scored.collect()] == [True] * 2050
+        assert largest_share(scored) < 2 * 50 / 2050
+
+
 def test_looking_up_a_few_keys_reads_little_of_a_stored_table(spark, output):
     table = KeyedTable(spark, output, "id bigint", lambda rows: rows.distinct(), compact_after=2, sorted_by="id")
     for batch in range(2):
