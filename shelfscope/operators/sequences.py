catalog_monthly_snapshots: repeat listings per month after the shuffle

Symptom: Every listing was copied into each month that carries it and then shuffled twice, to rank it and to find its previous rank, so the shuffle grew with apps times months.
Evidence: On 400,000 listings, 338,505 monthly versions became 1,032,916 rows, whose two shuffles made 96 of the 135 MB written and read.
Fix: Versions are shuffled once into ranges of the chart and repeated there, one window counts this month's and last month's rank, and only the rows on either side of a new scrape are shuffled by app.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 798 -> 504 s, shuffle 1.38 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.72 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 201 -> 75 MB; at 6 GB of input CPU 3832 -> 1379 s, shuffle 8.22 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 4.30 GB, longest task 120 -> 8 s, peak JVM execution memory of a task 268 -> 235 MB; with hot keys, at 1 GB of input CPU 728 -> 545 s, shuffle 1.37 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.72 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 201 -> 75 MB.

@@ -74,8 +74,8 @@ class OrderedGroups:
             return replace(self, _rows=rows)
 
         cut_rows = self._rows
-        if self._keys:
-            same_group = [F.col(key).eqNullSafe(F.col("_group")[key]) for key in self._keys]
+        if cut_keys := [key for key in self._keys if key in self._cut_groups.schema["_group"].dataType.names]:
+            same_group = [F.col(key).eqNullSafe(F.col("_group")[key]) for key in cut_keys]
             cut_rows = cut_rows.join(F.broadcast(self._cut_groups), same_group, "left_semi")
         # One row per piece, and their number does not grow with the data.
         pieces = cut_rows.groupBy(*self._keys, "_piece").agg(
@@ -93,20 +93,35 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], min_piece_rows: int = MIN_PIECE_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    min_piece_rows: int = MIN_PIECE_ROWS,
+    *,
+    repeat_for: Mapping[str, Column] | None = None,
 ) -> OrderedGroups:
     """Prepare ``df`` for sequence operations within ``keys``, or over all rows if there are none.
 
     ``order`` is ascending with nulls first. ``df`` is read several times, so
     checkpoint it first if it is costly to compute.
+
+    ``repeat_for`` maps further keys to arrays, and a row is repeated for each
+    element. Without ``keys``, these copies are made only after the shuffle.
     """
     order = [column(value) for value in order]
     position = [*keys, _sort_key(order)]
-    cuts, cut_count = _cut_points(df.select(*position), keys, min_piece_rows)
+    copies = {key: F.explode(values) for key, values in (repeat_for or {}).items()}
+    cuts, cut_count = _cut_points(df.withColumns(copies).select(*position), keys, min_piece_rows)
     if not cut_count:
-        return OrderedGroups(df.withColumn("_piece", F.lit(0)), keys, order, None)
-    rows = df.withColumn("_piece", count_up_to(cuts, cut_count, F.struct(*position)))
-    return OrderedGroups(rows, keys, order, df.sparkSession.range(1).select(F.explode(cuts).alias("_group")))
+        return OrderedGroups(df.withColumns(copies).withColumn("_piece", F.lit(0)), [*keys, *copies], order, None)
+    if copies and not keys:
+        rows = df.withColumn("_piece", count_up_to(cuts["_order"], cut_count, _sort_key(order)))
+        # One task per piece: left to itself, Spark would size the tasks by the rows before they are repeated.
+        rows = rows.repartitionById(cut_count + 1, "_piece")
+    else:
+        rows = df.withColumn("_piece", count_up_to(cuts, cut_count, F.struct(*position)))
+    cut_groups = df.sparkSession.range(1).select(F.explode(cuts).alias("_group"))
+    return OrderedGroups(rows.withColumns(copies), [*keys, *copies], order, cut_groups)
 
 
 def _sort_key(order: Sequence[Column]) -> Column:

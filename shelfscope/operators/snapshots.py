@@ -19,19 +19,44 @@ def monthly_snapshots(listings: DataFrame) -> DataFrame:
     latest = clean_light(first_per_key(dated, ["app", "scraped_in"], latest_first("scraped_at", "row_id")))
     typed = latest.fillna(0, "installs").withColumn("reviews", number("reviews")).select(*_LISTING, "scraped_in")
     # From here on an app has at most one row per month, so its windows stay small.
-    replaced_in = F.lead("scraped_in").over(Window.partitionBy("app").orderBy("scraped_in"))
-    versions = materialize(typed.withColumn("replaced_in", replaced_in))
+    scrapes = Window.partitionBy("app").orderBy("scraped_in")
+    replaced_in, has_earlier = F.lead("scraped_in").over(scrapes), F.row_number().over(scrapes) > 1
+    versions = materialize(typed.withColumns({"replaced_in": replaced_in, "has_earlier": has_earlier}))
+    ranked = materialize(_monthly_ranks(versions))
 
-    months = [month for (month,) in versions.select(F.unix_date("scraped_in")).distinct().collect()]
-    first, end = F.unix_date("scraped_in"), F.unix_date("replaced_in")
-    current = F.filter(array_literal(months, "int"), lambda month: (month >= first) & (end.isNull() | (month < end)))
-    snapshots = versions.select(F.explode(current).alias("month_start"), *_LISTING)
-    chart = ordered_groups(snapshots, ["month_start"], [-F.col("rating"), -F.col("installs"), "row_id"])
-    ranked = chart.with_running_totals(app_rank=F.lit(1)).rows()
-
-    history = Window.partitionBy("app").orderBy("month_start")
+    # Only the rows on either side of a new scrape need each other, so only they are shuffled again.
+    history, is_new = Window.partitionBy("app").orderBy("month_start"), F.col("previous_rank").isNull()
+    gain = F.col("reviews") - F.lag("reviews").over(history)
     changes = {
-        "previous_rank": F.lag("app_rank").over(history),
-        "review_gain": F.col("reviews") - F.lag("reviews").over(history),
+        "previous_rank": F.coalesce("previous_rank", F.lag("app_rank").over(history)),
+        "review_gain": F.when(is_new, gain).otherwise(F.col("review_gain")),
     }
-    return ranked.withColumns(changes).withColumn("month_start", F.date_from_unix_date("month_start"))
+    at_change = F.col("at_change")
+    return ranked.where(~at_change).union(ranked.where(at_change).withColumns(changes)).drop("at_change")
+
+
+def _monthly_ranks(versions: DataFrame) -> DataFrame:
+    """Each version in every month in which it is current, compared with itself in the month before.
+
+    ``at_change`` marks the last month of a version that is replaced, and the first of the one that replaces it.
+    """
+    months = sorted(month for (month,) in versions.select(F.unix_date("scraped_in")).distinct().collect())
+    starts = array_literal(months, "int")
+    first, end = (F.array_position(starts, F.unix_date(name)).cast("int") for name in ("scraped_in", "replaced_in"))
+    spans = versions.select(*_LISTING, "has_earlier", first.alias("first_no"), end.alias("end_no"))
+    month, first, end = F.col("month_no"), F.col("first_no"), F.col("end_no")
+
+    # A version stays on for the month that replaces it, so that one pass counts through that chart and the one before.
+    stay = F.sequence(first, F.coalesce(end, F.lit(len(months))))
+    is_current, was_current = ~month.eqNullSafe(end), month > first
+    order = [-F.col("rating"), -F.col("installs"), "row_id", "app"]
+    chart = ordered_groups(spans, [], order, repeat_for={"month_no": stay})
+    ranked = chart.with_running_totals(app_rank=is_current.cast("int"), rank_before=was_current.cast("int")).rows()
+    return ranked.where(is_current).select(
+        F.date_from_unix_date(F.element_at(starts, month)).alias("month_start"),
+        *_LISTING,
+        "app_rank",
+        F.when(was_current, F.col("rank_before")).alias("previous_rank"),
+        F.when(was_current & F.col("reviews").isNotNull(), 0.0).alias("review_gain"),
+        ((F.col("has_earlier") & ~was_current) | end.eqNullSafe(month + 1)).alias("at_change"),
+    )

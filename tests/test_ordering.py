@@ -52,6 +52,21 @@ def test_sequences_do_not_depend_on_the_cuts(spark, events, keys, min_piece_rows
     assert_same_rows(result.select("row", "last_value", "last_row", "place", "carried_sum").collect(), expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("min_piece_rows", [1, 10_000])
+def test_repeated_rows_are_counted_in_each_of_their_groups(spark, events, keys, min_piece_rows):
+    steps = F.when(F.col("time").isNotNull(), F.sequence(F.lit(1), "time"))
+    groups = ordered_groups(events_table(spark, events), keys, ["row"], min_piece_rows, repeat_for={"step": steps})
+    places, expected = defaultdict(int), []
+    for key, time, row, _ in events:
+        for step in range(1, (time or 0) + 1):
+            group = (key if keys else "all", step)
+            places[group] += 1
+            expected.append((row, step, places[group]))
+    counted = groups.with_running_totals(place=F.lit(1)).rows()
+    assert_same_rows(counted.select("row", "step", "place").collect(), expected)
+
+
 def test_a_hot_group_is_shared_between_tasks(spark):
     rows = spark.range(200_000).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key"), "id")
     with settings(spark, MANY_PARTITIONS):
