@@ -2,11 +2,15 @@
 
 import json
 import random
+import string
 from collections import Counter
+from unittest import mock
 
+from shelfscope.operators import matching
 from shelfscope.operators.components import connected_components
 from shelfscope.plans.catalog import cross_store_fuzzy_match
-from tests.helpers import tuples, write_table
+from tests.helpers import settings, tuples, write_table
+from tests.test_scaling import shuffled_rows, summed_metric
 
 
 def edit_distance(a, b):
@@ -35,6 +39,49 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark, tmp_path):
     assert tuples(cross_store_fuzzy_match(spark, str(tmp_path))) == sorted((*pair, counts[pair[0]]) for pair in pairs)
 
 
+def listings_of(spark, play, store):
+    rows = [*(("play", name) for name in play), *(("appstore", name) for name in store)]
+    return spark.createDataFrame(rows, "store string, app string")
+
+
+def test_every_edit_is_found_at_every_place_of_names_of_any_length(spark):
+    letters = iter(map(chr, range(0x4E00, 0x9FFF)))
+    pairs = set()
+    for length in range(1, 12):
+        for place in range(length + 1):
+            for added, removed in [("x", 0), ("x", 1), ("", 1)]:
+                # No two of these names share a letter, so no edit is found through another name's parts.
+                name = "".join(next(letters) for _ in range(length))
+                pairs.add((name[:place] + added + name[place + removed :], name))
+    store, play = map(set, zip(*pairs))
+    expected = {(left, right) for left in store - play - {""} for right in play if edit_distance(left, right) == 1}
+    found = matching.near_matches(listings_of(spark, [*play, *play, None, " "], [*store, *store, None]))
+    assert tuples(found, "store_key", "play_key") == sorted(expected)
+
+
+def steps_of_near_matches(listings):
+    with mock.patch.object(matching, "materialize", wraps=matching.materialize) as store:
+        result = matching.near_matches(listings)
+    return [*(call.args[0] for call in store.call_args_list), result]
+
+
+def test_names_without_a_similar_one_are_not_shuffled_once_per_character(spark):
+    draw = random.Random(10)
+    play = ["".join(draw.choices(string.ascii_lowercase, k=30)) for _ in range(1_000)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = steps_of_near_matches(listings_of(spark, play, [play[0][1:], "unlike all others"]))
+        assert tuples(steps[-1]) == [(play[0][1:], play[0], 1)]
+        assert sum(map(shuffled_rows, steps)) < 4 * len(play)
+
+
+def test_names_that_differ_only_within_one_part_are_not_all_paired(spark):
+    play, store = ([f"the same old name {letter * 2}{n:03d}" for n in range(500)] for letter in "ab")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = steps_of_near_matches(listings_of(spark, play, store))
+        assert steps[-1].isEmpty()
+        assert sum(summed_metric(step, "SortMergeJoin", "numOutputRows") for step in steps) < 10 * len(play)
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(9).sample(range(-500, 500), 400)
     chain, hub, ring, pair = nodes[:150], nodes[150:380], nodes[380:398], nodes[398:]
